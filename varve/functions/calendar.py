@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def day_literal(day: date) -> Column:
+    """Like ``lit``, which goes through a calendar that cannot hold days before the year 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
 def on_days(days: Collection[date]) -> Column:
     """Whether ``ds`` is one of ``days``."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))

@@ -80,7 +80,7 @@ def daily_changes_with_ties(
     current = look_up(history.where(LIVE), keys.where("ds IS NOT NULL"), [*key, "ds"])
 
     deleted = current.where("NOT _loaded").withColumn("change_kind", F.lit("deleted"))
-    lives = current.groupBy(*key, "ds_first").agg(
+    lives = current.where("_loaded").groupBy(*key, "ds_first").agg(
         F.min("row_hash").alias("_least"), F.max("row_hash").alias("_greatest")
     )
     written = (

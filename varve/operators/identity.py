@@ -134,15 +134,16 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
 
     Each name is listed once per position with the character there cut out. Two names differ by a
     replacement exactly if they agree at the same cut, and by an insertion if one is a cut of the
-    other. Equal cuts are matches, so no pair is tried in vain however many share a hire date.
+    other. Only names with an equal cut ever meet, however many people share a hire date.
     """
     # Position 0 cuts nothing, and stands for the whole name.
-    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name")))).withColumn(
-        "rest", F.expr("xxhash64(left(name, cut - 1) || substr(name, cut + 1))")
-    )
-    others = cuts.withColumnsRenamed({"name": "other", "cut": "other_cut"})
+    cut = F.explode(F.sequence(F.lit(0), F.length("name")))
+    rest = F.expr("xxhash64(left(name, cut - 1) || substr(name, cut + 1))")
+    cuts = spellings.withColumn("cut", cut).withColumn("rest", rest)
+    # Spark's size estimate misses the explode, so without the hint it might broadcast the cuts.
+    others = cuts.withColumnsRenamed({"name": "other", "cut": "other_cut"}).hint("merge")
     return (
-        cuts.join(others, ["hire_date", "rest"])
+        cuts.join(others, ["rest", "hire_date"])
         .where("IF(cut = 0, other_cut > 0, cut = other_cut AND name < other)")
         .where(F.levenshtein("name", "other", 1) == 1)
         .select("hire_date", "name", "other")

@@ -7,6 +7,7 @@ Fields find their columns by those names, so files with different headers can be
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from varve.functions.values import has_form, parse_value
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, and the ``reason`` why the line does not fit its header, if it does not."""
-    return _with_fields(lines).withColumn("reason", _evaluated_once(_misfit()))
+    split = lines.withColumn("fields", raw_fields("line"))
+    return split.withColumn("reason", _evaluated_once(_misfit()))
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -27,21 +29,7 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     The reason is the first of quoting, field_count and bad_value that applies. A line with a bad
     value still has its other columns filled.
     """
-    raw = {
-        field.name: F.get("fields", F.array_position("header", field.header_name).cast("int") - 1)
-        for field in entity.fields
-    }
-    texts = _with_fields(lines).withColumns(raw)
-    texts = texts.withColumns({name: field_text(F.col(name)) for name in entity.columns})
-
-    values = {f.name: parse_value(F.col(f.name), f.kind) for f in entity.fields if f.kind != "text"}
-    failures = [F.when(F.isnotnull(name) & F.isnull(value), name) for name, value in values.items()]
-    bad_column = F.coalesce(*failures, F.lit(None).cast("string"))
-    typed = texts.withColumns({**values, "bad_column": bad_column})
-
-    reason = F.coalesce(_misfit(), F.when(F.isnotnull("bad_column"), "bad_value"))
-    judged = typed.withColumn("reason", _evaluated_once(reason))
-    return judged.withColumn("bad_column", F.expr("IF(reason = 'bad_value', bad_column, NULL)"))
+    return reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(entity), lines)
 
 
 def undeclared_values(parsed: DataFrame, entity: Entity) -> DataFrame:
@@ -131,8 +119,24 @@ def type_drift(files: DataFrame, inferred: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", raw_fields("line"))
+@cache
+def _parsing_steps(entity: Entity) -> list[dict[str, Column]]:
+    """The columns of ``parse_lines``, built once per entity since each expression is a JVM call."""
+    raw = {
+        field.name: F.get("fields", F.array_position("header", field.header_name).cast("int") - 1)
+        for field in entity.fields
+    }
+    values = {f.name: parse_value(F.col(f.name), f.kind) for f in entity.fields if f.kind != "text"}
+    failures = [F.when(F.isnotnull(name) & F.isnull(value), name) for name, value in values.items()]
+    reason = F.coalesce(_misfit(), F.when(F.isnotnull("bad_column"), "bad_value"))
+    return [
+        {"fields": raw_fields("line")},
+        raw,
+        {name: field_text(F.col(name)) for name in entity.columns},
+        {**values, "bad_column": F.coalesce(*failures, F.lit(None).cast("string"))},
+        {"reason": _evaluated_once(reason)},
+        {"bad_column": F.expr("IF(reason = 'bad_value', bad_column, NULL)")},
+    ]
 
 
 def _misfit() -> Column:

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from varve.entities import Entity, Field
 from varve.functions.values import ratio
 from varve.operators.reshape import cells
-from varve.operators.sketches import distinct_sketch, frequent_values
+from varve.operators.sketches import QUANTILE_ACCURACY, distinct_sketch, frequent_values
 
 # A rule is suggested only if no earlier load broke it in more than this share of its rows.
 MAX_USUAL_FAILURES = 0.1
-# A value or shape is known if this share of the rows has it, so a rule lists 500 at most.
+# A value or make-up is known if this share of the rows has it, so a rule lists 500 at most.
 KNOWN_SHARE = 0.002
 # Suggested ranges leave out this share of the values at either end.
 TAIL_SHARE = 0.01
 # How many standard errors a failure share may lie above the worst earlier one.
 TOLERANCE = 3
 
+_CLASSES = {"letters": r"\p{L}", "digits": "[0-9]", "@": "@"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -81,7 +83,7 @@ def check_rules(loads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def candidate_rules(earlier: DataFrame, entity: Entity) -> list[Rule]:
     """Rules that the earlier loads seem to keep, read off summaries of bounded size."""
     texts = [field for field in entity.fields if field.kind == "text"]
-    watched = {f"shape_{field.name}": _shape(field.name) for field in texts}
+    watched = {f"make_up_{field.name}": _make_up(field.name) for field in texts}
     watched |= {f"value_{f.name}": F.col(f.name) for f in texts if not (f.personal or f.key)}
     known: dict[str, list[str]] = {}
     for row in frequent_values(earlier, watched, KNOWN_SHARE).collect():
@@ -96,9 +98,9 @@ def candidate_rules(earlier: DataFrame, entity: Entity) -> list[Rule]:
             rules.append(_unique([name]))
         if profile[f"low_{name}"] is not None:
             rules.append(_bounded(field, profile[f"low_{name}"], profile[f"high_{name}"]))
-        if shapes := sorted(known.get(f"shape_{name}", [])):
-            statement = f"{name} is shaped like one of {shapes}"
-            rules.append(Rule("shape", [name], _shape(name).isin(shapes), statement))
+        if make_ups := sorted(known.get(f"make_up_{name}", [])):
+            statement = f"{name} is made of {' or '.join(make_ups)}"
+            rules.append(Rule("make_up", [name], _make_up(name).isin(make_ups), statement))
         if values := sorted(known.get(f"value_{name}", [])):
             statement = f"{name} is one of {len(values)} known values"
             rules.append(Rule("known_value", [name], F.col(name).isin(values), statement))
@@ -133,24 +135,28 @@ def _unique(names: Sequence[str]) -> Rule:
     return Rule("unique", names, None, f"{', '.join(names)} is unique within a load")
 
 
-def _bounded(field: Field, low, high) -> Rule:
-    name = field.name
+def _bounded(field: Field, low: float, high: float) -> Rule:
+    name, low, high = field.name, math.floor(low), math.ceil(high)
+    holds = _measure(field).between(low, high)
+    if field.kind == "text":
+        return Rule("length", [name], holds, f"{name} has {low} to {high} characters")
+    unit = " days before the load" if field.kind == "date" else ""
+    return Rule("in_range", [name], holds, f"{name} is {low} to {high}{unit}")
+
+
+def _measure(field: Field) -> Column:
+    """The number that a column's range is about. Dates move on with the loads, so it is their age."""
     if field.kind == "text":
-        statement = f"{name} has {low} to {high} characters"
-        return Rule("length", [name], F.length(name).between(low, high), statement)
+        return F.length(field.name)
     if field.kind == "date":
-        # Dates move on with the loads, so the upper bound is relative to the load's day.
-        first, lead = date(low.year, 1, 1), max(high, 0)
-        holds = (F.col(name) >= first) & (F.datediff(name, "ds") <= lead)
-        statement = f"{name} is between {first} and {lead} days after the load"
-        return Rule("in_range", [name], holds, statement)
-    low, high = math.floor(low), math.ceil(high)
-    return Rule("in_range", [name], F.col(name).between(low, high), f"{name} is {low} to {high}")
+        return F.datediff("ds", field.name)
+    return F.col(field.name).cast("double")
 
 
-def _shape(name: str) -> Column:
-    """The outline of a text: each run of letters and digits becomes ``w``, as in ``w.w@w.w``."""
-    return F.regexp_replace(name, r"[\p{L}\p{M}\p{N}]+", "w")
+def _make_up(name: str) -> Column:
+    """The classes of character that a text has, such as ``letters+digits+@`` for an email."""
+    found = [f"IF(`{name}` RLIKE r'{regex}', '{label}', NULL)" for label, regex in _CLASSES.items()]
+    return F.expr(f"IF(`{name}` IS NULL, NULL, concat_ws('+', {', '.join(found)}))")
 
 
 def _profile(loads: DataFrame, entity: Entity) -> Row:
@@ -158,17 +164,15 @@ def _profile(loads: DataFrame, entity: Entity) -> Row:
     daily, overall = [], []
     for field in entity.fields:
         name = field.name
-        low = F.length(name) if field.kind == "text" else F.col(name)
-        high = F.datediff(name, "ds") if field.kind == "date" else low
         distinct = ratio(F.hll_sketch_estimate(distinct_sketch(name)), F.count("*"))
-        for label, figure, widest in (
-            (f"distinct_{name}", distinct, F.min),
-            (f"low_{name}", F.percentile_approx(low, TAIL_SHARE, 1000), F.min),
-            (f"high_{name}", F.percentile_approx(high, 1 - TAIL_SHARE, 1000), F.max),
-        ):
-            daily.append(figure.alias(label))
-            overall.append(widest(label).alias(label))
-    return loads.groupBy("ds").agg(*daily).agg(*overall).first()
+        tails = F.percentile_approx(_measure(field), [TAIL_SHARE, 1 - TAIL_SHARE], QUANTILE_ACCURACY)
+        daily += [distinct.alias(f"distinct_{name}"), tails.alias(f"tails_{name}")]
+        overall += [
+            f"min(distinct_{name}) AS distinct_{name}",
+            f"min(tails_{name}[0]) AS low_{name}",
+            f"max(tails_{name}[1]) AS high_{name}",
+        ]
+    return loads.groupBy("ds").agg(*daily).selectExpr(*overall).first()
 
 
 def _rows_with_repeated_values(loads: DataFrame, unique: dict[str, Sequence[str]]) -> DataFrame:

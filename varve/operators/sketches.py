@@ -71,7 +71,8 @@ def growth(summaries: DataFrame) -> DataFrame:
 
 def quantiles(rows: DataFrame, group: str, value: str, percentiles: Sequence[int]) -> DataFrame:
     """Per group and ``percentile``, the ``n_values`` and one of them at about that rank."""
-    estimates = F.percentile_approx(value, [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx(F.col(value).cast("double"), shares, QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "_estimates")
     return (
         rows.where(F.isnotnull(value))
@@ -103,8 +104,10 @@ def frequent_values(rows: DataFrame, watched: Mapping[str, Column], share: float
                 approx_top_k_combine(`{name}`, {counters}), {math.ceil(2 / share)}) AS _items)""")
         for name in watched
     ]
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     return (
-        groups.agg(F.sum("_n_rows").alias("_n_rows"), F.array(*commonest).alias("_columns"))
+        groups.groupBy(F.lit("all"))
+        .agg(F.sum("_n_rows").alias("_n_rows"), F.array(*commonest).alias("_columns"))
         .select("_n_rows", F.inline("_columns"))
         .select("_n_rows", "column_name", F.inline("_items").alias("field_value", "approx_count"))
         .where(F.isnotnull("field_value") & (F.col("approx_count") >= F.col("_n_rows") * share))

@@ -33,7 +33,7 @@ def timeline(entity: Entity) -> WindowSpec:
 
 
 def until(history: DataFrame, day: date | None) -> DataFrame:
-    return history if day is None else history.where(F.col("ds") <= day)
+    return history if day is None else history.where(f"ds <= DATE '{day}'")
 
 
 def latest_rows(history: DataFrame, entity: Entity) -> DataFrame:

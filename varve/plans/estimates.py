@@ -33,7 +33,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_title",
         "percentile",
         F.col("n_values").alias("n_salaries"),
-        F.col("estimate").cast("double").alias("approx_salary"),
+        F.col("estimate").alias("approx_salary"),
     )
 
 

@@ -13,6 +13,7 @@ from varve.hr import EMPLOYEE, REGISTRY
 from varve.jobs import guard, quality
 from varve.operators import audits, keys, profiles
 from varve.operators.reshape import per_entity
+from varve.operators.state import until
 from varve.sources.extract import Extract
 from varve.sources.frames import from_records
 from varve.sources.tables import distinct_days
@@ -98,7 +99,7 @@ def state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     history, loads = extract.history(EMPLOYEE), extract.loads(EMPLOYEE)
     last_day = history.agg(F.max("ds")).first()[0] or date.min
-    covered = distinct_days(loads.where(F.col("ds") <= last_day))
+    covered = distinct_days(until(loads, last_day))
     return audits.reconcile(history, loads, EMPLOYEE, covered)
 
 

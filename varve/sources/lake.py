@@ -50,8 +50,8 @@ class Lake:
         self.registry = registry
         folders = {layer: (Location(spark, root) / layer).uri for layer in LAYERS}
         self._layers = {**folders, **(layers or {})}
-        self._bronze_base = bronze_base
-        self._silver_base = silver_base
+        self._bases = {"bronze": bronze_base, "silver": silver_base}
+        self._tables: dict[tuple[str, Entity], DayTable] = {}
 
     def entity(self, entity: Entity | str) -> Entity:
         """Resolve a name, refusing one that is not registered."""
@@ -67,13 +67,8 @@ class Lake:
 
     def bronze(self, entity: Entity) -> DayTable:
         """Each day's complete load, typed but otherwise as delivered."""
-        return DayTable(
-            self._folder(self._layer("bronze"), entity),
-            {"row_id": "bigint", "file_id": "bigint", **entity.schema, **_STAMPS},
-            base=self._bronze_base and self._bronze_base(entity),
-            complete=partial(stamp_load, entity=entity),
-            keeps_empty_days=True,
-        )
+        schema = {"row_id": "bigint", "file_id": "bigint", **entity.schema, **_STAMPS}
+        return self._main_table("bronze", entity, schema, partial(stamp_load, entity=entity))
 
     def undeclared(self, entity: Entity) -> DayTable:
         """The values that a bronze day's file had in columns that nobody declared."""
@@ -109,13 +104,8 @@ class Lake:
     def silver(self, entity: Entity) -> DayTable:
         """The change history: each day's added and modified rows, and tombstones for the deleted."""
         marks = {"change_kind": "string", "erased": "boolean"}
-        return DayTable(
-            self._folder(self._layer("silver"), entity),
-            {"row_id": "bigint", **entity.schema, **marks, **_STAMPS},
-            base=self._silver_base and self._silver_base(entity),
-            complete=partial(with_fingerprint, entity=entity),
-            keeps_empty_days=True,
-        )
+        schema = {"row_id": "bigint", **entity.schema, **marks, **_STAMPS}
+        return self._main_table("silver", entity, schema, partial(with_fingerprint, entity=entity))
 
     def quarantined_history(self, entity: Entity) -> DayTable:
         """The history rows that compaction took out because they have no key."""
@@ -140,6 +130,19 @@ class Lake:
         """A stream's progress. It lies beside the store of that name, which it must stay with."""
         return self._layer("state") / name / "checkpoint"
 
+    def _main_table(self, layer: str, entity: Entity, schema: Schema, stamp: Callable) -> DayTable:
+        """The same object every time, so that the days of a base are scanned for only once."""
+        if (layer, entity) not in self._tables:
+            base = self._bases[layer]
+            self._tables[layer, entity] = DayTable(
+                self._folder(self._layer(layer), entity),
+                schema,
+                base=base and base(entity),
+                complete=stamp,
+                keeps_empty_days=True,
+            )
+        return self._tables[layer, entity]
+
     def _side_table(self, layer: str, name: str, entity: Entity, schema: Schema) -> DayTable:
         return DayTable(self._folder(self._layer(layer) / name, entity), {**schema, "ds": "date"})
 

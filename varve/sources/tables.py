@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from varve.concurrency import run_for_each
@@ -62,7 +62,7 @@ class DayTable:
         self.spark = location.spark
         self.location = location
         self.schema = schema
-        self._base = base
+        self._base = None if base is None else conform(complete(base), schema)
         self._complete = complete
         self._keeps_empty_days = keeps_empty_days
 
@@ -88,7 +88,6 @@ class DayTable:
         base = self._base.where(~on_days(days))
         if (since, until) != (date.min, date.max):
             base = base.where(f"ds BETWEEN DATE '{since}' AND DATE '{until}'")
-        base = conform(self._complete(base), self.schema)
         return base.unionByName(self._read_stored(days)) if days else base
 
     def read_days(self, days: Collection[date]) -> DataFrame:
@@ -110,8 +109,9 @@ class DayTable:
         """
         stored = set(self._stored_days())
         old_files = {day: self._folder(day).children()[:1] for day in stored.intersection(days)}
-        writer = self._writer(rows, rebalance, single_day=len(days) == 1)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        if rebalance:
+            rows = rows.hint("rebalance") if len(days) == 1 else rows.hint("rebalance", F.col("ds"))
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
         # Spark leaves a day alone if it got no rows. New files never reuse a name, so a day whose
         # old file is still there is such a day.
@@ -121,11 +121,9 @@ class DayTable:
         run_for_each(self.spark, self._store_empty, empty)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows, rebalance=True, single_day=False).mode("append").save()
+        self._writer(rows).mode("append").save()
 
-    def _writer(self, rows: DataFrame, rebalance: bool, single_day: bool):
-        if rebalance:
-            rows = rows.hint("rebalance") if single_day else rows.hint("rebalance", F.col("ds"))
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(self._complete(rows), self.schema).write
         return writer.format("parquet").partitionBy("ds").option("path", self.location.uri)
 

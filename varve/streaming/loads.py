@@ -37,8 +37,9 @@ def stream_to_bronze(
     bronze = lake.bronze(entity)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        stored = bronze.read_days(distinct_days(batch)).select("row_id")
-        bronze.append(one_per(batch, ["row_id"], ["ds"]).join(stored, "row_id", "left_anti"))
+        identity = ["ds", "row_id"]
+        stored = bronze.read_days(distinct_days(batch)).select(*identity)
+        bronze.append(one_per(batch, identity, ["row_id"]).join(stored, identity, "left_anti"))
 
     return start(lake, f"{entity.name}_to_bronze", rows, apply_batch, every)
 
