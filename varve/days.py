@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from varve.errors import InvalidDay
@@ -32,3 +34,10 @@ def parse_range(first_day: Day | None, last_day: Day | None) -> tuple[date, date
         date.min if first_day is None else parse_day(first_day),
         date.max if last_day is None else parse_day(last_day),
     )
+
+
+def days_in_force(days: Iterable[date], load_days: Iterable[date]) -> dict[date, date]:
+    """For each day that has one, the last of ``load_days`` on or before it."""
+    ordered = sorted(load_days)
+    positions = {day: bisect_right(ordered, day) for day in days}
+    return {day: ordered[position - 1] for day, position in positions.items() if position}

@@ -45,6 +45,7 @@ class Field:
         repeatable: a header may name the column more than once; the first one counts.
         source_name: the column's name in file headers, if that is not ``name``.
         plausible: a SQL condition that sound values meet, checked by the quality jobs.
+        references: ``<entity>.<column>`` if its values should occur there, checked likewise.
         since: for a column that the entity gained later, the first day that has it.
     """
 
@@ -56,6 +57,7 @@ class Field:
     repeatable: bool = False
     source_name: str | None = None
     plausible: str | None = None
+    references: str | None = None
     since: date | None = None
 
     def __post_init__(self) -> None:
@@ -66,6 +68,8 @@ class Field:
             raise InvalidDescription(f"{self.name}: kind must be one of {', '.join(SQL_TYPES)}")
         if self.key and (self.optional or self.since):
             raise InvalidDescription(f"{self.name}: a key column must be in every file")
+        if self.references is not None and self.references.count(".") != 1:
+            raise InvalidDescription(f"{self.name}: references must read <entity>.<column>")
         if self.since is not None:
             object.__setattr__(self, "since", parse_day(self.since))
 

@@ -29,5 +29,9 @@ class OutOfOrder(VarveError):
     """A day was offered after a later one had already been applied."""
 
 
+class FailedChecks(VarveError):
+    """A load breaks quality rules that it was required to keep."""
+
+
 class CommitConflict(VarveError):
     """Another writer committed a version first."""

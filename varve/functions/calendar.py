@@ -23,17 +23,17 @@ def on_days(days: Collection[date]) -> Column:
 def next_load_day(load_days: Sequence[date]) -> Column:
     """The load day after ``ds``, which must be a load day itself; null for the last one."""
     ordered = sorted(load_days)
-    return _mapped_day(dict(zip(ordered, ordered[1:])))
+    return mapped_day(dict(zip(ordered, ordered[1:])))
 
 
 def previous_load_day(load_days: Sequence[date]) -> Column:
     """The load day before ``ds``, which must be a load day itself; null for the first one."""
     ordered = sorted(load_days)
-    return _mapped_day(dict(zip(ordered[1:], ordered)))
+    return mapped_day(dict(zip(ordered[1:], ordered)))
 
 
-def _mapped_day(targets: dict[date, date]) -> Column:
-    """Look ``ds`` up in a constant array with one entry per calendar day, which needs no join."""
+def mapped_day(targets: dict[date, date]) -> Column:
+    """The target of ``ds``, from a constant array with one entry per calendar day. It needs no join."""
     if not targets:
         return F.lit(None).cast("date")
     first = min(targets)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A quoted or bare field and its comma, starting where the field before ended. The quantifiers are
 # possessive, so a field of any length is matched without backtracking.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
 def header_names(header_line: Column | str) -> Column:

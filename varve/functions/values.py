@@ -36,6 +36,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
+def loose_spelling(text: Column) -> Column:
+    """What is left of a text without the case of its ASCII letters and without white space."""
+    return ascii_lower(F.translate(text, string.whitespace, ""))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double; null if either is null or ``whole`` is 0."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))

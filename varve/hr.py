@@ -14,7 +14,7 @@ EMPLOYEE = Entity(
         Field("email", personal=True),
         Field("phone_number", personal=True),
         Field("job_title"),
-        Field("department"),
+        Field("department", references="department.name"),
         Field("salary", "money", plausible="salary BETWEEN 50000 AND 100000"),
         Field("hire_date", "date", plausible="hire_date <= ds"),
         Field("address", personal=True),

@@ -6,12 +6,9 @@ import logging
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from varve.concurrency import run_for_each, run_together
 from varve.entities import Entity
 from varve.jobs.merge import DailyMerger, quarantine_bad_keys
-from varve.operators.state import has_key
 from varve.sources.lake import Lake
 from varve.sources.scratch import Scratch
 
@@ -38,11 +35,8 @@ def catch_up(lake: Lake, entity: Entity | str, inspect: Inspection | None = None
     days = pending_days(lake, entity)
     if not days:
         return days
-    n_keys, _ = run_together(
-        lake.spark,
-        lambda: _keys_per_load(lake, entity, days),
-        lambda: quarantine_bad_keys(lake, entity, days),
-    )
+    quarantine_bad_keys(lake, entity, days)
+    n_keys = _keys_per_load(lake, entity, days)
     ledger = lake.ledger(entity)
     with Scratch(lake.spark, "catch-up") as scratch:
         merger = DailyMerger(lake, entity, scratch if len(days) > 1 else None)
@@ -66,8 +60,10 @@ def pending_days(lake: Lake, entity: Entity) -> list[date]:
 
 
 def _keys_per_load(lake: Lake, entity: Entity, days: list[date]) -> dict[date, int]:
-    keyed = lake.bronze(entity).read_days(days).where(has_key(entity))
-    return dict(keyed.groupBy("ds").agg(F.count_distinct(*entity.key)).collect())
+    """All rows of a load but one per key are in quarantine, so counting keys takes no shuffle of them."""
+    loaded = lake.bronze(entity).read_days(days).selectExpr("ds", "1L AS n")
+    set_aside = lake.quarantined_rows(entity).read_days(days).selectExpr("ds", "-n_copies AS n")
+    return dict(loaded.unionByName(set_aside).groupBy("ds").sum("n").collect())
 
 
 def _stored_counts(lake: Lake, entity: Entity, day: date, n_keys: int) -> dict[str, int]:

@@ -42,8 +42,8 @@ class CurrentTable:
             merged = winners.where(LIVE).withColumn("last_action", F.lit("initial"))
         else:
             merged = _upsert(self.read(), winners, self._entity)
-        tables = self._store.stage_tables(current=conform(merged, self._schema))
-        self._store.commit(parent, tables, until=str(day))
+        current = self._store.stage(conform(merged, self._schema))
+        self._store.commit(parent, {"current": [current]}, until=str(day))
         self._store.discard_superseded()
         return True
 

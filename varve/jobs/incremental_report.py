@@ -1,28 +1,32 @@
-"""Keep the gold report up to date from each day's changes, without reading the history again."""
+"""Keep the gold report up to date from new history rows, without reading the history again."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from varve.concurrency import run_together
 from varve.days import ONE_DAY, Day, parse_day
+from varve.entities import Entity
 from varve.errors import OutOfOrder
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.operators.budgets import REPORT_COLUMNS, against_budget, payroll, summed_payroll
-from varve.operators.skew import look_up
-from varve.operators.state import current_rows
+from varve.operators import budgets
+from varve.operators.state import LIVE, current_rows_change, latest_rows
 from varve.sources.lake import Lake
-from varve.sources.versioned import Tables, Version
+from varve.sources.versioned import Part, Tables, Version, VersionedStore
 
-_KEPT_COLUMNS = {
-    EMPLOYEE: ["employee_id", "department", "salary"],
-    DEPARTMENT: ["department_id", "name", "budget"],
+# The history columns that the report depends on.
+INPUTS = {
+    EMPLOYEE: ["employee_id", "department", "salary", "ds_deleted", "ds"],
+    DEPARTMENT: ["department_id", "name", "budget", "ds_deleted", "ds"],
 }
 
 
 class IncrementalReport:
-    """The report, stored with what an update needs: the rows in force and each name's payroll."""
+    """The report as of a day, in one version per run, stored with what the next run needs."""
 
     def __init__(self, lake: Lake):
         self._lake = lake
@@ -35,47 +39,48 @@ class IncrementalReport:
         """Bring the report to ``day``. Only the first call reads the whole history."""
         day = parse_day(day)
         parent = self._store.latest()
-        if parent is None:
-            tables = self._from_history(day)
-        else:
-            reached = parse_day(parent.note["ds"])
-            if day < reached:
-                raise OutOfOrder(f"the report is already at {reached}")
-            if day == reached:
+        since = parse_day(parent.note["ds"]) + ONE_DAY if parent else date.min
+        if day < since:
+            if parent.note["ds"] == str(day):
                 return parent
-            tables = self._from_changes(parent, reached + ONE_DAY, day)
+            raise OutOfOrder(f"the report is already at {parent.note['ds']}")
 
-        totals, departments = (self._store.read(tables[name]) for name in ("payroll", "department"))
-        report = against_budget(totals, departments).select("department_id", *REPORT_COLUMNS)
-        tables = {**tables, **self._store.stage_tables(report=report)}
-        version = self._store.commit(parent, tables, ds=str(day))
+        news = {entity: self._lake.silver(entity).read(since, day) for entity in INPUTS}
+        tables = absorb(self._store, parent.tables if parent else {}, news)
+        report = self._store.stage(report_of(self._store, tables))
+        version = self._store.commit(parent, {**tables, "report": [report]}, ds=str(day))
         self._store.discard_superseded()
         return version
 
-    def _from_history(self, day: date) -> Tables:
-        tables = self._store.stage_tables(
-            **{
-                entity.name: current_rows(self._lake.silver(entity).read(until=day), entity).select(kept)
-                for entity, kept in _KEPT_COLUMNS.items()
-            }
-        )
-        return tables | self._store.stage_tables(payroll=payroll(self._store.read(tables["employee"])))
-
-    def _from_changes(self, parent: Version, since: date, until: date) -> Tables:
-        """A key with new history rows gives up all its rows in force, and gets its newest live ones."""
-        updated = {}
-        for entity, kept in _KEPT_COLUMNS.items():
-            in_force = self._store.read(parent.tables[entity.name])
-            news = self._lake.silver(entity).read(since, until)
-            touched = news.select(*entity.key).distinct()
-            arriving = current_rows(news, entity).select(kept)
-            staying = look_up(in_force, touched, entity.key, "left_anti")
-            updated[entity.name] = staying.unionByName(arriving)
-            if entity is EMPLOYEE:
-                leaving = look_up(in_force, touched, entity.key, "left_semi")
-                updated["payroll"] = summed_payroll(
-                    self._store.read(parent.tables["payroll"])
-                    .unionByName(payroll(arriving))
-                    .unionByName(payroll(leaving, sign=-1))
-                )
-        return self._store.stage_tables(**updated)
+
+def absorb(store: VersionedStore, tables: Tables, news: Mapping[Entity, DataFrame]) -> Tables:
+    """Stage each entity's latest rows and each name's payroll as they are after ``news``.
+
+    The new rows may come in any order: tombstones are kept, so that an older row cannot bring a
+    deleted key back. The payroll is corrected by the employees in ``news`` alone.
+    """
+    news = {entity: news[entity].select(columns) for entity, columns in INPUTS.items()}
+
+    def upsert(entity: Entity) -> list[Part]:
+        newest = partial(latest_rows, entity=entity)
+        return store.stage_upsert(tables.get(entity.name, []), news[entity], newest)
+
+    def corrected_payroll() -> list[Part]:
+        moved = current_rows_change(store.read(tables["employee"]), news[EMPLOYEE], EMPLOYEE)
+        stacked = store.read(tables["payroll"]).unionByName(budgets.payroll_change(moved))
+        return [store.stage(budgets.summed_payroll(stacked))]
+
+    upserts = [partial(upsert, entity) for entity in (EMPLOYEE, DEPARTMENT)]
+    if tables:
+        employees, departments, payroll = run_together(store.spark, *upserts, corrected_payroll)
+    else:
+        employees, departments = run_together(store.spark, *upserts)
+        payroll = [store.stage(budgets.payroll(store.read(employees).where(LIVE)))]
+    return {"employee": employees, "department": departments, "payroll": payroll}
+
+
+def report_of(store: VersionedStore, tables: Tables) -> DataFrame:
+    """The gold report of the tables that ``absorb`` staged."""
+    departments = store.read_upserted(tables["department"], partial(latest_rows, entity=DEPARTMENT))
+    report = budgets.against_budget(store.read(tables["payroll"]), departments.where(LIVE))
+    return report.select("department_id", *budgets.REPORT_COLUMNS)

@@ -54,8 +54,18 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
 
 def quarantine_bad_keys(lake: Lake, entity: Entity, days: Sequence[date]) -> None:
     """Set aside the rows of bronze days that have a null key or lose to another row of their key."""
-    contested = keys.contested_rows(lake.bronze(entity).read_days(days), entity)
-    lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days)
+    with Scratch(lake.spark, "keys") as scratch:
+        contested = find_contested(lake.bronze(entity).read_days(days), entity, scratch)
+        lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days)
+
+
+def find_contested(loads: DataFrame, entity: Entity, scratch: Scratch) -> DataFrame:
+    """The rows with a null or repeated key, usually without shuffling more than the keys.
+
+    The repeated keys are written out first, so Spark knows their size. It broadcasts them if they
+    are within its threshold, and otherwise joins them by a shuffle.
+    """
+    return keys.contested_rows(loads, scratch.keep(keys.repeated_keys(loads, entity)), entity)
 
 
 class DailyMerger:

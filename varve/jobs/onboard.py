@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from varve.entities import RESERVED_NAMES, Entity, Field
 from varve.operators.lines import infer_types
-from varve.sources.landing import Delivery
+from varve.sources.landing import LandedFile
+from varve.sources.location import Location
 
 
-def describe(name: str, delivery: Delivery, lines: DataFrame, key: Sequence[str] = ()) -> Entity:
+def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ()) -> Entity:
     """Describe an entity by a file's header, with the types that its values suggest.
 
     Inference is done once, here, and its result is kept. Done afresh for each day it would let the
     types drift, and a phone number would lose its leading zeros on a day when all are digits.
 
     Args:
-        lines: the lines of ``delivery``.
+        file: a CSV file with a header, or a folder of such parts.
         key: the header names of the key; the first column by default.
     """
-    inferred = {row.column_no: row.inferred_type for row in infer_types(lines).collect()}
+    delivery = LandedFile.at(Location(spark, file), date.min)
+    inferred = {row.column_no: row.inferred_type for row in infer_types(delivery.lines()).collect()}
     fields: dict[str, Field] = {}
     for header_name in dict.fromkeys(delivery.header):
         kind = inferred.get(delivery.header.index(header_name) + 1, "string")

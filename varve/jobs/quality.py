@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.concurrency import run_together
-from varve.days import ONE_DAY, Day, parse_day, parse_range
-from varve.entities import Entity
-from varve.jobs.merge import checked_rows
+from varve.days import ONE_DAY, Day, days_in_force, parse_day, parse_range
+from varve.entities import Entity, Field
+from varve.functions.calendar import mapped_day
+from varve.jobs.merge import checked_rows, find_contested
 from varve.operators import keys, rules, sketches
 from varve.sources.lake import Lake
-from varve.sources.scratch import materialize
+from varve.sources.scratch import Scratch, materialize
 from varve.sources.tables import DayTable
 
 _RESULTS = {
@@ -23,12 +25,23 @@ _RESULTS = {
     "n_failed": "bigint",
     "passed": "boolean",
 }
+_REFERENCES = {
+    "column_name": "string",
+    "target_ds": "date",
+    "n_rows": "bigint",
+    "n_dangling_rows": "bigint",
+    "n_dangling_values": "bigint",
+}
 
 
 def rule_results(lake: Lake, entity: Entity) -> DayTable:
     return lake.quality(entity, "rules", _RESULTS)
 
 
+def reference_results(lake: Lake, entity: Entity) -> DayTable:
+    return lake.quality(entity, "references", _REFERENCES)
+
+
 def summaries(lake: Lake, entity: Entity) -> DayTable:
     return lake.quality(entity, "summaries", sketches.DAILY_SUMMARY)
 
@@ -43,6 +56,27 @@ def check_loads(
     rule_results(lake, entity).replace_days(checked.withColumn("passed", F.col("n_failed") == 0))
 
 
+def check_references(
+    lake: Lake, entity: Entity | str, first_day: Day | None = None, last_day: Day | None = None
+) -> None:
+    """Check what a range of loads refers to against the other entity's load in force, and store that."""
+    entity = lake.entity(entity)
+    first, last = parse_range(first_day, last_day)
+    bronze = lake.bronze(entity)
+    days = [day for day in bronze.days() if first <= day <= last]
+
+    def check(field: Field) -> DataFrame:
+        other, column = field.references.split(".")
+        target = lake.bronze(lake.entity(other))
+        target_days = days_in_force(days, target.days())
+        offered = target.read_days(set(target_days.values())).select(F.col(column).alias("value"), "ds")
+        checked = rules.check_reference(bronze.read_days(days), field.name, offered, mapped_day(target_days))
+        return checked.withColumn("column_name", F.lit(field.name))
+
+    if checks := [check(field) for field in entity.fields if field.references]:
+        reference_results(lake, entity).replace_days(reduce(DataFrame.unionByName, checks), days)
+
+
 def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
     """Split all loads into checked rows, one per key and day, and quarantined ones.
 
@@ -53,7 +87,8 @@ def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
     days = bronze.days()
 
     def quarantine() -> DataFrame:
-        contested = materialize(keys.contested_rows(bronze.read_days(days), entity))
+        with Scratch(lake.spark, "keys") as scratch:
+            contested = materialize(find_contested(bronze.read_days(days), entity, scratch))
         lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days)
         return keys.key_problems(contested, entity)
 

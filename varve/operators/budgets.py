@@ -11,20 +11,22 @@ from varve.operators.skew import look_up
 REPORT_COLUMNS = ["name", "total_salary", "budget", "salary_pct_budget"]
 
 
-def payroll(employees: DataFrame, sign: int = 1) -> DataFrame:
-    """Per department ``name``: ``headcount``, ``n_salaries`` and the exact ``total_salary``.
+def payroll(employees: DataFrame) -> DataFrame:
+    """Per department ``name``: ``headcount``, ``n_salaries`` and the exact ``total_salary``."""
+    return payroll_change(employees.withColumn("sign", F.lit(1)))
 
-    Payrolls add up (see ``summed_payroll``), and one with ``sign`` -1 takes its rows out again.
-    """
-    return employees.groupBy(F.col("department").alias("name")).agg(
-        (F.count("*") * sign).alias("headcount"),
-        (F.count("salary") * sign).alias("n_salaries"),
-        F.sum(F.col("salary") if sign > 0 else -F.col("salary")).alias("total_salary"),
+
+def payroll_change(signed: DataFrame, *also_by: str) -> DataFrame:
+    """What employee rows add to each ``payroll``; a row with ``sign`` -1 is taken out of it."""
+    return signed.groupBy(F.col("department").alias("name"), *also_by).agg(
+        F.expr("sum(sign) AS headcount"),
+        F.expr("sum(IF(salary IS NULL, 0, sign)) AS n_salaries"),
+        F.expr("sum(IF(sign > 0, salary, -salary)) AS total_salary"),
     )
 
 
 def summed_payroll(payrolls: DataFrame) -> DataFrame:
-    """Add up stacked payrolls. A department goes with its last employee, a total with its last salary."""
+    """Add up payrolls and changes. A department goes with its last employee, a total with its last salary."""
     total = F.when(F.sum("n_salaries") > 0, F.sum("total_salary"))
     return (
         payrolls.groupBy("name")

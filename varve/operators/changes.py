@@ -81,7 +81,8 @@ def daily_changes_with_ties(
 
     deleted = current.where("NOT _loaded").withColumn("change_kind", F.lit("deleted"))
     lives = current.where("_loaded").groupBy(*key, "ds_first").agg(
-        F.min("row_hash").alias("_least"), F.max("row_hash").alias("_greatest")
+        F.expr("struct(min(row_hash.high) AS high, min(row_hash.low) AS low) AS _least"),
+        F.expr("struct(max(row_hash.high) AS high, max(row_hash.low) AS low) AS _greatest"),
     )
     written = (
         look_up(load.select("row_id", *entity.columns, "row_hash"), lives, key, "left")

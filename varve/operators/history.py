@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.entities import Entity
+from varve.functions.values import loose_spelling
 from varve.operators.state import steps, timeline
 from varve.sources.stamps import with_fingerprint
 
@@ -48,6 +49,28 @@ def column_changes(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def change_noise(history: DataFrame, entity: Entity, undone_within_days: int) -> DataFrame:
+    """Per month and column, the edits and how many of them probably say nothing about the world.
+
+    An edit is *cosmetic* if only case or white space differs, *emptied* or *filled* if it goes to
+    or from null, and *undone* if the column's next edit soon restores the old value.
+    """
+    order = Window.partitionBy(*entity.key, "column_name").orderBy("ds")
+    soon = F.datediff(F.lead("ds").over(order), "ds") <= undone_within_days
+    kinds = {
+        "cosmetic": loose_spelling(F.col("old_value")) == loose_spelling(F.col("new_value")),
+        "emptied": F.isnull("new_value"),
+        "filled": F.isnull("old_value"),
+        "undone": soon & F.lead("new_value").over(order).eqNullSafe(F.col("old_value")),
+    }
+    return (
+        column_changes(history, entity)
+        .withColumns(kinds)
+        .groupBy(F.trunc("ds", "month").alias("month_start"), "column_name")
+        .agg(F.count("*").alias("n_edits"), *[F.count_if(kind).alias(f"n_{kind}") for kind in kinds])
+    )
+
+
 def spans(history: DataFrame, entity: Entity, tracked: Sequence[str]) -> DataFrame:
     """The longest runs of a key's live versions that agree in the tracked columns."""
     order = timeline(entity)

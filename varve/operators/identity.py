@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.values import ascii_lower
+from varve.functions.values import ascii_lower, loose_spelling
 from varve.hr import DEPARTMENT, EMPLOYEE
+from varve.operators.budgets import payroll
 from varve.operators.components import connected_components
 from varve.operators.skew import look_up, spread_join
-from varve.operators.state import has_key, state_on, steps
+from varve.operators.state import current_rows, has_key, state_on, steps
 from varve.sources.scratch import materialize
 
 # An email or phone number of more ids than this is a stand-in, and says nothing about identity.
@@ -120,6 +121,50 @@ def lineages(history: DataFrame) -> DataFrame:
     return look_up(names.drop("node"), summaries, ["component"]).drop("component")
 
 
+def name_repairs(employees: DataFrame, history: DataFrame) -> DataFrame:
+    """For each department name of employees that no current department has, the one that it means.
+
+    The ``verdict`` is *respelled* if a current name differs only in case or white space, and else
+    *renamed* if a current department once had such a name. It is *ambiguous* if that holds for
+    several names, and *unknown* if for none; then there is no ``current_name``.
+
+    Args:
+        employees: the employee rows in force.
+        history: the whole department history.
+    """
+    bearers = current_rows(history, DEPARTMENT).where("name IS NOT NULL").select("department_id", "name")
+    bearers = materialize(bearers.distinct())
+    # The least and the greatest candidate are enough to tell whether there is only one.
+    today = bearers.dropna().groupBy("department_id").agg(
+        F.min("name").alias("least"), F.max("name").alias("greatest")
+    )
+    former = look_up(history.select("department_id", "name").dropna().distinct(), today, ["department_id"])
+    candidates = former.selectExpr("name", "least", "greatest", "true AS is_former").unionByName(
+        bearers.selectExpr("name", "name AS least", "name AS greatest", "false AS is_former")
+    )
+    meanings = candidates.groupBy(loose_spelling(F.col("name")).alias("spelling")).agg(
+        F.every("is_former").alias("is_former"),
+        F.expr("coalesce(min(least) FILTER (WHERE NOT is_former), min(least)) AS least"),
+        F.expr("coalesce(max(greatest) FILTER (WHERE NOT is_former), max(greatest)) AS greatest"),
+    )
+
+    names = payroll(employees).where("name IS NOT NULL")
+    lost = names.join(bearers.select("name").distinct(), "name", "left_anti")
+    verdict = F.expr("""
+        CASE WHEN least IS NULL THEN 'unknown'
+             WHEN least != greatest THEN 'ambiguous'
+             WHEN is_former THEN 'renamed'
+             ELSE 'respelled' END""")
+    spelled = lost.withColumn("spelling", loose_spelling(F.col("name")))
+    return look_up(spelled, meanings, ["spelling"], "left").select(
+        "name",
+        verdict.alias("verdict"),
+        F.expr("IF(least = greatest, least, NULL) AS current_name"),
+        "headcount",
+        F.col("total_salary").cast("double"),
+    )
+
+
 def _links(holdings: DataFrame, value: Sequence[str], max_holders: int | None = None) -> DataFrame:
     """Link every ``node`` that holds a value to its least holder: n - 1 edges, not all pairs."""
     hubs = holdings.groupBy(*value).agg(F.min("node").alias("b"), F.count("*").alias("n_holders"))

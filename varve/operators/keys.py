@@ -14,23 +14,26 @@ from varve.operators.skew import look_up
 from varve.operators.state import has_key
 
 
-def contested_rows(loads: DataFrame, entity: Entity) -> DataFrame:
-    """The rows whose key is null or comes more than once on their day.
-
-    Copies of a row are folded into one with ``n_copies``. ``kept_row_id`` names the row that goes
-    on for the key, and is null for a null key.
-    """
-    group = [*entity.key, "ds"]
-    rows = loads.select("row_id", *entity.columns, "ds")
-    keyed = rows.where(has_key(entity))
-    repeated = (
-        keyed.groupBy(*group)
+def repeated_keys(loads: DataFrame, entity: Entity) -> DataFrame:
+    """The keys that come more than once on a day, and the ``kept_row_id`` that goes on for each."""
+    return (
+        loads.where(has_key(entity))
+        .groupBy(*entity.key, "ds")
         .agg(F.count("*").alias("_n_rows"), F.max("row_id").alias("kept_row_id"))
         .where("_n_rows > 1")
         .drop("_n_rows")
     )
+
+
+def contested_rows(loads: DataFrame, repeated: DataFrame, entity: Entity) -> DataFrame:
+    """The rows whose key is null or among the ``repeated_keys``.
+
+    Copies of a row are folded into one with ``n_copies``. ``kept_row_id`` is null for a null key.
+    """
+    rows = loads.select("row_id", *entity.columns, "ds")
     keyless = rows.where(f"NOT {has_key(entity)}")
-    contested = look_up(keyed, repeated, group).unionByName(keyless, allowMissingColumns=True)
+    rivals = look_up(rows.where(has_key(entity)), repeated, [*entity.key, "ds"])
+    contested = rivals.unionByName(keyless, allowMissingColumns=True)
     return contested.groupBy(*contested.columns).agg(F.count("*").alias("n_copies"))
 
 

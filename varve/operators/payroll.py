@@ -16,7 +16,7 @@ from varve.entities import Entity
 from varve.functions.calendar import month_ends, month_starts
 from varve.functions.values import as_doubles, ratio
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.operators.budgets import REPORT_COLUMNS, against_budget
+from varve.operators.budgets import REPORT_COLUMNS, against_budget, payroll_change
 from varve.operators.skew import busy_keys, look_up, spread_join
 from varve.operators.state import LIVE, periods, steps, timeline, until
 
@@ -27,24 +27,16 @@ def payroll_levels(employee_periods: DataFrame) -> DataFrame:
         F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("sign")),
         F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("sign")),
     )
-    changes = (
-        employee_periods.select(F.col("department").alias("name"), "salary", F.inline(ends))
-        .where("day IS NOT NULL")
-        .groupBy("name", "day")
-        .agg(
-            F.sum("sign").alias("heads"),
-            F.expr("sum(IF(salary IS NULL, 0, sign))").alias("salaries"),
-            F.expr("sum(IF(sign > 0, salary, -salary))").alias("amount"),
-        )
-        .where("heads != 0 OR salaries != 0 OR amount != 0")
-    )
+    signed = employee_periods.select("department", "salary", F.inline(ends)).where("day IS NOT NULL")
+    changes = payroll_change(signed, "day").where("headcount != 0 OR n_salaries != 0 OR total_salary != 0")
     order = Window.partitionBy("name").orderBy("day")
+    has_salaries = F.sum("n_salaries").over(order) > 0
     return changes.select(
         "name",
         F.col("day").alias("valid_from"),
         F.lead("day").over(order).alias("valid_to"),
-        F.sum("heads").over(order).alias("headcount"),
-        F.when(F.sum("salaries").over(order) > 0, F.sum("amount").over(order)).alias("total_salary"),
+        F.sum("headcount").over(order).alias("headcount"),
+        F.when(has_salaries, F.sum("total_salary").over(order)).alias("total_salary"),
     ).where("headcount > 0")
 
 

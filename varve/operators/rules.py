@@ -80,6 +80,30 @@ def check_rules(loads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return days.select("ds", "n_rows", F.inline(F.array(*results)))
 
 
+def check_reference(loads: DataFrame, column: str, targets: DataFrame, target_day: Column) -> DataFrame:
+    """Per day, the rows and values of a column that refer to nothing. Nulls refer to nobody, and pass.
+
+    Both sides are cut down to one row per day and value before they meet, so a value that most rows
+    share costs no more than any other.
+
+    Args:
+        targets: the ``value`` and ``ds`` of the rows that may be referred to.
+        target_day: gives for a load's ``ds`` the day of the targets that it is checked against.
+    """
+    used = loads.groupBy("ds", F.col(column).alias("value")).count().withColumn("target_ds", target_day)
+    offered = targets.selectExpr("value", "ds AS target_ds", "true AS found").distinct()
+    dangles = "value IS NOT NULL AND found IS NULL"
+    return (
+        used.join(offered, ["value", "target_ds"], "left")
+        .groupBy("ds", "target_ds")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.expr(f"sum(IF({dangles}, count, 0)) AS n_dangling_rows"),
+            F.expr(f"count_if({dangles}) AS n_dangling_values"),
+        )
+    )
+
+
 def candidate_rules(earlier: DataFrame, entity: Entity) -> list[Rule]:
     """Rules that the earlier loads seem to keep, read off summaries of bounded size."""
     texts = [field for field in entity.fields if field.kind == "text"]

@@ -50,6 +50,26 @@ def current_rows(history: DataFrame, entity: Entity, day: date | None = None) ->
     return latest_rows(until(history, day), entity).where(LIVE)
 
 
+def rows_of_same_keys(rows: DataFrame, others: DataFrame, entity: Entity) -> DataFrame:
+    """The ``rows`` whose key also occurs among ``others``."""
+    return look_up(rows, others.select(*entity.key).distinct(), entity.key, "left_semi")
+
+
+def current_rows_change(known: DataFrame, news: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that ``news`` puts in force, with ``sign`` 1, and those that it ends, with -1.
+
+    Only the keys of ``news`` are looked at. Its rows may be older than the ``known`` ones.
+    """
+    touched = rows_of_same_keys(known, news, entity).withColumn("_known_ds", F.col("ds"))
+    rows = touched.unionByName(news, allowMissingColumns=True)
+    last_days = rows.groupBy(*entity.key).agg(
+        F.max("ds").alias("_last"), F.max("_known_ds").alias("_last_known")
+    )
+    sign = F.expr("IF(ds = _last, 1, 0) - IF(_known_ds = _last_known, 1, 0)")
+    signed = look_up(rows.where(LIVE), last_days, entity.key).select(*news.columns, sign.alias("sign"))
+    return signed.where("sign != 0")
+
+
 def latest_rows_with_ties(history: DataFrame, entity: Entity) -> DataFrame:
     """``latest_rows`` with their number per key (``n_tied``) and the key's ``n_change_days``."""
     days = history.groupBy(*entity.key, "ds").agg(F.count("*").alias("_n_rows"))

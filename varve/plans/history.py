@@ -54,6 +54,11 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.column_changes(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE)
 
 
+def change_noise(spark: SparkSession, data_dir: str, undone_within_days: int = 7) -> DataFrame:
+    """Which employee columns fill the history with edits that are cosmetic or soon undone."""
+    return history.change_noise(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE, undone_within_days)
+
+
 def net_changes(
     spark: SparkSession, data_dir: str, earlier: Day = "2024-03-31", later: Day = "2024-09-30"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from varve.plans.shared_sql import (
     EMPLOYEE_COLUMNS,
     both_entities,
     differ,
+    loosely,
     names_where,
     on,
     rows_in_force,
@@ -93,6 +94,17 @@ COLUMN_CHANGE_LOG = " UNION ALL ".join(
     for name in EMPLOYEE.attributes
 )
 
+CHANGE_NOISE = f"""
+    WITH edits AS ({COLUMN_CHANGE_LOG})
+    SELECT date_trunc('month', a.ds)::DATE AS month_start, a.column_name, count(*) AS n_edits,
+           count(*) FILTER ({loosely("a.old_value")} = {loosely("a.new_value")}) AS n_cosmetic,
+           count(*) FILTER (a.new_value IS NULL) AS n_emptied,
+           count(*) FILTER (a.old_value IS NULL) AS n_filled,
+           count(*) FILTER (b.ds - a.ds <= 7 AND b.new_value IS NOT DISTINCT FROM a.old_value) AS n_undone
+    FROM edits a
+    ASOF LEFT JOIN edits b ON a.employee_id = b.employee_id AND a.column_name = b.column_name AND a.ds < b.ds
+    GROUP BY ALL"""
+
 NET_CHANGES = f"""
     SELECT {", ".join(f"if(b.ds IS NULL, a.{c}, b.{c}) AS {c}" for c in EMPLOYEE.columns)},
            CASE WHEN a.ds IS NULL THEN 'added' WHEN b.ds IS NULL THEN 'deleted' ELSE 'modified' END

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.hr import DEPARTMENT, EMPLOYEE
 from varve.operators import identity
-from varve.operators.state import state_on
+from varve.operators.state import current_rows, state_on
 from varve.sources.extract import Extract
 
 
@@ -25,6 +25,13 @@ def department_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.lineages(Extract(spark, data_dir).history(DEPARTMENT))
 
 
+def department_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For staff whom the report drops, the department that their misspelt or outdated name means."""
+    extract = Extract(spark, data_dir)
+    employees = current_rows(extract.history(EMPLOYEE), EMPLOYEE)
+    return identity.name_repairs(employees, extract.history(DEPARTMENT))
+
+
 def near_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees who were probably entered twice, and so are paid twice in the report."""
     return identity.near_duplicates(state_on(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE))

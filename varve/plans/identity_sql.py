@@ -1,14 +1,7 @@
 """What the queries of ``identity`` return, in DuckDB's SQL."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.plans.shared_sql import on, states, successive_versions
-
-
-def _lower(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
+from varve.plans.shared_sql import loosely, lower, on, rows_in_force, states, successive_versions
 
 _COMPARED = ("email", "phone_number", "job_title", "department", "salary", "address")
 
@@ -29,7 +22,7 @@ _LEAST_REACHABLE = """
 PERSON_IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE ids AS (SELECT DISTINCT employee_id AS id FROM employee_history WHERE id NOT NULL),
     contacts AS (
-        SELECT employee_id AS id, 'email ' || {_lower("email")} AS token
+        SELECT employee_id AS id, 'email ' || {lower("email")} AS token
         FROM employee_history WHERE email != ''
         UNION
         SELECT employee_id, 'phone ' || phone_number FROM employee_history WHERE phone_number != ''),
@@ -52,10 +45,28 @@ DEPARTMENT_LINEAGE = f"""
            count(DISTINCT token) OVER (PARTITION BY label) AS n_names, current_name
     FROM holdings JOIN labels USING (id) LEFT JOIN named USING (label)"""
 
+DEPARTMENT_NAME_REPAIRS = f"""
+    WITH d AS (SELECT department_id, name FROM {rows_in_force(DEPARTMENT, on())} WHERE name NOT NULL),
+    lost AS (
+        SELECT department AS name, count(*) AS headcount, sum(salary)::DOUBLE AS total_salary
+        FROM {rows_in_force(EMPLOYEE, on())} ANTI JOIN d ON department = name
+        WHERE department NOT NULL GROUP BY department),
+    candidates AS (
+        SELECT {loosely("name")} AS spelling, name AS meant, 1 AS step FROM d
+        UNION
+        SELECT {loosely("h.name")}, d.name, 2 FROM department_history h JOIN d USING (department_id)),
+    best AS (FROM candidates QUALIFY step = min(step) OVER (PARTITION BY spelling))
+    SELECT name, CASE count(meant) WHEN 0 THEN 'unknown'
+                                   WHEN 1 THEN if(min(step) = 1, 'respelled', 'renamed')
+                                   ELSE 'ambiguous' END AS verdict,
+           if(count(meant) = 1, min(meant), NULL) AS current_name, headcount, total_salary
+    FROM lost LEFT JOIN best ON spelling = {loosely("name")}
+    GROUP BY name, headcount, total_salary"""
+
 # DuckDB's own edit distance counts bytes, so the single edits are tried on code points instead.
 NEAR_DUPLICATE_PERSONS = f"""
     WITH people AS (
-        SELECT employee_id, hire_date, {_lower("first_name || ' ' || last_name")} AS name
+        SELECT employee_id, hire_date, {lower("first_name || ' ' || last_name")} AS name
         FROM {states(EMPLOYEE, on())})
     SELECT a.employee_id AS employee_id_a, b.employee_id AS employee_id_b, hire_date,
            (a.name != b.name)::INT AS distance

@@ -29,6 +29,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("entity", "ds", "rule_name", "column_name", "n_rows", "n_failed", "passed")
 
 
+def load_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the employees of each load whose department the department load in force does not have."""
+    lake = Extract(spark, data_dir).trial_lake(loads=True)
+    quality.check_references(lake, "employee")
+    results = quality.reference_results(lake, EMPLOYEE).read()
+    return results.select("ds", *results.drop("ds").columns)
+
+
 def constraint_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rules for each column from the earlier loads, and show which the newest load breaks."""
     lake = Extract(spark, data_dir).trial_lake(loads=True)

@@ -40,6 +40,19 @@ def _rule_results(entity: Entity) -> str:
 
 QUALITY_REPORT = both_entities(_rule_results)
 
+LOAD_REFERENCE_CHECK = """
+    WITH judged AS (
+        SELECT ds, department, (SELECT max(d.ds) FROM department_loads d WHERE d.ds <= e.ds) AS target_ds
+        FROM employee_loads e),
+    dangling AS (
+        SELECT ds, target_ds, if(EXISTS (
+            SELECT 1 FROM department_loads d WHERE d.ds = target_ds AND name = department), NULL, department)
+            AS value
+        FROM judged)
+    SELECT ds, 'department' AS column_name, target_ds, count(*) AS n_rows,
+           count(value) AS n_dangling_rows, count(DISTINCT value) AS n_dangling_values
+    FROM dangling GROUP BY ALL"""
+
 LOAD_KEY_CHECK = f"""
     SELECT ds, employee_id,
            CASE WHEN employee_id IS NULL THEN 'null_id'

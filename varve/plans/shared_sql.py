@@ -3,6 +3,8 @@
 The statements take the plainest way, day by day and pair by pair, and share no logic with the jobs.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from varve.entities import Entity
 from varve.hr import DEPARTMENT, EMPLOYEE
 
@@ -43,6 +45,14 @@ def names_where(columns: list[str], condition: str) -> str:
     return f"concat_ws(',', {listed})"
 
 
+def lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def loosely(text: str) -> str:
+    return lower(f"regexp_replace({text}, '[[:space:]]', '', 'g')")
+
+
 def as_money(text: str) -> str:
     form = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
     return f"if(regexp_full_match({text}, '{form}'), try_cast({text} AS DECIMAL(18, 2)), NULL)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from varve.entities import Entity
 from varve.hr import APPLICATION, DEPARTMENT, EMPLOYEE, REGISTRY
+from varve.jobs.incremental_report import INPUTS
 from varve.jobs.reports import current_report
 from varve.operators.budgets import REPORT_COLUMNS
 from varve.operators.reshape import per_entity
@@ -68,7 +69,7 @@ def stream_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     lake = extract.trial_lake()
     report = LiveReport(lake)
-    histories = [extract.history(e).select(*report.INPUTS[e]) for e in (EMPLOYEE, DEPARTMENT)]
+    histories = [extract.history(e).select(INPUTS[e]) for e in (EMPLOYEE, DEPARTMENT)]
     replay(histories, lambda employees, departments: report.start(report.combine(employees, departments)))
     return current_report(lake).read().select(*REPORT_COLUMNS)
 

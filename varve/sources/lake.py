@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve import hr
 from varve.entities import Entity, Registry
+from varve.functions.compare import FINGERPRINT_TYPE
 from varve.sources.frames import Schema
 from varve.sources.landing import LandingZone
 from varve.sources.ledger import Ledger
@@ -21,7 +22,7 @@ Base = Callable[[Entity], DataFrame]
 
 LAYERS = ("landing", "archive", "bronze", "quarantine", "silver", "gold", "quality", "state")
 
-_STAMPS = {"row_hash": "binary", "ds_first": "date", "ds_deleted": "date", "ds": "date"}
+_STAMPS = {"row_hash": FINGERPRINT_TYPE, "ds_first": "date", "ds_deleted": "date", "ds": "date"}
 
 
 class Lake:

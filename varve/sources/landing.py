@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from varve.days import parse_day
 from varve.entities import Entity
+from varve.functions.calendar import day_literal
 from varve.sources.location import FreshFolder, Location
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,7 @@ class LandedFile(Delivery):
             "line_id",
             F.col("value").alias("line"),
             F.lit(self.file_id).cast("bigint").alias("file_id"),
-            F.lit(self.ds).alias("ds"),
+            day_literal(self.ds).alias("ds"),
             F.lit(list(self.header)).alias("header"),
         )
 

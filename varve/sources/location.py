@@ -37,6 +37,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

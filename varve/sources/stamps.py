@@ -13,7 +13,7 @@ def with_fingerprint(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add ``row_hash``, unless the rows come from the lake and have it already."""
     if "row_hash" in rows.columns:
         return rows
-    return rows.withColumn("row_hash", fingerprint(entity.columns))
+    return rows.withColumn("row_hash", fingerprint(entity.schema))
 
 
 def stamp_load(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -8,16 +8,19 @@ none of it, and a writer that stops early leaves only folders that nothing refer
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from varve.concurrency import run_for_each
 from varve.errors import CommitConflict
 from varve.sources.frames import ddl
 from varve.sources.location import FreshFolder, Location
 
+# A table is rewritten once its patches are this many, or have this share of its size.
+MAX_PATCHES = 30
+MAX_PATCH_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Part:
@@ -25,6 +28,7 @@ class Part:
 
     folder: str
     schema: str
+    n_bytes: int
 
 
 Tables = Mapping[str, Sequence[Part]]
@@ -40,6 +44,8 @@ class Version:
 
 
 class VersionedStore:
+    """The versions and data folders below one location."""
+
     def __init__(self, location: Location):
         self.spark = location.spark
         self.location = location
@@ -64,11 +70,25 @@ class VersionedStore:
         folder = FreshFolder(self.location / "data", "part")
         rows.write.mode("append").parquet(folder.uri)
         self._staged[folder.name] = folder
-        return Part(folder.name, ddl(dict(rows.dtypes)))
+        return Part(folder.name, ddl(dict(rows.dtypes)), folder.n_bytes())
 
-    def stage_tables(self, **tables: DataFrame) -> dict[str, list[Part]]:
-        parts = run_for_each(self.spark, self.stage, tables.values())
-        return {name: [part] for name, part in zip(tables, parts)}
+    def stage_upsert(
+        self, parts: Sequence[Part], rows: DataFrame, newest: Callable[[DataFrame], DataFrame]
+    ) -> list[Part]:
+        """Stage new rows of a table in which ``newest`` picks the rows that count, and return its parts.
+
+        Rewriting a large table for each small batch would cost far more than the batch. So batches
+        are kept as patches after the first part, and merged into it only once they have added up.
+        """
+        patches = parts[1:]
+        n_bytes = sum(patch.n_bytes for patch in patches)
+        if patches and (len(patches) >= MAX_PATCHES or n_bytes >= MAX_PATCH_SHARE * parts[0].n_bytes):
+            return [self.stage(newest(self.read(parts).unionByName(rows)))]
+        return [*parts, self.stage(newest(rows))]
+
+    def read_upserted(self, parts: Sequence[Part], newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that count in a table that ``stage_upsert`` wrote."""
+        return newest(self.read(parts)) if parts[1:] else self.read(parts)
 
     def commit(self, parent: Version | None, tables: Tables, **note: object) -> Version:
         """Publish the version after ``parent``, unless somebody else already has."""

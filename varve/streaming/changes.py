@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.concurrency import run_together
 from varve.entities import Entity
 from varve.hr import DEPARTMENT, EMPLOYEE
+from varve.jobs.incremental_report import INPUTS, absorb, report_of
 from varve.jobs.reports import current_report
-from varve.operators.budgets import department_stats
-from varve.operators.state import LIVE, last_versions, latest_rows, steps
-from varve.sources.frames import conform
+from varve.operators.state import LIVE, last_versions, rows_of_same_keys, steps
+from varve.sources.frames import conform, no_rows
 from varve.sources.lake import Lake
 from varve.sources.versioned import Tables
 from varve.streaming.runner import TableStream
@@ -28,50 +31,47 @@ class ServingTable(TableStream):
     def __init__(self, lake: Lake, entity: Entity | str):
         self._entity = lake.entity(entity)
         self._schema = {"row_id": "bigint", **self._entity.schema, "ds_first": "date", **_DATES}
+        self._newest = partial(last_versions, entity=self._entity)
         super().__init__(lake, f"{self._entity.name}_serving")
 
     def read(self) -> DataFrame:
-        live = self.table("newest", self._schema).where(LIVE)
-        return live.select(*self._entity.columns, "ds_first", "ds")
+        """The table as of the last committed batch."""
+        if parts := self.committed().get("versions"):
+            versions = self.store.read_upserted(parts, self._newest)
+        else:
+            versions = no_rows(self.lake.spark, self._schema)
+        return versions.where(LIVE).select(*self._entity.columns, "ds_first", "ds")
 
     def advance(self, tables: Tables, batch: DataFrame) -> Tables:
-        known = self.table("newest", self._schema).unionByName(conform(batch, self._schema))
-        return self.store.stage_tables(newest=last_versions(known, self._entity))
+        arrived = conform(batch, self._schema)
+        return {"versions": self.store.stage_upsert(tables.get("versions", []), arrived, self._newest)}
 
 
 class LiveReport(TableStream):
     """The gold report, refreshed from change rows of employees and departments in any order."""
 
-    INPUTS = {
-        EMPLOYEE: {"employee_id": "string", "department": "string", "salary": "decimal(18,2)", **_DATES},
-        DEPARTMENT: {"department_id": "string", "name": "string", "budget": "decimal(18,2)", **_DATES},
-    }
-
     def __init__(self, lake: Lake):
         super().__init__(lake, "department_stats_live")
 
-    @classmethod
-    def combine(cls, employees: DataFrame, departments: DataFrame) -> DataFrame:
+    @staticmethod
+    def combine(employees: DataFrame, departments: DataFrame) -> DataFrame:
         """Both entities as the one stream that ``start`` takes, so they share a checkpoint."""
         tagged = [
-            conform(rows, schema).withColumn("entity", F.lit(entity.name))
-            for rows, (entity, schema) in zip((employees, departments), cls.INPUTS.items())
+            rows.select(F.lit(entity.name).alias("entity"), *INPUTS[entity])
+            for entity, rows in ((EMPLOYEE, employees), (DEPARTMENT, departments))
         ]
         return tagged[0].unionByName(tagged[1], allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish on a repeated batch too: the stop may have come between the commit and the report."""
         super().apply_batch(batch, batch_id)
-        newest = [self.table(entity.name, schema) for entity, schema in self.INPUTS.items()]
-        if not any(rows.isEmpty() for rows in newest):
-            current_report(self.lake).replace(department_stats(*[rows.where(LIVE) for rows in newest]))
+        tables = self.committed()
+        if not any(self.store.read(tables[entity.name]).isEmpty() for entity in INPUTS):
+            current_report(self.lake).replace(report_of(self.store, tables))
 
     def advance(self, tables: Tables, batch: DataFrame) -> Tables:
-        newest = {}
-        for entity, schema in self.INPUTS.items():
-            arrived = conform(batch.where(F.col("entity") == entity.name), schema)
-            newest[entity.name] = latest_rows(self.table(entity.name, schema).unionByName(arrived), entity)
-        return self.store.stage_tables(**newest)
+        news = {entity: batch.where(F.col("entity") == entity.name) for entity in INPUTS}
+        return absorb(self.store, tables, news)
 
 
 class SalaryAlerts(TableStream):
@@ -95,18 +95,25 @@ class SalaryAlerts(TableStream):
         self._percent = percent
 
     def read(self) -> DataFrame:
-        return self.table("alerts", self._ALERTS)
+        """All alerts up to the last committed batch."""
+        parts = self.committed().get("alerts")
+        return self.store.read(parts) if parts else no_rows(self.lake.spark, self._ALERTS)
 
     def advance(self, tables: Tables, batch: DataFrame) -> Tables:
-        known = self.table("salaries", self.INPUT).unionByName(conform(batch, self.INPUT))
+        arrived, known = conform(batch, self.INPUT), tables.get("salaries", [])
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if known:
+            earlier = rows_of_same_keys(self.store.read(known), arrived, EMPLOYEE)
+            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
         jumps = (
-            steps(known, EMPLOYEE, "ds", "salary")
+            steps(rows, EMPLOYEE, "ds", "salary")
             .withColumnsRenamed({"previous_salary": "old_salary", "salary": "new_salary"})
-            .where("live AND was_live")
+            .where("is_new AND live AND was_live")
             .where(f"abs(new_salary - old_salary) * 100 > abs(old_salary) * {self._percent}")
         )
-        staged = self.store.stage_tables(
-            salaries=last_versions(known, EMPLOYEE),
-            alerts=conform(jumps, self._ALERTS).hint("rebalance"),
+        salaries, alerts = run_together(
+            self.lake.spark,
+            lambda: self.store.stage_upsert(known, arrived, partial(last_versions, entity=EMPLOYEE)),
+            lambda: self.store.stage(conform(jumps, self._ALERTS).hint("rebalance")),
         )
-        return {**staged, "alerts": [*tables.get("alerts", []), *staged["alerts"]]}
+        return {"salaries": salaries, "alerts": [*tables.get("alerts", []), alerts]}

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.sources.frames import Schema, no_rows
 from varve.sources.lake import Lake
 from varve.sources.versioned import Tables
 
@@ -64,7 +63,7 @@ class TableStream(ABC):
     def advance(self, tables: Tables, batch: DataFrame) -> Tables:
         """Stage and return the tables as they are after ``batch``. There are none at first."""
 
-    def table(self, name: str, schema: Schema) -> DataFrame:
-        """A table as of the last committed batch."""
+    def committed(self) -> Tables:
+        """The tables as of the last committed batch."""
         version = self.store.latest()
-        return self.store.read(version.tables[name]) if version else no_rows(self.lake.spark, schema)
+        return version.tables if version else {}
