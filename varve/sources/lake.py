@@ -48,6 +48,7 @@ class Lake:
         silver_base: Base | None = None,
     ):
         self.spark = spark
+        self.root = root
         self.registry = registry
         folders = {layer: (Location(spark, root) / layer).uri for layer in LAYERS}
         self._layers = {**folders, **(layers or {})}
