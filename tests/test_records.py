@@ -4,15 +4,24 @@ import csv
 import re
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.items import frame
 from tests.results import assert_rows, rows_of
 from varve.functions.compare import fingerprint
-from varve.functions.records import field_text, format_record, is_record, raw_fields
-from varve.functions.values import parse_value
+from varve.functions.records import (
+    count_fields,
+    field_array,
+    format_record,
+    has_fields,
+    is_record,
+    split_fields,
+)
+from varve.functions.values import has_form, parse_value
 
 FIELD = '"([^"]|"")*"|[^",]*'
+AWKWARD = '", #\t\r\n\0\ufeff\uffff\U0001f600'
 
 
 def texts(alphabet: str, longest: int) -> list[str]:
@@ -22,30 +31,45 @@ def texts(alphabet: str, longest: int) -> list[str]:
 def fields_of(line: str) -> str | None:
     if not re.fullmatch(f"({FIELD})(,({FIELD}))*", line):
         return None
-    return "|".join(field or "-" for field in next(csv.reader([line])) or [""])
-
-
-def test_exactly_the_well_formed_records_are_split(spark):
-    lines = texts('a",\\', 6)
-    split = frame(spark, {"line": "string"}, zip(lines)).withColumn("fields", raw_fields("line"))
-    joined = F.array_join(F.transform("fields", field_text), "|", "-")
-    parsed = split.withColumn("parsed", F.when(is_record(F.col("line"), "fields"), joined))
-    assert_rows(parsed, ["line", "parsed"], [(line, fields_of(line)) for line in lines])
+    # Within a line these two are ordinary characters, but Python's reader would end the record there.
+    (fields,) = csv.reader([line.translate(str.maketrans("\r\n", "RN"))])
+    return "|".join(field or "-" for field in fields or [""]).translate(str.maketrans("RN", "\r\n"))
+
+
+@pytest.mark.parametrize("lines", [texts('a",\\', 6), texts('", ', 9), texts(AWKWARD, 4)])
+def test_exactly_the_well_formed_records_are_split(spark, lines):
+    line = F.col("line")
+    split = F.when(is_record(line), split_fields(line, count_fields(line), width=10))
+    joined = F.array_join(F.slice(field_array("split", 10), 1, count_fields(line)), "|", "-")
+    parsed = frame(spark, {"line": "string"}, zip(lines)).withColumn("split", split).select(
+        line,
+        F.when(is_record(line), joined).alias("fields"),
+        F.when(is_record(line), count_fields(line)).alias("n_fields"),
+        has_fields(line, [None, None]).alias("has_two"),
+    )
+    sizes = {text: fields_of(text) and fields_of(text).count("|") + 1 for text in lines}
+    assert_rows(parsed, parsed.columns, [(text, fields_of(text), n, n == 2) for text, n in sizes.items()])
 
 
 def test_a_field_of_a_million_characters_is_kept_whole(spark):
     line = F.concat(F.lit('a,"'), F.repeat(F.lit('x,""'), 250_000), F.lit('"'))
-    text = field_text(raw_fields(line)[1])
-    assert spark.range(1).select(text == F.repeat(F.lit('x,"'), 250_000)).first()[0]
+    kept = split_fields(line, F.lit(2), 2)["1"] == F.repeat(F.lit('x,"'), 250_000)
+    assert spark.range(1).select(is_record(line) & has_fields(line, [None, None]) & kept).first()[0]
 
 
 def test_formatted_records_read_back(spark):
     pairs = list(product([None, *texts('é", \r', 2)[1:]], repeat=2))
     lines = frame(spark, {"a": "string", "b": "string"}, pairs).select(format_record("ab").alias("line"))
-    read_back = lines.select(*[field_text(raw_fields("line")[position]) for position in (0, 1)])
+    read_back = lines.select(*[split_fields(F.col("line"), F.lit(2), 2)[position] for position in "01"])
     assert_rows(read_back.toDF("a", "b"), ["a", "b"], pairs)
 
 
+def test_the_form_of_a_date_matches_exactly_the_days_of_the_calendar(spark):
+    text = F.expr("format_string('%04d-%02d-%02d', id DIV 462, id DIV 33 % 14, id % 33)")
+    is_day = F.isnotnull(text.try_cast("date")) & ~text.startswith("0000")
+    assert spark.range(2401 * 462).where(has_form(text, "date") != is_day).isEmpty()
+
+
 def test_values_are_accepted_only_in_the_declared_form(spark):
     amounts = {"-0.5": "-0.50", "007": "7.00", " 5": None, "5.": None, "1e3": None, "1.234": None}
     days = {"2024-02-29": "2024-02-29", "2023-02-29": None, "2024-2-9": None, "2024-02-29 ": None}

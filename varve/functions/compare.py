@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
 def fingerprint(schema: Mapping[str, str]) -> Column:
     """A 128-bit hash of a row's values in their declared types, the same in every run.
 
-    Each value is hashed with its column's name, so moving a value or some of its characters to a
+    Each value is hashed with a tag of its column, so moving a value or some of its characters to a
     neighbouring column changes the hash. Nulls are left out, so a new, empty column does not.
     One 64-bit hash would not do: among a few billion rows, two of them are bound to collide.
     """
     named_values = ", ".join(
-        f"IF(`{name}` IS NULL, NULL, '{name}'), CAST(`{name}` AS {schema[name]})"
+        f"IF(`{name}` IS NULL, NULL, {crc32(name.encode())}L), CAST(`{name}` AS {schema[name]})"
         for name in sorted(schema)
     )
     return F.expr(f"struct(xxhash64(1, {named_values}) AS high, xxhash64(2, {named_values}) AS low)")

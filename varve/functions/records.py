@@ -2,7 +2,7 @@
 
 Spark's CSV reader repairs broken quoting and skips empty lines without a word. A full load cannot
 afford that: a mangled row becomes a modification in the history and a skipped one a deletion.
-These expressions accept exactly the well-formed records, and leave their text as it is.
+So patterns decide which lines are well-formed, and Spark's parser is given only those.
 """
 
 from __future__ import annotations
@@ -12,9 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or bare field and its comma, starting where the field before ended. The quantifiers are
-# possessive, so a field of any length is matched without backtracking.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# The text of a field without quotes, and of one between them. The group is possessive, so that a
+# field with any number of doubled quotes is matched without recursion.
+_BARE = '[^",]*'
+_QUOTED = '[^"]*(?:""[^"]*)*+'
+_ANY_FIELD = f'(?>"{_QUOTED}"|{_BARE})'
+
+# Only a quote escapes a quote. By default a backslash would, and NUL between quotes would be lost.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# from_csv ends a record at this character, unless it stands between quotes.
+_PARSER_LINE_END = "\uffff"
 
 
 def header_names(header_line: Column | str) -> Column:
@@ -22,24 +29,40 @@ def header_names(header_line: Column | str) -> Column:
     return F.coalesce(F.split(header_line, ","), F.array())
 
 
-def raw_fields(line: Column | str) -> Column:
-    """The fields of a line, still quoted, up to the first one that is malformed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+def is_record(line: Column) -> Column:
+    """Whether every quote of a line opens a field, closes one, or is doubled inside one."""
+    return line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
+
+
+def has_fields(line: Column, forms: Iterable[str | None]) -> Column:
+    """Whether a line is a record with one field per form, each empty or matching that pattern.
+
+    A form of None allows any text. One such match costs a fraction of splitting the line.
+    """
+    fields = [_ANY_FIELD if form is None else f'(?:{form}|"(?:{form})?"|)' for form in forms]
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields of a well-formed record."""
+    unquoted = F.regexp_replace(record, '"[^"]*"', "")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
 
+def split_fields(record: Column, n_fields: Column, width: int) -> Column:
+    """A well-formed record as a struct of texts, named ``0``, ``1`` and so on. Empty fields are null.
 
-def is_record(line: Column, fields: Column | str) -> Column:
-    """Whether ``raw_fields`` accounted for the whole line."""
-    return F.concat_ws(",", fields) == line
+    Records of fewer than ``width`` fields are padded, so that files of any width can share a scan.
+    """
+    padded = F.concat(record, F.repeat(F.lit(","), width + 1 - n_fields))
+    all_quoted = F.regexp_replace(padded, rf'\G(?:"({_QUOTED})"|({_BARE})),', '"$1$2",')
+    protected = F.when(record.contains(_PARSER_LINE_END), all_quoted).otherwise(padded)
+    return F.from_csv(protected, ", ".join(f"`{n}` string" for n in range(width + 1)), _PARSER_OPTIONS)
 
 
-def field_text(raw: Column) -> Column:
-    """A raw field without its quoting; null if it is empty."""
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return (
-        F.when(raw.isin("", '""'), None)
-        .when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw)
-    )
+def field_array(fields: str, width: int) -> Column:
+    """The struct column that ``split_fields`` gave, as an array."""
+    return F.expr(f"array({', '.join(f'{fields}.`{n}`' for n in range(width + 1))})")
 
 
 def format_record(columns: Iterable[str]) -> Column:

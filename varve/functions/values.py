@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from varve.entities import SQL_TYPES
 
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+
 # The only spelling that each kind of value is accepted in. A cast alone would also trim, cut off
-# decimals and complete partial dates, and so hide a fault of the source.
+# decimals and complete partial dates, and so hide a fault of the source. Whatever matches converts.
 DECLARED_FORMS = {
     "integer": r"-?[0-9]{1,18}",
-    "money": r"-?[0-9]{1,16}(\.[0-9]{1,2})?",
-    "number": r"-?[0-9]+(\.[0-9]+)?",
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "money": r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?",
+    "number": r"-?[0-9]+(?:\.[0-9]+)?",
+    "date": f"(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29",
 }
 
 
 def has_form(text: Column, kind: str) -> Column:
-    return text.rlike(rf"\A{DECLARED_FORMS[kind]}\z")
+    return text.rlike(rf"\A(?:{DECLARED_FORMS[kind]})\z")
 
 
 def parse_value(text: Column, kind: str) -> Column:

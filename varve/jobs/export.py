@@ -8,7 +8,7 @@ from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.errors import RefusedFile
 from varve.functions.records import format_record
-from varve.operators.lines import parse_lines
+from varve.operators.lines import EntityLines
 from varve.operators.state import state_on
 from varve.sources.lake import Lake
 from varve.sources.landing import LandedFile, write_csv
@@ -29,7 +29,8 @@ def export_day(lake: Lake, entity: Entity | str, day: Day, target: str) -> DataF
     folder = Location(lake.spark, target)
     write_csv(records, entity.header_names, folder)
 
-    read_back = parse_lines(LandedFile.at(folder, day).lines(), entity)
-    if n_invalid := read_back.where("reason IS NOT NULL").count():
+    exported = LandedFile.at(folder, day)
+    read_back = EntityLines(exported.lines(), {exported.file_id: exported.header}, entity)
+    if n_invalid := read_back.invalid_lines().count():
         raise RefusedFile(f"{n_invalid} lines in {target} do not read back as {entity.name}")
     return records

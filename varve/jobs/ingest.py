@@ -10,7 +10,7 @@ from varve.concurrency import run_together
 from varve.days import Day, parse_day, parse_range
 from varve.entities import Entity
 from varve.errors import MissingLoad, RefusedFile
-from varve.operators.lines import parse_lines, undeclared_values
+from varve.operators.lines import EntityLines
 from varve.sources.frames import no_rows
 from varve.sources.lake import Lake
 from varve.sources.landing import Delivery, DeliverySource, LandedFile
@@ -85,9 +85,8 @@ def ingest(
             raise RefusedFile(f"{delivery.file_name} for {delivery.ds}: {', '.join(faults)}")
     if not deliveries:
         return
-    parsed = parse_lines(source.lines(deliveries), entity)
-    valid = parsed.where("reason IS NULL").withColumnRenamed("line_id", "row_id")
-    invalid = parsed.where("reason IS NOT NULL")
+    lines = read_lines(source, deliveries, entity)
+    valid, invalid = lines.valid_rows().withColumnRenamed("line_id", "row_id"), lines.invalid_lines()
     if strict and (bad := invalid.select("ds", "line_id", "reason").first()):
         raise RefusedFile(f"{entity.name} for {bad.ds}: line {bad.line_id} is invalid ({bad.reason})")
 
@@ -108,12 +107,16 @@ def keep_undeclared(
     stale_days = {delivery.ds for delivery in deliveries}.intersection(table.days())
     wider = [d for d in deliveries if not set(d.header) <= set(entity.header_names)]
     if wider:
-        values = undeclared_values(parse_lines(source.lines(wider), entity), entity)
+        values = read_lines(source, wider, entity).undeclared_values()
         table.replace_days(values, stale_days, rebalance=False)
     elif stale_days:
         table.replace_days(no_rows(lake.spark, table.schema), stale_days)
 
 
+def read_lines(source: DeliverySource, deliveries: Sequence[Delivery], entity: Entity) -> EntityLines:
+    return EntityLines(source.lines(deliveries), {d.file_id: d.header for d in deliveries}, entity)
+
+
 def usable(deliveries: Iterable[Delivery], entity: Entity) -> list[Delivery]:
     """The deliveries whose header matches the entity's description."""
     accepted = []

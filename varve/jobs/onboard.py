@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from varve.entities import RESERVED_NAMES, Entity, Field
-from varve.operators.lines import infer_types
+from varve.operators.files import infer_types
 from varve.sources.landing import LandedFile
 from varve.sources.location import Location
 
@@ -25,7 +25,8 @@ def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ())
         key: the header names of the key; the first column by default.
     """
     delivery = LandedFile.at(Location(spark, file), date.min)
-    inferred = {row.column_no: row.inferred_type for row in infer_types(delivery.lines()).collect()}
+    types = infer_types(delivery.lines(), len(delivery.header))
+    inferred = dict(types.select("column_no", "inferred_type").collect())
     fields: dict[str, Field] = {}
     for header_name in dict.fromkeys(delivery.header):
         kind = inferred.get(delivery.header.index(header_name) + 1, "string")

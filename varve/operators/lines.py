@@ -1,171 +1,107 @@
 """From raw CSV lines to typed rows.
 
-The input has the columns ``line`` and ``header``, the array of names that its file begins with.
-Fields find their columns by those names, so files with different headers can be read together.
+Whether a line is valid is decided by a single pattern, made from its file's header and the declared
+types. Only valid lines are ever split into fields, so looking for the invalid ones is cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache, reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.entities import Entity
-from varve.functions.records import field_text, is_record, raw_fields
-from varve.functions.values import has_form, parse_value
+from varve.entities import Entity, Field
+from varve.functions.records import field_array, has_fields, is_record, split_fields
+from varve.functions.values import DECLARED_FORMS, parse_value
 
+Header = tuple[str, ...]
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, and the ``reason`` why the line does not fit its header, if it does not."""
-    split = lines.withColumn("fields", raw_fields("line"))
-    return split.withColumn("reason", _evaluated_once(_misfit()))
 
+class EntityLines:
+    """The lines of an entity's files. Fields find their columns by the names in each file's header.
 
-def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add the declared columns, and for an invalid line the ``reason`` and the ``bad_column``.
-
-    The reason is the first of quoting, field_count and bad_value that applies. A line with a bad
-    value still has its other columns filled.
+    Args:
+        lines: has ``line`` and ``file_id``; its other columns are passed through.
+        headers: the header of each ``file_id``.
     """
-    return reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(entity), lines)
-
-
-def undeclared_values(parsed: DataFrame, entity: Entity) -> DataFrame:
-    """The non-empty fields of valid lines that stand under a name which is not declared."""
-    positions = F.filter(
-        F.sequence(F.lit(1), F.size("header")),
-        lambda position: ~F.element_at("header", position).isin(entity.header_names),
-    )
-    key_text = F.concat_ws("|", *[F.col(name).cast("string") for name in entity.key])
-    return (
-        parsed.where("reason IS NULL")
-        .withColumn("column_no", F.explode(positions))
-        .select(
-            "line_id",
-            "column_no",
-            F.nullif(key_text, F.lit("")).alias("entity_id"),
-            F.element_at("header", F.col("column_no")).alias("column_name"),
-            field_text(F.element_at("fields", F.col("column_no"))).alias("field_value"),
-            "ds",
+
+    def __init__(self, lines: DataFrame, headers: Mapping[int, Header], entity: Entity):
+        self._lines = lines
+        self._entity = entity
+        self._typed = [field for field in entity.fields if field.kind != "text"]
+        self._files: dict[Header, list[int]] = defaultdict(list)
+        for file_id, header in headers.items():
+            self._files[header].append(file_id)
+        self._files = self._files or {tuple(entity.header_names): []}
+        self._width = max(map(len, self._files))
+        self._valid = self._fits(self._typed)
+
+    def valid_rows(self) -> DataFrame:
+        """The lines that fit their header and have no bad value, with the declared columns."""
+        texts = self._with_declared_texts(self._lines.where(self._valid))
+        return texts.withColumns({f.name: F.col(f.name).try_cast(f.sql_type) for f in self._typed})
+
+    def fitting_rows(self) -> DataFrame:
+        """Like ``valid_rows``, but a bad value only becomes null and sets ``cast_failed``."""
+        fitting = self._lines.where(self._fits()).withColumn("cast_failed", ~self._valid)
+        texts = self._with_declared_texts(fitting)
+        return texts.withColumns({f.name: parse_value(F.col(f.name), f.kind) for f in self._typed})
+
+    def invalid_lines(self) -> DataFrame:
+        """All lines but the ``valid_rows``, with the ``reason`` and the first ``bad_column``."""
+        fits = self._fits()
+        reason = F.when(fits, "bad_value").when(is_record(F.col("line")), "field_count").otherwise("quoting")
+        culprits = [F.when(~self._fits([field]), field.name) for field in self._typed]
+        bad_column = F.when(fits, F.coalesce(*culprits, F.lit(None).cast("string")))
+        return self._lines.where(~self._valid).withColumns({"reason": reason, "bad_column": bad_column})
+
+    def undeclared_values(self) -> DataFrame:
+        """The non-empty fields of valid lines that stand under a name which is not declared."""
+
+        def undeclared(header: Header) -> Column:
+            names = {n: name for n, name in enumerate(header, 1) if name not in self._entity.header_names}
+            return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))).cast("map<int,string>")
+
+        key_text = F.concat_ws("|", *[F.col(name).cast("string") for name in self._entity.key])
+        return (
+            self.valid_rows()
+            .select(
+                *["line_id", "ds", "fields"],
+                F.nullif(key_text, F.lit("")).alias("entity_id"),
+                F.explode(self.per_header(undeclared)).alias("column_no", "column_name"),
+            )
+            .withColumn("field_value", F.element_at(field_array("fields", self._width), F.col("column_no")))
+            .where("field_value IS NOT NULL")
+            .drop("fields")
         )
-        .where("field_value IS NOT NULL")
-    )
-
-
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per ``file_id``, its ``n_lines`` and the ``n_misfits`` among them."""
-    return (
-        split_lines(lines)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_misfits"))
-    )
-
-
-def check_headers(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
-    """Add to each file its ``entity``, what is wrong with its ``header``, and the ``verdict``."""
-    findings = [
-        F.when(F.col("file_name").rlike(rf"\A{entity.file_regex}\z"), _header_findings(entity))
-        for entity in entities
-    ]
-    verdict = F.expr("""
-        CASE WHEN entity IS NULL THEN 'unregistered'
-             WHEN missing_columns = '' AND repeated_columns = '' THEN 'usable'
-             ELSE 'refused' END""")
-    checked = files.withColumn("_findings", F.coalesce(*findings))
-    return checked.select(*files.columns, "_findings.*").withColumn("verdict", verdict)
-
-
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per ``file_id`` and ``column_no`` with any value, the narrowest type that suits them all."""
-    text = F.col("_text")
-    form = (
-        F.when(~F.ascii(text).between(ord("-"), ord("9")), "string")
-        .when(has_form(text, "integer"), "integer")
-        .when(has_form(text, "number"), "number")
-        .when(F.isnotnull(parse_value(text, "date")), "date")
-        .otherwise("string")
-    )
-    narrowest = F.expr("""
-        CASE WHEN every(_form = 'integer') THEN 'integer'
-             WHEN every(_form IN ('integer', 'number')) THEN 'number'
-             WHEN every(_form = 'date') THEN 'date'
-             ELSE 'string' END""")
-    return (
-        split_lines(lines)
-        .where("reason IS NULL")
-        .select("file_id", F.posexplode("fields").alias("_position", "_raw"))
-        .withColumn("_text", _evaluated_once(field_text(F.col("_raw"))))
-        .where("_text IS NOT NULL")
-        .withColumn("_form", form)
-        .groupBy("file_id", (F.col("_position") + 1).alias("column_no"))
-        .agg(F.count("*").alias("n_filled"), narrowest.alias("inferred_type"))
-    )
-
-
-def type_drift(files: DataFrame, inferred: DataFrame) -> DataFrame:
-    """List every header name with its inferred type, and whether that differs between deliveries."""
-    columns = files.select(
-        "file_id", "file_name", F.posexplode("header").alias("_position", "column_name")
-    ).withColumn("column_no", F.col("_position") + 1)
-    deliveries = Window.partitionBy("file_name", "column_name")
-    drifts = F.size(F.collect_set("inferred_type").over(deliveries)) > 1
-    return (
-        columns.join(inferred, ["file_id", "column_no"], "left")
-        .drop("_position")
-        .withColumn("drifts", drifts)
-        .fillna({"n_filled": 0, "inferred_type": "string"})
-    )
-
-
-@cache
-def _parsing_steps(entity: Entity) -> list[dict[str, Column]]:
-    """The columns of ``parse_lines``, built once per entity since each expression is a JVM call."""
-    raw = {
-        field.name: F.get("fields", F.array_position("header", field.header_name).cast("int") - 1)
-        for field in entity.fields
-    }
-    values = {f.name: parse_value(F.col(f.name), f.kind) for f in entity.fields if f.kind != "text"}
-    failures = [F.when(F.isnotnull(name) & F.isnull(value), name) for name, value in values.items()]
-    reason = F.coalesce(_misfit(), F.when(F.isnotnull("bad_column"), "bad_value"))
-    return [
-        {"fields": raw_fields("line")},
-        raw,
-        {name: field_text(F.col(name)) for name in entity.columns},
-        {**values, "bad_column": F.coalesce(*failures, F.lit(None).cast("string"))},
-        {"reason": _evaluated_once(reason)},
-        {"bad_column": F.expr("IF(reason = 'bad_value', bad_column, NULL)")},
-    ]
-
-
-def _misfit() -> Column:
-    return F.when(~is_record(F.col("line"), "fields"), "quoting").when(
-        F.size("fields") != F.size("header"), "field_count"
-    )
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Hide an expensive value behind a generator that yields it exactly once.
-
-    Catalyst pushes a filter through a projection by pasting in the expressions that it names, which
-    would split each line again for every mention of its fields. It does not look into a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def _header_findings(entity: Entity) -> Column:
-    def mentions(name: str) -> Column:
-        return F.size("header") - F.size(F.array_remove("header", name))
-
-    required = [field.header_name for field in entity.fields if not field.optional]
-    single = [field.header_name for field in entity.fields if not field.repeatable]
-    missing = [F.when(mentions(name) == 0, name) for name in required]
-    repeated = [F.when(mentions(name) > 1, name) for name in single]
-    undeclared = F.filter("header", lambda name: ~name.isin(entity.header_names))
-    return F.struct(
-        F.lit(entity.name).alias("entity"),
-        F.concat_ws(",", *missing).alias("missing_columns"),
-        F.concat_ws(",", *repeated).alias("repeated_columns"),
-        F.concat_ws(",", undeclared).alias("undeclared_columns"),
-    )
+
+    def per_header(self, value_of: Callable[[Header], Column | int]) -> Column:
+        """For each line, the value that goes with its file's header. All files share one scan that way."""
+        return F.coalesce(
+            *[F.when(F.col("file_id").isin(ids), value_of(header)) for header, ids in self._files.items()]
+        )
+
+    def _fits(self, checked: Iterable[Field] = ()) -> Column:
+        """Whether a line has one field per header name, and the declared form in the ``checked`` ones."""
+        forms = {field.header_name: DECLARED_FORMS[field.kind] for field in checked}
+
+        def fits(header: Header) -> Column:
+            by_position = {header.index(name): form for name, form in forms.items() if name in header}
+            return has_fields(F.col("line"), map(by_position.get, range(len(header))))
+
+        return self.per_header(fits)
+
+    def _with_declared_texts(self, records: DataFrame) -> DataFrame:
+        def text(name: str) -> Column:
+            sources = [f"fields.`{header.index(name)}`" if name in header else "NULL" for header in headers]
+            return F.expr(f"elt(_header_no, {', '.join(sources)})")
+
+        headers = list(self._files)
+        split = {
+            "fields": split_fields(F.col("line"), self.per_header(len), self._width),
+            "_header_no": self.per_header(lambda header: headers.index(header) + 1),
+        }
+        texts = {field.name: text(field.header_name) for field in self._entity.fields}
+        return records.withColumns(split).withColumns(texts).drop("_header_no")

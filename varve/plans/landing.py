@@ -11,7 +11,8 @@ from varve.concurrency import run_for_each
 from varve.entities import Entity
 from varve.hr import DEPARTMENT, EMPLOYEE, REGISTRY
 from varve.jobs import ingest
-from varve.operators import lines
+from varve.operators import files
+from varve.operators.lines import EntityLines
 from varve.operators.reshape import per_entity
 from varve.plans.columns import history_columns
 from varve.sources.extract import Extract
@@ -72,8 +73,8 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file against its entity's declared columns before it is ingested."""
     log = Extract(spark, data_dir).delivery_log()
     return (
-        lines.check_headers(log.files, REGISTRY)
-        .join(lines.line_counts(log.lines()), "file_id", "left")
+        files.check_headers(log.files, REGISTRY)
+        .join(files.line_counts(log.lines()), "file_id", "left")
         .fillna(0, ["n_lines", "n_misfits"])
         .select(
             *["file_id", "ds", "entity", "verdict"],
@@ -86,7 +87,8 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from its values, and show where they drift between files."""
     log = Extract(spark, data_dir).delivery_log()
-    return lines.type_drift(log.files, lines.infer_types(log.lines()))
+    width = log.files.agg(F.max(F.size("header"))).first()[0] or 0
+    return files.type_drift(log.files, files.infer_types(log.lines(), width))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -105,17 +107,17 @@ def landing_quarantine(spark: SparkSession, data_dir: str, strict: bool = False)
 def landing_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read department files whose phone number and address are optional, with nulls for the absent."""
     entity = DEPARTMENT_WITH_OPTIONAL_CONTACT
-    optional = F.lit([field.header_name for field in entity.fields if field.optional])
-    n_absent = F.size(F.array_except(optional, "header"))
-    valid = _parse_usable(spark, data_dir, entity).where("reason IS NULL")
-    return valid.select("line_id", "ds", *entity.columns, n_absent.alias("n_absent"))
+    optional = {field.header_name for field in entity.fields if field.optional}
+    lines = _usable_lines(spark, data_dir, entity)
+    n_absent = lines.per_header(lambda header: len(optional.difference(header)))
+    return lines.valid_rows().select("line_id", "ds", *entity.columns, n_absent.alias("n_absent"))
 
 
 def landing_rename_and_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read department files that use the source's own column names, flagging failed conversions."""
     entity = DEPARTMENT_UNDER_SOURCE_NAMES
-    fitting = _parse_usable(spark, data_dir, entity).where("reason IS NULL OR reason = 'bad_value'")
-    return fitting.select("line_id", "ds", *entity.columns, F.isnotnull("reason").alias("cast_failed"))
+    fitting = _usable_lines(spark, data_dir, entity).fitting_rows()
+    return fitting.select("line_id", "ds", *entity.columns, "cast_failed")
 
 
 def landing_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +133,6 @@ def landing_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("line_id", "column_no", "entity", "ds", "entity_id", "column_name", "field_value")
 
 
-def _parse_usable(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _usable_lines(spark: SparkSession, data_dir: str, entity: Entity) -> EntityLines:
     log = Extract(spark, data_dir).delivery_log()
-    return lines.parse_lines(log.lines(ingest.usable(log.deliveries(entity), entity)), entity)
+    return ingest.read_lines(log, ingest.usable(log.deliveries(entity), entity), entity)
