@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_extract import write_extract, write_odd_extract
 from varve import Lake
 from varve.session import start_session
 
@@ -34,6 +35,17 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def extracts(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of the extracts that queries are tested on, by name."""
+    return {
+        "sample": str(samples / "sf0.001"),
+        "larger": str(samples / "sf0.01"),
+        "odd": write_odd_extract(tmp_path_factory.mktemp("odd"), seed=1),
+        "empty": write_extract(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Changes session settings for one test."""

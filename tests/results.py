@@ -20,7 +20,7 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter[tuple]:
 
 
 def assert_rows(frame: DataFrame, columns: Sequence[str], expected: Iterable[tuple]) -> None:
-    assert rows_of(frame, *columns) == Counter(tuple(map(_rounded, row)) for row in expected)
+    _assert_same(rows_of(frame, *columns), Counter(tuple(map(_rounded, row)) for row in expected))
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,12 +32,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(data_dir: str, relation: str) -> list[dict]:
+    """The rows of a table or SQL relation of an extract, read without Spark."""
+    return connect(data_dir).sql(f"FROM {relation}").to_arrow_table().to_pylist()
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Spark and DuckDB agree on the columns, their types and the rows."""
     actual, expected = frame.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected)
-    actual_rows, expected_rows = _counted(actual), _counted(expected)
-    surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows
+    _assert_same(_counted(actual), _counted(expected))
+
+
+def _assert_same(actual: Counter[tuple], expected: Counter[tuple]) -> None:
+    surplus, missing = actual - expected, expected - actual
     assert not surplus and not missing, (
         f"{surplus.total()} rows too many, such as {list(surplus)[:3]}; "
         f"{missing.total()} rows missing, such as {list(missing)[:3]}"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.odd_extract import write_odd_extract
 from tests.results import assert_matches_sql
 from varve.plans.catalog import named_queries
 
@@ -23,19 +24,28 @@ STATED = [name for name in QUERIES if statement_of(name)]
 
 
 @pytest.fixture(scope="module")
-def odd_extract(tmp_path_factory) -> str:
-    return write_odd_extract(tmp_path_factory.mktemp("odd"), seed=1)
+def comparisons(request, spark, extracts) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons side by side. Each is many tiny jobs that leave most cores idle."""
 
+    def compare(name: str, extract: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, extracts[extract]), statement_of(name), extracts[extract])
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_corner_cases(spark, odd_extract, name):
-    assert_matches_sql(QUERIES[name](spark, odd_extract), statement_of(name), odd_extract)
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["extract"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("extract", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, samples, name):
-    sample = str(samples / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, sample), statement_of(name), sample)
+def test_a_query_matches_its_statement(comparisons, name, extract):
+    comparisons[name, extract].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_other_queries_take_empty_tables(spark, extracts, name):
+    n_rows = len(QUERIES[name](spark, extracts["empty"]).collect())
+    assert n_rows == (1 if name == "transactional_silver" else 0)
 
 
 def test_only_estimates_and_drills_go_without_a_statement():

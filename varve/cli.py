@@ -6,41 +6,18 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
 from varve import hr
+from varve.commands import COMMANDS, WITHOUT_LAKE
 from varve.days import parse_day
-from varve.entities import Entity, Registry
-from varve.errors import FailedChecks, InvalidDay, VarveError
-from varve.jobs import (
-    catch_up,
-    chain,
-    export,
-    guard,
-    ingest,
-    late,
-    maintenance,
-    merge,
-    migrate,
-    onboard,
-    privacy,
-    quality,
-    rehearse,
-    reports,
-    views,
-)
-from varve.jobs.current_table import CurrentTable
-from varve.jobs.transactions import TransactionalLake
+from varve.entities import Registry
+from varve.errors import InvalidDay, VarveError
 from varve.plans.catalog import named_queries
 from varve.session import start_session
-from varve.sources.lake import Lake
-from varve.streaming.file_drop import watch_landing
-
-SHOWN_ROWS = 50
+from varve.sources.lake import LAYERS, Lake
 
 
 def _day(text: str) -> date:
@@ -50,6 +27,13 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _layer_root(text: str) -> tuple[str, str]:
+    layer, _, folder = text.partition("=")
+    if layer not in LAYERS or not folder:
+        raise argparse.ArgumentTypeError(f"expected LAYER=FOLDER, with one of {', '.join(LAYERS)}")
+    return layer, folder
+
+
 # The option for each parameter of a job. It is required if the parameter has no default.
 OPTIONS: dict[str, tuple[str, dict]] = {
     "entity": ("--entity", {"help": "a registered entity"}),
@@ -64,6 +48,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
     "strict": ("--strict", {"action": "store_true", "help": "fail on a bad row instead of going on"}),
     "target": ("--target", {"help": "a new folder to write to"}),
     "folder": ("--source", {"help": "a folder of Parquet days"}),
+    "feed": ("--feed", {"help": "a folder that Parquet files are added to"}),
     "layer": ("--layer", {"choices": ["bronze", "silver"]}),
     "n_rows": ("--rows", {"type": int, "help": "the size of the table on its first day"}),
     "application": ("--application", {"help": "the system whose landing zone is watched"}),
@@ -77,102 +62,6 @@ OPTIONS: dict[str, tuple[str, dict]] = {
 }
 
 
-def _watch(lake: Lake, application: str = hr.APPLICATION, every: str | None = None) -> None:
-    """Carry files through the lake as they are dropped."""
-    watch_landing(lake, application, every, report=True).awaitTermination()
-
-
-def _check(lake: Lake, entity: Entity, day: date, strict: bool = False) -> None:
-    """Check a load against the declared rules and references, and show what fails."""
-    quality.check_loads(lake, entity, day, day)
-    quality.check_references(lake, entity, day, day)
-    broken = quality.rule_results(lake, entity).read_days([day]).where("NOT passed")
-    dangling = quality.reference_results(lake, entity).read_days([day]).where("n_dangling_rows > 0")
-    failures = [rows for rows in (broken, dangling) if not rows.isEmpty()]
-    for rows in failures:
-        _deliver(rows)
-    if strict and failures:
-        raise FailedChecks(f"the {entity.name} load of {day} fails its checks")
-
-
-def _check_learned(lake: Lake, entity: Entity, day: date | None = None) -> None:
-    """Learn rules from the earlier loads, and show those that a load breaks."""
-    _deliver(quality.check_learned_rules(lake, entity, day).where("broken"))
-
-
-def _update_current(lake: Lake, entity: Entity, day: date) -> None:
-    """Merge the changes up to a day into the entity's stored current table."""
-    CurrentTable(lake, entity).merge_until(day)
-
-
-def _commit(lake: Lake) -> None:
-    """Commit each pending day's silver and gold as one version, undoing mass deletions."""
-    TransactionalLake(lake).commit_pending()
-
-
-def _roll_back(lake: Lake, version: int) -> None:
-    """Return the versioned silver and gold to an earlier version."""
-    TransactionalLake(lake).roll_back(version)
-
-
-def _migrate(lake: Lake, entity: Entity, folder: str, layer: str = "bronze") -> None:
-    """Take over Parquet days whose column types drifted, in the declared types."""
-    migrate.migrate(folder, lake.bronze(entity) if layer == "bronze" else lake.silver(entity))
-
-
-def _describe(lake: Lake, name: str, file: str, key: Sequence[str] = ()) -> None:
-    """Print a draft description of a new entity, inferred from one of its files."""
-    print(Registry([onboard.describe(lake.spark, name, file, key)]).to_json())
-
-
-def _sql(lake: Lake, statement: str, day: date | None = None, target: str | None = None) -> None:
-    """Run SQL on views of the lake, such as employee and employee_history."""
-    views.create_views(lake, day)
-    _deliver(lake.spark.sql(statement), target)
-
-
-def _query(lake: Lake, query: str, data: str, target: str | None = None) -> None:
-    """Run a named query on an extract."""
-    _deliver(named_queries()[query](lake.spark, data), target)
-
-
-def _deliver(rows: DataFrame, target: str | None = None) -> None:
-    if target:
-        rows.write.parquet(target)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
-
-
-COMMANDS: dict[str, Callable[..., object]] = {
-    "ingest": ingest.ingest_day,
-    "merge": merge.merge_day,
-    "report": reports.publish,
-    "report-as-of": reports.publish_as_of,
-    "run": chain.run_landed_days,
-    "watch": _watch,
-    "catch-up": catch_up.catch_up_all,
-    "rebuild": merge.rebuild_history,
-    "rebuild-guarded": guard.rebuild_from_sound_loads,
-    "merge-late": late.merge_guarded,
-    "splice": late.splice_day,
-    "check": _check,
-    "check-learned": _check_learned,
-    "update-current": _update_current,
-    "commit": _commit,
-    "roll-back": _roll_back,
-    "compact": maintenance.compact,
-    "expire": maintenance.expire,
-    "mask": privacy.publish_masked,
-    "erase": privacy.erase_leavers,
-    "export": export.export_day,
-    "migrate": _migrate,
-    "rehearse": rehearse.drop_made_up_load,
-    "describe": _describe,
-    "sql": _sql,
-    "query": _query,
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("varve", description="Change history from daily full loads.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -180,8 +69,16 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).partition("\n")[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
-        needs_lake = job not in (_describe, _query)
+        needs_lake = name not in WITHOUT_LAKE
         command.add_argument("--lake", required=needs_lake, default=".", help="the lake's root folder")
+        command.add_argument(
+            "--root",
+            action="append",
+            default=[],
+            type=_layer_root,
+            metavar="LAYER=FOLDER",
+            help="keep a layer elsewhere, such as in a bucket of its own; may be repeated",
+        )
         command.add_argument("--registry", help="a JSON file of entities; those of HR by default")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
@@ -196,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 2 for a wrong call and 1 if a job refuses its input."""
     arguments = vars(build_parser().parse_args(argv))
-    job, root, registry_file = (arguments.pop(name) for name in ("job", "lake", "registry"))
+    job, root, layers, registry_file = (arguments.pop(name) for name in ("job", "lake", "root", "registry"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("varve").setLevel(logging.INFO)
     try:
@@ -205,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             arguments["entity"] = registry[arguments["entity"]]
         if "entities" in arguments:
             arguments["entities"] = [registry[name] for name in arguments["entities"]]
-        job(Lake(start_session(), root, registry), **arguments)
+        job(Lake(start_session(), root, registry, layers=dict(layers)), **arguments)
     except VarveError as error:
         print(f"varve: {error}", file=sys.stderr)
         return 1

@@ -33,5 +33,9 @@ class FailedChecks(VarveError):
     """A load breaks quality rules that it was required to keep."""
 
 
+class UnknownVersion(VarveError, LookupError):
+    """No version was committed under a number."""
+
+
 class CommitConflict(VarveError):
     """Another writer committed a version first."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -15,6 +16,8 @@ from varve.sources.lake import Lake
 from varve.sources.landing import Delivery, DeliverySource
 from varve.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 
 def run_landed_days(
     lake: Lake,
@@ -23,12 +26,14 @@ def run_landed_days(
     last_day: Day | None = None,
     *,
     source: DeliverySource | None = None,
+    report: bool = True,
 ) -> None:
     """Carry the waiting files of a range of days through the lake, in order of day.
 
     Args:
         entities: all registered ones by default.
         source: where the files wait; by default each entity's landing zone.
+        report: also publish the gold report for each day that both of its entities have reached.
     """
     first, last = parse_range(first_day, last_day)
     chains = []
@@ -36,68 +41,60 @@ def run_landed_days(
         origin = source or lake.landing(entity.application)
         waiting = [d for d in origin.deliveries(entity) if first <= d.ds <= last]
         chains.append(Chain(lake, entity, origin, sorted(waiting, key=lambda d: (d.ds, d.file_id))))
-    run_chains(lake, chains)
+    run_chains(lake, chains, report=report)
+
+
+def run_chains(lake: Lake, chains: Sequence[Chain], *, report: bool) -> None:
+    """Run the chains side by side, so that no entity holds up another, and then the report."""
+    merged = run_for_each(lake.spark, Chain.run, chains)
+    if report:
+        reports.publish_due(lake, {chain.entity.name: days for chain, days in zip(chains, merged)})
 
 
 class Chain:
-    """What is to be done with one entity's waiting files.
+    """Carries one entity's waiting files into silver.
 
     The files are judged in the order given. One is *refused* if its header does not match, *late* if
     a later day is in silver or was accepted before it, and *replaced* if its day is sent again. The
-    others are ``accepted``; a file for the newest day in silver replaces that day.
+    others are *ingested*; a file for the newest day in silver replaces that day.
     """
 
-    def __init__(
-        self, lake: Lake, entity: Entity, source: DeliverySource, deliveries: Sequence[Delivery]
-    ):
+    def __init__(self, lake: Lake, entity: Entity, source: DeliverySource, deliveries: Sequence[Delivery]):
+        self._lake = lake
         self.entity = entity
-        self.source = source
-        self.set_aside = dict.fromkeys(deliveries, "refused")
-        newest = lake.silver(entity).last_day() or date.min
-        in_time = []
-        for delivery in usable(deliveries, entity):
-            if delivery.ds < newest:
-                self.set_aside[delivery] = "late"
-            else:
-                self.set_aside[delivery] = "replaced"
-                in_time.append(delivery)
-                newest = delivery.ds
-        self.accepted = {delivery.ds: delivery for delivery in last_per_day(in_time)}
-        for delivery in self.accepted.values():
-            del self.set_aside[delivery]
-
-
-def run_chains(lake: Lake, chains: Sequence[Chain], *, report: bool = True) -> None:
-    """Run the accepted files day by day, the entities of a day side by side.
-
-    A day starts only after the day before has succeeded, and its files leave the landing zone last
-    of all. After a failure they are still waiting, so the next run starts with that day again.
-    """
-    for chain in chains:
-        for delivery, outcome in chain.set_aside.items():
-            chain.source.archive(delivery, outcome)
-    with Scratch(lake.spark, "chain") as scratch:
-        mergers = {
-            chain: DailyMerger(lake, chain.entity, scratch if len(chain.accepted) > 1 else None)
-            for chain in chains
-        }
-        for day in sorted({day for chain in chains for day in chain.accepted}):
-            due = {chain: merger for chain, merger in mergers.items() if day in chain.accepted}
-            _run_day(lake, day, due, report)
-
-
-def _run_day(lake: Lake, day: date, mergers: dict[Chain, DailyMerger], report: bool) -> None:
-    def to_silver(chain: Chain) -> None:
-        entity = chain.entity.on(day)
-        ingest(lake, entity, chain.source, [chain.accepted[day]])
-        run_together(
-            lake.spark,
-            lambda: mergers[chain].merge(day),
-            lambda: quarantine_bad_keys(lake, entity, [day]),
-        )
-
-    run_for_each(lake.spark, to_silver, mergers)
-    if report and reports.is_ready(lake, day):
-        reports.publish_day(lake, day)
-    for chain in mergers:
-        chain.source.archive(chain.accepted[day], "ingested")
+        self._source = source
+        self._deliveries = deliveries
+
+    def run(self) -> list[date]:
+        """Take the accepted files day by day, and return their days.
+
+        A day starts only after the day before has succeeded, and its file leaves the landing zone last
+        of all. After a failure it is still waiting, so the next run starts with that day again.
+        """
+        accepted = self._sort_out()
+        with Scratch(self._lake.spark, "chain") as scratch:
+            merger = DailyMerger(self._lake, self.entity, scratch if len(accepted) > 1 else None)
+            for delivery in accepted:
+                self._run_day(delivery, merger)
+        return [delivery.ds for delivery in accepted]
+
+    def _sort_out(self) -> list[Delivery]:
+        """Archive the files that will not be ingested, and return the others in order of day."""
+        outcomes = dict.fromkeys(self._deliveries, "refused")
+        newest = self._lake.silver(self.entity).last_day() or date.min
+        for delivery in usable(self._deliveries, self.entity):
+            outcomes[delivery] = "late" if delivery.ds < newest else "replaced"
+            newest = max(newest, delivery.ds)
+        accepted = last_per_day(d for d, outcome in outcomes.items() if outcome == "replaced")
+        for delivery, outcome in outcomes.items():
+            if delivery not in accepted:
+                self._source.archive(delivery, outcome)
+        return accepted
+
+    def _run_day(self, delivery: Delivery, merger: DailyMerger) -> None:
+        lake, day = self._lake, delivery.ds
+        entity = self.entity.on(day)
+        log.info("carrying %s for %s into silver", delivery.file_name, day)
+        ingest(lake, entity, self._source, [delivery])
+        run_together(lake.spark, lambda: merger.merge(day), lambda: quarantine_bad_keys(lake, entity, [day]))
+        self._source.archive(delivery, "ingested")

@@ -5,6 +5,7 @@ A full load that lacks a key deletes it, so a truncated file looks like a mass d
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,13 +14,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
 from varve.functions.calendar import previous_load_day
-from varve.jobs.merge import rebuild_history
+from varve.jobs.merge import rebuild_history, state_as_load
 from varve.operators.keys import attendance
 from varve.sources.lake import Lake
 from varve.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 MAX_MISSING_SHARE = Fraction(1, 5)
 
 
@@ -36,13 +40,26 @@ class Verdict:
 
 
 def rebuild_from_sound_loads(
-    lake: Lake, entity: Entity | str, max_missing: Fraction = MAX_MISSING_SHARE
+    lake: Lake, entity: Entity | str, first_day: Day | None = None, max_missing: Fraction = MAX_MISSING_SHARE
 ) -> list[Verdict]:
-    """Judge all loads in bronze, and build silver from the accepted ones alone."""
+    """Judge the loads in bronze, and rebuild silver from the accepted ones alone.
+
+    Args:
+        first_day: keep silver before this day. The state that it leaves is the first baseline.
+    """
     entity = lake.entity(entity)
     bronze = lake.bronze(entity)
-    verdicts = judge_loads(bronze.read(), entity, bronze.days(), max_missing)
-    rebuild_history(lake, entity, [verdict.ds for verdict in verdicts if verdict.accepted])
+    if first_day is None:
+        verdicts = judge_loads(bronze.read(), entity, bronze.days(), max_missing)
+    else:
+        eve = parse_day(first_day) - ONE_DAY
+        days = [day for day in bronze.days() if day > eve]
+        rows = bronze.read_days(days).unionByName(state_as_load(lake, entity, eve), allowMissingColumns=True)
+        verdicts = judge_loads(rows, entity, [eve, *days], max_missing)[1:]
+    refused = [verdict for verdict in verdicts if not verdict.accepted]
+    for verdict in refused:
+        log.warning("holding back %s for %s: %d keys are missing", entity.name, verdict.ds, verdict.n_missing)
+    rebuild_history(lake, entity, first_day, skip=[verdict.ds for verdict in refused])
     return verdicts
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
-from varve.operators.history import compacted
+from varve.operators.history import compacted, repaired
 from varve.operators.state import current_rows, has_key
 from varve.sources.lake import Lake
 
@@ -17,12 +20,15 @@ def compact(lake: Lake, entity: Entity | str) -> None:
     Rows without a key are quarantined first. The old days stay until all new ones are written, and
     any mix of old and new days gives the same states, so a stop at any point does no harm.
     """
-    entity = lake.entity(entity)
-    silver = lake.silver(entity)
-    history = silver.read()
-    keyless = history.where(f"NOT {has_key(entity)}").withColumn("reason", F.lit("null_id"))
-    lake.quarantined_history(entity).replace_days(keyless)
-    silver.replace_days(compacted(history, entity), silver.days())
+    _rewrite(lake, lake.entity(entity), compacted)
+
+
+def repair(lake: Lake, entity: Entity | str) -> None:
+    """Rewrite silver with one row per key and day, and with first and deletion days that agree with them.
+
+    No day's values change, and a stop is as harmless as it is to ``compact``.
+    """
+    _rewrite(lake, lake.entity(entity), repaired)
 
 
 def expire(lake: Lake, entity: Entity | str, cutoff: Day) -> None:
@@ -34,3 +40,11 @@ def expire(lake: Lake, entity: Entity | str, cutoff: Day) -> None:
     silver = lake.silver(entity)
     in_force = current_rows(silver.read(until=cutoff - ONE_DAY), entity)
     silver.replace_days(in_force, [day for day in silver.days() if day < cutoff])
+
+
+def _rewrite(lake: Lake, entity: Entity, rewritten: Callable[[DataFrame, Entity], DataFrame]) -> None:
+    silver = lake.silver(entity)
+    history = silver.read()
+    keyless = history.where(f"NOT {has_key(entity)}").withColumn("reason", F.lit("null_id"))
+    lake.quarantined_history(entity).replace_days(keyless)
+    silver.replace_days(rewritten(history, entity), silver.days())

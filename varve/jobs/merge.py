@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.concurrency import run_together
-from varve.days import ONE_DAY, Day, parse_day
+from varve.days import ONE_DAY, Day, parse_day, parse_range
 from varve.entities import Entity
 from varve.errors import MissingLoad, OutOfOrder
+from varve.functions.calendar import on_days
 from varve.operators import changes, keys
-from varve.operators.state import state_on, versions
+from varve.operators.state import state_on
 from varve.sources.lake import Lake
 from varve.sources.scratch import Scratch
 
@@ -54,18 +56,21 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
 
 def quarantine_bad_keys(lake: Lake, entity: Entity, days: Sequence[date]) -> None:
     """Set aside the rows of bronze days that have a null key or lose to another row of their key."""
-    with Scratch(lake.spark, "keys") as scratch:
-        contested = find_contested(lake.bronze(entity).read_days(days), entity, scratch)
-        lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days)
+    loads = lake.bronze(entity).read_days(days)
+    with repeated_keys_of(loads, entity) as repeated:
+        losers = keys.losing_rows(keys.contested_rows(loads, repeated, entity))
+        lake.quarantined_rows(entity).replace_days(losers, days, rebalance=False)
 
 
-def find_contested(loads: DataFrame, entity: Entity, scratch: Scratch) -> DataFrame:
-    """The rows with a null or repeated key, usually without shuffling more than the keys.
+@contextmanager
+def repeated_keys_of(loads: DataFrame, entity: Entity) -> Iterator[DataFrame]:
+    """The repeated keys as a written table, so that Spark knows their size when it plans a join.
 
-    The repeated keys are written out first, so Spark knows their size. It broadcasts them if they
-    are within its threshold, and otherwise joins them by a shuffle.
+    It broadcasts them if they are within its threshold, and the loads' rows then stay where they
+    are. Beyond that it joins them by a shuffle.
     """
-    return keys.contested_rows(loads, scratch.keep(keys.repeated_keys(loads, entity)), entity)
+    with Scratch(loads.sparkSession, "keys") as scratch:
+        yield scratch.keep(keys.repeated_keys(loads, entity))
 
 
 class DailyMerger:
@@ -106,19 +111,32 @@ class DailyMerger:
         return state
 
 
-def rebuild_history(lake: Lake, entity: Entity | str, days: Sequence[date] | None = None) -> None:
-    """Replace all of silver by the history of the bronze loads, in one pass instead of day by day.
+def rebuild_history(
+    lake: Lake, entity: Entity | str, first_day: Day | None = None, *, skip: Collection[date] = ()
+) -> None:
+    """Replace silver by the history of the bronze loads, in one pass instead of day by day.
 
     Args:
-        days: the loads to use; all by default.
+        first_day: keep silver before this day, and go on from the state that it leaves. That is the
+            way to take in a corrected load of a past day, or to take out a bad one.
+        skip: days whose loads are treated as if they had never come.
     """
     entity = lake.entity(entity)
     bronze, silver = lake.bronze(entity), lake.silver(entity)
-    days = bronze.days() if days is None else days
-    changed = changes.changes_between_loads(checked_rows(lake, entity, days), entity, days)
-    silver.replace_days(changes.history_rows(changed), {*days, *silver.days()})
-
-
-def checked_rows(lake: Lake, entity: Entity, days: Sequence[date]) -> DataFrame:
-    """The bronze rows of some days that go on to silver: per key and day, the one written last."""
-    return versions(lake.bronze(entity).read_days(days).select("row_id", *entity.columns, "ds"), entity)
+    first, _ = parse_range(first_day, None)
+    days = [day for day in bronze.days() if day >= first and day not in skip]
+    loads = bronze.read_days(days)
+    with repeated_keys_of(loads, entity) as repeated:
+        rows, load_days = keys.winning_rows(loads, repeated, entity), days
+        if first_day is not None:
+            rows = rows.unionByName(state_as_load(lake, entity, first - ONE_DAY), allowMissingColumns=True)
+            load_days = [first - ONE_DAY, *days]
+        changed = changes.changes_between_loads(rows, entity, load_days).where(on_days(days))
+        replaced = {*days, *[day for day in silver.days() if day >= first]}
+        silver.replace_days(changes.history_rows(changed), replaced)
+
+
+def state_as_load(lake: Lake, entity: Entity, day: date) -> DataFrame:
+    """What silver says the table held on a day, in the form of that day's load and with ``ds_first``."""
+    state = state_on(lake.silver(entity).read(until=day), entity)
+    return state.select("row_id", *entity.columns, "ds_first", F.lit(day).alias("ds"))

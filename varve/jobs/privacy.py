@@ -9,6 +9,7 @@ from varve.entities import Entity
 from varve.functions.calendar import on_days
 from varve.operators import privacy
 from varve.operators.skew import look_up
+from varve.sources.frames import history_schema
 from varve.sources.lake import Lake
 from varve.sources.scratch import Scratch
 from varve.sources.tables import WholeTable, distinct_days
@@ -17,9 +18,7 @@ GRACE_DAYS = 90
 
 
 def masked_history(lake: Lake, entity: Entity) -> WholeTable:
-    digests = dict.fromkeys(entity.personal, "string")
-    dates = {"ds_first": "date", "ds_deleted": "date", "ds": "date"}
-    schema = {"row_id": "bigint", **entity.schema, **digests, **dates}
+    schema = {**history_schema(entity), **dict.fromkeys(entity.personal, "string")}
     return WholeTable(lake.gold(entity.domain, f"{entity.name}_history_masked"), schema)
 
 

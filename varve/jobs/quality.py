@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.concurrency import run_together
-from varve.days import ONE_DAY, Day, days_in_force, parse_day, parse_range
+from varve.days import Day, days_in_force, parse_day, parse_range
 from varve.entities import Entity, Field
 from varve.functions.calendar import mapped_day
-from varve.jobs.merge import checked_rows, find_contested
+from varve.jobs.merge import repeated_keys_of
 from varve.operators import keys, rules, sketches
 from varve.sources.lake import Lake
-from varve.sources.scratch import Scratch, materialize
+from varve.sources.scratch import materialize
 from varve.sources.tables import DayTable
 
 _RESULTS = {
@@ -53,7 +53,8 @@ def check_loads(
     entity = lake.entity(entity)
     loads = lake.bronze(entity).read(*parse_range(first_day, last_day))
     checked = rules.check_rules(loads, rules.declared_rules(entity))
-    rule_results(lake, entity).replace_days(checked.withColumn("passed", F.col("n_failed") == 0))
+    results = checked.withColumn("passed", F.col("n_failed") == 0)
+    rule_results(lake, entity).replace_days(results, rebalance=False)
 
 
 def check_references(
@@ -74,7 +75,8 @@ def check_references(
         return checked.withColumn("column_name", F.lit(field.name))
 
     if checks := [check(field) for field in entity.fields if field.references]:
-        reference_results(lake, entity).replace_days(reduce(DataFrame.unionByName, checks), days)
+        results = reduce(DataFrame.unionByName, checks)
+        reference_results(lake, entity).replace_days(results, days, rebalance=False)
 
 
 def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
@@ -84,18 +86,20 @@ def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
     """
     entity = lake.entity(entity)
     bronze = lake.bronze(entity)
-    days = bronze.days()
+    loads, days = bronze.read(), bronze.days()
 
-    def quarantine() -> DataFrame:
-        with Scratch(lake.spark, "keys") as scratch:
-            contested = materialize(find_contested(bronze.read_days(days), entity, scratch))
-        lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days)
+    def quarantine(repeated: DataFrame) -> DataFrame:
+        contested = materialize(keys.contested_rows(loads, repeated, entity))
+        lake.quarantined_rows(entity).replace_days(keys.losing_rows(contested), days, rebalance=False)
         return keys.key_problems(contested, entity)
 
-    def pass_on() -> None:
-        lake.checked_loads(entity).replace_days(checked_rows(lake, entity, days), days)
+    def pass_on(repeated: DataFrame) -> None:
+        winners = keys.winning_rows(loads, repeated, entity)
+        lake.checked_loads(entity).replace_days(winners, days, rebalance=False)
 
-    return run_together(lake.spark, quarantine, pass_on)[0]
+    with repeated_keys_of(loads, entity) as repeated:
+        problems, _ = run_together(lake.spark, lambda: quarantine(repeated), lambda: pass_on(repeated))
+    return problems
 
 
 def summarise_new_loads(lake: Lake, entity: Entity | str) -> list[date]:
@@ -109,9 +113,13 @@ def summarise_new_loads(lake: Lake, entity: Entity | str) -> list[date]:
 
 
 def check_learned_rules(lake: Lake, entity: Entity | str, day: Day | None = None) -> DataFrame:
-    """Learn rules from the loads before ``day``, by default the newest, and check its load by them."""
+    """Learn rules from the loads before ``day``, by default the newest, and check its load by them.
+
+    The load just before proposes the rules, and all earlier loads decide which of them hold.
+    """
     entity = lake.entity(entity)
     bronze = lake.bronze(entity)
     day = parse_day(day or bronze.last_day() or date.max)
-    candidates = rules.candidate_rules(bronze.read(until=day - ONE_DAY), entity)
+    earlier_days = [loaded for loaded in bronze.days() if loaded < day]
+    candidates = rules.candidate_rules(bronze.read_days(earlier_days[-1:]), entity)
     return rules.judge_against_earlier(rules.check_rules(bronze.read(until=day), candidates), day)

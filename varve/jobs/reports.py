@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.concurrency import run_for_each
 from varve.days import Day, parse_day
 from varve.hr import DEPARTMENT, DOMAIN, EMPLOYEE
 from varve.operators.budgets import department_stats
@@ -49,15 +51,29 @@ def publish_as_of(lake: Lake, day: Day) -> None:
     dated_reports(lake).replace_days(report, [day], rebalance=False)
 
 
-def publish_day(lake: Lake, day: date) -> None:
-    """Store a day's report under its date, and make it the current one."""
-    publish_as_of(lake, day)
-    current_report(lake).replace(dated_reports(lake).read_days([day]))
+def publish_due(lake: Lake, merged: Mapping[str, Collection[date]]) -> None:
+    """Store the reports that are due under their dates, and make the newest the current one.
+
+    A day needs both entities in silver, or its report would mix two days. It is then due if it was
+    just merged or is newer than every stored report, which makes up for a run that stopped early.
 
+    Args:
+        merged: the days that were just merged, by entity name.
+    """
+    ready = sorted(set.intersection(*[set(lake.silver(entity).days()) for entity in ENTITIES]))
+    newest = dated_reports(lake).last_day()
+    overdue = ready[-1:] if newest is None else [day for day in ready if day > newest]
+    fresh = {day for entity in ENTITIES for day in merged.get(entity.name, ())}
+    if due := sorted(fresh.intersection(ready).union(overdue)):
+        run_for_each(lake.spark, lambda day: publish_as_of(lake, day), due[:-1])
+        publish_day(lake, due[-1])
 
-def is_ready(lake: Lake, day: date) -> bool:
-    """Whether silver has the day for both entities; before that, a report would mix two days."""
-    return all(lake.silver(entity).has_day(day) for entity in ENTITIES)
+
+def publish_day(lake: Lake, day: date) -> None:
+    """Make a day's report the current one, and then store it under its date."""
+    current = current_report(lake)
+    current.replace(_report(lake, day))
+    dated_reports(lake).replace_days(current.read().withColumn("ds", F.lit(day)), [day], rebalance=False)
 
 
 def _report(lake: Lake, day: date) -> DataFrame:

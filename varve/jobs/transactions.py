@@ -21,7 +21,7 @@ from varve.jobs.reports import ENTITIES
 from varve.operators.budgets import department_stats
 from varve.operators.changes import daily_changes
 from varve.operators.state import state_on
-from varve.sources.frames import conform
+from varve.sources.frames import Schema, conform, history_schema
 from varve.sources.lake import Lake
 from varve.sources.versioned import Part, Tables, Version, VersionedStore
 
@@ -167,6 +167,5 @@ def _state(store: VersionedStore, tables: Tables, entity: Entity) -> DataFrame:
     return state_on(store.read(tables[entity.name]), entity)
 
 
-def _stored_schema(entity: Entity) -> dict[str, str]:
-    dates = {"ds_first": "date", "ds_deleted": "date", "ds": "date"}
-    return {"row_id": "bigint", **entity.schema, "change_kind": "string", **dates}
+def _stored_schema(entity: Entity) -> Schema:
+    return {**history_schema(entity), "change_kind": "string"}

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.entities import Entity
+from varve.errors import InvalidDescription
 from varve.functions.calendar import on_days
 from varve.functions.compare import differing_columns
 from varve.operators.changes import classify, pair_up
 from varve.operators.skew import look_up
-from varve.operators.state import has_key, periods, until, versions, with_previous
+from varve.operators.state import LIVE, has_key, periods, until, versions, with_previous
 
 # When a version contradicts the one before it.
 _VERSION_FAULTS = {
@@ -71,3 +72,24 @@ def reconcile(history: DataFrame, loads: DataFrame, entity: Entity, days: Sequen
         F.when(finding == "differs", differing_columns(entity.attributes)).alias("differing_columns"),
         F.col("old.valid_from").alias("version_ds"),
     )
+
+
+def false_deletions(history: DataFrame, quarantined: DataFrame, entity: Entity) -> DataFrame:
+    """The deleted keys that stand in a line quarantined on that day: the source did send them.
+
+    A broken line has no reliable columns, so the key may be any piece of it between commas and quotes.
+    """
+    if len(entity.key) > 1:
+        raise InvalidDescription(f"{entity.name}: only a key of one column can be found in a broken line")
+    pieces = F.explode(F.array_distinct(F.split("line", '[",]')))
+    mentions = (
+        quarantined.withColumn("entity_id", pieces)
+        .groupBy("ds", "entity_id")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("line_id").alias("line_id"),
+            F.min_by("reason", "line_id").alias("reason"),
+        )
+    )
+    deleted = history.where(f"NOT {LIVE}").select("ds", F.col(*entity.key).cast("string").alias("entity_id"))
+    return mentions.join(deleted.distinct(), ["ds", "entity_id"], "left_semi")

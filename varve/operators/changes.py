@@ -101,14 +101,16 @@ def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[
     """Classified pairs for every load against the one before it, for all days in one pass.
 
     Args:
-        loads: one row per key and day.
+        loads: one row per key and day. A row of the first day may bring its ``ds_first`` along.
         load_days: the days that have a load. A key is deleted on the first of these that lacks it;
             any other day is a gap in delivery and deletes nobody.
     """
     order = timeline(entity)
     in_previous_load = F.lag("ds").over(order) == previous_load_day(load_days)
     following = next_load_day(load_days)
-    sightings = _packed(loads, [*entity.key, "ds"], "new").withColumns(
+    began = F.coalesce("ds_first", "ds") if "ds_first" in loads.columns else F.col("ds")
+    sightings = _packed(loads.withColumn("ds_first", began), [*entity.key, "ds_first", "ds"], "new")
+    sightings = sightings.withColumns(
         {
             "old": F.when(in_previous_load, F.lag("new").over(order)),
             "_gone_on": F.when(~F.lead("ds").over(order).eqNullSafe(following), following),
@@ -117,7 +119,7 @@ def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[
     eventful = sightings.where(
         F.expr("old IS NULL OR _gone_on IS NOT NULL") | any_differs(entity.attributes)
     )
-    life_began = F.max(F.when(F.isnull("old"), F.col("ds"))).over(order)
+    life_began = F.last(F.when(F.isnull("old"), F.col("ds_first")), ignorenulls=True).over(order)
     events = F.array(
         F.struct("ds", "old", "new"),
         _pair(F.col("_gone_on"), old=F.col("new"), new=F.lit(None)),

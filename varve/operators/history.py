@@ -101,6 +101,16 @@ def lives(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def repaired(history: DataFrame, entity: Entity) -> DataFrame:
+    """The versions without stray tombstones, and with the stamps that their order implies.
+
+    A key's first version keeps an earlier ``ds_first``, since the days before it may have expired.
+    """
+    begins = F.expr("CASE WHEN previous_ds IS NULL THEN least(ds_first, ds) WHEN NOT was_live THEN ds END")
+    stamps = {"ds_first": F.max(begins).over(timeline(entity)), "ds_deleted": F.expr("IF(live, NULL, ds)")}
+    return steps(history, entity, "ds").where("live OR was_live").withColumns(stamps).select(*history.columns)
+
+
 def compacted(history: DataFrame, entity: Entity) -> DataFrame:
     """Only the versions that change something. Every day's state stays what it was."""
     compared = [*entity.attributes, "ds_first"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from varve.entities import Entity
 from varve.functions.calendar import previous_load_day
 from varve.operators.skew import look_up
-from varve.operators.state import has_key
+from varve.operators.state import has_key, versions
 
 
 def repeated_keys(loads: DataFrame, entity: Entity) -> DataFrame:
@@ -37,6 +37,14 @@ def contested_rows(loads: DataFrame, repeated: DataFrame, entity: Entity) -> Dat
     return contested.groupBy(*contested.columns).agg(F.count("*").alias("n_copies"))
 
 
+def winning_rows(loads: DataFrame, repeated: DataFrame, entity: Entity) -> DataFrame:
+    """One row per key and day, the one written last. Only rows of ``repeated_keys`` have to meet."""
+    group = [*entity.key, "ds"]
+    rows = loads.where(has_key(entity)).select("row_id", *entity.columns, "ds")
+    uncontested = look_up(rows, repeated, group, "left_anti")
+    return uncontested.unionByName(versions(look_up(rows, repeated, group, "left_semi"), entity))
+
+
 def losing_rows(contested: DataFrame) -> DataFrame:
     """Contested rows without the one that goes on for each key, with the ``reason``."""
     reason = F.expr("""

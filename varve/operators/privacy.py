@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,26 @@ def masked(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.drop("row_hash").withColumns(digests)
 
 
+def exposure(state: DataFrame, entity: Entity, crowd: int) -> DataFrame:
+    """How well the non-personal attributes single people out: each alone, in pairs and all together.
+
+    For each set of ``known_columns``, ``n_unique`` people share their values with nobody, and
+    ``n_exposed`` are in a group smaller than ``crowd``. Masking protects neither.
+    """
+    visible = tuple(name for name in entity.attributes if name not in entity.personal)
+    known_sets = sorted({*combinations(visible, 1), *combinations(visible, 2), visible})
+    known = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in visible])
+    groups = state.groupingSets([list(names) for names in known_sets], *visible).agg(
+        known.alias("known_columns"), F.count("*").alias("_size")
+    )
+    return groups.groupBy("known_columns").agg(
+        F.sum("_size").alias("n_people"),
+        F.count("*").alias("n_groups"),
+        F.count_if(F.col("_size") == 1).alias("n_unique"),
+        F.expr(f"sum(IF(_size < {crowd}, _size, 0))").alias("n_exposed"),
+    )
+
+
 def gone_by(history: DataFrame, entity: Entity, day: date) -> DataFrame:
     """The keys whose latest day is not after ``day`` and holds nothing but tombstones."""
     return (

@@ -34,17 +34,28 @@ def column_profile(loads: DataFrame, entity: Entity) -> DataFrame:
 
 def content_groups(loads: DataFrame, entity: Entity) -> DataFrame:
     """One row per distinct content of the declared columns, with how often and when it came."""
-    figures = {
-        "n_rows": F.count("*"),
-        "n_days": F.size(F.collect_set("ds")).cast("bigint"),
-        "first_ds": F.min("ds"),
-        "last_ds": F.max("ds"),
-    }
-    return (
+    # Each month's days are gathered as the bits of a number, which aggregates in place unlike a set.
+    months = (
         with_fingerprint(loads, entity)
-        .groupBy("row_hash", *entity.key)
-        .agg(F.min("row_id").alias("first_row_id"), *[f.alias(n) for n, f in figures.items()])
-        .select("first_row_id", *entity.key, *figures)
+        .groupBy("row_hash", *entity.key, F.trunc("ds", "month"))
+        .agg(
+            F.min("row_id").alias("first_row_id"),
+            F.count("*").alias("n_rows"),
+            F.expr("bit_or(shiftleft(1L, day(ds)))").alias("day_bits"),
+            F.min("ds").alias("first_ds"),
+            F.max("ds").alias("last_ds"),
+        )
+    )
+    return (
+        months.groupBy("row_hash", *entity.key)
+        .agg(
+            F.min("first_row_id").alias("first_row_id"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.bit_count("day_bits")).alias("n_days"),
+            F.min("first_ds").alias("first_ds"),
+            F.max("last_ds").alias("last_ds"),
+        )
+        .select("first_row_id", *entity.key, "n_rows", "n_days", "first_ds", "last_ds")
     )
 
 

@@ -24,7 +24,8 @@ TAIL_SHARE = 0.01
 # How many standard errors a failure share may lie above the worst earlier one.
 TOLERANCE = 3
 
-_CLASSES = {"letters": r"\p{L}", "digits": "[0-9]", "@": "@"}
+# The classes of character that a text's make-up lists, and the SQL test for each.
+_CLASSES = {"letters": r"RLIKE r'\p{L}'", "digits": "RLIKE '[0-9]'", "@": "LIKE '%@%'"}
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def check_reference(loads: DataFrame, column: str, targets: DataFrame, target_da
 
 
 def candidate_rules(earlier: DataFrame, entity: Entity) -> list[Rule]:
-    """Rules that the earlier loads seem to keep, read off summaries of bounded size."""
+    """Rules that earlier rows seem to keep, read off summaries of bounded size."""
     texts = [field for field in entity.fields if field.kind == "text"]
     watched = {f"make_up_{field.name}": _make_up(field.name) for field in texts}
     watched |= {f"value_{f.name}": F.col(f.name) for f in texts if not (f.personal or f.key)}
@@ -179,7 +180,7 @@ def _measure(field: Field) -> Column:
 
 def _make_up(name: str) -> Column:
     """The classes of character that a text has, such as ``letters+digits+@`` for an email."""
-    found = [f"IF(`{name}` RLIKE r'{regex}', '{label}', NULL)" for label, regex in _CLASSES.items()]
+    found = [f"IF(`{name}` {test}, '{label}', NULL)" for label, test in _CLASSES.items()]
     return F.expr(f"IF(`{name}` IS NULL, NULL, concat_ws('+', {', '.join(found)}))")
 
 

@@ -6,12 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.concurrency import run_for_each
 from varve.days import ONE_DAY
-from varve.entities import Field
-from varve.hr import APPLICATION, DEPARTMENT, EMPLOYEE
+from varve.entities import Entity, Field
+from varve.hr import APPLICATION, DEPARTMENT, EMPLOYEE, REGISTRY
 from varve.jobs import reports
 from varve.jobs.chain import run_landed_days
-from varve.jobs.ingest import last_per_day, usable
+from varve.jobs.ingest import ingest, last_per_day, usable
+from varve.jobs.merge import rebuild_history
+from varve.operators.audits import false_deletions
+from varve.operators.reshape import per_entity
 from varve.plans.columns import history_columns
 from varve.sources.extract import Extract
 
@@ -21,7 +25,7 @@ def employee_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     lake, log = extract.trial_lake(), extract.delivery_log()
     log.replay(lake.landing(APPLICATION), log.deliveries(EMPLOYEE))
-    run_landed_days(lake, ["employee"])
+    run_landed_days(lake, ["employee"], report=False)
     return lake.silver(EMPLOYEE).read().select(*history_columns(EMPLOYEE))
 
 
@@ -32,7 +36,7 @@ def department_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFram
     log.replay(lake.landing(APPLICATION), log.deliveries(DEPARTMENT))
     silver = lake.silver(DEPARTMENT)
     first_new_day = (silver.last_day() or date.min) + ONE_DAY
-    run_landed_days(lake, ["department"], first_new_day)
+    run_landed_days(lake, ["department"], first_new_day, report=False)
     return silver.read(since=first_new_day).select(*history_columns(DEPARTMENT))
 
 
@@ -52,5 +56,21 @@ def history_add_column(spark: SparkSession, data_dir: str, column: str = "cost_c
     loads = last_per_day(usable(log.deliveries(EMPLOYEE), EMPLOYEE))
     first_sent = min((load.ds for load in loads if column in load.header), default=date.max)
     widened = EMPLOYEE.with_field(Field(column, optional=True, repeatable=True, since=first_sent))
-    run_landed_days(lake, [widened], source=log)
+    run_landed_days(lake, [widened], source=log, report=False)
     return lake.silver(widened).read().select("employee_id", "ds", "change_kind", column)
+
+
+def quarantine_false_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the history deletes only because their line was broken, with the first such line."""
+    extract = Extract(spark, data_dir)
+    lake, log = extract.trial_lake(), extract.delivery_log()
+
+    def build(entity: Entity) -> None:
+        ingest(lake, entity, log, last_per_day(usable(log.deliveries(entity), entity)))
+        rebuild_history(lake, entity)
+
+    def audit(entity: Entity) -> DataFrame:
+        return false_deletions(lake.silver(entity).read(), lake.quarantined_lines(entity).read(), entity)
+
+    run_for_each(spark, build, REGISTRY)
+    return per_entity(REGISTRY, audit)

@@ -6,16 +6,21 @@ from varve.plans.shared_sql import (
     DEPARTMENT_COLUMNS,
     EMPLOYEE_COLUMNS,
     after_history,
+    both_entities,
     chosen_files,
     differ,
     load_history,
+    on,
+    parsed_lines,
     report,
+    states,
     valid_lines,
     versions,
 )
 
 _EMPLOYEE_FILES = chosen_files(EMPLOYEE)
 _NEW_DEPARTMENT_FILES = f"(SELECT * FROM {chosen_files(DEPARTMENT)} WHERE {after_history(DEPARTMENT)})"
+_DEPARTMENT_STATE = states(DEPARTMENT, on())
 _NEW_DEPARTMENT_LOADS = valid_lines(DEPARTMENT, _NEW_DEPARTMENT_FILES)
 
 EMPLOYEE_LANDING_TO_SILVER = f"""
@@ -24,7 +29,7 @@ EMPLOYEE_LANDING_TO_SILVER = f"""
 
 DEPARTMENT_LANDING_TO_SILVER = f"""
     SELECT {DEPARTMENT_COLUMNS}, ds_first, ds_deleted, ds
-    FROM {load_history(DEPARTMENT, _NEW_DEPARTMENT_LOADS, _NEW_DEPARTMENT_FILES, onto_history=True)}"""
+    FROM {load_history(DEPARTMENT, _NEW_DEPARTMENT_LOADS, _NEW_DEPARTMENT_FILES, onto=_DEPARTMENT_STATE)}"""
 
 
 def _daily_loads(entity: Entity) -> str:
@@ -45,3 +50,18 @@ HISTORY_ADD_COLUMN = f"""
                AS change_kind,
            cost_centre
     FROM {load_history(EMPLOYEE.with_field(Field("cost_centre")), _WIDENED_LOADS, _EMPLOYEE_FILES)}"""
+
+
+def _false_deletions(entity: Entity) -> str:
+    files, key = chosen_files(entity), entity.key[0]
+    return f"""
+        SELECT h.ds, h.{key} AS entity_id, count(*) AS n_lines, min(line_id) AS line_id,
+               first(reason ORDER BY line_id) AS reason
+        FROM {load_history(entity, valid_lines(entity, files), files)} h
+        JOIN {parsed_lines(entity, files)} q
+          ON q.ds = h.ds AND contains(',' || replace(line, '"', ',') || ',', ',' || h.{key} || ',')
+        WHERE change_kind = 'deleted' AND reason NOT NULL
+        GROUP BY 1, 2"""
+
+
+QUARANTINE_FALSE_DELETIONS = both_entities(_false_deletions)

@@ -131,9 +131,12 @@ def after_history(entity: Entity) -> str:
 
 
 def load_history(
-    entity: Entity, loads: str, days: str, *, onto_history: bool = False, with_unchanged: bool = False
+    entity: Entity, loads: str, days: str, *, onto: str | None = None, with_unchanged: bool = False
 ) -> str:
-    """The changes from load to load, for the ``ds`` of ``days``, with the rows ``a`` and ``b``."""
+    """The changes from load to load, for the ``ds`` of ``days``, with the rows ``a`` and ``b``.
+
+    The first load is compared with the state ``onto``, which is empty by default.
+    """
     columns, key = ", ".join(entity.columns), ", ".join(entity.key)
     values = ", ".join(f"if(b.ds IS NULL, a.{c}, b.{c}) AS {c}" for c in entity.attributes)
     return f"""(
@@ -144,7 +147,7 @@ def load_history(
             SELECT {columns}, NULL::DATE AS ds_first, ds FROM {versions(entity, loads)}
             UNION ALL
             SELECT {columns}, ds_first, DATE '0001-01-01'
-            FROM {states(entity, on()) if onto_history else f"(SELECT *, ds AS ds_first FROM {loads} LIMIT 0)"}),
+            FROM {onto or f"(SELECT *, ds AS ds_first FROM {loads} LIMIT 0)"}),
         compared AS (
             SELECT {key}, {values}, day, a, b, a.ds_first AS stored_first,
                    CASE WHEN a.ds IS NULL THEN 'added'

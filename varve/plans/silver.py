@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.days import Day, parse_day
-from varve.entities import Entity, Field, Registry
+from varve.entities import Entity
 from varve.errors import MissingLoad
 from varve.functions.calendar import on_days
 from varve.hr import EMPLOYEE, REGISTRY
@@ -22,8 +22,6 @@ from varve.operators.reshape import per_entity
 from varve.operators.state import versions
 from varve.plans.columns import history_columns
 from varve.sources.extract import Extract
-from varve.sources.lake import Lake
-from varve.sources.scratch import Scratch
 from varve.sources.tables import distinct_days
 
 PERSON = EMPLOYEE.amended(
@@ -33,12 +31,6 @@ PERSON = EMPLOYEE.amended(
     hire_date={"key": True},
 )
 
-USER = Entity(
-    "user",
-    (Field("user_id", "integer", key=True), Field("n_events", "integer"), Field("last_type")),
-    domain="product",
-)
-
 
 def silver_first_load(spark: SparkSession, data_dir: str, day: Day = "2024-12-28") -> DataFrame:
     """Start the employee history: without any silver, the day's load becomes silver unchanged."""
@@ -98,6 +90,14 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(EMPLOYEE).read().select(*history_columns(EMPLOYEE))
 
 
+def history_replay(spark: SparkSession, data_dir: str, first_day: Day = "2024-12-27") -> DataFrame:
+    """Redo the employee history from a corrected day on, in one pass; return the rewritten days."""
+    lake = Extract(spark, data_dir).trial_lake(loads=True, history=True)
+    rebuild_history(lake, "employee", first_day)
+    rewritten = lake.silver(EMPLOYEE).read(since=parse_day(first_day))
+    return rewritten.select(*history_columns(EMPLOYEE), "change_kind")
+
+
 def late_load_guard(spark: SparkSession, data_dir: str, day: Day = "2024-12-23") -> DataFrame:
     """Merge a late load without letting it overwrite newer versions; return each row's verdict."""
     lake = Extract(spark, data_dir).trial_lake(loads=True, history=True)
@@ -124,16 +124,3 @@ def composite_key_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("old.employee_id").alias("old_employee_id"),
         F.col("new.employee_id").alias("new_employee_id"),
     )
-
-
-def user_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of users' daily activity, an entity that only its description introduces."""
-    events = Extract(spark, data_dir).table("events").dropna(subset=["ts", "user_id"])
-    activity = events.groupBy("user_id", F.to_date("ts").alias("ds")).agg(
-        F.max("event_id").alias("row_id"),
-        F.count("*").alias("n_events"),
-        F.max(F.struct("ts", "event_type"))["event_type"].alias("last_type"),
-    )
-    lake = Lake(spark, Scratch(spark, "lake").uri, Registry([USER]), bronze_base=lambda _: activity)
-    rebuild_history(lake, "user")
-    return lake.silver(USER).read().select(*history_columns(USER))

@@ -13,7 +13,7 @@ from varve.plans.shared_sql import (
     states,
     versions,
 )
-from varve.plans.silver import PERSON, USER
+from varve.plans.silver import PERSON
 
 _LOADED_COLUMNS = ", ".join(f"b.{name}" for name in EMPLOYEE.columns)
 
@@ -52,7 +52,7 @@ SILVER_RERUN_DAY = f"""
 
 def _pending_changes(entity: Entity, with_unchanged: bool = False) -> str:
     pending = f"(SELECT * FROM {entity.name}_loads WHERE {after_history(entity)})"
-    return load_history(entity, pending, pending, onto_history=True, with_unchanged=with_unchanged)
+    return load_history(entity, pending, pending, onto=states(entity, on()), with_unchanged=with_unchanged)
 
 
 SILVER_CATCH_UP = f"""
@@ -74,6 +74,12 @@ HISTORY_BACKFILL = f"""
     SELECT {EMPLOYEE_COLUMNS}, ds_first, ds_deleted, ds
     FROM {load_history(EMPLOYEE, "employee_loads", "employee_loads")}"""
 
+_REPLAYED = "(SELECT * FROM employee_loads WHERE ds >= DATE '2024-12-27')"
+
+HISTORY_REPLAY = f"""
+    SELECT {EMPLOYEE_COLUMNS}, ds_first, ds_deleted, ds, change_kind
+    FROM {load_history(EMPLOYEE, _REPLAYED, _REPLAYED, onto=states(EMPLOYEE, on("2024-12-26")))}"""
+
 _LATE_LOAD = versions(EMPLOYEE, "(SELECT * FROM employee_loads WHERE ds = DATE '2024-12-23')")
 
 LATE_LOAD_GUARD = f"""
@@ -105,12 +111,3 @@ COMPOSITE_KEY_DELTA = f"""
            a.employee_id AS old_employee_id, b.employee_id AS new_employee_id
     FROM {load_history(PERSON, "employee_loads", "employee_loads")}
     WHERE ds > (SELECT min(ds) FROM employee_loads)"""
-
-_DAILY_ACTIVITY = """(
-    SELECT 0 AS row_id, user_id, ts::DATE AS ds, count(*) AS n_events,
-           first(event_type ORDER BY ts DESC, event_type DESC NULLS LAST) AS last_type
-    FROM events WHERE ts NOT NULL AND user_id NOT NULL GROUP BY ALL)"""
-
-USER_STATE_HISTORY = f"""
-    SELECT user_id, n_events, last_type, ds_first, ds_deleted, ds
-    FROM {load_history(USER, _DAILY_ACTIVITY, _DAILY_ACTIVITY)}"""

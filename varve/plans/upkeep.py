@@ -15,6 +15,7 @@ from varve.jobs.current_table import CurrentTable
 from varve.jobs.export import export_day
 from varve.jobs.rehearse import RECIPES
 from varve.jobs.transactions import Snapshot, TransactionalLake
+from varve.operators.privacy import exposure
 from varve.operators.state import state_on
 from varve.operators.synthetic import evolve
 from varve.plans.columns import history_columns
@@ -42,6 +43,13 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(EMPLOYEE).read().select("row_id", *history_columns(EMPLOYEE))
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the employee history so that it keeps the rules that the integrity audit checks."""
+    lake = Extract(spark, data_dir).trial_lake(history=True)
+    maintenance.repair(lake, "employee")
+    return lake.silver(EMPLOYEE).read().select("row_id", *history_columns(EMPLOYEE))
+
+
 def history_retention(spark: SparkSession, data_dir: str, cutoff: Day = "2024-07-01") -> DataFrame:
     """Expire the employee history before a cutoff, keeping every later day answerable."""
     lake = _lake_with_own_history(spark, data_dir)
@@ -56,6 +64,12 @@ def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.masked_history(lake, EMPLOYEE).read()
 
 
+def reidentification_risk(spark: SparkSession, data_dir: str, crowd: int = 5) -> DataFrame:
+    """How many current employees the columns that masking leaves in clear still single out."""
+    employees = state_on(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE)
+    return exposure(employees, EMPLOYEE, crowd)
+
+
 def erase_leavers_pii(spark: SparkSession, data_dir: str, day: Day = "2024-12-27") -> DataFrame:
     """Erase the personal data of people who left long ago, keeping their rows for reports."""
     lake = _lake_with_own_history(spark, data_dir)

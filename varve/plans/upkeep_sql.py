@@ -1,5 +1,7 @@
 """What the queries of ``upkeep`` return, in DuckDB's SQL."""
 
+from itertools import combinations
+
 from varve.hr import EMPLOYEE
 from varve.plans.shared_sql import (
     EMPLOYEE_COLUMNS,
@@ -25,6 +27,17 @@ HISTORY_COMPACTION = f"""
     SELECT b.* EXCLUDE (live) FROM {successive_versions(EMPLOYEE)}
     WHERE if(a.live, NOT b.live OR {differ([*EMPLOYEE.attributes, "ds_first"])}, b.live)"""
 
+HISTORY_REPAIR = f"""
+    WITH kept AS (
+        SELECT b.*, a.ds AS previous_ds, a.live AS was_live
+        FROM {successive_versions(EMPLOYEE)} WHERE b.live OR a.live),
+    arrivals AS (
+        SELECT employee_id, ds, if(previous_ds IS NULL, least(ds_first, ds), ds) AS began
+        FROM kept WHERE was_live IS NOT TRUE)
+    SELECT k.* EXCLUDE (live, previous_ds, was_live)
+               REPLACE (began AS ds_first, if(live, NULL, k.ds) AS ds_deleted)
+    FROM kept k ASOF JOIN arrivals a ON a.employee_id = k.employee_id AND a.ds <= k.ds"""
+
 HISTORY_RETENTION = f"""
     SELECT * FROM employee_history WHERE ds >= DATE '2024-07-01'
     UNION ALL
@@ -34,6 +47,18 @@ MASK_PII = f"""
     SELECT * REPLACE ({", ".join(f"sha256({name}) AS {name}" for name in EMPLOYEE.personal)})
     FROM employee_history"""
 
+_IN_CLEAR = ("job_title", "department", "salary", "hire_date")
+
+REIDENTIFICATION_RISK = " UNION ALL ".join(
+    f"""
+    SELECT '{",".join(known)}' AS known_columns, sum(n)::BIGINT AS n_people, count(*) AS n_groups,
+           count(*) FILTER (n = 1) AS n_unique, sum(if(n < 5, n, 0))::BIGINT AS n_exposed
+    FROM (SELECT count(*) AS n FROM {states(EMPLOYEE, on())} GROUP BY {", ".join(known)})
+    HAVING count(*) > 0"""
+    for size in (1, 2, len(_IN_CLEAR))
+    for known in combinations(_IN_CLEAR, size)
+)
+
 ERASE_LEAVERS_PII = f"""
     WITH last_rows AS (
         SELECT * FROM employee_history WHERE employee_id NOT NULL

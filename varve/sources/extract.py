@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.entities import Entity
 from varve.sources.delivery_log import DeliveryLog
-from varve.sources.frames import Schema, ddl
+from varve.sources.frames import Schema, ddl, history_schema, load_schema
 from varve.sources.lake import Lake
 from varve.sources.location import Location
 from varve.sources.scratch import Scratch
@@ -29,11 +29,10 @@ class Extract:
         self._folder = Location(spark, folder)
 
     def loads(self, entity: Entity) -> DataFrame:
-        return self.table(f"{entity.name}_loads", {"row_id": "bigint", **entity.schema, "ds": "date"})
+        return self.table(f"{entity.name}_loads", load_schema(entity))
 
     def history(self, entity: Entity) -> DataFrame:
-        dates = {"ds_first": "date", "ds_deleted": "date", "ds": "date"}
-        return self.table(f"{entity.name}_history", {"row_id": "bigint", **entity.schema, **dates})
+        return self.table(f"{entity.name}_history", history_schema(entity))
 
     def delivery_log(self) -> DeliveryLog:
         return DeliveryLog(self.table("landing_files", _FILES), self.table("landing_lines", _LINES))

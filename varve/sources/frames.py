@@ -8,9 +8,21 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.entities import Entity
+
 Schema = Mapping[str, str]
 
 
+def load_schema(entity: Entity) -> Schema:
+    """What every load row has. ``row_id`` rises in order of writing, and rows that share it are copies."""
+    return {"row_id": "bigint", **entity.schema, "ds": "date"}
+
+
+def history_schema(entity: Entity) -> Schema:
+    """What every history row has: when its key's life began, when it ended if it did, and its own day."""
+    return {"row_id": "bigint", **entity.schema, "ds_first": "date", "ds_deleted": "date", "ds": "date"}
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
 

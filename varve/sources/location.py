@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,11 @@ class Location:
 
     def children(self) -> list[Location]:
         """What a folder holds, by name, without the entries that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return [self / name for name in sorted(self._visible_names())]
+
+    def any_child(self) -> Location | None:
+        """One of the ``children``, without fetching the names of thousands of others."""
+        return next((self / name for name in self._visible_names()), None)
 
     def partitions(self, column: str) -> dict[str, Location]:
         """The subfolders named ``<column>=<value>``, by value."""
@@ -92,6 +94,11 @@ class Location:
             failure = FileExistsError if target.exists() else OSError
             raise failure(f"could not move {self} to {target}")
 
+    def _visible_names(self) -> Iterator[str]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

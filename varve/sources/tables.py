@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.concurrency import run_for_each
@@ -22,7 +22,7 @@ def distinct_days(rows: DataFrame) -> list[date]:
 
 
 class WholeTable:
-    """A folder of Parquet files that each run replaces completely."""
+    """A folder of Parquet files, named ``<label>=<value>``, that each run replaces completely."""
 
     def __init__(self, location: Location, schema: Schema):
         self.location = location
@@ -35,7 +35,13 @@ class WholeTable:
         return spark.read.schema(ddl(self.schema)).parquet(self.location.uri)
 
     def replace(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.location.uri)
+        """Write the table as one partition of its parent folder, so that a failed run loses nothing."""
+        label, _, value = self.location.name.partition("=")
+        old_file = self.location.any_child()
+        labelled = conform(rows, self.schema).withColumn(label, F.lit(value))
+        _replace_partitions(labelled, label, self.location.parent)
+        if not self.location.exists() or (old_file and old_file.exists()):
+            _store_empty(self.location, self.schema)
 
 
 class DayTable:
@@ -100,36 +106,28 @@ class DayTable:
     ) -> None:
         """Store each day of ``rows`` in place of what it held, and empty the rest of ``days``.
 
-        Spark stages all new files and swaps the folders only when the whole job has succeeded. A
-        failed run therefore loses nothing, and ``rows`` may be computed from the days they replace.
+        A failed run loses nothing, and ``rows`` may be computed from the days that they replace.
 
         Args:
             rebalance: shuffle the rows into few, evenly sized files per day. Rows that come
                 straight from a day's files are laid out well enough without it.
         """
-        stored = set(self._stored_days())
-        old_files = {day: self._folder(day).children()[:1] for day in stored.intersection(days)}
+        old_files = {day: self._folder(day).any_child() for day in set(days) & set(self._stored_days())}
         if rebalance:
             rows = rows.hint("rebalance") if len(days) == 1 else rows.hint("rebalance", F.col("ds"))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        _replace_partitions(self._stored_form(rows), "ds", self.location)
 
-        # Spark leaves a day alone if it got no rows. New files never reuse a name, so a day whose
-        # old file is still there is such a day.
-        empty = {day for day, files in old_files.items() if any(f.exists() for f in files)}
+        empty = {day for day, old_file in old_files.items() if old_file and old_file.exists()}
         if self._keeps_empty_days:
             empty |= set(days) - set(self._stored_days())
-        run_for_each(self.spark, self._store_empty, empty)
+        columns = {name: sql_type for name, sql_type in self.schema.items() if name != "ds"}
+        run_for_each(self.spark, lambda day: _store_empty(self._folder(day), columns), empty)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save()
+        self._stored_form(rows).write.parquet(self.location.uri, mode="append", partitionBy="ds")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = conform(self._complete(rows), self.schema).write
-        return writer.format("parquet").partitionBy("ds").option("path", self.location.uri)
-
-    def _store_empty(self, day: date) -> None:
-        nothing = no_rows(self.spark, self.schema).drop("ds")
-        nothing.write.mode("overwrite").parquet(self._folder(day).uri)
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return conform(self._complete(rows), self.schema)
 
     def _read_stored(self, days: Collection[date]) -> DataFrame:
         if not days:
@@ -146,3 +144,17 @@ class DayTable:
     @cached_property
     def _base_days(self) -> list[date]:
         return [] if self._base is None else distinct_days(self._base)
+
+
+def _replace_partitions(rows: DataFrame, column: str, parent: Location) -> None:
+    """Spark stages all new files, and swaps the folders only when the whole job has succeeded.
+
+    It leaves a folder alone that got no rows. New files never reuse a name, so callers can tell such
+    a folder by an old file that is still there.
+    """
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(parent.uri, mode="overwrite", partitionBy=column)
+
+
+def _store_empty(folder: Location, schema: Schema) -> None:
+    no_rows(folder.spark, schema).write.parquet(folder.uri, mode="overwrite")

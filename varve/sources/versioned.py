@@ -8,12 +8,13 @@ none of it, and a writer that stops early leaves only folders that nothing refer
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from varve.errors import CommitConflict
+from varve.errors import CommitConflict, UnknownVersion
 from varve.sources.frames import ddl
 from varve.sources.location import FreshFolder, Location
 
@@ -52,14 +53,19 @@ class VersionedStore:
         self._staged: dict[str, FreshFolder] = {}
 
     def latest(self) -> Version | None:
-        files = (self.location / "versions").children()
-        return _load(files[-1]) if files else None
+        number = self._last_number()
+        return self.version(number) if number else None
 
     def version(self, number: int) -> Version:
-        return _load(self._file(number))
+        file = self._file(number)
+        if not file.exists():
+            raise UnknownVersion(f"{self.location} has no version {number}")
+        stored = json.loads(file.first_line())
+        tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
+        return Version(number, tables, stored["note"])
 
     def versions(self) -> list[Version]:
-        return [_load(file) for file in (self.location / "versions").children()]
+        return [self.version(number + 1) for number in range(self._last_number())]
 
     def read(self, parts: Sequence[Part]) -> DataFrame:
         folders = [(self.location / "data" / part.folder).uri for part in parts]
@@ -104,7 +110,7 @@ class VersionedStore:
 
         Call it between commits. Folders of earlier runs are left to the storage's retention rules.
         """
-        recent = map(_load, (self.location / "versions").children()[-keep:])
+        recent = map(self.version, range(1, self._last_number() + 1)[-keep:])
         used = {part.folder for v in recent for parts in v.tables.values() for part in parts}
         for name in self._staged.keys() - used:
             self._staged.pop(name).remove()
@@ -112,8 +118,9 @@ class VersionedStore:
     def _file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-
-def _load(file: Location) -> Version:
-    stored = json.loads(file.first_line())
-    tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
-    return Version(stored["number"], tables, stored["note"])
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last. A stream makes too many to list."""
+        bound = 1
+        while self._file(bound).exists():
+            bound *= 2
+        return bisect_left(range(1, bound), True, bound // 2, key=lambda n: not self._file(n).exists())

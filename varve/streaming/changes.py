@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from varve.concurrency import run_together
 from varve.entities import Entity
-from varve.hr import DEPARTMENT, EMPLOYEE
+from varve.hr import DEPARTMENT, DOMAIN, EMPLOYEE
 from varve.jobs.incremental_report import INPUTS, absorb, report_of
 from varve.jobs.reports import current_report
 from varve.operators.state import LIVE, last_versions, rows_of_same_keys, steps
-from varve.sources.frames import conform, no_rows
+from varve.sources.frames import conform, history_schema, no_rows
 from varve.sources.lake import Lake
+from varve.sources.tables import WholeTable
 from varve.sources.versioned import Tables
 from varve.streaming.runner import TableStream
 
-_DATES = {"ds_deleted": "date", "ds": "date"}
-
 
 class ServingTable(TableStream):
     """An entity's current rows, from change rows that come in any order.
@@ -30,7 +29,7 @@ class ServingTable(TableStream):
 
     def __init__(self, lake: Lake, entity: Entity | str):
         self._entity = lake.entity(entity)
-        self._schema = {"row_id": "bigint", **self._entity.schema, "ds_first": "date", **_DATES}
+        self._schema = history_schema(self._entity)
         self._newest = partial(last_versions, entity=self._entity)
         super().__init__(lake, f"{self._entity.name}_serving")
 
@@ -42,7 +41,7 @@ class ServingTable(TableStream):
             versions = no_rows(self.lake.spark, self._schema)
         return versions.where(LIVE).select(*self._entity.columns, "ds_first", "ds")
 
-    def advance(self, tables: Tables, batch: DataFrame) -> Tables:
+    def advance(self, tables: Tables, batch: DataFrame, batch_id: int) -> Tables:
         arrived = conform(batch, self._schema)
         return {"versions": self.store.stage_upsert(tables.get("versions", []), arrived, self._newest)}
 
@@ -69,7 +68,7 @@ class LiveReport(TableStream):
         if not any(self.store.read(tables[entity.name]).isEmpty() for entity in INPUTS):
             current_report(self.lake).replace(report_of(self.store, tables))
 
-    def advance(self, tables: Tables, batch: DataFrame) -> Tables:
+    def advance(self, tables: Tables, batch: DataFrame, batch_id: int) -> Tables:
         news = {entity: batch.where(F.col("entity") == entity.name) for entity in INPUTS}
         return absorb(self.store, tables, news)
 
@@ -77,11 +76,17 @@ class LiveReport(TableStream):
 class SalaryAlerts(TableStream):
     """Alerts for salaries that move by more than ``percent``, from whole days in ascending order.
 
-    A batch's alerts are committed together with the salaries that it leaves behind, so none is lost
-    or raised twice.
+    A batch writes its alerts to a folder of its own in gold before it commits the salaries that it
+    leaves behind. A repeated batch replaces that folder, so no alert is lost or raised twice.
     """
 
-    INPUT = {"row_id": "bigint", "employee_id": "string", "salary": "decimal(18,2)", **_DATES}
+    INPUT = {
+        "row_id": "bigint",
+        "employee_id": "string",
+        "salary": "decimal(18,2)",
+        "ds_deleted": "date",
+        "ds": "date",
+    }
     _ALERTS = {
         "employee_id": "string",
         "ds": "date",
@@ -93,13 +98,13 @@ class SalaryAlerts(TableStream):
     def __init__(self, lake: Lake, percent: int = 25):
         super().__init__(lake, "salary_alerts")
         self._percent = percent
+        self._folder = lake.gold(DOMAIN, "salary_alerts")
 
     def read(self) -> DataFrame:
-        """All alerts up to the last committed batch."""
-        parts = self.committed().get("alerts")
-        return self.store.read(parts) if parts else no_rows(self.lake.spark, self._ALERTS)
+        """All alerts so far."""
+        return WholeTable(self._folder, self._ALERTS).read().select(*self._ALERTS)
 
-    def advance(self, tables: Tables, batch: DataFrame) -> Tables:
+    def advance(self, tables: Tables, batch: DataFrame, batch_id: int) -> Tables:
         arrived, known = conform(batch, self.INPUT), tables.get("salaries", [])
         rows = arrived.withColumn("is_new", F.lit(True))
         if known:
@@ -111,9 +116,10 @@ class SalaryAlerts(TableStream):
             .where("is_new AND live AND was_live")
             .where(f"abs(new_salary - old_salary) * 100 > abs(old_salary) * {self._percent}")
         )
-        salaries, alerts = run_together(
+        alerts = WholeTable(self._folder / f"batch={batch_id}", self._ALERTS)
+        salaries, _ = run_together(
             self.lake.spark,
             lambda: self.store.stage_upsert(known, arrived, partial(last_versions, entity=EMPLOYEE)),
-            lambda: self.store.stage(conform(jumps, self._ALERTS).hint("rebalance")),
+            lambda: alerts.replace(jumps.hint("rebalance")),
         )
-        return {"salaries": salaries, "alerts": [*tables.get("alerts", []), alerts]}
+        return {"salaries": salaries}

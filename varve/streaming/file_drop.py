@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.concurrency import run_for_each
 from varve.jobs.chain import Chain, run_chains
 from varve.sources.lake import Lake
 from varve.streaming.runner import start
@@ -56,8 +55,4 @@ def _take_deliveries(lake: Lake, application: str, file_ids: Collection[int], re
         Chain(lake, entity, zone, [d for d in arrived if entity.owns(d.file_name)])
         for entity in entities
     ]
-    if report:
-        run_chains(lake, chains)
-    else:
-        # Without a report to wait for, the entities need not keep in step.
-        run_for_each(lake.spark, lambda chain: run_chains(lake, [chain], report=False), chains)
+    run_chains(lake, chains, report=report)

@@ -29,16 +29,17 @@ def stream_to_bronze(
 ) -> StreamingQuery:
     """Append rows to their own day of bronze, each ``row_id`` once, however late it comes again.
 
-    Bronze itself is the memory of what was seen: a batch is checked against the ``row_id`` column of
-    the days that it touches. That needs no watermark, no state that grows for ever, and nothing more
-    to make a repeated or half-committed batch harmless.
+    Bronze itself is the memory of what was seen: a batch is checked against the stored ids of its
+    own days and range of ids, and Parquet's statistics skip the rest. That needs no watermark, no state
+    that grows for ever, and nothing more to make a repeated or half-committed batch harmless.
     """
     entity = lake.entity(entity)
     bronze = lake.bronze(entity)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         identity = ["ds", "row_id"]
-        stored = bronze.read_days(distinct_days(batch)).select(*identity)
+        days, first, last = batch.agg(F.collect_set("ds"), F.min("row_id"), F.max("row_id")).first()
+        stored = bronze.read_days(days).where(F.col("row_id").between(first, last)).select(*identity)
         bronze.append(one_per(batch, identity, ["row_id"]).join(stored, identity, "left_anti"))
 
     return start(lake, f"{entity.name}_to_bronze", rows, apply_batch, every)

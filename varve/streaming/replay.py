@@ -12,6 +12,7 @@ from varve.concurrency import run_for_each
 from varve.sources.location import FreshFolder
 from varve.sources.scratch import Scratch
 from varve.sources.tables import distinct_days
+from varve.streaming.runner import parquet_feed
 
 INSTALMENTS = 3
 
@@ -47,7 +48,7 @@ def replay(
 class _Feed:
     def __init__(self, scratch: Scratch, rows: DataFrame, instalment: Column):
         self._spark = rows.sparkSession
-        self._schema = rows.schema
+        self._schema = dict(rows.dtypes)
         self._waiting = FreshFolder(scratch, "waiting")
         self._inbox = FreshFolder(scratch, "inbox")
         writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
@@ -57,5 +58,4 @@ class _Feed:
         files = self._waiting / f"instalment={number}"
         if files.exists():
             files.move_to(self._inbox / str(number))
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._inbox.uri)
+        return parquet_feed(self._spark, self._inbox.uri, self._schema)

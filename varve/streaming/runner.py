@@ -5,13 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.sources.frames import Schema, ddl
 from varve.sources.lake import Lake
 from varve.sources.versioned import Tables
 
 
+def parquet_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """The Parquet files that are added below a folder, as a stream of a declared schema."""
+    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(folder)
+
+
 def start(
     lake: Lake,
     name: str,
@@ -55,12 +61,12 @@ class TableStream(ABC):
         """Commit the tables after a batch, unless an earlier attempt at it already has."""
         parent = self.store.latest()
         if parent is None or parent.note["batch_id"] < batch_id:
-            tables = self.advance(parent.tables if parent else {}, batch)
+            tables = self.advance(parent.tables if parent else {}, batch, batch_id)
             self.store.commit(parent, tables, batch_id=batch_id)
             self.store.discard_superseded()
 
     @abstractmethod
-    def advance(self, tables: Tables, batch: DataFrame) -> Tables:
+    def advance(self, tables: Tables, batch: DataFrame, batch_id: int) -> Tables:
         """Stage and return the tables as they are after ``batch``. There are none at first."""
 
     def committed(self) -> Tables:
