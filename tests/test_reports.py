@@ -1,6 +1,7 @@
 """The gold report: published whole, by date, and incrementally."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.items import day, gone, live, put_history, stored_files
 from tests.results import assert_rows, rows_of
@@ -50,6 +51,24 @@ def test_the_current_report_is_replaced_whole(company):
         reports.publish(company, "yesterday")
 
 
+def test_a_failed_report_keeps_the_last_one_and_an_empty_one_does_not(company):
+    reports.publish(company, day(3))
+    current = reports.current_report(company)
+    with pytest.raises(Exception, match="lost Legal"):
+        current.replace(current.read().withColumn("name", F.raise_error(F.concat(F.lit("lost "), "name"))))
+    assert_rows(current.read(), ["name"], [("Legal",)])
+    current.replace(current.read().where("name IS NULL"))
+    assert company.spark.read.parquet(current.location.uri).isEmpty()
+
+
+def test_reports_that_a_stopped_run_left_out_are_made_up_for(company):
+    reports.publish_day(company, day(1))
+    reports.publish_due(company, merged={})
+    assert reports.dated_reports(company).days() == [day(1), day(2)]
+    current = reports.current_report(company).read()
+    assert_rows(current, FIGURES, [("Sales", 30.0, 0.5), ("Legal", None, None)])
+
+
 def test_the_incremental_report_equals_a_rebuild_without_reading_old_days(company):
     rebuilt = {}
     for number in (1, 2, 3):

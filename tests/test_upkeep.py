@@ -15,6 +15,7 @@ from varve.jobs.current_table import CurrentTable
 from varve.jobs.export import export_day
 from varve.jobs.ingest import ingest_day
 from varve.jobs.migrate import migrate
+from varve.operators.audits import integrity_faults
 from varve.sources.versioned import VersionedStore
 
 
@@ -28,6 +29,19 @@ def test_compaction_keeps_only_real_changes_and_is_done_after_one_run(lake):
         assert_rows(lake.quarantined_history(ITEM).read(), ["owner"], [("Nobody",)])
 
 
+def test_a_repaired_history_passes_the_audit_and_keeps_its_values(lake):
+    misdated = [live(1, id="a", owner="Ann", ds_first=day(7)), live(2, id="a", ds_deleted=day(1))]
+    tied = [live(4, id="a", owner="Lost"), live(4, id="a", owner="Al")]
+    put_history(lake, [*misdated, gone(3, id="a"), *tied, live(4, owner="Nobody")])
+    maintenance.repair(lake, ITEM)
+    assert integrity_faults(lake.silver(ITEM).read(), ITEM).isEmpty()
+    assert_rows(
+        lake.silver(ITEM).read(),
+        ["owner", "ds_first", "ds_deleted"],
+        [("Ann", day(1), None), (None, day(1), day(2)), ("Al", day(4), None)],
+    )
+
+
 def test_expiry_leaves_later_days_files_alone(lake):
     earlier = [live(1, id="a"), live(1, id="b"), live(2, id="a"), gone(2, id="b")]
     put_history(lake, [*earlier, live(3, id="a")])
