@@ -7,9 +7,8 @@ from tests.items import ITEM, archived, day, drop_file, live, put_history, store
 from tests.results import assert_rows
 from varve import Field
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.jobs import reports
+from varve.jobs import chain, reports
 from varve.jobs.chain import run_landed_days
-from varve.jobs.merge import DailyMerger
 
 HEADER = "id,owner,price\n"
 
@@ -22,7 +21,7 @@ def test_a_failed_day_stays_landed_and_holds_up_the_next(lake, monkeypatch):
         raise OSError("storage is down")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
-        patch.setattr(DailyMerger, "merge", fail)
+        patch.setattr(chain, "merge_checked_day", fail)
         run_landed_days(lake, [ITEM])
     assert lake.bronze(ITEM).days() == [day(1)]
     assert len(lake.landing(ITEM.application).deliveries()) == 2

@@ -28,6 +28,7 @@ def test_a_day_is_governed_by_the_last_load_up_to_it():
         lambda: Entity("one_header", [Field("a", key=True), Field("b", source_name="a")]),
         lambda: Entity("../outside", [Field("a", key=True)]),
         lambda: Field("ds"),
+        lambda: Field("previous_price"),
         lambda: Field("a", "float"),
         lambda: Field("a", key=True, optional=True),
         lambda: Field("a", references="nowhere"),

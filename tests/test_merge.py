@@ -1,6 +1,7 @@
 """From bronze to silver: one day, many days, and days that come late."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from varve import Lake
 from varve.errors import MissingLoad, OutOfOrder
 from varve.jobs import late, merge
 from varve.jobs.catch_up import catch_up
+from varve.jobs.maintenance import take_snapshot
 from varve.jobs.merge import merge_day, rebuild_history
 from varve.operators.state import state_on
 
@@ -99,6 +101,38 @@ def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monke
         assert owners_on(stepped, number) == {key: owner for key, owner in rows if key}
 
 
+def test_days_before_a_snapshot_are_not_read_again(lake):
+    tied = [live(2, id="tied", owner="Tia"), gone(2, id="tied", owner="Tia")]
+    put_history(lake, [live(1, id="same", owner="Sam"), live(1, id="left"), gone(2, id="left"), *tied])
+    take_snapshot(lake, ITEM, day(2))
+    for file in stored_files(lake.silver(ITEM)):
+        file.write_text("in the snapshot, so never read again")
+
+    put_loads(lake, {3: [("same", "Sam"), ("tied", "Tia"), ("left", None)]})
+    merge_day(lake, ITEM, day(3))
+    assert_rows(lake.silver(ITEM).read_days([day(3)]), ["id"], [("left",)])
+    merge.merge_checked_day(lake, ITEM, day(3))
+    assert_rows(lake.silver(ITEM).read_days([day(3)]), ["id"], [("left",), ("tied",)])
+
+
+def test_a_snapshot_goes_when_a_day_that_it_covers_is_written(lake):
+    put_history(lake, [live(1, id="a", owner="Ann")])
+    take_snapshot(lake, ITEM, day(2))
+    put_loads(lake, {2: [("a", "Late")]})
+    late.merge_guarded(lake, ITEM, day(2))
+    assert lake.silver(ITEM).snapshot_day() is None
+    assert_rows(state_on(lake.silver(ITEM).read_for_state(), ITEM), ["owner"], [("Late",)])
+
+
+def test_giving_up_a_column_modifies_no_row(lake):
+    put_loads(lake, {1: [("a", "Ann", 5)]})
+    catch_up(lake, ITEM)
+    narrowed = replace(ITEM, fields=ITEM.fields[:2])
+    put_loads(lake, {2: [("a", "Ann")]}, narrowed)
+    assert catch_up(lake, narrowed) == [day(2)]
+    assert lake.silver(narrowed).read_days([day(2)]).isEmpty()
+
+
 def test_a_stopped_catch_up_redoes_the_unfinished_day_alone(lake):
     put_loads(lake, {1: [("a", "Ann"), ("a", "Al"), ("b", "Bo")], 2: [("a", "Al"), (None, "Nobody")]})
 

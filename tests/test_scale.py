@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests.items import ITEM, day, frame, put_loads
 from tests.results import assert_rows, rows_of
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.jobs.merge import repeated_keys_of
-from varve.operators import changes, keys, skew
+from varve.operators import changes, delta, keys, skew
 from varve.operators.budgets import department_stats
 from varve.operators.components import connected_components
-from varve.operators.state import current_rows, state_on
+from varve.operators.state import current_rows
 from varve.sources.extract import Extract
+from varve.sources.scratch import written_out
 
 # With these, a few thousand rows count as too many to broadcast, and a third of them as skew.
 AS_IF_LARGE = {
@@ -60,21 +60,28 @@ def test_the_tied_rows_of_a_hot_key_are_split_and_all_kept(spark, settings, plan
 def test_a_hot_key_on_both_sides_of_a_merge_is_never_paired_up(spark, settings, plan_of):
     settings(AS_IF_LARGE)
     rows = with_hot_key(spark, "'hot'")
-    changed = changes.daily_changes_with_ties(rows, rows, ITEM, day(2))
+    changed = delta.changes_with_ties(rows, rows, ITEM, day(2), delta.differences_with_ties(rows, rows, ITEM))
     assert "skew=true" in plan_of(changed)
     assert_rows(changed, ["id", "change_kind"], [("hot", "modified")] * 10_000)
 
 
-def test_a_daily_merge_shuffles_each_side_once_and_only_one_row_per_key(spark, settings, plan_of):
-    settings(AS_IF_LARGE)
-    state, load = state_on(with_hot_key(spark, "'hot'"), ITEM), with_hot_key(spark, "'hot'", 29_999)
-    plan = plan_of(changes.daily_changes(state, load, ITEM, day(2)))
-    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)) == 2
+def test_a_daily_merge_shuffles_whole_rows_for_unsettled_keys_alone(spark, plan_of):
+    history = with_hot_key(spark, "'hot'")
+    load = with_hot_key(spark, "'hot'", 29_999)
+    fingerprints_compared = delta.unsettled_keys(history, load, ITEM)
+    with written_out(fingerprints_compared) as unsettled:
+        changed = delta.daily_changes(history, load, ITEM, day(2), unsettled)
+        plans = [plan_of(fingerprints_compared), plan_of(changed)]
+        assert_rows(unsettled, ["id"], [("hot",), ("29999",)])
+        assert_rows(changed, ["id", "change_kind"], [("29999", "deleted")])
+    assert re.search("BroadcastHashJoin.*LeftSemi", plans[1])
+    for plan in plans:
+        assert plan.count("Exchange hash") == len(re.findall("Exchange hash.*\n.*partial_max_by", plan)) == 1
 
 
 def test_a_backfill_shuffles_its_loads_once(spark, plan_of):
     loads = with_hot_key(spark, "'hot'")
-    with repeated_keys_of(loads, ITEM) as repeated:
+    with written_out(keys.repeated_keys(loads, ITEM)) as repeated:
         checked = keys.winning_rows(loads, repeated, ITEM)
         plan = plan_of(changes.changes_between_loads(checked, ITEM, [day(1)]))
     of_repeated_keys = re.findall(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", plan)

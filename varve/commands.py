@@ -175,6 +175,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "repair": maintenance.repair,
     "roll-back": _roll_back,
     # Upkeep
+    "snapshot": maintenance.take_snapshot,
     "compact": maintenance.compact,
     "expire": maintenance.expire,
     "mask": privacy.publish_masked,

@@ -20,11 +20,17 @@ SQL_TYPES = {
     "date": "date",
 }
 
-# Columns that jobs put beside the declared ones.
+# Columns that jobs and folder names put beside the declared ones.
 RESERVED_NAMES = frozenset(
-    "row_id row_hash ds ds_first ds_deleted change_kind erased old new valid_from valid_to "
-    "file_id line_id line header fields reason bad_column n_copies kept_row_id last_action".split()
+    """row_id row_hash ds ds_first ds_deleted change_kind erased last_action domain entity product
+    file_id line_id line header fields reason bad_column cast_failed n_copies kept_row_id n_loaded
+    old new live was_live valid_from valid_to shared_hash verdict current_ds""".split()
 )
+RESERVED_PREFIX = "previous_"
+
+
+def is_reserved(name: str) -> bool:
+    return name in RESERVED_NAMES or name.startswith(RESERVED_PREFIX)
 
 
 def _check_name(name: str) -> None:
@@ -62,7 +68,7 @@ class Field:
 
     def __post_init__(self) -> None:
         _check_name(self.name)
-        if self.name in RESERVED_NAMES:
+        if is_reserved(self.name):
             raise InvalidDescription(f"{self.name!r} is reserved; give it as source_name instead")
         if self.kind not in SQL_TYPES:
             raise InvalidDescription(f"{self.name}: kind must be one of {', '.join(SQL_TYPES)}")

@@ -33,14 +33,9 @@ def previous_load_day(load_days: Sequence[date]) -> Column:
 
 
 def mapped_day(targets: dict[date, date]) -> Column:
-    """The target of ``ds``, from a constant array with one entry per calendar day. It needs no join."""
-    if not targets:
-        return F.lit(None).cast("date")
-    first = min(targets)
-    steps = ["null"] * ((max(targets) - first).days + 1)
-    for day, target in targets.items():
-        steps[(day - first).days] = str((target - day).days)
-    return F.date_add("ds", F.expr(f"get(array({', '.join(steps)}), datediff(ds, DATE '{first}'))"))
+    """The target of ``ds``, from a constant map that needs no join; null if it has none."""
+    entries = ", ".join(f"DATE '{day}', DATE '{target}'" for day, target in targets.items())
+    return F.expr(f"try_element_at(CAST(map({entries}) AS map<date, date>), ds)")
 
 
 def month_starts(first_day: Column | str, last_day: Column | str) -> Column:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from varve.concurrency import run_for_each, run_together
 from varve.entities import Entity
-from varve.jobs.merge import DailyMerger, quarantine_bad_keys
+from varve.jobs.merge import merge_checked_day
 from varve.sources.lake import Lake
-from varve.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +35,15 @@ def catch_up(lake: Lake, entity: Entity | str, inspect: Inspection | None = None
     run redoes a day that was only started, and leaves finished days alone.
     """
     entity = lake.entity(entity)
-    days = pending_days(lake, entity)
-    if not days:
-        return days
-    quarantine_bad_keys(lake, entity, days)
-    n_keys = _keys_per_load(lake, entity, days)
-    ledger = lake.ledger(entity)
-    with Scratch(lake.spark, "catch-up") as scratch:
-        merger = DailyMerger(lake, entity, scratch if len(days) > 1 else None)
-        for day in days:
-            ledger.start(day)
-            merger.merge(day)
-            if inspect:
-                inspect(entity, day)
-            ledger.finish(day, _stored_counts(lake, entity, day, n_keys.get(day, 0)))
+    days, ledger = pending_days(lake, entity), lake.ledger(entity)
+    for day in days:
+        ledger.start(day)
+        merge_checked_day(lake, entity, day)
+        if inspect:
+            inspect(entity, day)
+        counts = _stored_counts(lake, entity, day)
+        ledger.finish(day, counts)
+        log.info("merged %s for %s: %s", entity.name, day, counts)
     return days
 
 
@@ -59,21 +57,21 @@ def pending_days(lake: Lake, entity: Entity) -> list[date]:
     return pending
 
 
-def _keys_per_load(lake: Lake, entity: Entity, days: list[date]) -> dict[date, int]:
-    """All rows of a load but one per key are in quarantine, so counting keys takes no shuffle of them."""
-    loaded = lake.bronze(entity).read_days(days).selectExpr("ds", "1L AS n")
-    set_aside = lake.quarantined_rows(entity).read_days(days).selectExpr("ds", "-n_copies AS n")
-    return dict(loaded.unionByName(set_aside).groupBy("ds").sum("n").collect())
-
+def _stored_counts(lake: Lake, entity: Entity, day: date) -> dict[str, int]:
+    """Count what the lake holds, not what tasks reported: a retried task would report twice.
 
-def _stored_counts(lake: Lake, entity: Entity, day: date, n_keys: int) -> dict[str, int]:
-    """Count what silver holds, not what tasks reported: a retried task would report twice."""
-    kinds = dict(lake.silver(entity).read_days([day]).groupBy("change_kind").count().collect())
-    n_added, n_deleted = kinds.pop("added", 0), kinds.pop("deleted", 0)
-    n_modified = sum(kinds.values())
+    All rows of the load but one per key are in quarantine, so its keys are counted without a shuffle.
+    """
+    tallies = [
+        lake.silver(entity).read_days([day]).selectExpr("change_kind AS kind", "1L AS n"),
+        lake.bronze(entity).read_days([day]).selectExpr("'keys' AS kind", "1L AS n"),
+        lake.quarantined_rows(entity).read_days([day]).selectExpr("'keys' AS kind", "-n_copies AS n"),
+    ]
+    n = Counter(dict(reduce(DataFrame.unionByName, tallies).groupBy("kind").sum("n").collect()))
+    n_modified = n["modified"] + n["widened"]
     return {
-        "n_added": n_added,
+        "n_added": n["added"],
         "n_modified": n_modified,
-        "n_deleted": n_deleted,
-        "n_unchanged": n_keys - n_added - n_modified,
+        "n_deleted": n["deleted"],
+        "n_unchanged": n["keys"] - n["added"] - n_modified,
     }

@@ -6,15 +6,14 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from varve.concurrency import run_for_each, run_together
+from varve.concurrency import run_for_each
 from varve.days import Day, parse_range
 from varve.entities import Entity
 from varve.jobs import reports
 from varve.jobs.ingest import ingest, last_per_day, usable
-from varve.jobs.merge import DailyMerger, quarantine_bad_keys
+from varve.jobs.merge import merge_checked_day
 from varve.sources.lake import Lake
 from varve.sources.landing import Delivery, DeliverySource
-from varve.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +71,11 @@ class Chain:
         of all. After a failure it is still waiting, so the next run starts with that day again.
         """
         accepted = self._sort_out()
-        with Scratch(self._lake.spark, "chain") as scratch:
-            merger = DailyMerger(self._lake, self.entity, scratch if len(accepted) > 1 else None)
-            for delivery in accepted:
-                self._run_day(delivery, merger)
+        for delivery in accepted:
+            log.info("carrying %s for %s into silver", delivery.file_name, delivery.ds)
+            ingest(self._lake, self.entity.on(delivery.ds), self._source, [delivery])
+            merge_checked_day(self._lake, self.entity, delivery.ds)
+            self._source.archive(delivery, "ingested")
         return [delivery.ds for delivery in accepted]
 
     def _sort_out(self) -> list[Delivery]:
@@ -90,11 +90,3 @@ class Chain:
             if delivery not in accepted:
                 self._source.archive(delivery, outcome)
         return accepted
-
-    def _run_day(self, delivery: Delivery, merger: DailyMerger) -> None:
-        lake, day = self._lake, delivery.ds
-        entity = self.entity.on(day)
-        log.info("carrying %s for %s into silver", delivery.file_name, day)
-        ingest(lake, entity, self._source, [delivery])
-        run_together(lake.spark, lambda: merger.merge(day), lambda: quarantine_bad_keys(lake, entity, [day]))
-        self._source.archive(delivery, "ingested")

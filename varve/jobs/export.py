@@ -24,7 +24,7 @@ def export_day(lake: Lake, entity: Entity | str, day: Day, target: str) -> DataF
     """
     day = parse_day(day)
     entity = lake.entity(entity).on(day)
-    state = state_on(lake.silver(entity).read(until=day), entity)
+    state = state_on(lake.silver(entity).read_for_state(day), entity)
     records = materialize(state.select(*entity.key, format_record(entity.columns).alias("line")))
     folder = Location(lake.spark, target)
     write_csv(records, entity.header_names, folder)

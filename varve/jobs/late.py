@@ -23,7 +23,7 @@ def merge_guarded(lake: Lake, entity: Entity | str, day: Day) -> DataFrame:
     entity, day = lake.entity(entity), parse_day(day)
     silver = lake.silver(entity)
     load = lake.bronze(entity).read_days([day])
-    judged = materialize(changes.late_modifications(silver.read(), load, entity, day))
+    judged = materialize(changes.late_modifications(silver.read_for_state(), load, entity, day))
 
     stamps = {"ds": F.lit(day), "change_kind": F.lit("modified")}
     applied = judged.where("verdict = 'applied'").withColumns(stamps)

@@ -1,4 +1,4 @@
-"""Keeping silver small without changing any answer that it still has to give."""
+"""Keeping silver small and quick to read, without changing any answer that it still has to give."""
 
 from __future__ import annotations
 
@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
 from varve.operators.history import compacted, repaired
-from varve.operators.state import current_rows, has_key
+from varve.operators.state import current_rows, deciding_rows, has_key
 from varve.sources.lake import Lake
 
 
+def take_snapshot(lake: Lake, entity: Entity | str, day: Day) -> None:
+    """Store the state of a day, so that later merges and reports need not read the days up to it."""
+    entity, day = lake.entity(entity), parse_day(day)
+    silver = lake.silver(entity)
+    silver.store_snapshot(deciding_rows(silver.read_for_state(day), entity), day)
+
+
 def compact(lake: Lake, entity: Entity | str) -> None:
     """Rewrite silver without repeated, superseded and empty changes.
 

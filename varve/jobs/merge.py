@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,13 @@ from varve.days import ONE_DAY, Day, parse_day, parse_range
 from varve.entities import Entity
 from varve.errors import MissingLoad, OutOfOrder
 from varve.functions.calendar import on_days
-from varve.operators import changes, keys
+from varve.jobs.maintenance import take_snapshot
+from varve.operators import changes, delta, keys
 from varve.operators.state import state_on
 from varve.sources.lake import Lake
-from varve.sources.scratch import Scratch
+from varve.sources.scratch import written_out
 
-# A run of many days writes its state out again once this many days of changes lie on top of it.
+# A new snapshot is taken once this many days of changes lie on top of the last one.
 DAYS_PER_SNAPSHOT = 30
 
 
@@ -46,69 +46,36 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
     if not silver.existed_before(day):
         silver.replace_days(load.withColumn("change_kind", F.lit("added")), [day], rebalance=False)
         return
-    changed = changes.daily_changes_with_ties(silver.read(until=day - ONE_DAY), load, entity, day)
-    run_together(
-        lake.spark,
-        lambda: silver.replace_days(changed, [day]),
-        lambda: lake.quarantined_rows(entity).replace_days(keys.keyless_rows(load, entity), [day]),
-    )
-
+    history = silver.read_for_state(day - ONE_DAY)
+    with written_out(delta.differences_with_ties(history, load, entity)) as differences:
+        changed = delta.changes_with_ties(history, load, entity, day, differences)
+        _store_day(lake, entity, day, changed, keys.keyless_rows(load, entity).hint("rebalance"))
 
-def quarantine_bad_keys(lake: Lake, entity: Entity, days: Sequence[date]) -> None:
-    """Set aside the rows of bronze days that have a null key or lose to another row of their key."""
-    loads = lake.bronze(entity).read_days(days)
-    with repeated_keys_of(loads, entity) as repeated:
-        losers = keys.losing_rows(keys.contested_rows(loads, repeated, entity))
-        lake.quarantined_rows(entity).replace_days(losers, days, rebalance=False)
 
+def merge_checked_day(lake: Lake, entity: Entity, day: date) -> None:
+    """Like ``merge_day``, but only the last row of a key goes on, and all others are quarantined.
 
-@contextmanager
-def repeated_keys_of(loads: DataFrame, entity: Entity) -> Iterator[DataFrame]:
-    """The repeated keys as a written table, so that Spark knows their size when it plans a join.
-
-    It broadcasts them if they are within its threshold, and the loads' rows then stay where they
-    are. Beyond that it joins them by a shuffle.
+    It also keeps the snapshot fresh, so that the cost of a day does not grow with the history.
     """
-    with Scratch(loads.sparkSession, "keys") as scratch:
-        yield scratch.keep(keys.repeated_keys(loads, entity))
-
+    entity, eve = entity.on(day), day - ONE_DAY
+    load, silver = lake.bronze(entity).read_days([day]), lake.silver(entity)
 
-class DailyMerger:
-    """Merges the days of one run in ascending order, with one row per key.
+    def store(changed: DataFrame, repeated: DataFrame) -> None:
+        _store_day(lake, entity, day, changed, keys.losing_rows(keys.contested_rows(load, repeated, entity)))
 
-    A run of several days derives the state from the whole history once and keeps it in scratch
-    space. Each day then reads only that snapshot and the few changes stored since.
-
-    Args:
-        scratch: where to keep the snapshot; none for a single day, which would gain nothing.
-    """
+    if not silver.existed_before(day):
+        with written_out(keys.repeated_keys(load, entity)) as repeated:
+            stamps = {"change_kind": F.lit("added"), "ds_first": F.col("ds")}
+            store(keys.winning_rows(load, repeated, entity).withColumns(stamps), repeated)
+        return
 
-    def __init__(self, lake: Lake, entity: Entity, scratch: Scratch | None):
-        self._lake = lake
-        self._entity = entity
-        self._silver = lake.silver(entity)
-        self._scratch = scratch
-        self._snapshot: DataFrame | None = None
-        self._snapshot_before = date.min
-
-    def merge(self, day: date) -> None:
-        """Store the changes of a bronze day, in place of whatever silver holds for that day."""
-        described = self._entity.on(day)
-        load = self._lake.bronze(described).read_days([day])
-        changed = changes.daily_changes(self._state_before(day), load, described, day)
-        self._lake.silver(described).replace_days(changed, [day])
-
-    def _state_before(self, day: date) -> DataFrame:
-        rows = self._silver.read(self._snapshot_before, day - ONE_DAY)
-        rows = rows.select("row_id", *self._entity.columns, "ds_first", "ds_deleted", "ds")
-        if self._snapshot is not None:
-            rows = self._snapshot.unionByName(rows)
-        state = state_on(rows, self._entity)
-        if self._scratch and (day - self._snapshot_before).days >= DAYS_PER_SNAPSHOT:
-            self._snapshot_before = day
-            if self._silver.existed_before(day):
-                self._snapshot = state = self._scratch.keep(state)
-        return state
+    taken = silver.snapshot_day() or date.min
+    if sum(taken < stored < day for stored in silver.days()) >= DAYS_PER_SNAPSHOT:
+        take_snapshot(lake, entity, eve)
+    history = silver.read_for_state(eve)
+    with written_out(delta.unsettled_keys(history, load, entity)) as unsettled:
+        repeated = unsettled.where("kept_row_id IS NOT NULL").withColumn("ds", F.lit(day))
+        store(delta.daily_changes(history, load, entity, day, unsettled), repeated)
 
 
 def rebuild_history(
@@ -126,7 +93,7 @@ def rebuild_history(
     first, _ = parse_range(first_day, None)
     days = [day for day in bronze.days() if day >= first and day not in skip]
     loads = bronze.read_days(days)
-    with repeated_keys_of(loads, entity) as repeated:
+    with written_out(keys.repeated_keys(loads, entity)) as repeated:
         rows, load_days = keys.winning_rows(loads, repeated, entity), days
         if first_day is not None:
             rows = rows.unionByName(state_as_load(lake, entity, first - ONE_DAY), allowMissingColumns=True)
@@ -138,5 +105,13 @@ def rebuild_history(
 
 def state_as_load(lake: Lake, entity: Entity, day: date) -> DataFrame:
     """What silver says the table held on a day, in the form of that day's load and with ``ds_first``."""
-    state = state_on(lake.silver(entity).read(until=day), entity)
+    state = state_on(lake.silver(entity).read_for_state(day), entity)
     return state.select("row_id", *entity.columns, "ds_first", F.lit(day).alias("ds"))
+
+
+def _store_day(lake: Lake, entity: Entity, day: date, changed: DataFrame, set_aside: DataFrame) -> None:
+    run_together(
+        lake.spark,
+        lambda: lake.silver(entity).replace_days(changed, [day], rebalance=False),
+        lambda: lake.quarantined_rows(entity).replace_days(set_aside, [day], rebalance=False),
+    )

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from varve.entities import RESERVED_NAMES, Entity, Field
+from varve.entities import Entity, Field, is_reserved
 from varve.operators.files import infer_types
 from varve.sources.landing import LandedFile
 from varve.sources.location import Location
@@ -30,7 +30,7 @@ def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ())
     fields: dict[str, Field] = {}
     for header_name in dict.fromkeys(delivery.header):
         kind = inferred.get(delivery.header.index(header_name) + 1, "string")
-        column = _identifier(header_name, taken=RESERVED_NAMES | fields.keys())
+        column = _identifier(header_name, taken=set(fields))
         fields[column] = Field(
             column,
             "text" if kind == "string" else kind,
@@ -43,6 +43,6 @@ def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ())
 
 def _identifier(header_name: str, taken: set[str]) -> str:
     name = re.sub("[^a-z0-9]+", "_", header_name.lower()).strip("_")
-    while not name[:1].isalpha() or name in taken:
+    while not name[:1].isalpha() or name in taken or is_reserved(name):
         name = f"source_{name}"
     return name

@@ -12,10 +12,9 @@ from varve.concurrency import run_together
 from varve.days import Day, days_in_force, parse_day, parse_range
 from varve.entities import Entity, Field
 from varve.functions.calendar import mapped_day
-from varve.jobs.merge import repeated_keys_of
 from varve.operators import keys, rules, sketches
 from varve.sources.lake import Lake
-from varve.sources.scratch import materialize
+from varve.sources.scratch import materialize, written_out
 from varve.sources.tables import DayTable
 
 _RESULTS = {
@@ -97,7 +96,7 @@ def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
         winners = keys.winning_rows(loads, repeated, entity)
         lake.checked_loads(entity).replace_days(winners, days, rebalance=False)
 
-    with repeated_keys_of(loads, entity) as repeated:
+    with written_out(keys.repeated_keys(loads, entity)) as repeated:
         problems, _ = run_together(lake.spark, lambda: quarantine(repeated), lambda: pass_on(repeated))
     return problems
 

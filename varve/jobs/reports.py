@@ -77,4 +77,4 @@ def publish_day(lake: Lake, day: date) -> None:
 
 
 def _report(lake: Lake, day: date) -> DataFrame:
-    return department_stats(*[current_rows(lake.silver(e).read(until=day), e) for e in ENTITIES])
+    return department_stats(*[current_rows(lake.silver(e).read_for_state(day), e) for e in ENTITIES])

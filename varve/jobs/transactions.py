@@ -19,11 +19,13 @@ from varve.errors import OutOfOrder
 from varve.jobs.guard import MAX_MISSING_SHARE
 from varve.jobs.reports import ENTITIES
 from varve.operators.budgets import department_stats
-from varve.operators.changes import daily_changes
+from varve.operators.delta import daily_changes, unsettled_keys
 from varve.operators.state import state_on
-from varve.sources.frames import Schema, conform, history_schema
+from varve.sources.frames import conform
 from varve.sources.lake import Lake
-from varve.sources.versioned import Part, Tables, Version, VersionedStore
+from varve.sources.scratch import written_out
+from varve.sources.stamps import with_fingerprint
+from varve.sources.versioned import MAX_PATCHES, Part, Tables, Version, VersionedStore
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class Snapshot:
         silver = self.lake.silver(entity)
         taken_over = self.version.note["taken_over"][entity.name]
         rows = silver.read(until=parse_day(taken_over)) if taken_over else silver.read_days([])
-        if changes := self.version.tables[entity.name][1:]:
-            rows = rows.unionByName(self.store.read(changes), allowMissingColumns=True)
-        return conform(rows, _stored_schema(entity))
+        if changes := self.version.tables.get(f"{entity.name}_changes"):
+            rows = rows.unionByName(self.store.read(changes))
+        return rows
 
     def state(self, entity: Entity) -> DataFrame:
         return _state(self.store, self.version.tables, entity)
@@ -52,8 +54,8 @@ class Snapshot:
 class TransactionalLake:
     """Versions of silver and gold, which take over from the lake's plain silver when first opened.
 
-    An entity's parts are its state at that moment and then one part of changes per day. A commit
-    writes only the day's changes and the report; all older parts are shared with earlier versions.
+    A commit writes only the day's changes and the report; all older parts are shared with earlier
+    versions. An entity's state is one part with the latest days' changes on top, folded in now and then.
     """
 
     def __init__(self, lake: Lake):
@@ -99,17 +101,13 @@ class TransactionalLake:
         if any(str(day) <= parent.note["reached"][entity.name] for entity in entities):
             raise OutOfOrder(f"version {parent.number} already covers {day}")
 
-        def stage_changes(entity: Entity) -> Part:
-            load = self._lake.bronze(entity).read_days([day])
-            changed = daily_changes(_state(self._store, parent.tables, entity), load, entity, day)
-            return self._store.stage(conform(changed, _stored_schema(entity)).hint("rebalance"))
-
-        staged = dict(zip(entities, run_for_each(self._lake.spark, stage_changes, entities)))
-        tables = {**parent.tables, **{e.name: [*parent.tables[e.name], p] for e, p in staged.items()}}
+        tables = dict(parent.tables)
+        for staged in run_for_each(self._lake.spark, lambda e: self._stage_day(parent, e, day), entities):
+            tables |= staged
         report, kinds = run_together(
             self._lake.spark,
             lambda: self._stage_report(tables),
-            lambda: {entity.name: self._count_kinds(part) for entity, part in staged.items()},
+            lambda: {e.name: self._count_kinds(tables[f"{e.name}_changes"][-1]) for e in entities},
         )
         n_live = {
             name: n + kinds.get(name, {}).get("added", 0) - kinds.get(name, {}).get("deleted", 0)
@@ -137,8 +135,7 @@ class TransactionalLake:
     def _open(self) -> Version:
         def take_over(entity: Entity) -> tuple[str, Part, int]:
             silver = self._lake.silver(entity)
-            state = conform(state_on(silver.read(), entity), _stored_schema(entity))
-            part = self._store.stage(state)
+            part = self._store.stage(state_on(silver.read_for_state(), entity))
             return str(silver.last_day() or ""), part, self._store.read([part]).count()
 
         names = [entity.name for entity in ENTITIES]
@@ -155,6 +152,19 @@ class TransactionalLake:
             n_deleted={},
         )
 
+    def _stage_day(self, parent: Version, entity: Entity, day: date) -> Tables:
+        """Stage an entity's changes of a day, and return its tables as they are afterwards."""
+        history = self._store.read(parent.tables[entity.name])
+        load = self._lake.bronze(entity).read_days([day])
+        with written_out(unsettled_keys(history, load, entity)) as unsettled:
+            changed = with_fingerprint(daily_changes(history, load, entity, day, unsettled), entity)
+            part = self._store.stage(conform(changed, self._lake.silver(entity).schema))
+
+        state, log = [*parent.tables[entity.name], part], f"{entity.name}_changes"
+        if len(state[1:]) > MAX_PATCHES:
+            state = [self._store.stage(state_on(self._store.read(state), entity))]
+        return {entity.name: state, log: [*parent.tables.get(log, []), part]}
+
     def _stage_report(self, tables: Tables) -> Part:
         states = [_state(self._store, tables, entity) for entity in ENTITIES]
         return self._store.stage(department_stats(*states))
@@ -165,7 +175,3 @@ class TransactionalLake:
 
 def _state(store: VersionedStore, tables: Tables, entity: Entity) -> DataFrame:
     return state_on(store.read(tables[entity.name]), entity)
-
-
-def _stored_schema(entity: Entity) -> Schema:
-    return {**history_schema(entity), "change_kind": "string"}

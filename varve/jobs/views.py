@@ -17,9 +17,11 @@ def create_views(lake: Lake, day: Day | None = None) -> None:
     """
     until = date.max if day is None else parse_day(day)
     for entity in lake.registry:
-        history = lake.silver(entity).read(until=until).drop("row_hash")
+        silver = lake.silver(entity)
+        history = silver.read(until=until).drop("row_hash")
+        in_force = current_rows(silver.read_for_state(until), entity)
         views = {
-            entity.name: current_rows(history, entity).select(*entity.columns, "ds_first", "ds"),
+            entity.name: in_force.select(*entity.columns, "ds_first", "ds"),
             f"{entity.name}_periods": periods(history, entity).select(
                 *entity.columns, "ds_first", "valid_from", "valid_to"
             ),

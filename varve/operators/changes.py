@@ -16,16 +16,7 @@ from varve.days import ONE_DAY
 from varve.entities import Entity
 from varve.functions.calendar import next_load_day, previous_load_day
 from varve.functions.compare import any_differs, differing_columns
-from varve.operators.skew import look_up
-from varve.operators.state import (
-    LIVE,
-    has_key,
-    last_versions,
-    state_on,
-    states_side_by_side,
-    timeline,
-)
-from varve.sources.stamps import with_fingerprint
+from varve.operators.state import last_versions, state_on, states_side_by_side, timeline
 
 
 def pair_up(old: DataFrame, new: DataFrame, on: Sequence[str], how: str = "full") -> DataFrame:
@@ -48,55 +39,6 @@ def classify(pairs: DataFrame, entity: Entity) -> DataFrame:
     return pairs.withColumn("change_kind", kind).where("change_kind IS NOT NULL")
 
 
-def daily_changes(state: DataFrame, load: DataFrame, entity: Entity, day: date) -> DataFrame:
-    """The history rows that turn ``state`` into the load of ``day``.
-
-    The load is cut down to one row per key first. That leaves it partitioned by key, as ``state_on``
-    leaves the state, so the one full outer join needs no shuffle of its own.
-    """
-    kept = ["row_id", *entity.columns]
-    pairs = pair_up(
-        state.select(*kept, "ds_first"), last_versions(load, entity).select(*kept), entity.key
-    )
-    dates = {"ds": F.lit(day), "ds_first": F.coalesce("old.ds_first", F.lit(day))}
-    return history_rows(classify(pairs, entity).withColumns(dates))
-
-
-def daily_changes_with_ties(
-    history: DataFrame, load: DataFrame, entity: Entity, day: date
-) -> DataFrame:
-    """Like ``daily_changes``, but every row of a repeated key takes part, on both sides.
-
-    A load row is modified if it differs from any current row of its key, once for each ``ds_first``
-    of such rows. The rows are never paired to find that out: a load row differs from one of a group
-    exactly if its fingerprint is not both the group's least and its greatest.
-    """
-    key = entity.key
-    history, load = (with_fingerprint(rows.where(has_key(entity)), entity) for rows in (history, load))
-    sightings = history.select(*key, "ds").unionByName(load.select(*key), allowMissingColumns=True)
-    keys = sightings.groupBy(*key).agg(
-        F.max("ds").alias("ds"), F.bool_or(F.isnull("ds")).alias("_loaded")
-    )
-    current = look_up(history.where(LIVE), keys.where("ds IS NOT NULL"), [*key, "ds"])
-
-    deleted = current.where("NOT _loaded").withColumn("change_kind", F.lit("deleted"))
-    lives = current.where("_loaded").groupBy(*key, "ds_first").agg(
-        F.expr("struct(min(row_hash.high) AS high, min(row_hash.low) AS low) AS _least"),
-        F.expr("struct(max(row_hash.high) AS high, max(row_hash.low) AS low) AS _greatest"),
-    )
-    written = (
-        look_up(load.select("row_id", *entity.columns, "row_hash"), lives, key, "left")
-        .where("NOT (row_hash <=> _least AND row_hash <=> _greatest)")
-        .withColumn("change_kind", F.expr("IF(ds_first IS NULL, 'added', 'modified')"))
-        .withColumn("ds_first", F.coalesce("ds_first", F.lit(day)))
-    )
-
-    content = [*entity.columns, "change_kind", "ds_first"]
-    changes = deleted.select("row_id", *content).unionByName(written.select("row_id", *content))
-    distinct = changes.groupBy(*content).agg(F.max("row_id").alias("row_id"))
-    return distinct.withColumn("ds", F.lit(day)).withColumn("ds_deleted", _ds_deleted())
-
-
 def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[date]) -> DataFrame:
     """Classified pairs for every load against the one before it, for all days in one pass.
 
@@ -133,10 +75,15 @@ def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[
 def history_rows(changed: DataFrame) -> DataFrame:
     """Flatten classified pairs into rows of a history. A tombstone keeps the last values."""
     values = _last_values(changed.schema["new"].dataType.names)
-    flat = changed.withColumns({**values, "ds_deleted": _ds_deleted()})
+    flat = changed.withColumns({**values, "ds_deleted": deletion_day()})
     return flat.drop("old", "new")
 
 
+def deletion_day() -> Column:
+    """The ``ds_deleted`` that goes with a row's ``change_kind``."""
+    return F.expr("IF(change_kind = 'deleted', ds, NULL)")
+
+
 def net_changes(history: DataFrame, entity: Entity, earlier: date, later: date) -> DataFrame:
     """The difference between the states of two days, whatever happened in between."""
     pairs = states_side_by_side(history, entity, {"old": earlier, "new": later})
@@ -199,7 +146,3 @@ def _pair(ds: Column, old: Column, new: Column) -> Column:
 
 def _last_values(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.expr(f"IF(new IS NULL, old.`{name}`, new.`{name}`)") for name in names}
-
-
-def _ds_deleted() -> Column:
-    return F.expr("IF(change_kind = 'deleted', ds, NULL)")

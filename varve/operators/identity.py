@@ -70,12 +70,8 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
 def persons(history: DataFrame) -> DataFrame:
     """Give each employee id a ``person_id``, the least of the ids linked to it by contact data."""
     rows = history.where(has_key(EMPLOYEE)).withColumnRenamed("employee_id", "node")
-    contacts = (
-        rows.withColumn("email", ascii_lower(F.col("email")))
-        .unpivot("node", ["email", "phone_number"], "channel", "contact")
-        .where("contact != ''")
-        .distinct()
-    )
+    channels = F.posexplode(F.array(ascii_lower(F.col("email")), "phone_number")).alias("channel", "contact")
+    contacts = rows.select("node", channels).where("contact != ''").distinct()
     links = _links(contacts, ["channel", "contact"], MAX_HOLDERS)
     linked = connected_components(links)
     groups = linked.groupBy("component").agg(

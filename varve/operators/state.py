@@ -50,6 +50,14 @@ def current_rows(history: DataFrame, entity: Entity, day: date | None = None) ->
     return latest_rows(until(history, day), entity).where(LIVE)
 
 
+def deciding_rows(history: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that any later state depends on, in either reading: a key's latest, if one is live."""
+    last_days = history.groupBy(*entity.key).agg(
+        F.max("ds").alias("ds"), F.expr(f"max(IF({LIVE}, ds, NULL))").alias("_last_live")
+    )
+    return look_up(history, last_days.where("ds = _last_live"), [*entity.key, "ds"], "left_semi")
+
+
 def rows_of_same_keys(rows: DataFrame, others: DataFrame, entity: Entity) -> DataFrame:
     """The ``rows`` whose key also occurs among ``others``."""
     return look_up(rows, others.select(*entity.key).distinct(), entity.key, "left_semi")

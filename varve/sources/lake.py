@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from varve import hr
 from varve.entities import Entity, Registry
 from varve.functions.compare import FINGERPRINT_TYPE
 from varve.sources.frames import Schema
+from varve.sources.history_table import HistoryTable
 from varve.sources.landing import LandingZone
 from varve.sources.ledger import Ledger
 from varve.sources.location import Location
@@ -19,6 +21,7 @@ from varve.sources.tables import DayTable
 from varve.sources.versioned import VersionedStore
 
 Base = Callable[[Entity], DataFrame]
+Table = TypeVar("Table", bound=DayTable)
 
 LAYERS = ("landing", "archive", "bronze", "quarantine", "silver", "gold", "quality", "state")
 
@@ -70,7 +73,7 @@ class Lake:
     def bronze(self, entity: Entity) -> DayTable:
         """Each day's complete load, typed but otherwise as delivered."""
         schema = {"row_id": "bigint", "file_id": "bigint", **entity.schema, **_STAMPS}
-        return self._main_table("bronze", entity, schema, partial(stamp_load, entity=entity))
+        return self._main_table("bronze", entity, schema, stamp_load, DayTable)
 
     def undeclared(self, entity: Entity) -> DayTable:
         """The values that a bronze day's file had in columns that nobody declared."""
@@ -103,11 +106,12 @@ class Lake:
         """Bronze with exactly one row per key and day."""
         return self._side_table("bronze", "checked", entity, {"row_id": "bigint", **entity.schema})
 
-    def silver(self, entity: Entity) -> DayTable:
+    def silver(self, entity: Entity) -> HistoryTable:
         """The change history: each day's added and modified rows, and tombstones for the deleted."""
         marks = {"change_kind": "string", "erased": "boolean"}
         schema = {"row_id": "bigint", **entity.schema, **marks, **_STAMPS}
-        return self._main_table("silver", entity, schema, partial(with_fingerprint, entity=entity))
+        kind = partial(HistoryTable, snapshot=self._folder(self._layer("state") / "snapshots", entity))
+        return self._main_table("silver", entity, schema, with_fingerprint, kind)
 
     def quarantined_history(self, entity: Entity) -> DayTable:
         """The history rows that compaction took out because they have no key."""
@@ -132,15 +136,17 @@ class Lake:
         """A stream's progress. It lies beside the store of that name, which it must stay with."""
         return self._layer("state") / name / "checkpoint"
 
-    def _main_table(self, layer: str, entity: Entity, schema: Schema, stamp: Callable) -> DayTable:
+    def _main_table(
+        self, layer: str, entity: Entity, schema: Schema, stamp: Callable, kind: Callable[..., Table]
+    ) -> Table:
         """The same object every time, so that the days of a base are scanned for only once."""
         if (layer, entity) not in self._tables:
             base = self._bases[layer]
-            self._tables[layer, entity] = DayTable(
+            self._tables[layer, entity] = kind(
                 self._folder(self._layer(layer), entity),
                 schema,
                 base=base and base(entity),
-                complete=stamp,
+                complete=partial(stamp, entity=entity),
                 keeps_empty_days=True,
             )
         return self._tables[layer, entity]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,17 @@ class Scratch(FreshFolder):
         return self.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def written_out(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block, so that Spark knows their size when it plans a join.
+
+    It broadcasts them if they are within its threshold, and the other side then stays where it is.
+    Beyond that it joins them by a shuffle.
+    """
+    with Scratch(rows.sparkSession, "written") as scratch:
+        yield scratch.keep(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Keep rows that a lazy result reads several times, for as long as the application runs."""
     return Scratch(rows.sparkSession, "kept").keep(rows)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,10 @@ class WholeTable:
         labelled = conform(rows, self.schema).withColumn(label, F.lit(value))
         _replace_partitions(labelled, label, self.location.parent)
         if not self.location.exists() or (old_file and old_file.exists()):
-            _store_empty(self.location, self.schema)
+            self.clear()
+
+    def clear(self) -> None:
+        _store_empty(self.location, self.schema)
 
 
 class DayTable:
@@ -69,10 +71,13 @@ class DayTable:
         self.location = location
         self.schema = schema
         self._base = None if base is None else conform(complete(base), schema)
+        self._base_days: list[date] | None = None
         self._complete = complete
         self._keeps_empty_days = keeps_empty_days
 
     def days(self) -> list[date]:
+        if self._base_days is None:
+            self._base_days = [] if self._base is None else distinct_days(self._base)
         return sorted({*self._stored_days(), *self._base_days})
 
     def last_day(self) -> date | None:
@@ -89,7 +94,7 @@ class DayTable:
     def read(self, since: date = date.min, until: date = date.max) -> DataFrame:
         """The rows of an inclusive range of days. Other days' folders are not even listed."""
         days = [day for day in self._stored_days() if since <= day <= until]
-        if self._base is None:
+        if self._base is None or self._base_is_known_to_lack(since, until):
             return self._read_stored(days)
         base = self._base.where(~on_days(days))
         if (since, until) != (date.min, date.max):
@@ -109,9 +114,11 @@ class DayTable:
         A failed run loses nothing, and ``rows`` may be computed from the days that they replace.
 
         Args:
+            days: all days that are to be replaced, if they are known beforehand.
             rebalance: shuffle the rows into few, evenly sized files per day. Rows that come
                 straight from a day's files are laid out well enough without it.
         """
+        self._before_writing(days)
         old_files = {day: self._folder(day).any_child() for day in set(days) & set(self._stored_days())}
         if rebalance:
             rows = rows.hint("rebalance") if len(days) == 1 else rows.hint("rebalance", F.col("ds"))
@@ -124,8 +131,12 @@ class DayTable:
         run_for_each(self.spark, lambda day: _store_empty(self._folder(day), columns), empty)
 
     def append(self, rows: DataFrame) -> None:
+        self._before_writing(())
         self._stored_form(rows).write.parquet(self.location.uri, mode="append", partitionBy="ds")
 
+    def _before_writing(self, days: Collection[date]) -> None:
+        """Lets a subclass prepare for a write to some days; to any, if none are named."""
+
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         return conform(self._complete(rows), self.schema)
 
@@ -141,9 +152,8 @@ class DayTable:
     def _stored_days(self) -> list[date]:
         return [parse_day(day) for day in self.location.partitions("ds")]
 
-    @cached_property
-    def _base_days(self) -> list[date]:
-        return [] if self._base is None else distinct_days(self._base)
+    def _base_is_known_to_lack(self, since: date, until: date) -> bool:
+        return self._base_days is not None and not any(since <= day <= until for day in self._base_days)
 
 
 def _replace_partitions(rows: DataFrame, column: str, parent: Location) -> None:
