@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from tests.items import ITEM, day, drop_file, history, live
+from tests.items import ITEM, day, drop_file, history, live, loads, put_history, stored_files
 from tests.results import assert_rows, rows_of
 from varve import Registry, cli
 from varve.commands import COMMANDS
@@ -51,6 +51,22 @@ def test_a_rehearsal_runs_from_made_up_files_to_the_report(varve, lake, tmp_path
     assert_rows(current_report(lake).read(), ["name", "total_salary"], payroll)
 
 
+def test_a_named_query_tries_a_job_on_a_lake_without_changing_it(varve, lake, tmp_path):
+    put_history(lake, [live(1, employee_id="a"), live(2, employee_id="a")], EMPLOYEE)
+    before = stored_files(lake.silver(EMPLOYEE))
+    assert varve(f"query --query history_compaction --data {lake.root} --target {tmp_path / 'result'}") == 0
+    assert_rows(lake.spark.read.parquet(str(tmp_path / "result")), ["ds"], [(day(1),)])
+    assert stored_files(lake.silver(EMPLOYEE)) == before
+
+
+def test_small_files_are_consolidated(varve, lake, items):
+    for key in "abc":
+        lake.bronze(ITEM).append(loads(lake.spark, ITEM, {1: [(key,)]}))
+    assert varve(f"consolidate {items} --date {day(1)}") == 0
+    assert len(stored_files(lake.bronze(ITEM))) == 1
+    assert_rows(lake.bronze(ITEM).read(), ["id"], zip("abc"))
+
+
 def test_an_entity_needs_only_a_description_and_a_layer_may_lie_elsewhere(varve, lake, items, tmp_path):
     drop_file(lake, 1, "id,owner,price\na,,1\n")
     options = f"{items} --date {day(1)} --root silver={tmp_path / 'elsewhere'}"

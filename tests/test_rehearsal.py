@@ -1,9 +1,13 @@
 """Made-up loads change at the rates of their recipe, and each day extends the day before."""
 
+from hashlib import md5
+from uuid import UUID
+
 import pytest
 from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
-from tests.items import ITEM
+from tests.items import ITEM, frame
 from tests.results import records, rows_of
 from varve.hr import EMPLOYEE
 from varve.operators.synthetic import Recipe, base_table, evolve
@@ -37,6 +41,25 @@ def test_each_day_differs_from_the_one_before_by_the_recipe(spark):
         seen |= added
 
 
+def draw(*inputs: str | int) -> int:
+    """The number that Spark draws for texts and 32-bit integers."""
+    state = 42
+    for value in inputs:
+        encoded = value.encode() if isinstance(value, str) else value.to_bytes(4, "little")
+        state = xxh64_intdigest(encoded, state)
+    return state % 2**53
+
+
+def test_the_keys_of_a_day_are_those_that_a_day_by_day_loop_arrives_at(spark):
+    founders = ["", " ", "é", "\U0001f600", *map(str, range(40))]
+    keys = set(founders)
+    for day in range(1, 11):
+        keys = {key for key in keys if draw(key, day, "delete") >= RECIPE.deleted * 2**53}
+        parents = [key for key in founders if draw(key, day, "add") < RECIPE.added * 2**53]
+        keys |= {str(UUID(md5(str(draw(key, day, "id")).encode()).hexdigest())) for key in parents}
+    assert by_key(evolve(frame(spark, ITEM.schema, zip(founders)), ITEM, RECIPE, 10)).keys() == keys
+
+
 def test_a_day_does_not_depend_on_how_the_rows_are_partitioned(spark):
     base = base_table(spark, ITEM, RECIPE, 500)
     assert by_key(evolve(base, ITEM, RECIPE, 5)) == by_key(evolve(base.repartition(7), ITEM, RECIPE, 5))

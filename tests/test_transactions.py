@@ -40,6 +40,13 @@ def test_a_reader_keeps_its_version_through_commits_and_rollbacks(versioned):
     assert versioned.pending() == {day(2): BOTH}
 
 
+def test_folding_changes_into_the_state_keeps_state_and_history(versioned, monkeypatch):
+    monkeypatch.setattr(transactions, "MAX_PATCHES", 0)
+    assert len(versioned.commit_day(day(2), [EMPLOYEE]).tables["employee"]) == 1
+    assert_rows(versioned.snapshot().report(), FIGURES, [(20.0, 100.0)])
+    assert_rows(versioned.snapshot().history(EMPLOYEE), ["ds"], [(day(1),), (day(2),)])
+
+
 def test_a_day_whose_report_fails_leaves_no_trace_in_silver(versioned, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")

@@ -58,7 +58,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
     "key": ("--key", {"action": "append", "help": "a header name of the key; may be repeated"}),
     "statement": ("--statement", {"help": "a SQL query"}),
     "query": ("--query", {"choices": list(named_queries()), "metavar": "NAME", "help": "%(choices)s"}),
-    "data": ("--data", {"help": "the folder of an extract"}),
+    "data": ("--data", {"help": "the folder of an extract, or the root of a lake"}),
 }
 
 

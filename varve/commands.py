@@ -58,6 +58,13 @@ def _commit(lake: Lake) -> None:
     TransactionalLake(lake).commit_pending()
 
 
+def _versions(lake: Lake) -> None:
+    """List the committed versions of silver and gold, each with its live keys per entity."""
+    for snapshot in TransactionalLake(lake).snapshots():
+        note = snapshot.version.note
+        print(snapshot.version.number, note["action"], note["ds"], note["n_live"])
+
+
 def _roll_back(lake: Lake, version: int) -> None:
     """Return the versioned silver and gold to an earlier version."""
     TransactionalLake(lake).roll_back(version)
@@ -133,7 +140,7 @@ def _sql(lake: Lake, statement: str, day: date | None = None, target: str | None
 
 
 def _query(lake: Lake, query: str, data: str, target: str | None = None) -> None:
-    """Run a named query on an extract."""
+    """Run a named query on an extract or a lake, changing neither."""
     _deliver(named_queries()[query](lake.spark, data), target)
 
 
@@ -173,11 +180,13 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge-late": late.merge_guarded,
     "splice": late.splice_day,
     "repair": maintenance.repair,
+    "versions": _versions,
     "roll-back": _roll_back,
     # Upkeep
     "snapshot": maintenance.take_snapshot,
     "compact": maintenance.compact,
     "expire": maintenance.expire,
+    "consolidate": maintenance.consolidate,
     "mask": privacy.publish_masked,
     "erase": privacy.erase_leavers,
     "export": export.export_day,

@@ -80,13 +80,19 @@ class Chain:
 
     def _sort_out(self) -> list[Delivery]:
         """Archive the files that will not be ingested, and return the others in order of day."""
-        outcomes = dict.fromkeys(self._deliveries, "refused")
-        newest = self._lake.silver(self.entity).last_day() or date.min
-        for delivery in usable(self._deliveries, self.entity):
-            outcomes[delivery] = "late" if delivery.ds < newest else "replaced"
-            newest = max(newest, delivery.ds)
-        accepted = last_per_day(d for d, outcome in outcomes.items() if outcome == "replaced")
-        for delivery, outcome in outcomes.items():
-            if delivery not in accepted:
-                self._source.archive(delivery, outcome)
+        matching = usable(self._deliveries, self.entity)
+        newest, in_time = self._lake.silver(self.entity).last_day() or date.min, []
+        for delivery in matching:
+            if delivery.ds >= newest:
+                in_time.append(delivery)
+                newest = delivery.ds
+        accepted = last_per_day(in_time)
+
+        for delivery in self._deliveries:
+            if delivery not in matching:
+                self._source.archive(delivery, "refused")
+            elif delivery not in in_time:
+                self._source.archive(delivery, "late")
+            elif delivery not in accepted:
+                self._source.archive(delivery, "replaced")
         return accepted

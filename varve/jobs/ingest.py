@@ -37,6 +37,7 @@ def ingest_day(
         landed = [LandedFile.at(location, day)] if location.exists() else []
     if not landed:
         raise MissingLoad(f"no {entity.name} file has landed for {day}")
+    # If no file is usable, the last one is tried so that the error says what is wrong with it.
     chosen = last_per_day(usable(landed, entity)) or landed[-1:]
     ingest(lake, entity.on(day), zone, chosen, strict=strict)
 

@@ -1,4 +1,4 @@
-"""Keeping silver small and quick to read, without changing any answer that it still has to give."""
+"""Keeping a lake small and quick to read, without changing any answer that it still has to give."""
 
 from __future__ import annotations
 
@@ -49,6 +49,13 @@ def expire(lake: Lake, entity: Entity | str, cutoff: Day) -> None:
     silver.replace_days(in_force, [day for day in silver.days() if day < cutoff])
 
 
+def consolidate(lake: Lake, entity: Entity | str, day: Day) -> None:
+    """Rewrite a complete bronze day that a stream has left in many small files."""
+    bronze, day = lake.bronze(lake.entity(entity)), parse_day(day)
+    if bronze.has_day(day):
+        bronze.replace_days(bronze.read_days([day]), [day])
+
+
 def _rewrite(lake: Lake, entity: Entity, rewritten: Callable[[DataFrame, Entity], DataFrame]) -> None:
     silver = lake.silver(entity)
     history = silver.read()

@@ -24,28 +24,32 @@ def pair_up(old: DataFrame, new: DataFrame, on: Sequence[str], how: str = "full"
     return _packed(old, on, "old").join(_packed(new, on, "new"), list(on), how)
 
 
-def classify(pairs: DataFrame, entity: Entity) -> DataFrame:
-    """Keep the pairs that changed, and name the ``change_kind``.
+def classify(pairs: DataFrame, entity: Entity, compared: Sequence[str] | None = None) -> DataFrame:
+    """Keep the pairs that changed in a ``compared`` column, by default any, and name the ``change_kind``.
 
     It is added, deleted or modified; or widened, if only a column that was gained later differs.
     """
-    gained = [field.name for field in entity.fields if field.since]
+    compared = compared or entity.attributes
+    gained = [field.name for field in entity.fields if field.since and field.name in compared]
     kind = (
         F.when(F.expr("old IS NULL AND new IS NOT NULL"), "added")
         .when(F.expr("old IS NOT NULL AND new IS NULL"), "deleted")
-        .when(any_differs(name for name in entity.attributes if name not in gained), "modified")
+        .when(any_differs(name for name in compared if name not in gained), "modified")
         .when(any_differs(gained), "widened")
     )
     return pairs.withColumn("change_kind", kind).where("change_kind IS NOT NULL")
 
 
-def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[date]) -> DataFrame:
+def changes_between_loads(
+    loads: DataFrame, entity: Entity, load_days: Sequence[date], compared: Sequence[str] | None = None
+) -> DataFrame:
     """Classified pairs for every load against the one before it, for all days in one pass.
 
     Args:
         loads: one row per key and day. A row of the first day may bring its ``ds_first`` along.
         load_days: the days that have a load. A key is deleted on the first of these that lacks it;
             any other day is a gap in delivery and deletes nobody.
+        compared: all attributes by default. If their values are not needed, a fingerprint is cheaper.
     """
     order = timeline(entity)
     in_previous_load = F.lag("ds").over(order) == previous_load_day(load_days)
@@ -59,7 +63,7 @@ def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[
         }
     )
     eventful = sightings.where(
-        F.expr("old IS NULL OR _gone_on IS NOT NULL") | any_differs(entity.attributes)
+        F.expr("old IS NULL OR _gone_on IS NOT NULL") | any_differs(compared or entity.attributes)
     )
     life_began = F.last(F.when(F.isnull("old"), F.col("ds_first")), ignorenulls=True).over(order)
     events = F.array(
@@ -69,7 +73,7 @@ def changes_between_loads(loads: DataFrame, entity: Entity, load_days: Sequence[
     pairs = eventful.withColumn("ds_first", life_began).select(
         *entity.key, "ds_first", F.inline(events)
     )
-    return classify(pairs.where("ds IS NOT NULL"), entity)
+    return classify(pairs.where("ds IS NOT NULL"), entity, compared)
 
 
 def history_rows(changed: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from varve.operators.reshape import per_entity
 from varve.operators.state import versions
 from varve.plans.columns import history_columns
 from varve.sources.extract import Extract
+from varve.sources.stamps import with_fingerprint
 from varve.sources.tables import distinct_days
 
 PERSON = EMPLOYEE.amended(
@@ -118,7 +119,8 @@ def composite_key_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect daily changes of an entity keyed by several columns: persons by name and hire date."""
     loads = Extract(spark, data_dir).loads(PERSON)
     days = distinct_days(loads)
-    changed = changes_between_loads(versions(loads, PERSON), PERSON, days)
+    outlines = with_fingerprint(loads, PERSON).select(*PERSON.key, "employee_id", "row_hash", "row_id", "ds")
+    changed = changes_between_loads(versions(outlines, PERSON).drop("row_id"), PERSON, days, ["row_hash"])
     return changed.where(on_days(days[1:])).select(
         *["last_name", "first_name", "hire_date", "ds", "change_kind"],
         F.col("old.employee_id").alias("old_employee_id"),

@@ -22,16 +22,25 @@ _LINES = {"line_id": "bigint", "file_id": "bigint", "line": "string"}
 
 
 class Extract:
-    """The tables ``<entity>_loads``, ``<entity>_history``, ``landing_files`` and ``landing_lines``."""
+    """The tables ``<entity>_loads``, ``<entity>_history``, ``landing_files`` and ``landing_lines``.
+
+    The root of a lake will do as well. Its bronze and silver then stand for the loads and histories.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Location(spark, folder)
+        is_lake = any((self._folder / layer).exists() for layer in ("bronze", "silver"))
+        self._lake = Lake(spark, folder) if is_lake else None
 
     def loads(self, entity: Entity) -> DataFrame:
+        if self._lake:
+            return self._lake.bronze(entity).read().select(*load_schema(entity))
         return self.table(f"{entity.name}_loads", load_schema(entity))
 
     def history(self, entity: Entity) -> DataFrame:
+        if self._lake:
+            return self._lake.silver(entity).read().select(*history_schema(entity))
         return self.table(f"{entity.name}_history", history_schema(entity))
 
     def delivery_log(self) -> DeliveryLog:
