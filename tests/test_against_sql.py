@@ -10,6 +10,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.results import assert_matches_sql
+from varve.jobs import merge
 from varve.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -42,6 +43,13 @@ def test_a_query_matches_its_statement(comparisons, name, extract):
     comparisons[name, extract].result()
 
 
+@pytest.mark.parametrize("name", ["silver_catch_up", "catch_up_resume", "history_add_column"])
+def test_the_ways_for_large_loads_and_long_histories_match_too(spark, extracts, monkeypatch, name):
+    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(merge, "DAYS_PER_SNAPSHOT", 2)
+    assert_matches_sql(QUERIES[name](spark, extracts["odd"]), statement_of(name), extracts["odd"])
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_the_other_queries_take_empty_tables(spark, extracts, name):
     n_rows = len(QUERIES[name](spark, extracts["empty"]).collect())

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from tests.items import ITEM, day, drop_file, history, live, loads, put_history, stored_files
+from tests.items import ITEM, day, drop_file, history, live, loads, put_history, put_loads, stored_files
 from tests.results import assert_rows, rows_of
 from varve import Registry, cli
 from varve.commands import COMMANDS
@@ -74,6 +74,13 @@ def test_an_entity_needs_only_a_description_and_a_layer_may_lie_elsewhere(varve,
     assert_rows(lake.spark.read.parquet(str(tmp_path / "elsewhere")), ["entity", "id"], [("item", "a")])
 
 
+def test_a_truncated_load_fails_its_check_before_it_is_merged(varve, lake, items, capsys):
+    put_history(lake, [live(1, id=key) for key in "abcd"])
+    put_loads(lake, {2: [("a", "Ann", 1)]})
+    assert varve(f"check {items} --date {day(2)} --strict") == 1
+    assert "lacks 3 of the keys in silver (75%)" in capsys.readouterr().out
+
+
 def test_a_feed_of_changes_is_worked_off(varve, lake, items, tmp_path):
     history(lake.spark, ITEM, [live(1, id="a"), live(2, id="a")]).write.parquet(str(tmp_path / "feed"))
     assert varve(f"stream-current {items} --feed {tmp_path / 'feed'}") == 0

@@ -82,7 +82,9 @@ def test_a_missing_or_late_load_is_refused(lake):
     assert lake.silver(ITEM).days() == [day(3)]
 
 
-def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("small_rows", [merge.SMALL_ROWS_PER_CORE, 0], ids=["small", "large"])
+def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monkeypatch, small_rows):
+    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", small_rows)
     monkeypatch.setattr(merge, "DAYS_PER_SNAPSHOT", 2)
     draw = random.Random(5)
     by_day = {
@@ -124,7 +126,8 @@ def test_a_snapshot_goes_when_a_day_that_it_covers_is_written(lake):
     assert_rows(state_on(lake.silver(ITEM).read_for_state(), ITEM), ["owner"], [("Late",)])
 
 
-def test_giving_up_a_column_modifies_no_row(lake):
+def test_giving_up_a_column_modifies_no_row(lake, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", 0)
     put_loads(lake, {1: [("a", "Ann", 5)]})
     catch_up(lake, ITEM)
     narrowed = replace(ITEM, fields=ITEM.fields[:2])

@@ -23,8 +23,10 @@ def test_compaction_keeps_only_real_changes_and_is_done_after_one_run(lake):
     owners = {1: "Ann", 2: "Ann", 3: "Al", 4: "Ann"}
     edits = [live(number, id="a", owner=owner) for number, owner in owners.items()]
     put_history(lake, [*edits, gone(5, id="a"), gone(6, id="a"), live(2, owner="Nobody")])
+    sound_days = stored_files(lake.silver(ITEM), 1, 3, 4, 5)
     for _ in range(2):
         maintenance.compact(lake, ITEM)
+        assert stored_files(lake.silver(ITEM), 1, 3, 4, 5) == sound_days
         assert_rows(lake.silver(ITEM).read(), ["ds"], [(day(number),) for number in (1, 3, 4, 5)])
         assert_rows(lake.quarantined_history(ITEM).read(), ["owner"], [("Nobody",)])
 

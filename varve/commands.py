@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from varve import hr
 from varve.entities import Entity, Registry
-from varve.errors import FailedChecks
+from varve.errors import FailedChecks, MissingLoad
 from varve.jobs import (
     catch_up,
     chain,
@@ -71,12 +71,21 @@ def _roll_back(lake: Lake, version: int) -> None:
 
 
 def _check(lake: Lake, entity: Entity, day: date, strict: bool = False) -> None:
-    """Check a load against the declared rules and references, and show what fails."""
-    quality.check_loads(lake, entity, day, day)
-    quality.check_references(lake, entity, day, day)
-    broken = quality.rule_results(lake, entity).read_days([day]).where("NOT passed")
-    dangling = quality.reference_results(lake, entity).read_days([day]).where("n_dangling_rows > 0")
-    _show_failures(f"the {entity.name} load of {day}", [broken, dangling], strict)
+    """Check a load against the declared rules and references, and for being cut short."""
+    if not lake.bronze(entity).has_day(day):
+        raise MissingLoad(f"bronze has no {entity.name} load for {day}")
+    quality.check_loads(lake, entity.on(day), day, day)
+    quality.check_references(lake, entity.on(day), day, day)
+    (verdict,) = guard.judge_against_silver(lake, entity, day, day)
+    if not verdict.accepted:
+        print(f"The load lacks {verdict.n_missing} of the keys in silver ({verdict.missing_share:.0%}).")
+    failures = [
+        not verdict.accepted,
+        _show_any(quality.rule_results(lake, entity).read_days([day]).where("NOT passed")),
+        _show_any(quality.reference_results(lake, entity).read_days([day]).where("n_dangling_rows > 0")),
+    ]
+    if strict and any(failures):
+        raise FailedChecks(f"the {entity.name} load of {day} fails its checks")
 
 
 def _check_learned(lake: Lake, entity: Entity, day: date | None = None) -> None:
@@ -87,7 +96,8 @@ def _check_learned(lake: Lake, entity: Entity, day: date | None = None) -> None:
 def _audit(lake: Lake, entity: Entity, strict: bool = False) -> None:
     """Count the silver rows that break the rules of a change history."""
     faults = integrity_faults(lake.silver(entity).read(), entity)
-    _show_failures(f"the {entity.name} history", [faults.groupBy("rule_name").count()], strict)
+    if _show_any(faults.groupBy("rule_name").count()) and strict:
+        raise FailedChecks(f"the {entity.name} history fails its audit")
 
 
 def _migrate(lake: Lake, entity: Entity, folder: str, layer: str = "bronze") -> None:
@@ -144,12 +154,12 @@ def _query(lake: Lake, query: str, data: str, target: str | None = None) -> None
     _deliver(named_queries()[query](lake.spark, data), target)
 
 
-def _show_failures(subject: str, findings: Sequence[DataFrame], strict: bool) -> None:
-    failures = [rows for rows in findings if not rows.isEmpty()]
-    for rows in failures:
+def _show_any(rows: DataFrame) -> bool:
+    """Show the rows if there are any, and say whether there are."""
+    found = not rows.isEmpty()
+    if found:
         _deliver(rows)
-    if strict and failures:
-        raise FailedChecks(f"{subject} fails its checks")
+    return found
 
 
 def _deliver(rows: DataFrame, target: str | None = None) -> None:

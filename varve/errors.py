@@ -30,7 +30,7 @@ class OutOfOrder(VarveError):
 
 
 class FailedChecks(VarveError):
-    """A load breaks quality rules that it was required to keep."""
+    """A load or a history breaks rules that it was required to keep."""
 
 
 class UnknownVersion(VarveError, LookupError):

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.days import ONE_DAY, Day, parse_day
+from varve.days import ONE_DAY, Day, parse_range
 from varve.entities import Entity
 from varve.functions.calendar import previous_load_day
 from varve.jobs.merge import rebuild_history, state_as_load
@@ -48,14 +48,10 @@ def rebuild_from_sound_loads(
         first_day: keep silver before this day. The state that it leaves is the first baseline.
     """
     entity = lake.entity(entity)
-    bronze = lake.bronze(entity)
     if first_day is None:
-        verdicts = judge_loads(bronze.read(), entity, bronze.days(), max_missing)
+        verdicts = judge_loads(lake.bronze(entity).read(), entity, lake.bronze(entity).days(), max_missing)
     else:
-        eve = parse_day(first_day) - ONE_DAY
-        days = [day for day in bronze.days() if day > eve]
-        rows = bronze.read_days(days).unionByName(state_as_load(lake, entity, eve), allowMissingColumns=True)
-        verdicts = judge_loads(rows, entity, [eve, *days], max_missing)[1:]
+        verdicts = judge_against_silver(lake, entity, first_day, None, max_missing)
     refused = [verdict for verdict in verdicts if not verdict.accepted]
     for verdict in refused:
         log.warning("holding back %s for %s: %d keys are missing", entity.name, verdict.ds, verdict.n_missing)
@@ -63,6 +59,21 @@ def rebuild_from_sound_loads(
     return verdicts
 
 
+def judge_against_silver(
+    lake: Lake,
+    entity: Entity,
+    first_day: Day,
+    last_day: Day | None = None,
+    max_missing: Fraction = MAX_MISSING_SHARE,
+) -> list[Verdict]:
+    """Judge a range of loads, with the state that silver holds before them as the first baseline."""
+    first, last = parse_range(first_day, last_day)
+    bronze, eve = lake.bronze(entity), first - ONE_DAY
+    days = [day for day in bronze.days() if first <= day <= last]
+    rows = bronze.read_days(days).unionByName(state_as_load(lake, entity, eve), allowMissingColumns=True)
+    return judge_loads(rows, entity, [eve, *days], max_missing)[1:]
+
+
 def judge_loads(
     loads: DataFrame, entity: Entity, days: Sequence[date], max_missing: Fraction = MAX_MISSING_SHARE
 ) -> list[Verdict]:

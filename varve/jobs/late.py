@@ -42,6 +42,6 @@ def splice_day(lake: Lake, entity: Entity | str, day: Day) -> list[date]:
     if not bronze.has_day(day):
         raise MissingLoad(f"bronze has no {entity.name} load for {day}")
     days = [day, day + ONE_DAY]
-    rows = changes.splice(silver.read(until=days[-1]), bronze.read_days([day]), entity, day)
-    silver.replace_days(rows, days)
+    history = silver.read_for_state(day - ONE_DAY).unionByName(silver.read_days(days))
+    silver.replace_days(changes.splice(history, bronze.read_days([day]), entity, day), days)
     return days

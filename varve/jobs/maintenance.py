@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
-from varve.operators.history import compacted, repaired
+from varve.operators.history import compacted, repaired, wasteful_versions
 from varve.operators.state import current_rows, deciding_rows, has_key
 from varve.sources.lake import Lake
+from varve.sources.scratch import written_out
+from varve.sources.tables import distinct_days
 
 
 def take_snapshot(lake: Lake, entity: Entity | str, day: Day) -> None:
@@ -24,10 +24,16 @@ def take_snapshot(lake: Lake, entity: Entity | str, day: Day) -> None:
 def compact(lake: Lake, entity: Entity | str) -> None:
     """Rewrite silver without repeated, superseded and empty changes.
 
-    Rows without a key are quarantined first. The old days stay until all new ones are written, and
-    any mix of old and new days gives the same states, so a stop at any point does no harm.
+    Only days that lose a row are written, and rows without a key are quarantined first. The old days
+    stay until all new ones are complete. Any mix of old and new days gives the same states, so a stop
+    at any point does no harm.
     """
-    _rewrite(lake, lake.entity(entity), compacted)
+    entity = lake.entity(entity)
+    silver = lake.silver(entity)
+    keyless = _quarantine_keyless(lake, entity)
+    with written_out(wasteful_versions(silver.read(), entity)) as wasteful:
+        if days := distinct_days(wasteful.select("ds").union(keyless.select("ds"))):
+            silver.replace_days(compacted(silver.read_days(days), entity, wasteful), days)
 
 
 def repair(lake: Lake, entity: Entity | str) -> None:
@@ -35,7 +41,10 @@ def repair(lake: Lake, entity: Entity | str) -> None:
 
     No day's values change, and a stop is as harmless as it is to ``compact``.
     """
-    _rewrite(lake, lake.entity(entity), repaired)
+    entity = lake.entity(entity)
+    silver = lake.silver(entity)
+    _quarantine_keyless(lake, entity)
+    silver.replace_days(repaired(silver.read(), entity), silver.days())
 
 
 def expire(lake: Lake, entity: Entity | str, cutoff: Day) -> None:
@@ -56,9 +65,7 @@ def consolidate(lake: Lake, entity: Entity | str, day: Day) -> None:
         bronze.replace_days(bronze.read_days([day]), [day])
 
 
-def _rewrite(lake: Lake, entity: Entity, rewritten: Callable[[DataFrame, Entity], DataFrame]) -> None:
-    silver = lake.silver(entity)
-    history = silver.read()
-    keyless = history.where(f"NOT {has_key(entity)}").withColumn("reason", F.lit("null_id"))
-    lake.quarantined_history(entity).replace_days(keyless)
-    silver.replace_days(rewritten(history, entity), silver.days())
+def _quarantine_keyless(lake: Lake, entity: Entity) -> DataFrame:
+    keyless = lake.silver(entity).read().where(f"NOT {has_key(entity)}")
+    lake.quarantined_history(entity).replace_days(keyless.withColumn("reason", F.lit("null_id")))
+    return keyless

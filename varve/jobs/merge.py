@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from varve.sources.scratch import written_out
 
 # A new snapshot is taken once this many days of changes lie on top of the last one.
 DAYS_PER_SNAPSHOT = 30
+# Below this, shuffling whole rows takes less time than the extra job that compares fingerprints first.
+SMALL_ROWS_PER_CORE = 10_000
 
 
 def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = False) -> None:
@@ -59,23 +62,30 @@ def merge_checked_day(lake: Lake, entity: Entity, day: date) -> None:
     """
     entity, eve = entity.on(day), day - ONE_DAY
     load, silver = lake.bronze(entity).read_days([day]), lake.silver(entity)
+    taken = silver.snapshot_day() or date.min
+    if sum(taken < stored < day for stored in silver.days()) >= DAYS_PER_SNAPSHOT:
+        take_snapshot(lake, entity, eve)
 
-    def store(changed: DataFrame, repeated: DataFrame) -> None:
+    history = silver.read_for_state(eve) if silver.existed_before(day) else None
+    with compared(history, load, entity, day) as (changed, repeated):
         _store_day(lake, entity, day, changed, keys.losing_rows(keys.contested_rows(load, repeated, entity)))
 
-    if not silver.existed_before(day):
+
+@contextmanager
+def compared(
+    history: DataFrame | None, load: DataFrame, entity: Entity, day: date
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A load's changes and its repeated keys, planned in the way that suits its size."""
+    if history is None:
         with written_out(keys.repeated_keys(load, entity)) as repeated:
             stamps = {"change_kind": F.lit("added"), "ds_first": F.col("ds")}
-            store(keys.winning_rows(load, repeated, entity).withColumns(stamps), repeated)
-        return
-
-    taken = silver.snapshot_day() or date.min
-    if sum(taken < stored < day for stored in silver.days()) >= DAYS_PER_SNAPSHOT:
-        take_snapshot(lake, entity, eve)
-    history = silver.read_for_state(eve)
-    with written_out(delta.unsettled_keys(history, load, entity)) as unsettled:
-        repeated = unsettled.where("kept_row_id IS NOT NULL").withColumn("ds", F.lit(day))
-        store(delta.daily_changes(history, load, entity, day, unsettled), repeated)
+            yield keys.winning_rows(load, repeated, entity).withColumns(stamps), repeated
+    elif load.count() < SMALL_ROWS_PER_CORE * load.sparkSession.sparkContext.defaultParallelism:
+        yield delta.daily_changes(history, load, entity, day), keys.repeated_keys(load, entity)
+    else:
+        with written_out(delta.unsettled_keys(history, load, entity)) as unsettled:
+            repeated = unsettled.where("kept_row_id IS NOT NULL").withColumn("ds", F.lit(day))
+            yield delta.daily_changes(history, load, entity, day, unsettled), repeated
 
 
 def rebuild_history(

@@ -17,13 +17,12 @@ from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.errors import OutOfOrder
 from varve.jobs.guard import MAX_MISSING_SHARE
+from varve.jobs.merge import compared
 from varve.jobs.reports import ENTITIES
 from varve.operators.budgets import department_stats
-from varve.operators.delta import daily_changes, unsettled_keys
 from varve.operators.state import state_on
 from varve.sources.frames import conform
 from varve.sources.lake import Lake
-from varve.sources.scratch import written_out
 from varve.sources.stamps import with_fingerprint
 from varve.sources.versioned import MAX_PATCHES, Part, Tables, Version, VersionedStore
 
@@ -156,9 +155,9 @@ class TransactionalLake:
         """Stage an entity's changes of a day, and return its tables as they are afterwards."""
         history = self._store.read(parent.tables[entity.name])
         load = self._lake.bronze(entity).read_days([day])
-        with written_out(unsettled_keys(history, load, entity)) as unsettled:
-            changed = with_fingerprint(daily_changes(history, load, entity, day, unsettled), entity)
-            part = self._store.stage(conform(changed, self._lake.silver(entity).schema))
+        schema = self._lake.silver(entity).schema
+        with compared(history, load, entity, day) as (changed, _):
+            part = self._store.stage(conform(with_fingerprint(changed, entity), schema))
 
         state, log = [*parent.tables[entity.name], part], f"{entity.name}_changes"
         if len(state[1:]) > MAX_PATCHES:

@@ -112,15 +112,18 @@ def _load_beside_state(
 
     One aggregation of both sides takes the place of a full outer join, which could not split a hot key.
     """
-    kept = [*entity.key, "row_id", *columns]
-    stored = history.select(*kept, "ds_first", "ds_deleted", "ds")
-    rows = stored.unionByName(load.select(*kept), allowMissingColumns=True).where(has_key(entity))
+    values = ", ".join(f"`{name}`" for name in ("row_id", *columns))
+    stored = history.select(
+        *entity.key,
+        F.expr(f"IF({LIVE}, struct({values}, ds_first), NULL) AS old"),
+        F.expr("struct(ds, row_id) AS _version"),
+    )
+    loaded = load.select(*entity.key, F.expr(f"struct({values}) AS new"))
+    rows = stored.unionByName(loaded, allowMissingColumns=True).where(has_key(entity))
     if only is not None:
         rows = look_up(rows, only.select(*entity.key), entity.key, "left_semi")
-    is_loaded = F.isnull("ds")
-    state = F.when(F.expr(LIVE), F.struct("row_id", *columns, "ds_first"))
     return rows.groupBy(*entity.key).agg(
-        F.max_by(state, F.when(~is_loaded, F.struct("ds", "row_id"))).alias("old"),
-        F.max_by(F.struct("row_id", *columns), F.when(is_loaded, F.col("row_id"))).alias("new"),
-        F.count_if(is_loaded).alias("n_loaded"),
+        F.expr("max_by(old, _version) AS old"),
+        F.expr("max_by(new, new.row_id) AS new"),
+        F.expr("count(new) AS n_loaded"),
     )

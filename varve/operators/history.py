@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from varve.entities import Entity
 from varve.functions.values import loose_spelling
-from varve.operators.state import steps, timeline
+from varve.operators.skew import look_up
+from varve.operators.state import has_key, steps, timeline, versions, with_previous
 from varve.sources.stamps import with_fingerprint
 
 
@@ -111,9 +112,29 @@ def repaired(history: DataFrame, entity: Entity) -> DataFrame:
     return steps(history, entity, "ds").where("live OR was_live").withColumns(stamps).select(*history.columns)
 
 
-def compacted(history: DataFrame, entity: Entity) -> DataFrame:
-    """Only the versions that change something. Every day's state stays what it was."""
-    compared = [*entity.attributes, "ds_first"]
-    same = " AND ".join(f"`{name}` <=> `previous_{name}`" for name in compared)
-    matters = f"IF(live, NOT (was_live AND {same}), was_live)"
-    return steps(history, entity, *compared).where(matters).select(*history.columns)
+def wasteful_versions(history: DataFrame, entity: Entity) -> DataFrame:
+    """The keys and days whose version is stored in several rows, or is ``idle`` and changes nothing.
+
+    They are told by fingerprints, so the values themselves are not shuffled.
+    """
+    outlines = with_fingerprint(history, entity).where(has_key(entity))
+    days = outlines.groupBy(*entity.key, "ds").agg(
+        F.count("*").alias("_n_rows"),
+        F.expr("struct(max_by(row_hash.high, row_id), max_by(row_hash.low, row_id)) AS row_hash"),
+        *[F.max_by(name, "row_id").alias(name) for name in ("ds_first", "ds_deleted")],
+    )
+    same = "was_live AND row_hash = previous_row_hash AND ds_first <=> previous_ds_first"
+    return (
+        with_previous(days, entity, "row_hash", "ds_first")
+        .withColumn("idle", F.expr(f"IF(live, {same}, NOT was_live)"))
+        .where("idle OR _n_rows > 1")
+        .select(*entity.key, "ds", "idle")
+    )
+
+
+def compacted(history: DataFrame, entity: Entity, wasteful: DataFrame) -> DataFrame:
+    """Any days of a history without what its ``wasteful_versions`` waste. No day's state changes."""
+    group = [*entity.key, "ds"]
+    keyed = history.where(has_key(entity))
+    repeated = look_up(keyed, wasteful.where("NOT idle"), group, "left_semi")
+    return look_up(keyed, wasteful, group, "left_anti").unionByName(versions(repeated, entity))
