@@ -12,7 +12,8 @@ from varve import Lake
 from varve.session import start_session
 
 SETTINGS = {
-    "spark.master": "local[4]",
+    # Four cores, and a second attempt for a task that fails.
+    "spark.master": "local[4,2]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",

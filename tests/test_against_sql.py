@@ -4,32 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from tests.results import assert_matches_sql
+from tests.statements import STATEMENTS
 from varve.jobs import merge
 from varve.plans.catalog import named_queries
 
 QUERIES = named_queries()
 
 
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
-STATED = [name for name in QUERIES if statement_of(name)]
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, extracts) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected comparisons side by side. Each is many tiny jobs that leave most cores idle."""
 
     def compare(name: str, extract: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, extracts[extract]), statement_of(name), extracts[extract])
+        assert_matches_sql(QUERIES[name](spark, extracts[extract]), STATEMENTS[name], extracts[extract])
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -38,7 +29,7 @@ def comparisons(request, spark, extracts) -> Iterator[dict[tuple[str, str], Futu
 
 
 @pytest.mark.parametrize("extract", ["odd", "sample", "empty"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_matches_its_statement(comparisons, name, extract):
     comparisons[name, extract].result()
 
@@ -47,17 +38,17 @@ def test_a_query_matches_its_statement(comparisons, name, extract):
 def test_the_ways_for_large_loads_and_long_histories_match_too(spark, extracts, monkeypatch, name):
     monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", 0)
     monkeypatch.setattr(merge, "DAYS_PER_SNAPSHOT", 2)
-    assert_matches_sql(QUERIES[name](spark, extracts["odd"]), statement_of(name), extracts["odd"])
+    assert_matches_sql(QUERIES[name](spark, extracts["odd"]), STATEMENTS[name], extracts["odd"])
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_the_other_queries_take_empty_tables(spark, extracts, name):
     n_rows = len(QUERIES[name](spark, extracts["empty"]).collect())
     assert n_rows == (1 if name == "transactional_silver" else 0)
 
 
 def test_only_estimates_and_drills_go_without_a_statement():
-    assert set(QUERIES) - set(STATED) == {
+    assert set(QUERIES) - set(STATEMENTS) == {
         "approx_column_cardinality",
         "approx_frequent_values",
         "approx_history_growth",

@@ -3,6 +3,7 @@
 import inspect
 import shlex
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from varve import Registry, cli
 from varve.commands import COMMANDS
 from varve.hr import EMPLOYEE
 from varve.jobs.reports import current_report
+from varve.plans.catalog import named_queries
 from varve.streaming.changes import ServingTable
 
 
@@ -33,6 +35,12 @@ def test_every_required_parameter_has_an_option(name):
     assert {p.name for p in parameters if p.default is p.empty} <= cli.OPTIONS.keys()
 
 
+@pytest.mark.parametrize(("page", "names"), [("README.md", COMMANDS), ("docs/queries.md", named_queries())])
+def test_the_documentation_lists_every_name(page, names):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_a_rehearsal_runs_from_made_up_files_to_the_report(varve, lake, tmp_path):
     for number in (1, 2):
         assert varve(f"rehearse --entity employee --date {day(number)} --rows 300") == 0
@@ -81,6 +89,16 @@ def test_a_truncated_load_fails_its_check_before_it_is_merged(varve, lake, items
     assert "lacks 3 of the keys in silver (75%)" in capsys.readouterr().out
 
 
+def test_folders_of_earlier_runs_are_listed_but_not_removed(varve, lake, items, capsys):
+    put_history(lake, [live(1, id="a")])
+    for number in range(1, 5):
+        assert varve(f"update-current {items} --date {day(number)}") == 0
+    assert varve("superseded") == 0
+    (listed,) = map(Path, capsys.readouterr().out.split())
+    (oldest,) = lake.store("item_current").version(1).tables["current"]
+    assert listed.exists() and listed.name == oldest.folder
+
+
 def test_a_feed_of_changes_is_worked_off(varve, lake, items, tmp_path):
     history(lake.spark, ITEM, [live(1, id="a"), live(2, id="a")]).write.parquet(str(tmp_path / "feed"))
     assert varve(f"stream-current {items} --feed {tmp_path / 'feed'}") == 0

@@ -4,9 +4,10 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.items import CHANGE, ITEM, day, gone, live, put_history, put_loads, stored_files
+from tests.items import CHANGE, ITEM, day, gone, live, loads, put_history, put_loads, stored_files
 from tests.results import assert_rows, rows_of
 from varve import Lake
 from varve.errors import MissingLoad, OutOfOrder
@@ -82,6 +83,30 @@ def test_a_missing_or_late_load_is_refused(lake):
     assert lake.silver(ITEM).days() == [day(3)]
 
 
+def test_a_rebuild_gives_up_no_history_that_bronze_has_lost(lake):
+    put_history(lake, [live(1, id="a", owner="Ann")])
+    put_loads(lake, {5: [("a", "Al")]})
+    with pytest.raises(MissingLoad):
+        rebuild_history(lake, ITEM)
+    rebuild_history(lake, ITEM, day(5))
+    assert_rows(lake.silver(ITEM).read(), ["owner", "ds_first"], [("Ann", day(1)), ("Al", day(1))])
+
+
+def test_tasks_that_die_and_are_retried_change_neither_rows_nor_counts(spark, tmp_path):
+    @F.udf("boolean", useArrow=False)
+    def survives(key: str) -> bool:
+        if key == "b" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return True
+
+    flaky = loads(spark, ITEM, {1: zip("aab"), 2: zip("bc")}).where(survives("id"))
+    lake = Lake(spark, str(tmp_path), bronze_base=lambda _: flaky)
+    catch_up(lake, ITEM)
+    changed = [("a", "added"), ("b", "added"), ("a", "deleted"), ("c", "added")]
+    assert_rows(lake.silver(ITEM).read(), ["id", "change_kind"], changed)
+    assert_rows(lake.ledger(ITEM).read(), ["n_added", "n_deleted", "n_unchanged"], [(2, 0, 0), (1, 1, 1)])
+
+
 @pytest.mark.parametrize("small_rows", [merge.SMALL_ROWS_PER_CORE, 0], ids=["small", "large"])
 def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monkeypatch, small_rows):
     monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", small_rows)

@@ -27,6 +27,12 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError("expected a number above 0")
+    return int(text)
+
+
 def _layer_root(text: str) -> tuple[str, str]:
     layer, _, folder = text.partition("=")
     if layer not in LAYERS or not folder:
@@ -54,6 +60,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
     "application": ("--application", {"help": "the system whose landing zone is watched"}),
     "every": ("--every", {"help": "keep running and look this often, such as '1 minute'"}),
     "version": ("--version", {"type": int, "help": "the version to return to"}),
+    "keep": ("--keep", {"type": _positive, "help": "how many versions must stay readable"}),
     "name": ("--name", {"help": "a lower-case name for the entity"}),
     "key": ("--key", {"action": "append", "help": "a header name of the key; may be repeated"}),
     "statement": ("--statement", {"help": "a SQL query"}),
@@ -63,6 +70,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Each command takes its help from its job's docstring, and its options from the job's parameters."""
     parser = argparse.ArgumentParser("varve", description="Change history from daily full loads.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():

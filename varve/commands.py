@@ -34,6 +34,7 @@ from varve.operators.audits import integrity_faults
 from varve.plans.catalog import named_queries
 from varve.sources.frames import history_schema, load_schema
 from varve.sources.lake import Lake
+from varve.sources.versioned import KEPT_VERSIONS
 from varve.streaming.changes import LiveReport, SalaryAlerts, ServingTable
 from varve.streaming.file_drop import watch_landing
 from varve.streaming.loads import monitor_loads, stream_to_bronze
@@ -70,6 +71,13 @@ def _roll_back(lake: Lake, version: int) -> None:
     TransactionalLake(lake).roll_back(version)
 
 
+def _superseded(lake: Lake, keep: int = KEPT_VERSIONS) -> None:
+    """List the state folders that recent versions do not use. Delete them only while no job runs."""
+    for store in lake.stores():
+        for folder in store.superseded(keep):
+            print(folder.uri)
+
+
 def _check(lake: Lake, entity: Entity, day: date, strict: bool = False) -> None:
     """Check a load against the declared rules and references, and for being cut short."""
     if not lake.bronze(entity).has_day(day):
@@ -197,6 +205,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "compact": maintenance.compact,
     "expire": maintenance.expire,
     "consolidate": maintenance.consolidate,
+    "superseded": _superseded,
     "mask": privacy.publish_masked,
     "erase": privacy.erase_leavers,
     "export": export.export_day,

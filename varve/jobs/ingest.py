@@ -115,6 +115,7 @@ def keep_undeclared(
 
 
 def read_lines(source: DeliverySource, deliveries: Sequence[Delivery], entity: Entity) -> EntityLines:
+    """The lines of some deliveries, ready to be told into valid and invalid ones."""
     return EntityLines(source.lines(deliveries), {d.file_id: d.header for d in deliveries}, entity)
 
 

@@ -95,13 +95,17 @@ def rebuild_history(
 
     Args:
         first_day: keep silver before this day, and go on from the state that it leaves. That is the
-            way to take in a corrected load of a past day, or to take out a bad one.
+            way to take in a corrected load of a past day, or to take out a bad one. It is required
+            if silver is older than bronze, so that no history is given up by accident.
         skip: days whose loads are treated as if they had never come.
     """
     entity = lake.entity(entity)
     bronze, silver = lake.bronze(entity), lake.silver(entity)
     first, _ = parse_range(first_day, None)
-    days = [day for day in bronze.days() if day >= first and day not in skip]
+    loaded, stored = ([day for day in table.days() if day >= first] for table in (bronze, silver))
+    if first_day is None and stored and stored[0] < min(loaded, default=date.max):
+        raise MissingLoad(f"bronze does not go back to {stored[0]} as silver does; name the first day")
+    days = [day for day in loaded if day not in skip]
     loads = bronze.read_days(days)
     with written_out(keys.repeated_keys(loads, entity)) as repeated:
         rows, load_days = keys.winning_rows(loads, repeated, entity), days
@@ -109,8 +113,7 @@ def rebuild_history(
             rows = rows.unionByName(state_as_load(lake, entity, first - ONE_DAY), allowMissingColumns=True)
             load_days = [first - ONE_DAY, *days]
         changed = changes.changes_between_loads(rows, entity, load_days).where(on_days(days))
-        replaced = {*days, *[day for day in silver.days() if day >= first]}
-        silver.replace_days(changes.history_rows(changed), replaced)
+        silver.replace_days(changes.history_rows(changed), {*days, *stored})
 
 
 def state_as_load(lake: Lake, entity: Entity, day: date) -> DataFrame:

@@ -18,6 +18,7 @@ GRACE_DAYS = 90
 
 
 def masked_history(lake: Lake, entity: Entity) -> WholeTable:
+    """The gold table that ``publish_masked`` writes."""
     schema = {**history_schema(entity), **dict.fromkeys(entity.personal, "string")}
     return WholeTable(lake.gold(entity.domain, f"{entity.name}_history_masked"), schema)
 

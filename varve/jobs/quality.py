@@ -34,14 +34,17 @@ _REFERENCES = {
 
 
 def rule_results(lake: Lake, entity: Entity) -> DayTable:
+    """Where ``check_loads`` stores what it found."""
     return lake.quality(entity, "rules", _RESULTS)
 
 
 def reference_results(lake: Lake, entity: Entity) -> DayTable:
+    """Where ``check_references`` stores what it found."""
     return lake.quality(entity, "references", _REFERENCES)
 
 
 def summaries(lake: Lake, entity: Entity) -> DayTable:
+    """Where ``summarise_new_loads`` stores its sketches."""
     return lake.quality(entity, "summaries", sketches.DAILY_SUMMARY)
 
 

@@ -31,10 +31,12 @@ SCHEMA = {
 
 
 def current_report(lake: Lake) -> WholeTable:
+    """The gold table that always holds the newest report."""
     return WholeTable(lake.gold(DOMAIN, "department_stats"), SCHEMA)
 
 
 def dated_reports(lake: Lake) -> DayTable:
+    """The gold table that keeps each report under its day."""
     return DayTable(lake.gold(DOMAIN, "department_stats_by_day"), {**SCHEMA, "ds": "date"})
 
 

@@ -68,7 +68,9 @@ class EntityLines:
         return (
             self.valid_rows()
             .select(
-                *["line_id", "ds", "fields"],
+                "line_id",
+                "ds",
+                "fields",
                 F.nullif(key_text, F.lit("")).alias("entity_id"),
                 F.explode(self.per_header(undeclared)).alias("column_no", "column_name"),
             )

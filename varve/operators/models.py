@@ -6,6 +6,7 @@ weighted row per such group rather than on every employee.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -41,7 +42,9 @@ def expected_salaries(employees: DataFrame, day: date) -> DataFrame:
     drawn = F.pmod(F.xxhash64("employee_id"), F.lit(HOLD_OUT_ONE_IN)) == 0
     staff = materialize(
         employees.select(
-            *["employee_id", "salary", "job_title"],
+            "employee_id",
+            "salary",
+            "job_title",
             _tenure(F.lit(day)).alias("tenure"),
             (labelled & drawn).alias("held_out"),
             (labelled & ~drawn).alias("trains"),
@@ -111,7 +114,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return assembler.transform(words.transform(inputs))
 
 
-def _fit(groups: DataFrame, family: str, penalty: float):
+def _fit(groups: DataFrame, family: str, penalty: float) -> Callable[[DataFrame], DataFrame]:
     """Learn ``label`` from weighted groups, and return a function that adds ``prediction`` to rows."""
     weight, least, greatest = groups.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if least == greatest:

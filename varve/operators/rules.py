@@ -145,7 +145,13 @@ def judge_against_earlier(checked: DataFrame, day: date) -> DataFrame:
         checked.withColumn("usual_share", F.max(F.when(F.col("ds") < day, share)).over(rule))
         .where((F.col("ds") == day) & (usual <= MAX_USUAL_FAILURES))
         .select(
-            *["ds", "column_name", "rule_name", "statement", "n_rows", "n_failed", "usual_share"],
+            "ds",
+            "column_name",
+            "rule_name",
+            "statement",
+            "n_rows",
+            "n_failed",
+            "usual_share",
             tolerated.alias("tolerated_share"),
             (share > tolerated).alias("broken"),
         )

@@ -77,8 +77,15 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(files.line_counts(log.lines()), "file_id", "left")
         .fillna(0, ["n_lines", "n_misfits"])
         .select(
-            *["file_id", "ds", "entity", "verdict"],
-            *["missing_columns", "repeated_columns", "undeclared_columns", "n_lines", "n_misfits"],
+            "file_id",
+            "ds",
+            "entity",
+            "verdict",
+            "missing_columns",
+            "repeated_columns",
+            "undeclared_columns",
+            "n_lines",
+            "n_misfits",
             F.datediff("arrived_at", "ds").alias("days_to_arrive"),
         )
     )

@@ -122,7 +122,11 @@ def composite_key_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     outlines = with_fingerprint(loads, PERSON).select(*PERSON.key, "employee_id", "row_hash", "row_id", "ds")
     changed = changes_between_loads(versions(outlines, PERSON).drop("row_id"), PERSON, days, ["row_hash"])
     return changed.where(on_days(days[1:])).select(
-        *["last_name", "first_name", "hire_date", "ds", "change_kind"],
+        "last_name",
+        "first_name",
+        "hire_date",
+        "ds",
+        "change_kind",
         F.col("old.employee_id").alias("old_employee_id"),
         F.col("new.employee_id").alias("new_employee_id"),
     )

@@ -39,6 +39,7 @@ class HistoryTable(DayTable):
         return self._snapshot.read().unionByName(self.read(taken + ONE_DAY, day))
 
     def store_snapshot(self, rows: DataFrame, day: date) -> None:
+        """Let ``rows`` stand for all days up to ``day``. They may be computed from the last snapshot."""
         self._snapshot.replace(rows)
         self._snapshot_day.create(str(day))
 

@@ -132,6 +132,11 @@ class Lake:
         """The versioned tables that a job carries from one run to the next."""
         return VersionedStore(self._layer("state") / name)
 
+    def stores(self) -> list[VersionedStore]:
+        """The stores that have a committed version."""
+        stores = map(VersionedStore, self._layer("state").children())
+        return [store for store in stores if store.latest()]
+
     def checkpoint(self, name: str) -> Location:
         """A stream's progress. It lies beside the store of that name, which it must stay with."""
         return self._layer("state") / name / "checkpoint"

@@ -60,6 +60,8 @@ class DeliverySource(Protocol):
 
 @dataclass(frozen=True)
 class LandedFile(Delivery):
+    """A delivery in storage. It is ``numbered`` if its lines begin with a ``LINE_NUMBER``."""
+
     location: Location
     line_end: str
     numbered: bool

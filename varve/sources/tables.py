@@ -89,6 +89,7 @@ class DayTable:
         return self._base is not None and not self._base.where(on_days([day])).isEmpty()
 
     def existed_before(self, day: date) -> bool:
+        """Whether the table was begun before ``day``. One that has a base always was."""
         return self._base is not None or any(stored < day for stored in self._stored_days())
 
     def read(self, since: date = date.min, until: date = date.max) -> DataFrame:

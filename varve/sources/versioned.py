@@ -21,6 +21,8 @@ from varve.sources.location import FreshFolder, Location
 # A table is rewritten once its patches are this many, or have this share of its size.
 MAX_PATCHES = 30
 MAX_PATCH_SHARE = 0.2
+# The data of this many versions stays, so that a slow reader does not lose its files to a commit.
+KEPT_VERSIONS = 3
 
 
 @dataclass(frozen=True)
@@ -105,16 +107,20 @@ class VersionedStore:
             raise CommitConflict(f"{self.location} already has version {version.number}") from None
         return version
 
-    def discard_superseded(self, keep: int = 3) -> None:
-        """Free the folders that this object staged and that the last ``keep`` versions do not use.
+    def superseded(self, keep: int = KEPT_VERSIONS) -> list[Location]:
+        """The data folders that the last ``keep`` versions do not use. Ask between commits."""
+        used = self._used_folders(keep)
+        return [folder for folder in (self.location / "data").children() if folder.name not in used]
 
-        Call it between commits. Folders of earlier runs are left to the storage's retention rules.
-        """
-        recent = map(self.version, range(1, self._last_number() + 1)[-keep:])
-        used = {part.folder for v in recent for parts in v.tables.values() for part in parts}
-        for name in self._staged.keys() - used:
+    def discard_superseded(self) -> None:
+        """Free those of the ``superseded`` folders that this object staged; never an earlier run's."""
+        for name in self._staged.keys() - self._used_folders(KEPT_VERSIONS):
             self._staged.pop(name).remove()
 
+    def _used_folders(self, keep: int) -> set[str]:
+        recent = map(self.version, range(1, self._last_number() + 1)[-keep:])
+        return {part.folder for version in recent for parts in version.tables.values() for part in parts}
+
     def _file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 

@@ -46,6 +46,7 @@ def stream_to_bronze(
 
 
 def load_figures(lake: Lake) -> DayTable:
+    """Where ``monitor_loads`` publishes its running totals."""
     return lake.quality(EMPLOYEE, "monitor", _FIGURES)
 
 
