@@ -105,6 +105,12 @@ def test_a_feed_of_changes_is_worked_off(varve, lake, items, tmp_path):
     assert_rows(ServingTable(lake, ITEM).read(), ["id", "ds"], [("a", day(2))])
 
 
+def test_unusable_paths_are_refused(varve, tmp_path):
+    assert varve(f"export --entity employee --date {day(1)} --target {tmp_path}") == 1
+    assert varve(f"describe --name site --file {tmp_path / 'nothing'}") == 1
+    assert varve(f"migrate --entity employee --source {tmp_path / 'nothing'}") == 1
+
+
 def test_wrong_calls_end_with_a_message_and_a_status(varve, capsys):
     assert varve("merge --entity site --date 2024-01-01") == 1
     assert "unknown entity 'site'" in capsys.readouterr().err

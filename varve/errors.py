@@ -21,6 +21,10 @@ class RefusedFile(VarveError):
     """A landed file does not match its entity's description."""
 
 
+class UnusablePath(VarveError):
+    """A path to read from does not exist, or one to write to already does."""
+
+
 class MissingLoad(VarveError):
     """There is no load for the day that a job was asked to run."""
 

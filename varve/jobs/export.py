@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from varve.days import Day, parse_day
 from varve.entities import Entity
-from varve.errors import RefusedFile
+from varve.errors import RefusedFile, UnusablePath
 from varve.functions.records import format_record
 from varve.operators.lines import EntityLines
 from varve.operators.state import state_on
@@ -24,9 +24,11 @@ def export_day(lake: Lake, entity: Entity | str, day: Day, target: str) -> DataF
     """
     day = parse_day(day)
     entity = lake.entity(entity).on(day)
+    folder = Location(lake.spark, target)
+    if folder.exists():
+        raise UnusablePath(f"{target} already exists")
     state = state_on(lake.silver(entity).read_for_state(day), entity)
     records = materialize(state.select(*entity.key, format_record(entity.columns).alias("line")))
-    folder = Location(lake.spark, target)
     write_csv(records, entity.header_names, folder)
 
     exported = LandedFile.at(folder, day)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from varve.concurrency import run_for_each
 from varve.days import parse_day
+from varve.errors import UnusablePath
 from varve.sources.frames import Schema, conform
 from varve.sources.location import Location
 from varve.sources.tables import DayTable
@@ -28,7 +29,10 @@ def migrate(source: str, target: DayTable) -> list[date]:
     value that does not convert fails the job before anything is replaced. Returns the days.
     """
     spark = target.spark
-    folders = _day_folders(Location(spark, source))
+    root = Location(spark, source)
+    if not root.exists():
+        raise UnusablePath(f"{source} does not exist")
+    folders = _day_folders(root)
     schemas = run_for_each(
         spark, lambda day: spark.read.load(day.uri, "parquet", basePath=source).schema, folders.values()
     )

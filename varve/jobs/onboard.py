@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from varve.entities import Entity, Field, is_reserved
+from varve.errors import UnusablePath
 from varve.operators.files import infer_types
 from varve.sources.landing import LandedFile
 from varve.sources.location import Location
@@ -24,7 +25,10 @@ def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ())
         file: a CSV file with a header, or a folder of such parts.
         key: the header names of the key; the first column by default.
     """
-    delivery = LandedFile.at(Location(spark, file), date.min)
+    location = Location(spark, file)
+    if not location.exists():
+        raise UnusablePath(f"{file} does not exist")
+    delivery = LandedFile.at(location, date.min)
     types = infer_types(delivery.lines(), len(delivery.header))
     inferred = dict(types.select("column_no", "inferred_type").collect())
     fields: dict[str, Field] = {}

@@ -70,23 +70,22 @@ def base_table(spark: SparkSession, entity: Entity, recipe: Recipe, n_rows: int)
 
 def evolve(base: DataFrame, entity: Entity, recipe: Recipe, generations: int) -> DataFrame:
     """The table after some days of deletions, edits and additions. Keys are never edited."""
+    key = [F.col(name) for name in entity.key]
 
     def days_when(purpose: str, share: float) -> Column:
         """The generations after a row's birth in which the draw for a purpose falls to it."""
-        key = [F.col(name) for name in entity.key]
         return F.filter(
             F.sequence(F.lit(0), F.lit(generations)),
             lambda day: (day > F.col("_born"))
             & (_draw(*key, day, F.lit(purpose)) < share * _DRAW_RANGE),
         )
 
-    def new_value(field: Field, day: str) -> Column:
-        key = [F.col(name) for name in entity.key]
-        return _made(field, recipe, _draw(*key, F.col(day), F.lit(field.name)))
+    def new_value(field: Field, *occasion: Column) -> Column:
+        return _made(field, recipe, _draw(*key, *occasion, F.lit(field.name)))
 
     founders = base.select(*entity.columns, F.lit(0).alias("_born"))
     newcomers = founders.withColumn("_born", F.explode(days_when("add", recipe.added))).select(
-        *[new_value(field, "_born") for field in entity.fields], "_born"
+        *[new_value(field, F.col("_born")) for field in entity.fields], "_born"
     )
     survivors = (
         founders.unionByName(newcomers)
@@ -96,13 +95,12 @@ def evolve(base: DataFrame, entity: Entity, recipe: Recipe, generations: int) ->
 
     # An edit touches each column with an even chance; the last one to touch a column decides it.
     def last_edit(name: str) -> Column:
-        key = [F.col(column) for column in entity.key]
         touching = F.filter("_edits", lambda day: _draw(F.lit(name), day, *key) % 2 == 0)
         return F.array_max(touching)
 
     edited = {
         name: F.when(F.isnull(f"_{name}_edited"), F.col(name)).otherwise(
-            new_value(entity.field(name), f"_{name}_edited")
+            new_value(entity.field(name), F.col(f"_{name}_edited"), F.lit("edit"))
         )
         for name in entity.attributes
     }
