@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from tests.items import frame
 from tests.results import assert_rows, rows_of
 from varve.functions.compare import fingerprint
-from varve.functions.records import (
-    count_fields,
-    field_array,
-    format_record,
-    has_fields,
-    is_record,
-    split_fields,
-)
+from varve.functions.records import field_array, format_record, has_fields, is_record, split_fields
 from varve.functions.values import has_form, parse_value
 
 FIELD = '"([^"]|"")*"|[^",]*'
@@ -38,17 +31,14 @@ def fields_of(line: str) -> str | None:
 
 @pytest.mark.parametrize("lines", [texts('a",\\', 6), texts('", ', 9), texts(AWKWARD, 4)])
 def test_exactly_the_well_formed_records_are_split(spark, lines):
-    line = F.col("line")
-    split = F.when(is_record(line), split_fields(line, count_fields(line), width=10))
-    joined = F.array_join(F.slice(field_array("split", 10), 1, count_fields(line)), "|", "-")
-    parsed = frame(spark, {"line": "string"}, zip(lines)).withColumn("split", split).select(
-        line,
-        F.when(is_record(line), joined).alias("fields"),
-        F.when(is_record(line), count_fields(line)).alias("n_fields"),
-        has_fields(line, [None, None]).alias("has_two"),
-    )
     sizes = {text: fields_of(text) and fields_of(text).count("|") + 1 for text in lines}
-    assert_rows(parsed, parsed.columns, [(text, fields_of(text), n, n == 2) for text, n in sizes.items()])
+    line, n_fields = F.col("line"), F.col("n_fields")
+    given = frame(spark, {"line": "string", "n_fields": "int"}, sizes.items())
+    joined = F.array_join(F.slice(field_array("split", 10), 1, n_fields), "|", "-")
+    parsed = given.withColumn("split", split_fields(line, n_fields, width=10)).select(
+        line, is_record(line).alias("is_record"), joined.alias("fields"), has_fields(line, [None, None])
+    )
+    assert_rows(parsed, [], [(text, n is not None, fields_of(text), n == 2) for text, n in sizes.items()])
 
 
 def test_a_field_of_a_million_characters_is_kept_whole(spark):

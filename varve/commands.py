@@ -180,6 +180,7 @@ def _deliver(rows: DataFrame, target: str | None = None) -> None:
 COMMANDS: dict[str, Callable[..., object]] = {
     # Every day
     "ingest": ingest.ingest_day,
+    "ingest-all": ingest.ingest_landed,
     "merge": merge.merge_day,
     "report": reports.publish,
     "report-as-of": reports.publish_as_of,

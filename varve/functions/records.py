@@ -43,12 +43,6 @@ def has_fields(line: Column, forms: Iterable[str | None]) -> Column:
     return line.rlike(rf"\A{','.join(fields)}\z")
 
 
-def count_fields(record: Column) -> Column:
-    """The number of fields of a well-formed record."""
-    unquoted = F.regexp_replace(record, '"[^"]*"', "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-
-
 def split_fields(record: Column, n_fields: Column, width: int) -> Column:
     """A well-formed record as a struct of texts, named ``0``, ``1`` and so on. Empty fields are null.
 

@@ -29,7 +29,7 @@ def describe(spark: SparkSession, name: str, file: str, key: Sequence[str] = ())
     if not location.exists():
         raise UnusablePath(f"{file} does not exist")
     delivery = LandedFile.at(location, date.min)
-    types = infer_types(delivery.lines(), len(delivery.header))
+    types = infer_types(delivery.lines(), [len(delivery.header)])
     inferred = dict(types.select("column_no", "inferred_type").collect())
     fields: dict[str, Field] = {}
     for header_name in dict.fromkeys(delivery.header):

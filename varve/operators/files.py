@@ -1,17 +1,18 @@
 """Looking at delivered files before trusting them: their headers, and the types of their values.
 
-Files and lines both come with ``header``, the array of names that the file begins with.
+Files and lines both come with ``header``, the array of names that the file begins with. ``widths``
+are the lengths that occur among those headers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.entities import Entity
-from varve.functions.records import count_fields, field_array, is_record, split_fields
+from varve.functions.records import field_array, has_fields, split_fields
 from varve.functions.values import has_form
 
 
@@ -29,20 +30,16 @@ def check_headers(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     return checked.select(*files.columns, "_findings.*").withColumn("verdict", verdict)
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame, widths: Collection[int]) -> DataFrame:
     """Per ``file_id``, its ``n_lines`` and the ``n_misfits`` among them."""
     return lines.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"), F.count_if(~_fits_header()).alias("n_misfits")
+        F.count("*").alias("n_lines"), F.count_if(~_fits_header(widths)).alias("n_misfits")
     )
 
 
-def infer_types(lines: DataFrame, width: int) -> DataFrame:
-    """Per ``file_id`` and ``column_no`` with any value, the narrowest type that suits them all.
-
-    Args:
-        width: the number of names in the longest header.
-    """
-    text = F.col("text")
+def infer_types(lines: DataFrame, widths: Collection[int]) -> DataFrame:
+    """Per ``file_id`` and ``column_no`` with any value, the narrowest type that suits them all."""
+    text, width = F.col("text"), max(widths, default=0)
     # Most texts are told by their first and last byte, without running a pattern.
     may_be_typed = F.expr("""
         text >= '-' AND text < ':' AND substr(CAST(text AS binary), -1) BETWEEN X'30' AND X'39'""")
@@ -59,7 +56,7 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
              WHEN every(form = 'date') THEN 'date'
              ELSE 'string' END""")
     return (
-        lines.where(_fits_header())
+        lines.where(_fits_header(widths))
         .withColumn("fields", split_fields(F.col("line"), F.size("header"), width))
         .select("file_id", F.posexplode(field_array("fields", width)).alias("position", "text"))
         .where("text IS NOT NULL")
@@ -84,9 +81,9 @@ def type_drift(files: DataFrame, inferred: DataFrame) -> DataFrame:
     )
 
 
-def _fits_header() -> Column:
-    line = F.col("line")
-    return is_record(line) & (count_fields(line) == F.size("header"))
+def _fits_header(widths: Collection[int]) -> Column:
+    fits = [F.when(F.size("header") == n, has_fields(F.col("line"), [None] * n)) for n in widths if n > 0]
+    return F.coalesce(*fits, F.lit(False))
 
 
 def _header_findings(entity: Entity) -> Column:

@@ -28,6 +28,7 @@ def change_counts(history: DataFrame, entity: Entity) -> DataFrame:
         *[F.count_if(F.col("_kind") == name).alias(f"n_{name}") for name in kinds]
     )
     growth = F.expr("n_added + n_returned - n_deleted")
+    # There is one row per day by now, so the running sum may have a single partition.
     return days.withColumn("n_live", F.sum(growth).over(Window.orderBy("ds")))
 
 

@@ -122,7 +122,7 @@ def null_key_losses(loads: DataFrame, entity: Entity, load_days: Sequence[date])
         .groupBy("ds")
         .agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in ("n_keys", "n_kept", "n_null_ids")])
     )
-    order = Window.orderBy("ds")
+    order = Window.orderBy("ds")  # one row per day
     n_deleted = F.lag("n_keys").over(order) - F.col("n_kept")
     n_added = F.col("n_keys") - F.col("n_kept")
     return days.select(

@@ -126,7 +126,7 @@ def bridge(employees: DataFrame) -> DataFrame:
     months = moves.groupBy("month_start").agg(
         F.sum("change").alias("net"), *[F.expr(f"sum({sql}) AS {name}") for name, sql in flows.items()]
     )
-    closing = F.sum("net").over(Window.orderBy("month_start"))
+    closing = F.sum("net").over(Window.orderBy("month_start"))  # one row per month
     return months.select(
         "month_start", (closing - F.col("net")).alias("opening"), *flows, closing.alias("closing")
     ).withColumns(as_doubles("opening", *flows, "closing"))

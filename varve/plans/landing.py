@@ -74,7 +74,7 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Extract(spark, data_dir).delivery_log()
     return (
         files.check_headers(log.files, REGISTRY)
-        .join(files.line_counts(log.lines()), "file_id", "left")
+        .join(files.line_counts(log.lines(), log.widths()), "file_id", "left")
         .fillna(0, ["n_lines", "n_misfits"])
         .select(
             "file_id",
@@ -94,8 +94,7 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from its values, and show where they drift between files."""
     log = Extract(spark, data_dir).delivery_log()
-    width = log.files.agg(F.max(F.size("header"))).first()[0] or 0
-    return files.type_drift(log.files, files.infer_types(log.lines(), width))
+    return files.type_drift(log.files, files.infer_types(log.lines(), log.widths()))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

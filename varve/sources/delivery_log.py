@@ -31,6 +31,10 @@ class DeliveryLog:
         waiting = [delivery for delivery in self._listing if delivery not in self._archived]
         return [d for d in waiting if entity is None or entity.owns(d.file_name)]
 
+    def widths(self) -> set[int]:
+        """The numbers of names that the files' headers have."""
+        return set(self.files.agg(F.collect_set(F.size("header"))).first()[0])
+
     def lines(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """The lines of some deliveries, or of all. A line of an unlisted file belongs to none."""
         chosen = self._lines if deliveries is None else self._lines_of(deliveries)
