@@ -15,7 +15,7 @@ from varve.sources.stamps import with_fingerprint
 REGISTER_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
-# Frequency sketches of all tasks are merged in this many groups first, and then into one.
+# The sketches of all tasks are merged in this many groups first, and then into one.
 MERGE_GROUPS = 64
 
 DAILY_SUMMARY = {"n_rows": "bigint", "keys": "binary", "contents": "binary"}
@@ -32,29 +32,35 @@ def distinct_sketch(*columns: str) -> Column:
 
 def column_cardinality(loads: DataFrame, entity: Entity) -> DataFrame:
     """Per day and column, the exact ``n_filled`` and an estimate of the distinct values."""
-    figures = [
+    sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_filled"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            distinct_sketch(name).alias("sketch"),
         )
         for name in entity.columns
     ]
-    days = loads.groupBy("ds").agg(F.array(*figures).alias("_columns"))
-    columns = days.select("ds", F.inline("_columns"))
-    return columns.withColumn("approx_distinct", F.least("approx_distinct", "n_filled"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n_filled"))
+    return (
+        loads.withColumn("_group", _merge_group())
+        .groupBy("ds", "_group")
+        .agg(F.array(*sketches).alias("_columns"))
+        .select("ds", F.inline("_columns"))
+        .groupBy("ds", "column_name")
+        .agg(F.sum("n_filled").alias("n_filled"), estimate.alias("approx_distinct"))
+    )
 
 
 def daily_summaries(loads: DataFrame, entity: Entity) -> DataFrame:
     """One ``DAILY_SUMMARY`` per day: its size, and sketches of its keys and row contents."""
+    sketches = {"keys": distinct_sketch(*entity.key), "contents": distinct_sketch("row_hash")}
     return (
         with_fingerprint(loads, entity)
+        .withColumn("_group", _merge_group())
+        .groupBy("ds", "_group")
+        .agg(F.count("*").alias("n_rows"), *[sketch.alias(name) for name, sketch in sketches.items()])
         .groupBy("ds")
-        .agg(
-            F.count("*").alias("n_rows"),
-            distinct_sketch(*entity.key).alias("keys"),
-            distinct_sketch("row_hash").alias("contents"),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in sketches])
     )
 
 
@@ -91,10 +97,7 @@ def frequent_values(rows: DataFrame, watched: Mapping[str, Column], share: float
     counters = math.ceil(15 / share)
     sketches = [F.expr(f"approx_top_k_accumulate(`{n}`, {counters})").alias(n) for n in watched]
     groups = (
-        rows.select(
-            (F.spark_partition_id() % MERGE_GROUPS).alias("_group"),
-            *[value.alias(name) for name, value in watched.items()],
-        )
+        rows.select(_merge_group().alias("_group"), *[value.alias(name) for name, value in watched.items()])
         .groupBy("_group")
         .agg(F.count("*").alias("_n_rows"), *sketches)
     )
@@ -113,3 +116,8 @@ def frequent_values(rows: DataFrame, watched: Mapping[str, Column], share: float
         .where(F.isnotnull("field_value") & (F.col("approx_count") >= F.col("_n_rows") * share))
         .drop("_n_rows")
     )
+
+
+def _merge_group() -> Column:
+    """Spreads the merging of sketches, which would otherwise bring one from every task into a single one."""
+    return F.spark_partition_id() % MERGE_GROUPS

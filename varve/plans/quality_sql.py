@@ -126,17 +126,19 @@ COLUMN_PROFILE = " UNION ALL ".join(
 
 LOAD_DRIFT = " UNION ALL ".join(
     f"""(
-    WITH shares AS (
-        SELECT ds, {category} AS category, count(*) / sum(count(*)) OVER (PARTITION BY ds) AS share
-        FROM employee_loads GROUP BY 1, 2),
-    a AS (SELECT c.*, category, share FROM {_CALENDAR} c JOIN shares s ON s.ds = c.previous_ds),
-    b AS (SELECT * FROM {_CALENDAR} JOIN shares USING (ds) WHERE previous_ds NOT NULL)
-    SELECT coalesce(a.ds, b.ds) AS ds, '{name}' AS column_name,
-           coalesce(a.previous_ds, b.previous_ds) AS previous_ds,
-           sum(abs(coalesce(a.share, 0) - coalesce(b.share, 0))) / 2 AS distance,
-           count(*) FILTER (a.ds IS NULL) AS n_new, count(*) FILTER (b.ds IS NULL) AS n_vanished
-    FROM a FULL JOIN b ON a.ds = b.ds AND a.category IS NOT DISTINCT FROM b.category
-    GROUP BY 1, 2, 3)"""
+    WITH counts AS (SELECT ds, {category} AS category, count(*) AS n FROM employee_loads GROUP BY 1, 2),
+    a AS (SELECT c.*, category, n FROM {_CALENDAR} c JOIN counts s ON s.ds = c.previous_ds),
+    b AS (SELECT * FROM {_CALENDAR} JOIN counts USING (ds) WHERE previous_ds NOT NULL),
+    compared AS (
+        SELECT coalesce(a.ds, b.ds) AS day, coalesce(a.previous_ds, b.previous_ds) AS day_before,
+               coalesce(a.n, 0) AS earlier, sum(a.n) OVER (PARTITION BY day) AS earlier_size,
+               coalesce(b.n, 0) AS later, sum(b.n) OVER (PARTITION BY day) AS later_size
+        FROM a FULL JOIN b ON a.ds = b.ds AND a.category IS NOT DISTINCT FROM b.category)
+    SELECT day AS ds, '{name}' AS column_name, day_before AS previous_ds,
+           sum(abs(earlier * later_size - later * earlier_size)) / max(2 * earlier_size * later_size)
+               AS distance,
+           count(*) FILTER (earlier = 0) AS n_new, count(*) FILTER (later = 0) AS n_vanished
+    FROM compared GROUP BY 1, 2, 3)"""
     for name, category in (
         ("department", "department"),
         ("job_title", "job_title"),

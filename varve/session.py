@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Expressions are generated per declared column; recording a call site for each is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every day and every batch runs the same plans. These two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
