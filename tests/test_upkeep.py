@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.items import ITEM, day, gone, live, put_history, stored_files
+from tests.items import ITEM, day, gone, live, put_history, put_loads, stored_files
 from tests.results import assert_rows, rows_of
 from varve.jobs import maintenance, privacy
+from varve.jobs.catch_up import catch_up
 from varve.jobs.current_table import CurrentTable
 from varve.jobs.export import export_day
 from varve.jobs.ingest import ingest_day
+from varve.jobs.merge import rebuild_history
 from varve.jobs.migrate import migrate
 from varve.operators.audits import integrity_faults
 from varve.sources.versioned import VersionedStore
@@ -71,6 +73,15 @@ def test_erased_values_are_in_no_silver_file(lake):
     assert privacy.erase_leavers(lake, ITEM, day(92)) == []
 
 
+def test_values_erased_from_the_loads_too_do_not_come_back_with_a_rebuild(lake):
+    put_loads(lake, {1: [("a", "Anne"), ("a", "Ann"), ("b", "Bo")], 2: [("b", "Bo")]})
+    catch_up(lake, ITEM)
+    privacy.erase_leavers(lake, ITEM, day(92), loads_too=True)
+    assert_rows(lake.quarantined_rows(ITEM).read(), ["id", "owner"], [("a", None)])
+    rebuild_history(lake, ITEM)
+    assert_rows(lake.silver(ITEM).read(), ["id", "owner"], [("a", None), ("a", None), ("b", "Bo")])
+
+
 def test_the_masked_history_holds_digests_only(lake):
     put_history(lake, [live(1, id="a", owner="Ånn"), live(1, id="b")])
     privacy.publish_masked(lake, ITEM)

@@ -50,6 +50,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
     "last_day": ("--to", {"type": _day, "help": "the last day"}),
     "cutoff": ("--cutoff", {"type": _day, "help": "the first day that stays complete"}),
     "grace_days": ("--grace-days", {"type": int, "help": "how long a deleted key keeps its data"}),
+    "loads_too": ("--loads-too", {"action": "store_true", "help": "erase from bronze as well"}),
     "file": ("--file", {"help": "a CSV file, or a folder of CSV parts"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on a bad row instead of going on"}),
     "target": ("--target", {"help": "a new folder to write to"}),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.functions.calendar import on_days
@@ -11,8 +13,8 @@ from varve.operators import privacy
 from varve.operators.skew import look_up
 from varve.sources.frames import history_schema
 from varve.sources.lake import Lake
-from varve.sources.scratch import Scratch
-from varve.sources.tables import WholeTable, distinct_days
+from varve.sources.scratch import written_out
+from varve.sources.tables import DayTable, WholeTable, distinct_days
 
 GRACE_DAYS = 90
 
@@ -30,22 +32,31 @@ def publish_masked(lake: Lake, entity: Entity | str) -> None:
 
 
 def erase_leavers(
-    lake: Lake, entity: Entity | str, run_day: Day, grace_days: int = GRACE_DAYS
+    lake: Lake, entity: Entity | str, run_day: Day, grace_days: int = GRACE_DAYS, *, loads_too: bool = False
 ) -> list[date]:
     """Blank the personal columns in all silver rows of keys deleted at least ``grace_days`` ago.
 
-    Only days with a row left to erase are rewritten, and these are returned. Their old files are
-    replaced, not kept as a version. Bronze, quarantine and archive are not touched; give those a
-    retention period in the storage system.
+    Only days with a row left to erase are rewritten, and those of silver are returned. Their old files
+    are replaced, not kept as a version. Raw text in the archive, in quarantined lines and in undeclared
+    columns is not touched; give those a retention period in the storage system.
+
+    Args:
+        loads_too: also erase the keys from the stored loads, so that no rebuild brings their data back.
     """
     entity = lake.entity(entity)
     left_by = parse_day(run_day) - timedelta(days=grace_days)
     silver = lake.silver(entity)
     history = silver.read()
-    with Scratch(lake.spark, "erase") as scratch:
-        due = scratch.keep(privacy.gone_by(history, entity, left_by))
-        outstanding = look_up(history.where("erased IS NOT TRUE"), due, entity.key, "left_semi")
-        days = distinct_days(outstanding)
-        if days:
-            silver.replace_days(privacy.erased(history.where(on_days(days)), due, entity))
+    with written_out(privacy.gone_by(history, entity, left_by)) as due:
+        if loads_too:
+            for table in (lake.bronze(entity), lake.checked_loads(entity), lake.quarantined_rows(entity)):
+                _erase(table, table.read().withColumn("erased", privacy.is_blank(entity)), due, entity)
+        return _erase(silver, history, due, entity)
+
+
+def _erase(table: DayTable, rows: DataFrame, keys: DataFrame, entity: Entity) -> list[date]:
+    """Rewrite the days on which the table's ``rows`` have one of ``keys`` that is not ``erased`` yet."""
+    days = distinct_days(look_up(rows.where("erased IS NOT TRUE"), keys, entity.key, "left_semi"))
+    if days:
+        table.replace_days(privacy.erased(rows.where(on_days(days)), keys, entity))
     return days

@@ -12,7 +12,7 @@ from varve.hr import DEPARTMENT, EMPLOYEE
 from varve.operators.budgets import payroll
 from varve.operators.components import connected_components
 from varve.operators.skew import look_up, spread_join
-from varve.operators.state import current_rows, has_key, state_on, steps
+from varve.operators.state import LIVE, current_rows, has_key, state_on, steps
 from varve.sources.scratch import materialize
 
 # An email or phone number of more ids than this is a stand-in, and says nothing about identity.
@@ -25,7 +25,7 @@ def rekeyed(history: DataFrame) -> DataFrame:
     """Match ids that vanish with new ids of the same name and hire date that appear on that day."""
     others = [name for name in EMPLOYEE.attributes if name not in NATURAL_KEY]
     events = materialize(
-        steps(history, EMPLOYEE, "ds")
+        steps(_possibly_rekeyed(history), EMPLOYEE, "ds")
         .where("IF(live, previous_ds IS NULL, was_live)")
         .dropna(subset=NATURAL_KEY)
         .select("ds", *NATURAL_KEY, "live", F.struct("employee_id", *others).alias("record"))
@@ -161,6 +161,16 @@ def name_repairs(employees: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_rekeyed(history: DataFrame) -> DataFrame:
+    """All rows of the few ids whose name and hire date are both live and deleted on some day."""
+    rows = history.dropna(subset=NATURAL_KEY).select(
+        "employee_id", F.xxhash64("ds", *NATURAL_KEY).alias("occasion"), F.expr(LIVE).alias("live")
+    )
+    mixed = rows.groupBy("occasion").agg(F.expr("min(live) != max(live) AS mixed")).where("mixed")
+    suspects = look_up(rows, mixed, ["occasion"], "left_semi").select("employee_id").dropna().distinct()
+    return look_up(history, materialize(suspects), ["employee_id"], "left_semi")
+
+
 def _links(holdings: DataFrame, value: Sequence[str], max_holders: int | None = None) -> DataFrame:
     """Link every ``node`` that holds a value to its least holder: n - 1 edges, not all pairs."""
     hubs = holdings.groupBy(*value).agg(F.min("node").alias("b"), F.count("*").alias("n_holders"))
@@ -179,10 +189,12 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     """
     # Position 0 cuts nothing, and stands for the whole name.
     cut = F.explode(F.sequence(F.lit(0), F.length("name")))
-    rest = F.expr("xxhash64(left(name, cut - 1) || substr(name, cut + 1))")
-    cuts = spellings.withColumn("cut", cut).withColumn("rest", rest)
-    # Spark's size estimate misses the explode, so without the hint it might broadcast the cuts.
-    others = cuts.withColumnsRenamed({"name": "other", "cut": "other_cut"}).hint("merge")
+    rest = F.expr("xxhash64(hire_date, left(name, cut - 1) || substr(name, cut + 1))")
+    all_cuts = spellings.withColumn("cut", cut).withColumn("rest", rest)
+    # Nearly all cuts occur once. Counting their hashes finds that out without shuffling the names.
+    shared = materialize(all_cuts.groupBy("rest").count().where("count > 1").select("rest"))
+    cuts = materialize(all_cuts.join(shared, "rest", "left_semi"))
+    others = cuts.withColumnsRenamed({"name": "other", "cut": "other_cut"})
     return (
         cuts.join(others, ["rest", "hire_date"])
         .where("IF(cut = 0, other_cut > 0, cut = other_cut AND name < other)")

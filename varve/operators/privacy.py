@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.entities import Entity
@@ -59,7 +59,16 @@ def erased(history: DataFrame, keys: DataFrame, entity: Entity) -> DataFrame:
     The fingerprint is dropped, since it could confirm a guess at the erased values.
     """
     marked = look_up(history, keys.withColumn("_due", F.lit(True)), entity.key, "left")
-    personal = [name for name in entity.personal if name not in entity.key]
-    blanked = {name: F.when(F.isnull("_due"), F.col(name)) for name in personal}
+    blanked = {name: F.when(F.isnull("_due"), F.col(name)) for name in _erasable(entity)}
     flag = F.coalesce("_due", "erased")
     return marked.withColumns({**blanked, "erased": flag}).drop("_due", "row_hash")
+
+
+def is_blank(entity: Entity) -> Column:
+    """Whether a row has nothing left that ``erased`` would take."""
+    return F.expr(" AND ".join(f"`{name}` IS NULL" for name in _erasable(entity)) or "true")
+
+
+def _erasable(entity: Entity) -> list[str]:
+    """A personal key stays, since the history could not be read without it."""
+    return [name for name in entity.personal if name not in entity.key]
