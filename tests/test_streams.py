@@ -111,3 +111,12 @@ def test_dropped_files_are_taken_once_although_some_were_archived_already(spark,
     watch_landing(lake, ITEM.application).awaitTermination()
     assert [len(archived(lake, outcome)) for outcome in ("ingested", "late", "unregistered")] == [2, 1, 1]
     assert not lake.landing(ITEM.application).deliveries()
+
+
+def test_a_file_stays_late_although_the_one_that_overtook_it_is_replaced(spark, tmp_path, crash_and_resume):
+    lake = Lake(spark, str(tmp_path), Registry([ITEM]))
+    for number in (2, 1, 2):
+        drop_file(lake, number, "id,owner,price\n")
+    crash_and_resume(lambda: watch_landing(lake, ITEM.application), LandingZone, "archive")
+    assert archived(lake, "late") == ["ds=2024-01-01/item_data.csv"]
+    assert lake.silver(ITEM).days() == [day(2)]

@@ -25,8 +25,8 @@ def versioned(lake) -> TransactionalLake:
 
 
 def test_a_reader_keeps_its_version_through_commits_and_rollbacks(versioned):
-    opened = versioned.snapshot()
-    merged = versioned.snapshot(versioned.commit_day(day(2), BOTH).number)
+    opened = versioned.pin()
+    merged = versioned.pin(versioned.commit_day(day(2), BOTH).version.number)
     with pytest.raises(OutOfOrder):
         versioned.commit_day(day(2), BOTH)
     versioned.roll_back(opened.version.number)
@@ -34,29 +34,29 @@ def test_a_reader_keeps_its_version_through_commits_and_rollbacks(versioned):
     assert_rows(merged.report(), FIGURES, [(20.0, 200.0)])
     assert_rows(merged.state(EMPLOYEE), ["ds_first", "ds"], [(day(1), day(2))])
     assert_rows(merged.history(EMPLOYEE), ["ds"], [(day(1),), (day(2),)])
-    for snapshot in (opened, versioned.snapshot()):
-        assert_rows(snapshot.report(), FIGURES, [(10.0, 100.0)])
-        assert_rows(snapshot.history(EMPLOYEE), ["ds"], [(day(1),)])
+    for pinned in (opened, versioned.pin()):
+        assert_rows(pinned.report(), FIGURES, [(10.0, 100.0)])
+        assert_rows(pinned.history(EMPLOYEE), ["ds"], [(day(1),)])
     assert versioned.pending() == {day(2): BOTH}
 
 
 def test_folding_changes_into_the_state_keeps_state_and_history(versioned, monkeypatch):
     monkeypatch.setattr(transactions, "MAX_PATCHES", 0)
-    assert len(versioned.commit_day(day(2), [EMPLOYEE]).tables["employee"]) == 1
-    assert_rows(versioned.snapshot().report(), FIGURES, [(20.0, 100.0)])
-    assert_rows(versioned.snapshot().history(EMPLOYEE), ["ds"], [(day(1),), (day(2),)])
+    assert len(versioned.commit_day(day(2), [EMPLOYEE]).version.tables["employee"]) == 1
+    assert_rows(versioned.pin().report(), FIGURES, [(20.0, 100.0)])
+    assert_rows(versioned.pin().history(EMPLOYEE), ["ds"], [(day(1),), (day(2),)])
 
 
 def test_a_day_whose_report_fails_leaves_no_trace_in_silver(versioned, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
 
-    opened = versioned.snapshot()
+    opened = versioned.pin()
     monkeypatch.setattr(transactions, "department_stats", fail)
     with pytest.raises(OSError, match="storage is down"):
         versioned.commit_day(day(2), BOTH)
-    assert versioned.snapshot().version == opened.version
-    assert_rows(versioned.snapshot().history(DEPARTMENT), ["ds"], [(day(1),)])
+    assert versioned.pin().version == opened.version
+    assert_rows(versioned.pin().history(DEPARTMENT), ["ds"], [(day(1),)])
 
 
 def test_the_second_of_two_writers_is_refused(lake):

@@ -61,9 +61,9 @@ def _commit(lake: Lake) -> None:
 
 def _versions(lake: Lake) -> None:
     """List the committed versions of silver and gold, each with its live keys per entity."""
-    for snapshot in TransactionalLake(lake).snapshots():
-        note = snapshot.version.note
-        print(snapshot.version.number, note["action"], note["ds"], note["n_live"])
+    for pinned in TransactionalLake(lake).versions():
+        n_live = {entity.name: progress.n_live for entity, progress in pinned.progress.items()}
+        print(pinned.version.number, pinned.action, pinned.day, n_live)
 
 
 def _roll_back(lake: Lake, version: int) -> None:

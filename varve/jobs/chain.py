@@ -88,7 +88,9 @@ class Chain:
                 newest = delivery.ds
         accepted = last_per_day(in_time)
 
-        for delivery in self._deliveries:
+        # Newest first: a file may be late only because of one before it, which must still be there
+        # if the run stops here and judges the rest again.
+        for delivery in reversed(self._deliveries):
             if delivery not in matching:
                 self._source.archive(delivery, "refused")
             elif delivery not in in_time:

@@ -1,18 +1,20 @@
 """Committing a day's silver changes of all entities and its gold report as one version.
 
 Plain day folders become visible one after the other, so a reader can catch today's employees beside
-yesterday's departments. Here a reader picks a version and sees exactly that, for as long as it likes.
+yesterday's departments. Here a reader pins a version and sees exactly that, for as long as it likes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from varve.concurrency import run_for_each, run_together
+from varve.concurrency import run_for_each
 from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.errors import OutOfOrder
@@ -24,30 +26,53 @@ from varve.operators.state import state_on
 from varve.sources.frames import conform
 from varve.sources.lake import Lake
 from varve.sources.stamps import with_fingerprint
-from varve.sources.versioned import MAX_PATCHES, Part, Tables, Version, VersionedStore
+from varve.sources.versioned import MAX_PATCHES, Tables, Version, VersionedStore
 
 
 @dataclass(frozen=True)
-class Snapshot:
+class Progress:
+    """How far an entity has come in a version. Days are text, and empty where there is none.
+
+    Attributes:
+        taken_over: the last day that lies in the lake's plain silver.
+        reached: the last day that was merged.
+        n_live: the live keys after that day.
+        n_deleted: the keys that it deleted.
+    """
+
+    taken_over: str
+    reached: str
+    n_live: int
+    n_deleted: int = 0
+
+
+class PinnedVersion:
     """Silver and gold as of one version. Later commits and rollbacks do not change it."""
 
-    lake: Lake
-    store: VersionedStore
-    version: Version
+    def __init__(self, lake: Lake, store: VersionedStore, version: Version):
+        self._lake = lake
+        self._store = store
+        self.version = version
+        self.action: str = version.note["action"]
+        self.progress = {entity: Progress(**version.note["progress"][entity.name]) for entity in ENTITIES}
+
+    @property
+    def day(self) -> date | None:
+        """The newest day that any entity has reached."""
+        newest = max(progress.reached for progress in self.progress.values())
+        return parse_day(newest) if newest else None
 
     def history(self, entity: Entity) -> DataFrame:
-        silver = self.lake.silver(entity)
-        taken_over = self.version.note["taken_over"][entity.name]
+        silver, taken_over = self._lake.silver(entity), self.progress[entity].taken_over
         rows = silver.read(until=parse_day(taken_over)) if taken_over else silver.read_days([])
-        if changes := self.version.tables.get(f"{entity.name}_changes"):
-            rows = rows.unionByName(self.store.read(changes))
-        return rows
+        changes = self.version.tables.get(_changes_of(entity))
+        return rows.unionByName(self._store.read(changes)) if changes else rows
 
     def state(self, entity: Entity) -> DataFrame:
-        return _state(self.store, self.version.tables, entity)
+        return state_on(self._store.read(self.version.tables[entity.name]), entity)
 
     def report(self) -> DataFrame:
-        return self.store.read(self.version.tables["report"])
+        return self._store.read(self.version.tables["report"])
 
 
 class TransactionalLake:
@@ -61,22 +86,22 @@ class TransactionalLake:
         self._lake = lake
         self._store = lake.store("transactional_silver")
 
-    def snapshot(self, number: int | None = None) -> Snapshot:
-        """Pin a version for reading; the latest by default."""
-        version = self._latest() if number is None else self._store.version(number)
-        return Snapshot(self._lake, self._store, version)
+    def pin(self, number: int | None = None) -> PinnedVersion:
+        """A version to read from; the latest by default."""
+        version = self._store.latest() if number is None else self._store.version(number)
+        return self._pinned(version) if version else self._open()
 
-    def snapshots(self) -> list[Snapshot]:
-        return [Snapshot(self._lake, self._store, version) for version in self._store.versions()]
+    def versions(self) -> list[PinnedVersion]:
+        return [self._pinned(version) for version in self._store.versions()]
 
     def pending(self) -> dict[date, list[Entity]]:
         """For each day in ascending order, the entities with a load newer than their history."""
-        reached = self._latest().note["reached"]
-        loaded = run_for_each(self._lake.spark, lambda e: self._lake.bronze(e).days(), ENTITIES)
+        progress = self.pin().progress
+        loaded = run_for_each(self._lake.spark, lambda entity: self._lake.bronze(entity).days(), ENTITIES)
         pending: dict[date, list[Entity]] = {}
         for entity, days in zip(ENTITIES, loaded):
             for day in days:
-                if str(day) > reached[entity.name]:
+                if str(day) > progress[entity].reached:
                     pending.setdefault(day, []).append(entity)
         return dict(sorted(pending.items()))
 
@@ -86,91 +111,65 @@ class TransactionalLake:
         The bad day stays on record as a version, for finding out what went wrong.
         """
         for day, entities in self.pending().items():
-            before = self._latest()
-            n_deleted = self.commit_day(day, entities).note["n_deleted"]
-            if any(n > max_deleted * before.note["n_live"][name] for name, n in n_deleted.items()):
-                self.roll_back(before.number)
-
-    def commit_day(self, day: Day, entities: list[Entity]) -> Version:
-        """Merge the entities' bronze loads of a day and rebuild the report, all or nothing.
-
-        The version's note holds each entity's ``n_live`` keys and the day's ``n_deleted`` ones.
-        """
-        day, parent = parse_day(day), self._latest()
-        if any(str(day) <= parent.note["reached"][entity.name] for entity in entities):
-            raise OutOfOrder(f"version {parent.number} already covers {day}")
-
-        tables = dict(parent.tables)
-        for staged in run_for_each(self._lake.spark, lambda e: self._stage_day(parent, e, day), entities):
-            tables |= staged
-        report, kinds = run_together(
-            self._lake.spark,
-            lambda: self._stage_report(tables),
-            lambda: {e.name: self._count_kinds(tables[f"{e.name}_changes"][-1]) for e in entities},
-        )
-        n_live = {
-            name: n + kinds.get(name, {}).get("added", 0) - kinds.get(name, {}).get("deleted", 0)
-            for name, n in parent.note["n_live"].items()
-        }
-        note = {
-            **parent.note,
-            "action": "merge",
-            "ds": str(day),
-            "reached": {**parent.note["reached"], **dict.fromkeys(kinds, str(day))},
-            "n_live": n_live,
-            "n_deleted": {name: counts.get("deleted", 0) for name, counts in kinds.items()},
-        }
-        return self._store.commit(parent, {**tables, "report": [report]}, **note)
-
-    def roll_back(self, number: int) -> Version:
+            before, after = self.pin(), self.commit_day(day, entities)
+            if any(after.progress[e].n_deleted > max_deleted * before.progress[e].n_live for e in entities):
+                self.roll_back(before.version.number)
+
+    def commit_day(self, day: Day, entities: Sequence[Entity]) -> PinnedVersion:
+        """Merge the entities' bronze loads of a day and rebuild the report, all or nothing."""
+        day, parent = parse_day(day), self.pin()
+        if any(str(day) <= parent.progress[entity].reached for entity in entities):
+            raise OutOfOrder(f"version {parent.version.number} already covers {day}")
+        staged = run_for_each(self._lake.spark, lambda e: self._stage_day(parent, e, day), entities)
+        return self._commit(parent, "merge", dict(zip(entities, staged)))
+
+    def roll_back(self, number: int) -> PinnedVersion:
         """Commit an earlier version's content again. No data is written, and none is lost."""
         target = self._store.version(number)
-        note = {**target.note, "action": "rollback", "n_deleted": {}}
-        return self._store.commit(self._latest(), target.tables, **note)
-
-    def _latest(self) -> Version:
-        return self._store.latest() or self._open()
-
-    def _open(self) -> Version:
-        def take_over(entity: Entity) -> tuple[str, Part, int]:
-            silver = self._lake.silver(entity)
-            part = self._store.stage(state_on(silver.read_for_state(), entity))
-            return str(silver.last_day() or ""), part, self._store.read([part]).count()
-
-        names = [entity.name for entity in ENTITIES]
-        last_days, parts, sizes = zip(*run_for_each(self._lake.spark, take_over, ENTITIES))
-        tables = {name: [part] for name, part in zip(names, parts)}
-        return self._store.commit(
-            None,
-            {**tables, "report": [self._stage_report(tables)]},
-            action="open",
-            ds=max(last_days) or None,
-            taken_over=dict(zip(names, last_days)),
-            reached=dict(zip(names, last_days)),
-            n_live=dict(zip(names, sizes)),
-            n_deleted={},
-        )
-
-    def _stage_day(self, parent: Version, entity: Entity, day: date) -> Tables:
-        """Stage an entity's changes of a day, and return its tables as they are afterwards."""
-        history = self._store.read(parent.tables[entity.name])
-        load = self._lake.bronze(entity).read_days([day])
-        schema = self._lake.silver(entity).schema
-        with compared(history, load, entity, day) as (changed, _):
+        note = {**target.note, "action": "rollback"}
+        return self._pinned(self._store.commit(self._store.latest(), target.tables, **note))
+
+    def _open(self) -> PinnedVersion:
+        staged = run_for_each(self._lake.spark, self._stage_plain_silver, ENTITIES)
+        return self._commit(None, "open", dict(zip(ENTITIES, staged)))
+
+    def _stage_plain_silver(self, entity: Entity) -> tuple[Tables, Progress]:
+        silver = self._lake.silver(entity)
+        state = [self._store.stage(state_on(silver.read_for_state(), entity))]
+        last_day = str(silver.last_day() or "")
+        return {entity.name: state}, Progress(last_day, last_day, self._store.read(state).count())
+
+    def _stage_day(self, parent: PinnedVersion, entity: Entity, day: date) -> tuple[Tables, Progress]:
+        tables, before = parent.version.tables, parent.progress[entity]
+        load, schema = self._lake.bronze(entity).read_days([day]), self._lake.silver(entity).schema
+        with compared(self._store.read(tables[entity.name]), load, entity, day) as (changed, _):
             part = self._store.stage(conform(with_fingerprint(changed, entity), schema))
 
-        state, log = [*parent.tables[entity.name], part], f"{entity.name}_changes"
+        state, changes = [*tables[entity.name], part], [*tables.get(_changes_of(entity), []), part]
         if len(state[1:]) > MAX_PATCHES:
             state = [self._store.stage(state_on(self._store.read(state), entity))]
-        return {entity.name: state, log: [*parent.tables.get(log, []), part]}
-
-    def _stage_report(self, tables: Tables) -> Part:
-        states = [_state(self._store, tables, entity) for entity in ENTITIES]
-        return self._store.stage(department_stats(*states))
-
-    def _count_kinds(self, part: Part) -> dict[str, int]:
-        return dict(self._store.read([part]).groupBy("change_kind").count().collect())
-
 
-def _state(store: VersionedStore, tables: Tables, entity: Entity) -> DataFrame:
-    return state_on(store.read(tables[entity.name]), entity)
+        n = Counter(dict(self._store.read([part]).groupBy("change_kind").count().collect()))
+        n_live = before.n_live + n["added"] - n["deleted"]
+        after = replace(before, reached=str(day), n_live=n_live, n_deleted=n["deleted"])
+        return {entity.name: state, _changes_of(entity): changes}, after
+
+    def _commit(
+        self, parent: PinnedVersion | None, action: str, staged: Mapping[Entity, tuple[Tables, Progress]]
+    ) -> PinnedVersion:
+        """Add the report to what was staged for some entities, and publish it all on top of ``parent``."""
+        tables, progress = (dict(parent.version.tables), dict(parent.progress)) if parent else ({}, {})
+        for entity, (own_tables, own_progress) in staged.items():
+            tables |= own_tables
+            progress[entity] = own_progress
+        states = [state_on(self._store.read(tables[entity.name]), entity) for entity in ENTITIES]
+        tables["report"] = [self._store.stage(department_stats(*states))]
+        note = {"action": action, "progress": {entity.name: asdict(p) for entity, p in progress.items()}}
+        return self._pinned(self._store.commit(parent and parent.version, tables, **note))
+
+    def _pinned(self, version: Version) -> PinnedVersion:
+        return PinnedVersion(self._lake, self._store, version)
+
+
+def _changes_of(entity: Entity) -> str:
+    return f"{entity.name}_changes"

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.days import Day, parse_day
-from varve.hr import EMPLOYEE
+from varve.hr import DEPARTMENT, EMPLOYEE
 from varve.jobs import maintenance, privacy
 from varve.jobs.current_table import CurrentTable
 from varve.jobs.export import export_day
 from varve.jobs.rehearse import RECIPES
-from varve.jobs.transactions import Snapshot, TransactionalLake
+from varve.jobs.transactions import PinnedVersion, TransactionalLake
 from varve.operators.privacy import exposure
 from varve.operators.state import state_on
 from varve.operators.synthetic import evolve
@@ -97,17 +97,16 @@ def transactional_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = TransactionalLake(Extract(spark, data_dir).trial_lake(loads=True, history=True))
     lake.commit_pending()
-    return reduce(DataFrame.unionByName, [_totals(snapshot) for snapshot in lake.snapshots()])
+    return reduce(DataFrame.unionByName, [_totals(pinned) for pinned in lake.versions()])
 
 
-def _totals(snapshot: Snapshot) -> DataFrame:
-    note = snapshot.version.note
-    return snapshot.report().select(
-        F.lit(snapshot.version.number).alias("version"),
-        F.lit(note["action"]).alias("action"),
-        F.lit(note["ds"]).cast("date").alias("ds"),
-        F.lit(note["n_live"]["employee"]).cast("bigint").alias("n_employees"),
-        F.lit(note["n_live"]["department"]).cast("bigint").alias("n_departments"),
+def _totals(pinned: PinnedVersion) -> DataFrame:
+    return pinned.report().select(
+        F.lit(pinned.version.number).alias("version"),
+        F.lit(pinned.action).alias("action"),
+        F.lit(pinned.day).cast("date").alias("ds"),
+        F.lit(pinned.progress[EMPLOYEE].n_live).cast("bigint").alias("n_employees"),
+        F.lit(pinned.progress[DEPARTMENT].n_live).cast("bigint").alias("n_departments"),
         F.count("*").alias("n_report_rows"),
         F.sum(F.col("total_salary").cast("decimal(28,2)")).cast("double").alias("total_salary"),
     )
