@@ -10,11 +10,13 @@ from varve import Entity, Field
 from varve.errors import InvalidDay, MissingLoad, RefusedFile, UnknownEntity
 from varve.jobs import onboard
 from varve.jobs.ingest import ingest_day, ingest_landed
+from varve.sources.landing import LandedFile, with_line_numbers
+from varve.sources.location import MAX_LINE_BYTES, Location
 
 HEADER = "id,owner,price\n"
 
 
-@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("﻿", "\r\n"), ("", "\r")])
 def test_every_line_ends_up_in_bronze_or_in_quarantine(lake, mark, line_end):
     lines = ["price,id,note,owner", '1.5,007,new," Ann, ""A"""', ",,,", 'x,b,,"', "", "1e3,c,,Cy"]
     drop_file(lake, 1, mark + line_end.join(lines) + line_end)
@@ -96,6 +98,32 @@ def test_a_file_split_among_tasks_keeps_the_order_of_its_lines(lake, settings):
     assert prices == list(range(700))
 
 
+def test_line_ends_may_be_mixed(lake):
+    drop_file(lake, 1, "id,owner,price\r\na,,1\nb,,2\rc,,3\r\n\r\nd,,4")
+    ingest_day(lake, ITEM, day(1))
+    assert_rows(lake.bronze(ITEM).read(), ["row_id", "id"], [(1, "a"), (2, "b"), (3, "c"), (5, "d")])
+    assert_rows(lake.quarantined_lines(ITEM).read(), ["line_id", "line"], [(4, "")])
+
+
+def test_a_file_without_any_line_end_is_refused_unread(lake, tmp_path):
+    (tmp_path / "endless.csv").write_text("id,owner,price," + "x" * 2 * MAX_LINE_BYTES + "\n")
+    with pytest.raises(RefusedFile):
+        ingest_day(lake, ITEM, day(1), file=str(tmp_path / "endless.csv"))
+
+
+def test_parts_follow_each_other_by_name_and_a_repeated_header_is_quarantined(lake, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
+    folder = tmp_path / "parts ü 100%"
+    folder.mkdir()
+    for name, prices in {"part-0": range(5), "part-1": range(5, 400), "part-2": range(400, 430)}.items():
+        (folder / name).write_text(HEADER + "".join(f"a,Ann,{price}\n" for price in prices) + HEADER)
+    ingest_day(lake, ITEM, day(1), file=str(folder))
+    assert [row.price for row in lake.bronze(ITEM).read().orderBy("row_id").collect()] == list(range(430))
+    assert_rows(lake.quarantined_lines(ITEM).read(), ["line"], [(HEADER.strip(),)] * 3)
+    numbered = with_line_numbers(LandedFile.at(Location(lake.spark, folder), day(1)).lines())
+    assert [row.line_no for row in numbered.orderBy("line_id").collect()] == list(range(1, 434))
+
+
 def test_a_new_source_is_described_from_one_file(spark, tmp_path):
     file = tmp_path / "sites.csv"
     file.write_text("Site No,opened,ds,area\n1,2020-02-29,x,1.5\n2,,y,2\n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from varve.days import Day, parse_day
@@ -11,7 +13,7 @@ from varve.functions.records import format_record
 from varve.operators.lines import EntityLines
 from varve.operators.state import state_on
 from varve.sources.lake import Lake
-from varve.sources.landing import LandedFile, write_csv
+from varve.sources.landing import CRLF, LandedFile, write_csv
 from varve.sources.location import Location
 from varve.sources.scratch import materialize
 
@@ -19,8 +21,8 @@ from varve.sources.scratch import materialize
 def export_day(lake: Lake, entity: Entity | str, day: Day, target: str) -> DataFrame:
     """Write the state of a day as CSV parts into the new folder ``target``.
 
-    The export is read back the way a landed file would be, and refused if a line does not fit the
-    description. Returns each key with its ``line``.
+    Lines end in CRLF. The export is read back, and refused if a line does not fit the description.
+    Returns each key with its ``line``.
     """
     day = parse_day(day)
     entity = lake.entity(entity).on(day)
@@ -31,7 +33,7 @@ def export_day(lake: Lake, entity: Entity | str, day: Day, target: str) -> DataF
     records = materialize(state.select(*entity.key, format_record(entity.columns).alias("line")))
     write_csv(records, entity.header_names, folder)
 
-    exported = LandedFile.at(folder, day)
+    exported = replace(LandedFile.at(folder, day), line_end=CRLF)
     read_back = EntityLines(exported.lines(), {exported.file_id: exported.header}, entity)
     if n_invalid := read_back.invalid_lines().count():
         raise RefusedFile(f"{n_invalid} lines in {target} do not read back as {entity.name}")

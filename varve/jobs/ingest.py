@@ -86,18 +86,17 @@ def ingest(
             raise RefusedFile(f"{delivery.file_name} for {delivery.ds}: {', '.join(faults)}")
     if not deliveries:
         return
-    lines = read_lines(source, deliveries, entity)
-    valid, invalid = lines.valid_rows().withColumnRenamed("line_id", "row_id"), lines.invalid_lines()
-    if strict and (bad := invalid.select("ds", "line_id", "reason").first()):
-        raise RefusedFile(f"{entity.name} for {bad.ds}: line {bad.line_id} is invalid ({bad.reason})")
-
     days = {delivery.ds for delivery in deliveries}
-    run_together(
-        lake.spark,
-        lambda: lake.bronze(entity).replace_days(valid, days, rebalance=False),
-        lambda: lake.quarantined_lines(entity).replace_days(invalid, days),
-        lambda: keep_undeclared(lake, entity, source, deliveries),
-    )
+    with read_lines(source, deliveries, entity).matched_once() as lines:
+        valid, invalid = lines.valid_rows().withColumnRenamed("line_id", "row_id"), lines.invalid_lines()
+        if strict and (bad := invalid.select("ds", "line_id", "reason").first()):
+            raise RefusedFile(f"{entity.name} for {bad.ds}: line {bad.line_id} is invalid ({bad.reason})")
+        run_together(
+            lake.spark,
+            lambda: lake.bronze(entity).replace_days(valid, days, rebalance=False),
+            lambda: lake.quarantined_lines(entity).replace_days(invalid, days),
+            lambda: keep_undeclared(lake, entity, source, deliveries),
+        )
 
 
 def keep_undeclared(

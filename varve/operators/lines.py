@@ -7,7 +7,9 @@ types. Only valid lines are ever split into fields, so looking for the invalid o
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,21 @@ class EntityLines:
         self._width = max(map(len, self._files))
         self._valid = self._fits(self._typed)
 
+    @contextmanager
+    def matched_once(self) -> Iterator[EntityLines]:
+        """The same lines for a block that reads both the valid and the invalid ones.
+
+        They are cached with their verdict, so a file is scanned and matched once. Spark spills what does
+        not fit into memory, and reads again what a lost executor held.
+        """
+        judged = copy(self)
+        judged._lines = self._lines.drop("header").withColumn("_valid", self._valid).persist()
+        judged._valid = F.col("_valid")
+        try:
+            yield judged
+        finally:
+            judged._lines.unpersist()
+
     def valid_rows(self) -> DataFrame:
         """The lines that fit their header and have no bad value, with the declared columns."""
         texts = self._with_declared_texts(self._lines.where(self._valid))

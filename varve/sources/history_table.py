@@ -27,7 +27,7 @@ class HistoryTable(DayTable):
         self._snapshot_day = snapshot / "_day"
 
     def snapshot_day(self) -> date | None:
-        return parse_day(self._snapshot_day.first_line()) if self._snapshot_day.exists() else None
+        return parse_day(self._snapshot_day.text()) if self._snapshot_day.exists() else None
 
     def read_for_state(self, day: date = date.max) -> DataFrame:
         """Rows that give the same state on ``day`` as all rows up to it would."""

@@ -3,36 +3,51 @@
 A delivery lies at ``delivery=<number>/ds=<day>/<file name>``, with numbers that rise in order of
 arrival, so the same file name can come every day and a day can be sent again. The file may be a
 folder of parts with one header, which is how a load too large for a single writer is sent.
+
+A sender that knows nothing of numbers and days may instead write to one fixed path,
+``entity=<name>/<file name>``. The run that picks the file up then says which day it is for.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.days import parse_day
 from varve.entities import Entity
-from varve.functions.calendar import day_literal
+from varve.sources.frames import from_records
 from varve.sources.location import FreshFolder, Location
 
 log = logging.getLogger(__name__)
 
 # A sender that numbers its lines puts the number first on each of them, under this header name.
-# The numbers then decide the order of lines, whichever part they are in.
+# The numbers then decide the order of lines, whichever part they are in. Such lines end in CRLF
+# alone, so that a recorded line can be replayed even if it holds a CR or an LF.
 LINE_NUMBER = "_line_id"
 
 CRLF = "\r\n"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_ROWS_PER_PARTITION_ID = 2**33
+_ROW_BITS = 33
+_SPLIT_BITS = 29
+
+_LISTING = {
+    "path": "string",
+    "part_no": "bigint",
+    "bytes_before": "bigint",
+    "file_id": "bigint",
+    "ds": "date",
+    "header": "array<string>",
+}
 
 
 @dataclass(frozen=True)
@@ -60,44 +75,95 @@ class DeliverySource(Protocol):
 
 @dataclass(frozen=True)
 class LandedFile(Delivery):
-    """A delivery in storage. It is ``numbered`` if its lines begin with a ``LINE_NUMBER``."""
+    """A delivery in storage. It is ``numbered`` if its lines begin with a ``LINE_NUMBER``.
+
+    Without a ``line_end``, its lines end in LF, CRLF or CR, in any mix.
+    """
 
     location: Location
-    line_end: str
+    line_end: str | None
     numbered: bool
 
     @classmethod
     def at(cls, location: Location, day: date, file_id: int = 0) -> LandedFile:
-        """Describe a CSV file, or a folder of parts, by its first line."""
-        parts = location.children() if location.is_folder() else [location]
-        first = next(filter(None, (part.first_line() for part in parts)), "")
-        line_end = CRLF if first.endswith(CRLF) else "\n"
-        names = tuple(first.removesuffix(line_end).split(",")) if first else ()
-        numbered = names[:1] == (LINE_NUMBER,)
-        header = names[1:] if numbered else names
-        return cls(file_id, location.name, day, header, location, line_end, numbered)
+        """Describe a CSV file, or a folder of parts, by its first line. One without an end is no header."""
+        first = next(filter(None, (part.first_line() for part in _parts(location))), "")
+        names = tuple(first.split(",")) if first else ()
+        if names[:1] == (LINE_NUMBER,):
+            return cls(file_id, location.name, day, names[1:], location, CRLF, numbered=True)
+        return cls(file_id, location.name, day, names, location, None, numbered=False)
 
     def lines(self) -> DataFrame:
-        """Read the lines after the header. A large file is split among many tasks."""
-        text = self.location.spark.read.text(self.location.uri, lineSep=self.line_end)
-        text = text.withColumn("line_id", F.monotonically_increasing_id())
-        if self.location.is_folder():
-            names = (LINE_NUMBER, *self.header) if self.numbered else self.header
-            body = text.where(F.col("value") != ",".join(names))
-        else:
-            body = text.where("line_id > 0")
-        if self.numbered:
-            body = body.selectExpr(
-                "CAST(substring_index(value, ',', 1) AS bigint) AS line_id",
-                "substr(value, instr(value, ',') + 1) AS value",
-            )
-        return body.select(
-            "line_id",
-            F.col("value").alias("line"),
-            F.lit(self.file_id).cast("bigint").alias("file_id"),
-            day_literal(self.ds).alias("ds"),
-            F.lit(list(self.header)).alias("header"),
+        return read_landed([self])
+
+
+def read_landed(files: Sequence[LandedFile]) -> DataFrame:
+    """The lines after the headers. Files of one format share a scan, and a large file is split.
+
+    Line ids rise along a file, and from part to part in order of name.
+    """
+    formats = defaultdict(list)
+    for file in files:
+        formats[file.line_end, file.numbered].append(file)
+    return reduce(DataFrame.unionByName, [_scan(alike, *format_) for format_, alike in formats.items()])
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Given all lines of some plain files, add ``line_no``, which counts from 1 along each ``file_id``.
+
+    The ids of a split have no gaps, so only the sizes of splits have to be added up.
+    """
+    lines = lines.withColumn("_split", F.shiftright("line_id", _ROW_BITS))
+    splits = lines.groupBy("file_id", "_split").agg(F.max("line_id").alias("_last"), F.count("*").alias("_n"))
+    up_to_here = F.sum("_n").over(Window.partitionBy("file_id").orderBy("_split"))
+    shifts = splits.select("file_id", "_split", (up_to_here - F.col("_last")).alias("_shift"))
+    numbered = lines.join(shifts, ["file_id", "_split"]).withColumn("line_no", F.expr("line_id + _shift"))
+    return numbered.drop("_split", "_shift")
+
+
+def _scan(files: Sequence[LandedFile], line_end: str | None, numbered: bool) -> DataFrame:
+    spark = files[0].location.spark
+    listing, n_bytes = [], 0
+    for file in files:
+        for part in _parts(file.location):
+            place = {"path": part.scanned_path(), "part_no": len(listing), "bytes_before": n_bytes}
+            listing.append({**place, "file_id": file.file_id, "ds": file.ds, "header": file.header})
+            n_bytes += part.n_bytes()
+    text = spark.read.text([file.location.uri for file in files], lineSep=line_end).selectExpr(
+        "value AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row_no",
+    )
+    # One row per file, which is no more than the listing that Spark itself sends out with the tasks.
+    known = text.join(F.broadcast(from_records(spark, listing, _LISTING)), "path", "left").withColumn(
+        "file_id", F.expr("coalesce(file_id, raise_error(path || ' appeared while its delivery was read'))")
+    )
+    if numbered:
+        body = known.where(~F.col("line").startswith(LINE_NUMBER)).withColumns(
+            {
+                "line_id": F.expr("CAST(substring_index(line, ',', 1) AS bigint)"),
+                "line": F.expr("substr(line, instr(line, ',') + 1)"),
+            }
         )
+    else:
+        # Spark deals out splits by size, so they are ranked by their place among all bytes instead.
+        split_no = f"((bytes_before + split_start) DIV {(n_bytes >> _SPLIT_BITS) + 1} + part_no)"
+        ordered = known.withColumn("line_id", F.expr(f"shiftleft({split_no}, {_ROW_BITS}) + row_no"))
+        body = ordered.where("line_id > 0") if len(listing) == 1 else _without_headers(ordered)
+    return body.select("line_id", "line", "file_id", "ds", "header")
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop each part's first header line. If it is repeated further down, that is a line like any other."""
+    is_header = F.make_valid_utf8("line") == F.array_join("header", ",")
+    nth = F.row_number().over(Window.partitionBy("path").orderBy("line_id"))
+    repeated = lines.where(is_header).withColumn("nth", nth).where("nth > 1").drop("nth")
+    return lines.where(~is_header.eqNullSafe(True)).unionByName(repeated)
+
+
+def _parts(location: Location) -> list[Location]:
+    return location.children() if location.is_folder() else [location]
 
 
 class LandingZone:
@@ -116,18 +182,25 @@ class LandingZone:
         ]
         return sorted(landed, key=lambda file: file.file_id)
 
+    def fixed_folder(self, entity: Entity) -> Location:
+        """Where a sender may drop the entity's file without saying which day it is for."""
+        return self.inbox / f"entity={entity.name}"
+
+    def at_fixed_path(self, entity: Entity, day: date) -> list[LandedFile]:
+        """The entity's files in its ``fixed_folder``, taken to describe ``day``."""
+        files = [file for file in self.fixed_folder(entity).children() if entity.owns(file.name)]
+        return [LandedFile.at(file, day, time.time_ns()) for file in files]
+
     def lines(self, deliveries: Sequence[LandedFile]) -> DataFrame:
-        return reduce(DataFrame.unionByName, [file.lines() for file in deliveries])
+        return read_landed(deliveries)
 
     def archive(self, delivery: LandedFile, outcome: str) -> None:
-        shelf = self._archive / f"outcome={outcome}"
-        day_folder = delivery.location.parent
-        folder = day_folder.parent
-        alone = len(folder.children()) == len(day_folder.children()) == 1
-        if alone and not (shelf / folder.name).exists():
-            folder.move_to(shelf / folder.name)
+        name = f"delivery={delivery.file_id}"
+        folder, shelf = self.inbox / name, self._archive / f"outcome={outcome}" / name
+        if len(folder.children()) == len(delivery.location.parent.children()) == 1 and not shelf.exists():
+            folder.move_to(shelf)
         else:
-            delivery.location.move_to(shelf / folder.name / day_folder.name / delivery.file_name)
+            delivery.location.move_to(shelf / f"ds={delivery.ds}" / delivery.file_name)
         log.info("archived %s as %s", delivery.location, outcome)
 
     def new_upload(self) -> FreshFolder:
@@ -155,7 +228,7 @@ def _files_of(number: str, folder: Location) -> list[LandedFile]:
 def write_csv(records: DataFrame, header: Sequence[str], target: Location) -> None:
     """Write the column ``line`` as a new folder of UTF-8 parts that each begin with the header."""
     header_line = ",".join(header) + CRLF
-    opens_part = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
+    opens_part = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
     text = records.select(F.concat(F.when(opens_part, header_line).otherwise(""), "line"))
     text.write.option("maxRecordsPerFile", 0).text(target.uri, lineSep=CRLF)
     if not any(part.first_line() for part in target.children()):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+MAX_LINE_BYTES = 1 << 20
+
 _READ_CHUNK_BYTES = 8192
 
 
@@ -61,19 +65,27 @@ class Location:
             if child.name.startswith(prefix)
         }
 
+    def scanned_path(self) -> str:
+        """What a scan of this file gives as ``_metadata.file_path``."""
+        qualified = Location(self.spark, self._fs.makeQualified(self._path).toString())
+        return qualified._path.toUri().toString()
+
+    def text(self) -> str:
+        """All of a small file that ``create`` wrote."""
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def first_line(self) -> str:
-        """The text up to and including the first line feed, without a byte order mark."""
-        stream = self._fs.open(self._path)
-        try:
-            head = b""
-            while chunk := stream.readNBytes(_READ_CHUNK_BYTES):
-                before, line_feed, _ = chunk.partition(b"\n")
-                head += before + line_feed
-                if line_feed:
-                    break
-        finally:
-            stream.close()
-        return head.decode("utf-8-sig", errors="replace")
+        """The text before the first CR or LF, without a byte order mark.
+
+        It is empty if no line ends within ``MAX_LINE_BYTES``, so a large file is never read whole.
+        """
+        head, ended = b"", None
+        with closing(self._fs.open(self._path)) as stream:
+            while not ended and len(head) < MAX_LINE_BYTES and (more := stream.readNBytes(_READ_CHUNK_BYTES)):
+                head += more
+                ended = re.search(rb"[\r\n]", head)
+        return head[: ended.start()].decode("utf-8-sig", errors="replace") if ended else ""
 
     def create(self, text: str) -> None:
         """Write a small new file that readers see whole or not at all."""

@@ -1,7 +1,7 @@
 """Tables that change together, in numbered versions.
 
-Data folders are written once and never changed. A version is a small JSON file that lists the
-folders of each table, so creating that one file is the commit: a reader sees all of a version or
+Data folders are written once, and only erasure changes them. A version is a small JSON file that lists
+the folders of each table, so creating that one file is the commit: a reader sees all of a version or
 none of it, and a writer that stops early leaves only folders that nothing refers to.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from varve.errors import CommitConflict, UnknownVersion
 from varve.sources.frames import ddl
 from varve.sources.location import FreshFolder, Location
+from varve.sources.tables import WholeTable
 
 # A table is rewritten once its patches are this many, or have this share of its size.
 MAX_PATCHES = 30
@@ -62,7 +63,7 @@ class VersionedStore:
         file = self._file(number)
         if not file.exists():
             raise UnknownVersion(f"{self.location} has no version {number}")
-        stored = json.loads(file.first_line())
+        stored = json.loads(file.text())
         tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
         return Version(number, tables, stored["note"])
 
@@ -75,7 +76,7 @@ class VersionedStore:
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows that no reader sees until a version lists them."""
-        folder = FreshFolder(self.location / "data", "part")
+        folder = FreshFolder(self.location / "data", "part=rows")
         rows.write.mode("append").parquet(folder.uri)
         self._staged[folder.name] = folder
         return Part(folder.name, ddl(dict(rows.dtypes)), folder.n_bytes())
@@ -107,6 +108,11 @@ class VersionedStore:
             raise CommitConflict(f"{self.location} already has version {version.number}") from None
         return version
 
+    def all_data(self) -> list[WholeTable]:
+        """Every folder that holds rows, whether a version uses it or not."""
+        folders = [folder for folder in (self.location / "data").children() if folder.any_child()]
+        return [WholeTable(folder, dict(self.spark.read.parquet(folder.uri).dtypes)) for folder in folders]
+
     def superseded(self, keep: int = KEPT_VERSIONS) -> list[Location]:
         """The data folders that the last ``keep`` versions do not use. Ask between commits."""
         used = self._used_folders(keep)
