@@ -35,8 +35,7 @@ def test_a_query_matches_its_statement(comparisons, name, extract):
 
 
 @pytest.mark.parametrize("name", ["silver_catch_up", "catch_up_resume", "history_add_column"])
-def test_the_ways_for_large_loads_and_long_histories_match_too(spark, extracts, monkeypatch, name):
-    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", 0)
+def test_merges_that_start_from_a_snapshot_match_too(spark, extracts, monkeypatch, name):
     monkeypatch.setattr(merge, "DAYS_PER_SNAPSHOT", 2)
     assert_matches_sql(QUERIES[name](spark, extracts["odd"]), STATEMENTS[name], extracts["odd"])
 

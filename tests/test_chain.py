@@ -1,14 +1,16 @@
 """The daily chain from landed files to the gold report."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.items import ITEM, archived, day, drop_file, live, put_history, stored_files
+from tests.items import ITEM, archived, day, drop_file, gone, live, put_history, stored_files
 from tests.results import assert_rows
 from varve import Field
 from varve.hr import DEPARTMENT, EMPLOYEE
 from varve.jobs import chain, reports
-from varve.jobs.chain import run_landed_days
+from varve.jobs.chain import run_fixed_path, run_landed_days
 
 HEADER = "id,owner,price\n"
 
@@ -17,7 +19,7 @@ def test_a_failed_day_stays_landed_and_holds_up_the_next(lake, monkeypatch):
     drop_file(lake, 2, HEADER + "a,Al,1\n")
     drop_file(lake, 1, HEADER + "a,Ann,1\n")
 
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("storage is down")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
@@ -68,3 +70,34 @@ def test_a_gained_column_leaves_old_days_and_unaffected_rows_alone(lake):
         ["id", "colour", "change_kind"],
         [("a", None, "added"), ("b", None, "added"), ("a", "red", "widened")],
     )
+
+
+def test_a_file_at_the_fixed_path_is_run_for_the_given_day_and_cleared(lake):
+    folder = lake.landing(ITEM.application).fixed_folder(ITEM)
+    assert run_fixed_path(lake, ITEM, day(1)) is None and not Path(lake.root).exists()
+    files = [(2, HEADER + "a,,1\nb,,1\nbroken\n"), (1, HEADER), (3, "id\n"), (3, HEADER + "a,,2\na,,3\n")]
+    for number, text in files:
+        (folder / ITEM.file_pattern).create(text)
+        outcome = run_fixed_path(lake, ITEM, day(number))
+        assert f"ds={day(number)}/item_data.csv" in archived(lake, outcome) and not folder.children()
+    assert_rows(
+        lake.ledger(ITEM).runs().drop("ds"),
+        [],
+        [
+            (1, "merged", 2, 1, 2, 0, 0),
+            (2, "late", *[None] * 5),
+            (3, "refused", *[None] * 5),
+            (4, "merged", 2, 0, 0, 1, 1),
+        ],
+    )
+
+
+def test_a_long_range_of_reports_carries_its_state_along(lake, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_CONCURRENT_JOBS", 2)
+    numbers = range(1, 8)
+    hires = [live(n, employee_id=str(n), department="Sales", salary=1) for n in numbers]
+    put_history(lake, [*hires, gone(4, employee_id="1")], EMPLOYEE)
+    put_history(lake, [live(n, department_id="s", name="Sales", budget=n) for n in numbers], DEPARTMENT)
+    reports.publish_due(lake, {"employee": [day(n) for n in numbers]})
+    expected = [(day(n), n - (n >= 4), n) for n in numbers]
+    assert_rows(reports.dated_reports(lake).read(), ["ds", "total_salary", "budget"], expected)

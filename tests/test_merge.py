@@ -107,9 +107,7 @@ def test_tasks_that_die_and_are_retried_change_neither_rows_nor_counts(spark, tm
     assert_rows(lake.ledger(ITEM).read(), ["n_added", "n_deleted", "n_unchanged"], [(2, 0, 0), (1, 1, 1)])
 
 
-@pytest.mark.parametrize("small_rows", [merge.SMALL_ROWS_PER_CORE, 0], ids=["small", "large"])
-def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monkeypatch, small_rows):
-    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", small_rows)
+def test_day_by_day_and_in_one_pass_give_the_same_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "DAYS_PER_SNAPSHOT", 2)
     draw = random.Random(5)
     by_day = {
@@ -151,14 +149,15 @@ def test_a_snapshot_goes_when_a_day_that_it_covers_is_written(lake):
     assert_rows(state_on(lake.silver(ITEM).read_for_state(), ITEM), ["owner"], [("Late",)])
 
 
-def test_giving_up_a_column_modifies_no_row(lake, monkeypatch):
-    monkeypatch.setattr(merge, "SMALL_ROWS_PER_CORE", 0)
+def test_giving_up_a_column_modifies_no_row(lake):
     put_loads(lake, {1: [("a", "Ann", 5)]})
     catch_up(lake, ITEM)
     narrowed = replace(ITEM, fields=ITEM.fields[:2])
     put_loads(lake, {2: [("a", "Ann")]}, narrowed)
     assert catch_up(lake, narrowed) == [day(2)]
     assert lake.silver(narrowed).read_days([day(2)]).isEmpty()
+    rebuild_history(lake, narrowed)
+    assert lake.silver(narrowed).read_days([day(2)]).isEmpty()
 
 
 def test_a_stopped_catch_up_redoes_the_unfinished_day_alone(lake):

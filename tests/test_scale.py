@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.items import ITEM, day, frame, put_loads
 from tests.results import assert_rows, rows_of
 from varve.hr import DEPARTMENT, EMPLOYEE
-from varve.operators import changes, delta, keys, skew
+from varve.jobs.comparison import compared
+from varve.operators import changes, delta, skew
 from varve.operators.budgets import department_stats
 from varve.operators.components import connected_components
 from varve.operators.state import current_rows
@@ -65,27 +66,29 @@ def test_a_hot_key_on_both_sides_of_a_merge_is_never_paired_up(spark, settings,
     assert_rows(changed, ["id", "change_kind"], [("hot", "modified")] * 10_000)
 
 
-def test_a_daily_merge_shuffles_whole_rows_for_unsettled_keys_alone(spark, plan_of):
+def test_a_daily_merge_scans_twice_and_moves_whole_rows_for_unsettled_keys_alone(spark, plan_of):
     history = with_hot_key(spark, "'hot'")
     load = with_hot_key(spark, "'hot'", 29_999)
     fingerprints_compared = delta.unsettled_keys(history, load, ITEM)
     with written_out(fingerprints_compared) as unsettled:
-        changed = delta.daily_changes(history, load, ITEM, day(2), unsettled)
-        plans = [plan_of(fingerprints_compared), plan_of(changed)]
-        assert_rows(unsettled, ["id"], [("hot",), ("29999",)])
-        assert_rows(changed, ["id", "change_kind"], [("29999", "deleted")])
-    assert re.search("BroadcastHashJoin.*LeftSemi", plans[1])
-    for plan in plans:
-        assert plan.count("Exchange hash") == len(re.findall("Exchange hash.*\n.*partial_max_by", plan)) == 1
-
-
-def test_a_backfill_shuffles_its_loads_once(spark, plan_of):
-    loads = with_hot_key(spark, "'hot'")
-    with written_out(keys.repeated_keys(loads, ITEM)) as repeated:
-        checked = keys.winning_rows(loads, repeated, ITEM)
-        plan = plan_of(changes.changes_between_loads(checked, ITEM, [day(1)]))
-    of_repeated_keys = re.findall(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", plan)
-    assert plan.count("Exchange hash") - len(of_repeated_keys) == 1
+        narrow = plan_of(fingerprints_compared)
+        wide = plan_of(delta.unsettled_rows(history, load, ITEM, unsettled))
+        assert_rows(unsettled, ["id", "n_keys"], [("hot", 1), ("29999", 0), (None, 19_999)])
+    assert narrow.count("Range (0, 29999") == wide.count("Range (0, 29999") == 1
+    assert re.search("Exchange hash.*\n.*partial_max_by", narrow) and "Exchange hash" not in wide
+
+    with compared(history, load, ITEM, day(2)) as comparison:
+        assert_rows(comparison.changed, ["id", "change_kind"], [("29999", "deleted")])
+        assert not any("Range" in plan_of(rows) for rows in vars(comparison).values())
+
+
+def test_a_backfill_finds_its_changes_without_reading_an_attribute(lake, settings, plan_of):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    put_loads(lake, {1: [("a", "Ann", 1), ("b", "Bo", 1)], 2: [("a", "Al", 1), ("b", "Bo", 1)]})
+    outlines = changes.change_outlines(lake.bronze(ITEM).read(), ITEM, [day(1), day(2)])
+    plan = plan_of(outlines)
+    assert "Window" in plan and not any(name in plan for name in ITEM.attributes)
+    assert_rows(outlines.where(F.col("ds") == day(2)), ["id", "row_id"], [("a", 0), ("a", 2)])
 
 
 def test_a_salted_join_gives_the_pairs_of_a_plain_one_from_many_tasks(spark, settings, monkeypatch):

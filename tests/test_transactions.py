@@ -1,15 +1,23 @@
 """Silver and gold as versions: all of a day or nothing, pinned reads, and rollbacks."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.items import day, live, put_history, put_loads
-from tests.results import assert_rows, records
+from tests.results import assert_rows, records, rows_of
 from varve.errors import CommitConflict, OutOfOrder, UnknownVersion
 from varve.hr import DEPARTMENT, EMPLOYEE
 from varve.jobs import transactions
+from varve.jobs.current_table import CurrentTable
+from varve.jobs.privacy import erase_leavers
 from varve.jobs.transactions import TransactionalLake
-from varve.plans.shared_sql import after_history, on, states, versions
+from varve.plans.reports import department_stats
+from varve.plans.shared_sql import after_history, on, rows_in_force, states, versions
 from varve.plans.upkeep import transactional_silver
+from varve.sources.extract import Extract
+from varve.streaming.changes import ServingTable
 
 BOTH = [EMPLOYEE, DEPARTMENT]
 FIGURES = ["total_salary", "budget"]
@@ -52,7 +60,7 @@ def test_a_day_whose_report_fails_leaves_no_trace_in_silver(versioned, monkeypat
         raise OSError("storage is down")
 
     opened = versioned.pin()
-    monkeypatch.setattr(transactions, "department_stats", fail)
+    monkeypatch.setattr(transactions, "report_from", fail)
     with pytest.raises(OSError, match="storage is down"):
         versioned.commit_day(day(2), BOTH)
     assert versioned.pin().version == opened.version
@@ -71,30 +79,79 @@ def test_the_second_of_two_writers_is_refused(lake):
         store.version(10)
 
 
-def totals(state: dict) -> tuple:
-    employees, departments = (list(state[entity].values()) for entity in BOTH)
+def test_the_first_version_has_the_gold_report_ties_included(spark, extracts):
+    lake = Extract(spark, extracts["odd"]).trial_lake(history=True)
+    report = department_stats(spark, extracts["odd"])
+    assert rows_of(TransactionalLake(lake).pin().report(), *report.columns) == rows_of(report)
+
+
+def test_a_truncated_load_is_in_no_version_and_stays_out(lake, versioned):
+    put_loads(lake, {3: []}, EMPLOYEE)
+    versioned.commit_pending()
+    assert [pinned.progress[EMPLOYEE].n_live for pinned in versioned.versions()] == [1, 1]
+    assert TransactionalLake(lake).pending() == {}
+
+
+def test_a_pinned_history_does_not_follow_the_plain_silver(lake, versioned):
+    pinned = versioned.pin()
+    put_history(lake, [live(1, employee_id="rewritten")], EMPLOYEE)
+    assert_rows(pinned.history(EMPLOYEE), ["employee_id"], [("a",)])
+
+
+def test_rows_that_do_not_go_on_are_quarantined(lake, versioned):
+    put_loads(lake, {2: [("a", "Lost"), ("a", "Ann"), (None, "Nobody")]}, EMPLOYEE)
+    versioned.commit_pending()
+    set_aside = lake.quarantined_rows(EMPLOYEE).read()
+    assert_rows(set_aside, ["first_name", "reason"], [("Lost", "superseded"), ("Nobody", "null_id")])
+
+
+def test_erasure_reaches_every_version_and_derived_table(lake):
+    put_history(lake, [live(1, employee_id=key, first_name=key.upper()) for key in "abcdef"], EMPLOYEE)
+    put_loads(lake, {2: [(key, key.upper()) for key in "bcdef"]}, EMPLOYEE)
+    versioned = TransactionalLake(lake)
+    versioned.commit_pending()
+    CurrentTable(lake, EMPLOYEE).merge_until(day(1))
+    ServingTable(lake, EMPLOYEE).apply_batch(versioned.pin().history(EMPLOYEE), 0)
+
+    erase_leavers(lake, EMPLOYEE, day(200))
+    stored = [pq.ParquetFile(file).read().to_pydict() for file in Path(lake.root).rglob("*.parquet")]
+    assert {name for table in stored for name in table.get("first_name", [])} == {None, *"BCDEF"}
+    assert [pinned.history(EMPLOYEE).count() for pinned in versioned.versions()] == [6, 7]
+
+
+def totals(in_force: dict) -> tuple:
+    employees, departments = (in_force[entity] for entity in BOTH)
     teams = [[e for e in employees if e["department"] == d["name"] is not None] for d in departments]
     salaries = [e["salary"] for team in teams for e in team if e["salary"] is not None]
-    return len(employees), len(departments), sum(map(bool, teams)), float(sum(salaries)) if salaries else None
+    return sum(map(bool, teams)), float(sum(salaries)) if salaries else None
 
 
 @pytest.mark.parametrize("extract", ["odd", "sample"])
 def test_every_version_shows_the_loads_that_led_to_it(spark, extracts, extract):
     data_dir = extracts[extract]
-    state = {e: {row[e.key[0]]: row for row in records(data_dir, states(e, on()))} for e in BOTH}
+
+    def declared(entity, row):
+        return {name: row[name] for name in entity.columns}
+
+    state = {e: {row[e.key[0]]: declared(e, row) for row in records(data_dir, states(e, on()))} for e in BOTH}
+    in_force = {entity: records(data_dir, rows_in_force(entity, on())) for entity in BOTH}
     pending = {}
-    for entity in BOTH:
-        checked = versions(entity, f"{entity.name}_loads")
-        for row in records(data_dir, f"{checked} WHERE {after_history(entity)}"):
-            pending.setdefault(row["ds"], {}).setdefault(entity, {})[row[entity.key[0]]] = row
+    for e in BOTH:
+        for row in records(data_dir, f"{versions(e, f'{e.name}_loads')} WHERE {after_history(e)}"):
+            pending.setdefault(row["ds"], {}).setdefault(e, {})[row[e.key[0]]] = declared(e, row)
 
-    expected = [("open", *totals(state))]
+    expected = [("open", *map(len, state.values()), *totals(in_force))]
     for _, loads in sorted(pending.items()):
-        expected.append(("merge", *totals(state | loads)))
-        if any(5 * len(state[e].keys() - load.keys()) > len(state[e]) for e, load in loads.items()):
-            expected.append(("rollback", *totals(state)))
-        else:
-            state |= loads
+        sound = {e: load for e, load in loads.items() if 5 * len(state[e].keys() - load) <= len(state[e])}
+        for e, load in sound.items():
+            changed = {key for key in {*state[e], *load} if state[e].get(key) != load.get(key)}
+            in_force[e] = [row for row in in_force[e] if row[e.key[0]] not in changed]
+            in_force[e] += [load[key] for key in changed & load.keys()]
+        if sound:
+            state |= sound
+            expected.append(("merge", *map(len, state.values()), *totals(in_force)))
+    if expected[1:]:
+        expected += [("rollback", *expected[-2][1:]), expected[-1]]
 
     found = transactional_silver(spark, data_dir).drop("ds")
     assert_rows(found, found.columns, [(number, *row) for number, row in enumerate(expected, 1)])

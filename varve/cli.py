@@ -53,6 +53,7 @@ OPTIONS: dict[str, tuple[str, dict]] = {
     "loads_too": ("--loads-too", {"action": "store_true", "help": "erase from bronze as well"}),
     "file": ("--file", {"help": "a CSV file, or a folder of CSV parts"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on a bad row instead of going on"}),
+    "guard": ("--guard", {"action": "store_true", "help": "hold back a load that deletes over a fifth"}),
     "target": ("--target", {"help": "a new folder to write to"}),
     "folder": ("--source", {"help": "a folder of Parquet days"}),
     "feed": ("--feed", {"help": "a folder that Parquet files are added to"}),

@@ -55,7 +55,7 @@ def _update_current(lake: Lake, entity: Entity, day: date) -> None:
 
 
 def _commit(lake: Lake) -> None:
-    """Commit each pending day's silver and gold as one version, undoing mass deletions."""
+    """Commit each pending day's silver and gold as one version, holding back mass deletions."""
     TransactionalLake(lake).commit_pending()
 
 
@@ -113,9 +113,11 @@ def _migrate(lake: Lake, entity: Entity, folder: str, layer: str = "bronze") ->
     migrate.migrate(folder, lake.bronze(entity) if layer == "bronze" else lake.silver(entity))
 
 
-def _watch(lake: Lake, application: str = hr.APPLICATION, every: str | None = None) -> None:
+def _watch(
+    lake: Lake, application: str = hr.APPLICATION, every: str | None = None, guard: bool = False
+) -> None:
     """Carry files through the lake as they are dropped."""
-    watch_landing(lake, application, every, report=True).awaitTermination()
+    watch_landing(lake, application, every, report=True, guard=guard).awaitTermination()
 
 
 def _stream_loads(lake: Lake, entity: Entity, feed: str, every: str | None = None) -> None:
@@ -185,6 +187,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "report": reports.publish,
     "report-as-of": reports.publish_as_of,
     "run": chain.run_landed_days,
+    "run-dropped": chain.run_fixed_path,
     "catch-up": catch_up.catch_up_all,
     "update-report": _update_report,
     "update-current": _update_current,

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterable
+from dataclasses import asdict
 from datetime import date
-from functools import reduce
-
-from pyspark.sql import DataFrame
 
 from varve.concurrency import run_for_each, run_together
 from varve.entities import Entity
+from varve.jobs.holds import held_back_days
 from varve.jobs.merge import merge_checked_day
 from varve.sources.lake import Lake
 
@@ -22,56 +20,52 @@ Inspection = Callable[[Entity, date], None]
 
 
 def catch_up_all(
-    lake: Lake, entities: Iterable[Entity | str] | None = None, inspect: Inspection | None = None
+    lake: Lake,
+    entities: Iterable[Entity | str] | None = None,
+    inspect: Inspection | None = None,
+    *,
+    guard: bool = False,
 ) -> None:
     """Catch up several entities side by side; all registered ones by default."""
-    run_for_each(lake.spark, lambda entity: catch_up(lake, entity, inspect), lake.entities(entities))
+    chosen = lake.entities(entities)
+    run_for_each(lake.spark, lambda entity: catch_up(lake, entity, inspect, guard=guard), chosen)
 
 
-def catch_up(lake: Lake, entity: Entity | str, inspect: Inspection | None = None) -> list[date]:
-    """Merge the pending days strictly in order, and return them.
+def catch_up(
+    lake: Lake, entity: Entity | str, inspect: Inspection | None = None, *, guard: bool = False
+) -> list[date]:
+    """Merge the pending days strictly in order, and return those that were merged.
 
     The ledger marks a day as started before silver is touched and as finished afterwards. The next
     run redoes a day that was only started, and leaves finished days alone.
+
+    Args:
+        guard: hold back a load that deletes over a fifth of the keys, and go on with the next.
     """
     entity = lake.entity(entity)
-    days, ledger = pending_days(lake, entity), lake.ledger(entity)
-    for day in days:
+    ledger, merged = lake.ledger(entity), []
+    for day in pending_days(lake, entity):
         ledger.start(day)
-        merge_checked_day(lake, entity, day)
-        if inspect:
-            inspect(entity, day)
-        counts = _stored_counts(lake, entity, day)
-        ledger.finish(day, counts)
-        log.info("merged %s for %s: %s", entity.name, day, counts)
-    return days
+        if counts := merge_checked_day(lake, entity, day, guard=guard):
+            if inspect:
+                inspect(entity, day)
+            ledger.finish(day, asdict(counts))
+            log.info("merged %s for %s: %s", entity.name, day, counts)
+            merged.append(day)
+    return merged
 
 
 def pending_days(lake: Lake, entity: Entity) -> list[date]:
-    """The bronze days after the last complete day of silver. Earlier loads are refused."""
-    loaded, stored = run_together(lake.spark, lake.bronze(entity).days, lake.silver(entity).days)
-    merged = set(stored) - lake.ledger(entity).unfinished_days()
-    pending = [day for day in loaded if not merged or day > max(merged)]
-    for day in sorted(set(loaded) - merged - set(pending)):
+    """The bronze days after the last complete day of silver, but for those that were held back."""
+    loaded, merged = run_together(lake.spark, lake.bronze(entity).days, lambda: complete_days(lake, entity))
+    sound = set(loaded) - merged
+    sound -= held_back_days(lake, entity, sound)
+    pending = {day for day in sound if not merged or day > max(merged)}
+    for day in sorted(sound - pending):
         log.warning("refusing the %s load of %s: silver holds later days", entity.name, day)
-    return pending
+    return sorted(pending)
 
 
-def _stored_counts(lake: Lake, entity: Entity, day: date) -> dict[str, int]:
-    """Count what the lake holds, not what tasks reported: a retried task would report twice.
-
-    All rows of the load but one per key are in quarantine, so its keys are counted without a shuffle.
-    """
-    tallies = [
-        lake.silver(entity).read_days([day]).selectExpr("change_kind AS kind", "1L AS n"),
-        lake.bronze(entity).read_days([day]).selectExpr("'keys' AS kind", "1L AS n"),
-        lake.quarantined_rows(entity).read_days([day]).selectExpr("'keys' AS kind", "-n_copies AS n"),
-    ]
-    n = Counter(dict(reduce(DataFrame.unionByName, tallies).groupBy("kind").sum("n").collect()))
-    n_modified = n["modified"] + n["widened"]
-    return {
-        "n_added": n["added"],
-        "n_modified": n_modified,
-        "n_deleted": n["deleted"],
-        "n_unchanged": n["keys"] - n["added"] - n_modified,
-    }
+def complete_days(lake: Lake, entity: Entity) -> set[date]:
+    """The days of silver that no job has left unfinished."""
+    return set(lake.silver(entity).days()) - lake.ledger(entity).unfinished_days()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 from datetime import date
 
-from varve.concurrency import run_for_each
-from varve.days import Day, parse_range
+from varve.concurrency import run_for_each, run_together
+from varve.days import Day, parse_day, parse_range
 from varve.entities import Entity
+from varve.errors import RefusedFile
 from varve.jobs import reports
 from varve.jobs.ingest import ingest, last_per_day, usable
 from varve.jobs.merge import merge_checked_day
@@ -26,6 +28,7 @@ def run_landed_days(
     *,
     source: DeliverySource | None = None,
     report: bool = True,
+    guard: bool = False,
 ) -> None:
     """Carry the waiting files of a range of days through the lake, in order of day.
 
@@ -33,16 +36,52 @@ def run_landed_days(
         entities: all registered ones by default.
         source: where the files wait; by default each entity's landing zone.
         report: also publish the gold report for each day that both of its entities have reached.
+        guard: hold back a load that deletes over a fifth of the keys, and go on with the next.
     """
     first, last = parse_range(first_day, last_day)
     chains = []
     for entity in lake.entities(entities):
         origin = source or lake.landing(entity.application)
         waiting = [d for d in origin.deliveries(entity) if first <= d.ds <= last]
-        chains.append(Chain(lake, entity, origin, sorted(waiting, key=lambda d: (d.ds, d.file_id))))
+        chains.append(Chain(lake, entity, origin, sorted(waiting, key=lambda d: (d.ds, d.file_id)), guard))
     run_chains(lake, chains, report=report)
 
 
+def run_fixed_path(lake: Lake, entity: Entity | str, day: Day, *, guard: bool = False) -> str | None:
+    """Carry the file at an entity's fixed landing path into silver as the given day, and clear the path.
+
+    Returns the outcome, which the ledger records with the run's counts: *merged*, or *refused*, *late* or
+    *held_back* as in a ``Chain``. The file moves to the archive last of all, so a failed run can be
+    repeated. A run that finds no file changes nothing and returns None.
+    """
+    entity, day = lake.entity(entity), parse_day(day)
+    zone = lake.landing(entity.application)
+    landed = zone.at_fixed_path(entity, day)
+    if not landed:
+        return None
+    if len(landed) > 1:
+        raise RefusedFile(f"{zone.fixed_folder(entity)} holds {len(landed)} files for one day")
+
+    counts = {}
+    if not usable(landed, entity):
+        outcome = "refused"
+    elif day < (lake.silver(entity).last_day() or day):
+        outcome = "late"
+    else:
+        ingest(lake, entity.on(day), zone, landed)
+        changes, n_valid, n_invalid = run_together(
+            lake.spark,
+            lambda: merge_checked_day(lake, entity, day, guard=guard),
+            lake.bronze(entity).read_days([day]).count,
+            lake.quarantined_lines(entity).read_days([day]).count,
+        )
+        outcome = "merged" if changes else "held_back"
+        counts = {"n_valid": n_valid, "n_invalid": n_invalid, **(asdict(changes) if changes else {})}
+    lake.ledger(entity).record_run(day, outcome, counts)
+    zone.archive(landed[0], outcome)
+    return outcome
+
+
 def run_chains(lake: Lake, chains: Sequence[Chain], *, report: bool) -> None:
     """Run the chains side by side, so that no entity holds up another, and then the report."""
     merged = run_for_each(lake.spark, Chain.run, chains)
@@ -55,28 +94,33 @@ class Chain:
 
     The files are judged in the order given. One is *refused* if its header does not match, *late* if
     a later day is in silver or was accepted before it, and *replaced* if its day is sent again. The
-    others are *ingested*; a file for the newest day in silver replaces that day.
+    others are *ingested*; a file for the newest day in silver replaces that day. With the ``guard``, one
+    that would delete over a fifth of the keys gets as far as bronze and is *held_back*.
     """
 
-    def __init__(self, lake: Lake, entity: Entity, source: DeliverySource, deliveries: Sequence[Delivery]):
+    def __init__(
+        self, lake: Lake, entity: Entity, source: DeliverySource, deliveries: Sequence[Delivery], guard: bool
+    ):
         self._lake = lake
         self.entity = entity
         self._source = source
         self._deliveries = deliveries
+        self._guard = guard
 
     def run(self) -> list[date]:
-        """Take the accepted files day by day, and return their days.
+        """Take the accepted files day by day, and return the days that were merged.
 
         A day starts only after the day before has succeeded, and its file leaves the landing zone last
         of all. After a failure it is still waiting, so the next run starts with that day again.
         """
-        accepted = self._sort_out()
-        for delivery in accepted:
+        merged = []
+        for delivery in self._sort_out():
             log.info("carrying %s for %s into silver", delivery.file_name, delivery.ds)
             ingest(self._lake, self.entity.on(delivery.ds), self._source, [delivery])
-            merge_checked_day(self._lake, self.entity, delivery.ds)
-            self._source.archive(delivery, "ingested")
-        return [delivery.ds for delivery in accepted]
+            if merge_checked_day(self._lake, self.entity, delivery.ds, guard=self._guard):
+                merged.append(delivery.ds)
+            self._source.archive(delivery, "ingested" if delivery.ds in merged else "held_back")
+        return merged
 
     def _sort_out(self) -> list[Delivery]:
         """Archive the files that will not be ingested, and return the others in order of day."""

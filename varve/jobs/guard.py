@@ -5,7 +5,6 @@ A full load that lacks a key deletes it, so a truncated file looks like a mass d
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,15 +16,12 @@ from pyspark.sql import functions as F
 from varve.days import ONE_DAY, Day, parse_range
 from varve.entities import Entity
 from varve.functions.calendar import previous_load_day
+from varve.jobs.holds import MAX_MISSING_SHARE, hold_back
 from varve.jobs.merge import rebuild_history, state_as_load
 from varve.operators.keys import attendance
 from varve.sources.lake import Lake
 from varve.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
-MAX_MISSING_SHARE = Fraction(1, 5)
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -44,6 +40,8 @@ def rebuild_from_sound_loads(
 ) -> list[Verdict]:
     """Judge the loads in bronze, and rebuild silver from the accepted ones alone.
 
+    The others are recorded as held back, so that no later catch-up or rebuild merges them.
+
     Args:
         first_day: keep silver before this day. The state that it leaves is the first baseline.
     """
@@ -52,10 +50,12 @@ def rebuild_from_sound_loads(
         verdicts = judge_loads(lake.bronze(entity).read(), entity, lake.bronze(entity).days(), max_missing)
     else:
         verdicts = judge_against_silver(lake, entity, first_day, None, max_missing)
-    refused = [verdict for verdict in verdicts if not verdict.accepted]
-    for verdict in refused:
-        log.warning("holding back %s for %s: %d keys are missing", entity.name, verdict.ds, verdict.n_missing)
-    rebuild_history(lake, entity, first_day, skip=[verdict.ds for verdict in refused])
+    for verdict in verdicts:
+        if verdict.accepted:
+            lake.ledger(entity).release(verdict.ds)
+        else:
+            hold_back(lake, entity, verdict.ds, verdict.n_missing)
+    rebuild_history(lake, entity, first_day)
     return verdicts
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
 from varve.errors import MissingLoad
+from varve.functions.calendar import on_days
+from varve.jobs.catch_up import complete_days
 from varve.operators import changes
 from varve.sources.lake import Lake
 from varve.sources.scratch import materialize
@@ -28,20 +30,35 @@ def merge_guarded(lake: Lake, entity: Entity | str, day: Day) -> DataFrame:
     stamps = {"ds": F.lit(day), "change_kind": F.lit("modified")}
     applied = judged.where("verdict = 'applied'").withColumns(stamps)
     others = silver.read_days([day]).join(applied, entity.key, "left_anti")
+    _keep_pending(lake, entity, day)
     silver.replace_days(others.unionByName(applied, allowMissingColumns=True))
     return judged
 
 
-def splice_day(lake: Lake, entity: Entity | str, day: Day) -> list[date]:
-    """Make a missed day answerable, leaving every other day's state as it is.
+def splice_day(lake: Lake, entity: Entity | str, day: Day, *, always_revert: bool = False) -> list[date]:
+    """Make a missed day answerable, leaving the state of every other day of silver as it is.
 
-    Rewrites that day and the next, and returns the two. Splicing a load again changes nothing.
+    Rewrites that day and the next, which leads back to the stored state, and returns the days written.
+    Splicing a load again changes nothing.
+
+    Args:
+        always_revert: write the next day even if silver has not reached it.
     """
     entity, day = lake.entity(entity), parse_day(day)
     bronze, silver = lake.bronze(entity), lake.silver(entity)
     if not bronze.has_day(day):
         raise MissingLoad(f"bronze has no {entity.name} load for {day}")
-    days = [day, day + ONE_DAY]
+    days = [day, day + ONE_DAY] if always_revert or (silver.last_day() or day) > day else [day]
     history = silver.read_for_state(day - ONE_DAY).unionByName(silver.read_days(days))
-    silver.replace_days(changes.splice(history, bronze.read_days([day]), entity, day), days)
+    spliced = changes.splice(history, bronze.read_days([day]), entity, day)
+    _keep_pending(lake, entity, *days)
+    silver.replace_days(spliced.where(on_days(days)), days)
     return days
+
+
+def _keep_pending(lake: Lake, entity: Entity, *days: date) -> None:
+    """Mark days past the end of silver as unfinished, or a catch-up would skip the loads up to them."""
+    reached = max(complete_days(lake, entity), default=date.min)
+    for day in days:
+        if day > reached:
+            lake.ledger(entity).start(day)

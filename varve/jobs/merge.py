@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from varve.days import ONE_DAY, Day, parse_day, parse_range
 from varve.entities import Entity
 from varve.errors import MissingLoad, OutOfOrder
 from varve.functions.calendar import on_days
+from varve.jobs.comparison import Counts, compared
+from varve.jobs.holds import MAX_MISSING_SHARE, held_back_days, hold_back
 from varve.jobs.maintenance import take_snapshot
 from varve.operators import changes, delta, keys
 from varve.operators.state import state_on
@@ -22,8 +23,6 @@ from varve.sources.scratch import written_out
 
 # A new snapshot is taken once this many days of changes lie on top of the last one.
 DAYS_PER_SNAPSHOT = 30
-# Below this, shuffling whole rows takes less time than the extra job that compares fingerprints first.
-SMALL_ROWS_PER_CORE = 10_000
 
 
 def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = False) -> None:
@@ -31,7 +30,7 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
 
     An entity's first load becomes silver unchanged. Later loads have their null keys quarantined,
     while all rows of a repeated key take part. The stored day itself is never read, so a rerun
-    replaces it cleanly, and keeps it if the rerun fails.
+    replaces it cleanly, and keeps it if the rerun fails. Naming a day that was held back releases it.
 
     Args:
         backdated: allow a day before the newest in silver, although the later days were compared
@@ -45,6 +44,7 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
     if not backdated and (silver.last_day() or day) > day:
         raise OutOfOrder(f"silver already holds {entity.name} days after {day}")
 
+    lake.ledger(entity).release(day)
     load = bronze.read_days([day])
     if not silver.existed_before(day):
         silver.replace_days(load.withColumn("change_kind", F.lit("added")), [day], rebalance=False)
@@ -55,10 +55,13 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
         _store_day(lake, entity, day, changed, keys.keyless_rows(load, entity).hint("rebalance"))
 
 
-def merge_checked_day(lake: Lake, entity: Entity, day: date) -> None:
+def merge_checked_day(lake: Lake, entity: Entity, day: date, *, guard: bool = False) -> Counts | None:
     """Like ``merge_day``, but only the last row of a key goes on, and all others are quarantined.
 
     It also keeps the snapshot fresh, so that the cost of a day does not grow with the history.
+
+    Args:
+        guard: hold back a load that deletes over a fifth of the keys. The result is then None.
     """
     entity, eve = entity.on(day), day - ONE_DAY
     load, silver = lake.bronze(entity).read_days([day]), lake.silver(entity)
@@ -67,37 +70,23 @@ def merge_checked_day(lake: Lake, entity: Entity, day: date) -> None:
         take_snapshot(lake, entity, eve)
 
     history = silver.read_for_state(eve) if silver.existed_before(day) else None
-    with compared(history, load, entity, day) as (changed, repeated):
-        _store_day(lake, entity, day, changed, keys.losing_rows(keys.contested_rows(load, repeated, entity)))
-
-
-@contextmanager
-def compared(
-    history: DataFrame | None, load: DataFrame, entity: Entity, day: date
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A load's changes and its repeated keys, planned in the way that suits its size."""
-    if history is None:
-        with written_out(keys.repeated_keys(load, entity)) as repeated:
-            stamps = {"change_kind": F.lit("added"), "ds_first": F.col("ds")}
-            yield keys.winning_rows(load, repeated, entity).withColumns(stamps), repeated
-    elif load.count() < SMALL_ROWS_PER_CORE * load.sparkSession.sparkContext.defaultParallelism:
-        yield delta.daily_changes(history, load, entity, day), keys.repeated_keys(load, entity)
-    else:
-        with written_out(delta.unsettled_keys(history, load, entity)) as unsettled:
-            repeated = unsettled.where("kept_row_id IS NOT NULL").withColumn("ds", F.lit(day))
-            yield delta.daily_changes(history, load, entity, day, unsettled), repeated
-
-
-def rebuild_history(
-    lake: Lake, entity: Entity | str, first_day: Day | None = None, *, skip: Collection[date] = ()
-) -> None:
+    with compared(history, load, entity, day) as comparison:
+        if guard and (counts := comparison.counts()).deletes_more_than(MAX_MISSING_SHARE):
+            hold_back(lake, entity, day, counts.n_deleted)
+            return None
+        store = partial(_store_day, lake, entity, day, comparison.changed, comparison.set_aside)
+        return run_together(lake.spark, comparison.counts, store)[0]
+
+
+def rebuild_history(lake: Lake, entity: Entity | str, first_day: Day | None = None) -> None:
     """Replace silver by the history of the bronze loads, in one pass instead of day by day.
 
+    Loads that were held back are treated as if they had never come.
+
     Args:
         first_day: keep silver before this day, and go on from the state that it leaves. That is the
             way to take in a corrected load of a past day, or to take out a bad one. It is required
             if silver is older than bronze, so that no history is given up by accident.
-        skip: days whose loads are treated as if they had never come.
     """
     entity = lake.entity(entity)
     bronze, silver = lake.bronze(entity), lake.silver(entity)
@@ -105,21 +94,20 @@ def rebuild_history(
     loaded, stored = ([day for day in table.days() if day >= first] for table in (bronze, silver))
     if first_day is None and stored and stored[0] < min(loaded, default=date.max):
         raise MissingLoad(f"bronze does not go back to {stored[0]} as silver does; name the first day")
-    days = [day for day in loaded if day not in skip]
-    loads = bronze.read_days(days)
-    with written_out(keys.repeated_keys(loads, entity)) as repeated:
-        rows, load_days = keys.winning_rows(loads, repeated, entity), days
-        if first_day is not None:
-            rows = rows.unionByName(state_as_load(lake, entity, first - ONE_DAY), allowMissingColumns=True)
-            load_days = [first - ONE_DAY, *days]
-        changed = changes.changes_between_loads(rows, entity, load_days).where(on_days(days))
+    days = sorted(set(loaded) - held_back_days(lake, entity, loaded))
+    loads, load_days = bronze.read_days(days), days
+    if first_day is not None:
+        loads = loads.unionByName(state_as_load(lake, entity, first - ONE_DAY), allowMissingColumns=True)
+        load_days = [first - ONE_DAY, *days]
+    with written_out(changes.change_outlines(loads, entity, load_days).where(on_days(days))) as outlines:
+        changed = changes.outlined_changes(loads, outlines, entity)
         silver.replace_days(changes.history_rows(changed), {*days, *stored})
 
 
 def state_as_load(lake: Lake, entity: Entity, day: date) -> DataFrame:
     """What silver says the table held on a day, in the form of that day's load and with ``ds_first``."""
     state = state_on(lake.silver(entity).read_for_state(day), entity)
-    return state.select("row_id", *entity.columns, "ds_first", F.lit(day).alias("ds"))
+    return state.select("row_id", *entity.columns, "row_hash", "ds_first", F.lit(day).alias("ds"))
 
 
 def _store_day(lake: Lake, entity: Entity, day: date, changed: DataFrame, set_aside: DataFrame) -> None:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from varve.concurrency import run_for_each
 from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.functions.calendar import on_days
+from varve.jobs.transactions import TransactionalLake
 from varve.operators import privacy
 from varve.operators.skew import look_up
-from varve.sources.frames import history_schema
+from varve.sources.frames import conform, history_schema
 from varve.sources.lake import Lake
 from varve.sources.scratch import written_out
+from varve.sources.stamps import with_fingerprint
 from varve.sources.tables import DayTable, WholeTable, distinct_days
 
 GRACE_DAYS = 90
@@ -37,8 +41,9 @@ def erase_leavers(
     """Blank the personal columns in all silver rows of keys deleted at least ``grace_days`` ago.
 
     Only days with a row left to erase are rewritten, and those of silver are returned. Their old files
-    are replaced, not kept as a version. Raw text in the archive, in quarantined lines and in undeclared
-    columns is not touched; give those a retention period in the storage system.
+    are replaced, not kept as a version. The same goes for the entity's rows in versioned tables, old
+    versions included. Raw text in the archive, in quarantined lines and in undeclared columns is not
+    touched; give those a retention period in the storage system.
 
     Args:
         loads_too: also erase the keys from the stored loads, so that no rebuild brings their data back.
@@ -46,8 +51,12 @@ def erase_leavers(
     entity = lake.entity(entity)
     left_by = parse_day(run_day) - timedelta(days=grace_days)
     silver = lake.silver(entity)
-    history = silver.read()
-    with written_out(privacy.gone_by(history, entity, left_by)) as due:
+    history = known = silver.read()
+    if (versioned := TransactionalLake(lake)).holds(entity):
+        known = known.unionByName(versioned.pin().history(entity), allowMissingColumns=True)
+    with written_out(privacy.gone_by(known, entity, left_by)) as due:
+        folders = [folder for store in lake.stores() for folder in store.all_data()]
+        run_for_each(lake.spark, lambda folder: _erase_whole(folder, due, entity), folders)
         if loads_too:
             for table in (lake.bronze(entity), lake.checked_loads(entity), lake.quarantined_rows(entity)):
                 _erase(table, table.read().withColumn("erased", privacy.is_blank(entity)), due, entity)
@@ -60,3 +69,14 @@ def _erase(table: DayTable, rows: DataFrame, keys: DataFrame, entity: Entity) ->
     if days:
         table.replace_days(privacy.erased(rows.where(on_days(days)), keys, entity))
     return days
+
+
+def _erase_whole(table: WholeTable, keys: DataFrame, entity: Entity) -> None:
+    """Rewrite a table if it has the entity's columns, and personal data of one of the ``keys``."""
+    if not set(entity.on(date.min).columns) <= set(table.schema):
+        return
+    entity = replace(entity, fields=[field for field in entity.fields if field.name in table.schema])
+    rows = table.read()
+    if not look_up(rows.where(~privacy.is_blank(entity)), keys, entity.key, "left_semi").isEmpty():
+        marked = conform(rows, {**table.schema, "erased": "boolean"})
+        table.replace(with_fingerprint(privacy.erased(marked, keys, entity), entity))

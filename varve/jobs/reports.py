@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.concurrency import run_for_each
-from varve.days import Day, parse_day
+from varve.concurrency import MAX_CONCURRENT_JOBS, run_for_each
+from varve.days import ONE_DAY, Day, parse_day
+from varve.entities import Entity
 from varve.hr import DEPARTMENT, DOMAIN, EMPLOYEE
 from varve.operators.budgets import department_stats
-from varve.operators.state import current_rows
+from varve.operators.state import current_rows, deciding_rows
 from varve.sources.lake import Lake
+from varve.sources.scratch import Scratch
 from varve.sources.tables import DayTable, WholeTable
 
 log = logging.getLogger(__name__)
@@ -49,8 +52,7 @@ def publish(lake: Lake, run_day: Day) -> None:
 def publish_as_of(lake: Lake, day: Day) -> None:
     """Store the report of a past day under its date. What was merged since has no effect on it."""
     day = parse_day(day)
-    report = _report(lake, day).withColumn("ds", F.lit(day))
-    dated_reports(lake).replace_days(report, [day], rebalance=False)
+    _store_dated(lake, _report(lake, day), day)
 
 
 def publish_due(lake: Lake, merged: Mapping[str, Collection[date]]) -> None:
@@ -67,7 +69,7 @@ def publish_due(lake: Lake, merged: Mapping[str, Collection[date]]) -> None:
     overdue = ready[-1:] if newest is None else [day for day in ready if day > newest]
     fresh = {day for entity in ENTITIES for day in merged.get(entity.name, ())}
     if due := sorted(fresh.intersection(ready).union(overdue)):
-        run_for_each(lake.spark, lambda day: publish_as_of(lake, day), due[:-1])
+        _publish_past_days(lake, due[:-1])
         publish_day(lake, due[-1])
 
 
@@ -75,8 +77,41 @@ def publish_day(lake: Lake, day: date) -> None:
     """Make a day's report the current one, and then store it under its date."""
     current = current_report(lake)
     current.replace(_report(lake, day))
-    dated_reports(lake).replace_days(current.read().withColumn("ds", F.lit(day)), [day], rebalance=False)
+    _store_dated(lake, current.read(), day)
+
+
+def report_from(histories: Iterable[DataFrame]) -> DataFrame:
+    """The report on the rows in force at the end of a history of each of the ``ENTITIES``."""
+    return department_stats(*map(current_rows, histories, ENTITIES))
 
 
 def _report(lake: Lake, day: date) -> DataFrame:
-    return department_stats(*[current_rows(lake.silver(e).read_for_state(day), e) for e in ENTITIES])
+    return report_from(lake.silver(entity).read_for_state(day) for entity in ENTITIES)
+
+
+def _store_dated(lake: Lake, report: DataFrame, day: date) -> None:
+    dated_reports(lake).replace_days(report.withColumn("ds", F.lit(day)), [day], rebalance=False)
+
+
+def _publish_past_days(lake: Lake, days: Sequence[date]) -> None:
+    """Store the reports of ascending days, a few at a time.
+
+    Silver's own snapshot may have moved past them, so the state is carried from each few days to the
+    next. A long range then costs its length, where reading each day's whole history would cost its square.
+    """
+    carried: dict[Entity, tuple[date, DataFrame]] = {}
+
+    def history(entity: Entity, day: date) -> DataFrame:
+        if entity not in carried:
+            return lake.silver(entity).read_for_state(day)
+        taken, state = carried[entity]
+        return state.unionByName(lake.silver(entity).read(taken + ONE_DAY, day))
+
+    def store(day: date) -> None:
+        _store_dated(lake, report_from(history(entity, day) for entity in ENTITIES), day)
+
+    with Scratch(lake.spark, "reports") as scratch:
+        for number, few in enumerate(batched(days, MAX_CONCURRENT_JOBS)):
+            for entity in ENTITIES if number else ():
+                carried[entity] = few[0], scratch.keep(deciding_rows(history(entity, few[0]), entity))
+            run_for_each(lake.spark, store, few)

@@ -6,23 +6,21 @@ yesterday's departments. Here a reader pins a version and sees exactly that, for
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from varve.concurrency import run_for_each
+from varve.concurrency import run_for_each, run_together
 from varve.days import Day, parse_day
 from varve.entities import Entity
 from varve.errors import OutOfOrder
-from varve.jobs.guard import MAX_MISSING_SHARE
-from varve.jobs.merge import compared
-from varve.jobs.reports import ENTITIES
-from varve.operators.budgets import department_stats
-from varve.operators.state import state_on
+from varve.jobs.comparison import compared
+from varve.jobs.holds import MAX_MISSING_SHARE, held_back_days, hold_back
+from varve.jobs.reports import ENTITIES, report_from
+from varve.operators.state import deciding_rows, state_on
 from varve.sources.frames import conform
 from varve.sources.lake import Lake
 from varve.sources.stamps import with_fingerprint
@@ -31,26 +29,24 @@ from varve.sources.versioned import MAX_PATCHES, Tables, Version, VersionedStore
 
 @dataclass(frozen=True)
 class Progress:
-    """How far an entity has come in a version. Days are text, and empty where there is none.
+    """How far an entity has come in a version.
 
     Attributes:
-        taken_over: the last day that lies in the lake's plain silver.
-        reached: the last day that was merged.
+        reached: the last day that was merged, as text; empty if there is none.
         n_live: the live keys after that day.
-        n_deleted: the keys that it deleted.
     """
 
-    taken_over: str
     reached: str
     n_live: int
-    n_deleted: int = 0
+
+
+Staged = tuple[Tables, Progress]
 
 
 class PinnedVersion:
-    """Silver and gold as of one version. Later commits and rollbacks do not change it."""
+    """Silver and gold as of one version. Nothing but erasure changes what it gives."""
 
-    def __init__(self, lake: Lake, store: VersionedStore, version: Version):
-        self._lake = lake
+    def __init__(self, store: VersionedStore, version: Version):
         self._store = store
         self.version = version
         self.action: str = version.note["action"]
@@ -63,10 +59,7 @@ class PinnedVersion:
         return parse_day(newest) if newest else None
 
     def history(self, entity: Entity) -> DataFrame:
-        silver, taken_over = self._lake.silver(entity), self.progress[entity].taken_over
-        rows = silver.read(until=parse_day(taken_over)) if taken_over else silver.read_days([])
-        changes = self.version.tables.get(_changes_of(entity))
-        return rows.unionByName(self._store.read(changes)) if changes else rows
+        return self._store.read(self.version.tables[_history_of(entity)])
 
     def state(self, entity: Entity) -> DataFrame:
         return state_on(self._store.read(self.version.tables[entity.name]), entity)
@@ -76,7 +69,7 @@ class PinnedVersion:
 
 
 class TransactionalLake:
-    """Versions of silver and gold, which take over from the lake's plain silver when first opened.
+    """Versions of silver and gold. The first is a copy of the lake's plain silver, made when needed.
 
     A commit writes only the day's changes and the report; all older parts are shared with earlier
     versions. An entity's state is one part with the latest days' changes on top, folded in now and then.
@@ -89,87 +82,102 @@ class TransactionalLake:
     def pin(self, number: int | None = None) -> PinnedVersion:
         """A version to read from; the latest by default."""
         version = self._store.latest() if number is None else self._store.version(number)
-        return self._pinned(version) if version else self._open()
+        return PinnedVersion(self._store, version) if version else self._open()
 
     def versions(self) -> list[PinnedVersion]:
-        return [self._pinned(version) for version in self._store.versions()]
+        return [PinnedVersion(self._store, version) for version in self._store.versions()]
+
+    def holds(self, entity: Entity) -> bool:
+        """Whether there is a version with the entity's history."""
+        latest = self._store.latest()
+        return latest is not None and _history_of(entity) in latest.tables
 
     def pending(self) -> dict[date, list[Entity]]:
-        """For each day in ascending order, the entities with a load newer than their history."""
+        """For each day in ascending order, the entities with a new load that was not held back."""
         progress = self.pin().progress
-        loaded = run_for_each(self._lake.spark, lambda entity: self._lake.bronze(entity).days(), ENTITIES)
-        pending: dict[date, list[Entity]] = {}
-        for entity, days in zip(ENTITIES, loaded):
-            for day in days:
-                if str(day) > progress[entity].reached:
-                    pending.setdefault(day, []).append(entity)
-        return dict(sorted(pending.items()))
 
-    def commit_pending(self, max_deleted: Fraction = MAX_MISSING_SHARE) -> None:
-        """Commit every pending day, and roll back one that deleted too much of an entity.
+        def new_days(entity: Entity) -> set[date]:
+            days = {day for day in self._lake.bronze(entity).days() if str(day) > progress[entity].reached}
+            return days - held_back_days(self._lake, entity, days)
 
-        The bad day stays on record as a version, for finding out what went wrong.
-        """
+        days = dict(zip(ENTITIES, run_for_each(self._lake.spark, new_days, ENTITIES)))
+        return {day: [e for e in ENTITIES if day in days[e]] for day in sorted(set().union(*days.values()))}
+
+    def commit_pending(self, max_deleted: Fraction = MAX_MISSING_SHARE) -> None:
+        """Commit every pending day."""
         for day, entities in self.pending().items():
-            before, after = self.pin(), self.commit_day(day, entities)
-            if any(after.progress[e].n_deleted > max_deleted * before.progress[e].n_live for e in entities):
-                self.roll_back(before.version.number)
+            self.commit_day(day, entities, max_deleted)
 
-    def commit_day(self, day: Day, entities: Sequence[Entity]) -> PinnedVersion:
-        """Merge the entities' bronze loads of a day and rebuild the report, all or nothing."""
+    def commit_day(
+        self, day: Day, entities: Sequence[Entity], max_deleted: Fraction = MAX_MISSING_SHARE
+    ) -> PinnedVersion:
+        """Merge the entities' bronze loads of a day and rebuild the report, all or nothing.
+
+        A load that deletes more than ``max_deleted`` of its entity is held back before anything is
+        published, and counts as never delivered. If that leaves no load, there is no new version.
+        """
         day, parent = parse_day(day), self.pin()
         if any(str(day) <= parent.progress[entity].reached for entity in entities):
             raise OutOfOrder(f"version {parent.version.number} already covers {day}")
-        staged = run_for_each(self._lake.spark, lambda e: self._stage_day(parent, e, day), entities)
-        return self._commit(parent, "merge", dict(zip(entities, staged)))
+        staged = run_for_each(
+            self._lake.spark, lambda entity: self._stage_day(parent, entity, day, max_deleted), entities
+        )
+        accepted = {entity: own for entity, own in zip(entities, staged) if own}
+        return self._commit(parent, "merge", accepted) if accepted else parent
 
     def roll_back(self, number: int) -> PinnedVersion:
         """Commit an earlier version's content again. No data is written, and none is lost."""
         target = self._store.version(number)
         note = {**target.note, "action": "rollback"}
-        return self._pinned(self._store.commit(self._store.latest(), target.tables, **note))
+        return PinnedVersion(self._store, self._store.commit(self._store.latest(), target.tables, **note))
 
     def _open(self) -> PinnedVersion:
         staged = run_for_each(self._lake.spark, self._stage_plain_silver, ENTITIES)
         return self._commit(None, "open", dict(zip(ENTITIES, staged)))
 
-    def _stage_plain_silver(self, entity: Entity) -> tuple[Tables, Progress]:
+    def _stage_plain_silver(self, entity: Entity) -> Staged:
         silver = self._lake.silver(entity)
-        state = [self._store.stage(state_on(silver.read_for_state(), entity))]
-        last_day = str(silver.last_day() or "")
-        return {entity.name: state}, Progress(last_day, last_day, self._store.read(state).count())
-
-    def _stage_day(self, parent: PinnedVersion, entity: Entity, day: date) -> tuple[Tables, Progress]:
-        tables, before = parent.version.tables, parent.progress[entity]
-        load, schema = self._lake.bronze(entity).read_days([day]), self._lake.silver(entity).schema
-        with compared(self._store.read(tables[entity.name]), load, entity, day) as (changed, _):
-            part = self._store.stage(conform(with_fingerprint(changed, entity), schema))
-
-        state, changes = [*tables[entity.name], part], [*tables.get(_changes_of(entity), []), part]
+        history = [self._store.stage(silver.read())]
+        state = [self._store.stage(deciding_rows(self._store.read(history), entity))]
+        progress = Progress(str(silver.last_day() or ""), state_on(self._store.read(state), entity).count())
+        return {entity.name: state, _history_of(entity): history}, progress
+
+    def _stage_day(
+        self, parent: PinnedVersion, entity: Entity, day: date, max_deleted: Fraction
+    ) -> Staged | None:
+        lake, tables = self._lake, parent.version.tables
+        load, quarantine = lake.bronze(entity).read_days([day]), lake.quarantined_rows(entity)
+        with compared(self._store.read(tables[entity.name]), load, entity, day) as comparison:
+            counts = comparison.counts()
+            if counts.deletes_more_than(max_deleted):
+                hold_back(lake, entity, day, counts.n_deleted)
+                return None
+            changed = conform(with_fingerprint(comparison.changed, entity), lake.silver(entity).schema)
+            part, _ = run_together(
+                lake.spark,
+                lambda: self._store.stage(changed),
+                lambda: quarantine.replace_days(comparison.set_aside, [day], rebalance=False),
+            )
+
+        state, history = [*tables[entity.name], part], [*tables[_history_of(entity)], part]
         if len(state[1:]) > MAX_PATCHES:
-            state = [self._store.stage(state_on(self._store.read(state), entity))]
-
-        n = Counter(dict(self._store.read([part]).groupBy("change_kind").count().collect()))
-        n_live = before.n_live + n["added"] - n["deleted"]
-        after = replace(before, reached=str(day), n_live=n_live, n_deleted=n["deleted"])
-        return {entity.name: state, _changes_of(entity): changes}, after
+            state = [self._store.stage(deciding_rows(self._store.read(state), entity))]
+        progress = Progress(str(day), counts.n_added + counts.n_modified + counts.n_unchanged)
+        return {entity.name: state, _history_of(entity): history}, progress
 
     def _commit(
-        self, parent: PinnedVersion | None, action: str, staged: Mapping[Entity, tuple[Tables, Progress]]
+        self, parent: PinnedVersion | None, action: str, staged: Mapping[Entity, Staged]
     ) -> PinnedVersion:
         """Add the report to what was staged for some entities, and publish it all on top of ``parent``."""
         tables, progress = (dict(parent.version.tables), dict(parent.progress)) if parent else ({}, {})
         for entity, (own_tables, own_progress) in staged.items():
             tables |= own_tables
             progress[entity] = own_progress
-        states = [state_on(self._store.read(tables[entity.name]), entity) for entity in ENTITIES]
-        tables["report"] = [self._store.stage(department_stats(*states))]
+        report = report_from(self._store.read(tables[entity.name]) for entity in ENTITIES)
+        tables["report"] = [self._store.stage(report)]
         note = {"action": action, "progress": {entity.name: asdict(p) for entity, p in progress.items()}}
-        return self._pinned(self._store.commit(parent and parent.version, tables, **note))
-
-    def _pinned(self, version: Version) -> PinnedVersion:
-        return PinnedVersion(self._lake, self._store, version)
+        return PinnedVersion(self._store, self._store.commit(parent and parent.version, tables, **note))
 
 
-def _changes_of(entity: Entity) -> str:
-    return f"{entity.name}_changes"
+def _history_of(entity: Entity) -> str:
+    return f"{entity.name}_history"

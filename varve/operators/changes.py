@@ -16,7 +16,8 @@ from varve.days import ONE_DAY
 from varve.entities import Entity
 from varve.functions.calendar import next_load_day, previous_load_day
 from varve.functions.compare import any_differs, differing_columns
-from varve.operators.state import last_versions, state_on, states_side_by_side, timeline
+from varve.operators.skew import look_up
+from varve.operators.state import last_versions, state_on, states_side_by_side, timeline, versions
 
 
 def pair_up(old: DataFrame, new: DataFrame, on: Sequence[str], how: str = "full") -> DataFrame:
@@ -76,6 +77,29 @@ def changes_between_loads(
     return classify(pairs.where("ds IS NOT NULL"), entity, compared)
 
 
+def change_outlines(loads: DataFrame, entity: Entity, load_days: Sequence[date]) -> DataFrame:
+    """The changes between loads as told by fingerprints, so that no attribute is shuffled.
+
+    Each side of a change is a row that points to its load row, by ``row_id`` and ``_loaded_on``. Of the
+    rows of one key and day the last counts. ``loads`` has ``row_hash`` and ``ds_first``.
+    """
+    outlines = versions(loads.select(*entity.key, "row_id", "row_hash", "ds_first", "ds"), entity)
+    changed = changes_between_loads(outlines.withColumn("_day", F.col("ds")), entity, load_days, ["row_hash"])
+    sides = changed.select("*", F.explode(F.expr("map('old', old, 'new', new)")).alias("_side", "_row"))
+    return sides.where("_row IS NOT NULL").select(
+        *entity.key, "ds_first", "ds", "_side", "_row.row_id", F.col("_row._day").alias("_loaded_on")
+    )
+
+
+def outlined_changes(loads: DataFrame, outlines: DataFrame, entity: Entity) -> DataFrame:
+    """Fetch the rows that ``change_outlines`` point to, and classify the pairs by their values."""
+    rows = loads.select("row_id", *entity.columns, F.col("ds").alias("_loaded_on"))
+    values = F.struct("row_id", *entity.attributes)
+    sides = [F.first(F.when(F.col("_side") == side, values), True).alias(side) for side in ("old", "new")]
+    fetched = look_up(rows, outlines, [*entity.key, "_loaded_on", "row_id"])
+    return classify(fetched.groupBy(*entity.key, "ds_first", "ds").agg(*sides), entity)
+
+
 def history_rows(changed: DataFrame) -> DataFrame:
     """Flatten classified pairs into rows of a history. A tombstone keeps the last values."""
     values = _last_values(changed.schema["new"].dataType.names)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.entities import Entity
-from varve.functions.compare import any_differs
 from varve.operators.changes import classify, deletion_day, history_rows
 from varve.operators.skew import look_up
 from varve.operators.state import LIVE, has_key
@@ -22,26 +21,40 @@ from varve.sources.stamps import with_fingerprint
 
 
 def unsettled_keys(history: DataFrame, load: DataFrame, entity: Entity) -> DataFrame:
-    """The keys that the load may change, and those that it repeats; these have a ``kept_row_id``."""
+    """The keys that the load may change, and those that it repeats; these have a ``kept_row_id``.
+
+    All other keys are folded into one row with a null key, so that ``n_keys`` adds up to the load's.
+    A missing fingerprint settles nothing.
+    """
     history, load = with_fingerprint(history, entity), with_fingerprint(load, entity)
-    repeated = F.col("n_loaded") > 1
+    settled = "(old IS NULL AND new IS NULL) OR (old.row_hash = new.row_hash AND n_loaded = 1)"
     return (
-        _load_beside_state(history, load, entity, ["row_hash"])
-        .where(any_differs(["row_hash"]) | repeated)
-        .select(*entity.key, F.when(repeated, F.col("new.row_id")).alias("kept_row_id"))
+        _pairs(_stacked(history, load, entity, ["row_hash"]), entity, ["row_hash"])
+        .groupBy(
+            *[F.expr(f"IF({settled}, NULL, `{name}`) AS `{name}`") for name in entity.key],
+            F.expr("IF(n_loaded > 1, new.row_id, NULL) AS kept_row_id"),
+        )
+        .agg(F.count("new").alias("n_keys"))
     )
 
 
-def daily_changes(
-    history: DataFrame, load: DataFrame, entity: Entity, day: date, unsettled: DataFrame | None = None
-) -> DataFrame:
-    """The rows that turn the history's state into the load of ``day``, with one row per key on each side.
+def unsettled_rows(history: DataFrame, load: DataFrame, entity: Entity, unsettled: DataFrame) -> DataFrame:
+    """The whole rows of the ``unsettled_keys`` on both sides, and the load's rows without a key.
+
+    The load's rows are marked as ``_loaded``.
+    """
+    wanted = unsettled.where(has_key(entity)).select(*entity.key, "kept_row_id", F.lit(True).alias("_wanted"))
+    rows = look_up(_stacked(history, load, entity, entity.attributes), wanted, entity.key, "left")
+    return rows.where(f"_wanted OR (_loaded AND NOT {has_key(entity)})").drop("_wanted")
+
 
-    Args:
-        unsettled: the ``unsettled_keys``, to look at no others. The values have the last word, so a
-            fingerprint from before a change of the description costs time but gives no false change.
+def daily_changes(rows: DataFrame, entity: Entity, day: date) -> DataFrame:
+    """From ``unsettled_rows`` to the rows that turn the state into the load, one per key.
+
+    The values have the last word, so a fingerprint from before a change of the description costs time
+    but gives no false change.
     """
-    pairs = _load_beside_state(history, load, entity, entity.attributes, unsettled).drop("n_loaded")
+    pairs = _pairs(rows, entity, entity.attributes).drop("n_loaded")
     dates = {"ds": F.lit(day), "ds_first": F.coalesce("old.ds_first", F.lit(day))}
     return history_rows(classify(pairs, entity).withColumns(dates))
 
@@ -50,19 +63,22 @@ def differences_with_ties(history: DataFrame, load: DataFrame, entity: Entity) -
     """Where the load differs from the current rows, if every row of a repeated key takes part.
 
     There is one row with a ``change_kind`` per key and ``ds_first`` of its current rows. Its
-    ``shared_hash`` is the fingerprint of all those rows, or null if they differ among themselves.
+    ``shared_hash`` is the fingerprint of all those rows, or null if they differ or lack one.
     """
     key = entity.key
     history, load = (with_fingerprint(rows.where(has_key(entity)), entity) for rows in (history, load))
-    stored = history.select(*key, "ds", "ds_first", F.expr(f"IF({LIVE}, row_hash, NULL) AS row_hash"))
+    live_hash = F.expr(f"IF({LIVE}, row_hash, NULL) AS row_hash")
+    stored = history.select(*key, "ds", "ds_first", live_hash, F.expr(LIVE).alias("live"))
+    loaded = load.select(*key, "row_hash", F.lit(True).alias("live"))
     shared_hash = F.expr("""
-        IF(min(row_hash.high) = max(row_hash.high) AND min(row_hash.low) = max(row_hash.low),
+        IF(min(row_hash.high) = max(row_hash.high) AND min(row_hash.low) = max(row_hash.low)
+               AND count(row_hash) = count_if(live),
            struct(min(row_hash.high) AS high, min(row_hash.low) AS low), NULL)""")
     # The load's rows of a key form the group without a day.
     groups = (
-        stored.unionByName(load.select(*key, "row_hash"), allowMissingColumns=True)
+        stored.unionByName(loaded, allowMissingColumns=True)
         .groupBy(*key, "ds", "ds_first")
-        .agg(shared_hash.alias("shared_hash"), F.expr("count(row_hash) > 0 AS live"))
+        .agg(shared_hash.alias("shared_hash"), F.bool_or("live").alias("live"))
     )
     of_key = Window.partitionBy(*key)
     facts = {
@@ -105,25 +121,25 @@ def changes_with_ties(
     return distinct.withColumn("ds", F.lit(day)).withColumn("ds_deleted", deletion_day())
 
 
-def _load_beside_state(
-    history: DataFrame, load: DataFrame, entity: Entity, columns: Sequence[str], only: DataFrame | None = None
-) -> DataFrame:
+def _stacked(history: DataFrame, load: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    shared = ["row_id", *entity.key, *columns, "ds"]
+    stored = history.select(*shared, F.lit(False).alias("_loaded"), "ds_first", "ds_deleted")
+    return stored.unionByName(load.select(*shared, F.lit(True).alias("_loaded")), allowMissingColumns=True)
+
+
+def _pairs(rows: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
     """Pair each key's state with its last load row, and count its load rows in ``n_loaded``.
 
     One aggregation of both sides takes the place of a full outer join, which could not split a hot key.
     """
     values = ", ".join(f"`{name}`" for name in ("row_id", *columns))
-    stored = history.select(
-        *entity.key,
-        F.expr(f"IF({LIVE}, struct({values}, ds_first), NULL) AS old"),
-        F.expr("struct(ds, row_id) AS _version"),
-    )
-    loaded = load.select(*entity.key, F.expr(f"struct({values}) AS new"))
-    rows = stored.unionByName(loaded, allowMissingColumns=True).where(has_key(entity))
-    if only is not None:
-        rows = look_up(rows, only.select(*entity.key), entity.key, "left_semi")
-    return rows.groupBy(*entity.key).agg(
-        F.expr("max_by(old, _version) AS old"),
-        F.expr("max_by(new, new.row_id) AS new"),
-        F.expr("count(new) AS n_loaded"),
+    state = f"IF({LIVE}, struct({values}, ds_first), NULL)"
+    return (
+        rows.where(has_key(entity))
+        .groupBy(*entity.key)
+        .agg(
+            F.expr(f"max_by({state}, IF(_loaded, NULL, struct(ds, row_id))) AS old"),
+            F.expr(f"max_by(struct({values}), IF(_loaded, row_id, NULL)) AS new"),
+            F.count_if("_loaded").alias("n_loaded"),
+        )
     )

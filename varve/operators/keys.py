@@ -30,11 +30,14 @@ def contested_rows(loads: DataFrame, repeated: DataFrame, entity: Entity) -> Dat
 
     Copies of a row are folded into one with ``n_copies``. ``kept_row_id`` is null for a null key.
     """
-    rows = loads.select("row_id", *entity.columns, "ds")
-    keyless = rows.where(f"NOT {has_key(entity)}")
-    rivals = look_up(rows.where(has_key(entity)), repeated, [*entity.key, "ds"])
-    contested = rivals.unionByName(keyless, allowMissingColumns=True)
-    return contested.groupBy(*contested.columns).agg(F.count("*").alias("n_copies"))
+    marked = look_up(loads.select("row_id", *entity.columns, "ds"), repeated, [*entity.key, "ds"], "left")
+    return with_copies_folded(marked.where(f"kept_row_id IS NOT NULL OR NOT {has_key(entity)}"), entity)
+
+
+def with_copies_folded(contested: DataFrame, entity: Entity) -> DataFrame:
+    """Rows with a ``kept_row_id``, each once and with its ``n_copies``."""
+    distinct = contested.groupBy("row_id", *entity.columns, "ds", "kept_row_id")
+    return distinct.agg(F.count("*").alias("n_copies"))
 
 
 def winning_rows(loads: DataFrame, repeated: DataFrame, entity: Entity) -> DataFrame:

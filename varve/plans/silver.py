@@ -111,7 +111,7 @@ def late_load_splice(spark: SparkSession, data_dir: str, day: Day = "2024-12-23"
     lake = Extract(spark, data_dir).trial_lake(loads=True, history=True)
     rewritten = []
     with suppress(MissingLoad):
-        rewritten = late.splice_day(lake, "employee", day)
+        rewritten = late.splice_day(lake, "employee", day, always_revert=True)
     return lake.silver(EMPLOYEE).read_days(rewritten).select(*EMPLOYEE.columns, "ds", "change_kind")
 
 

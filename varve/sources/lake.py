@@ -16,7 +16,7 @@ from varve.sources.history_table import HistoryTable
 from varve.sources.landing import LandingZone
 from varve.sources.ledger import Ledger
 from varve.sources.location import Location
-from varve.sources.stamps import stamp_load, with_fingerprint
+from varve.sources.stamps import fill_fingerprints, stamp_load
 from varve.sources.tables import DayTable
 from varve.sources.versioned import VersionedStore
 
@@ -111,7 +111,7 @@ class Lake:
         marks = {"change_kind": "string", "erased": "boolean"}
         schema = {"row_id": "bigint", **entity.schema, **marks, **_STAMPS}
         kind = partial(HistoryTable, snapshot=self._folder(self._layer("state") / "snapshots", entity))
-        return self._main_table("silver", entity, schema, with_fingerprint, kind)
+        return self._main_table("silver", entity, schema, fill_fingerprints, kind)
 
     def quarantined_history(self, entity: Entity) -> DayTable:
         """The history rows that compaction took out because they have no key."""

@@ -1,4 +1,4 @@
-"""The lasting record of which days a catch-up has started and finished."""
+"""The lasting record of which days were started, finished or held back, and of each run."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from varve.days import parse_day
-from varve.sources.frames import ddl, no_rows
+from varve.sources.frames import Schema, ddl, no_rows
 from varve.sources.location import Location
 
 SCHEMA = {
@@ -19,14 +19,22 @@ SCHEMA = {
     "n_deleted": "bigint",
     "n_unchanged": "bigint",
 }
+RUN_SCHEMA = {
+    "run_no": "bigint",
+    "ds": "date",
+    "outcome": "string",
+    **dict.fromkeys(["n_valid", "n_invalid", "n_added", "n_modified", "n_deleted"], "bigint"),
+}
 
 
 class Ledger:
-    """One small file when a day is started and one when it is finished; neither is ever changed."""
+    """A small file for each thing that happened to a day. None is ever changed."""
 
     def __init__(self, location: Location):
         self._started = location / "started"
         self._finished = location / "finished"
+        self._holds = location / "holds"
+        self._runs = location / "runs"
 
     def start(self, day: date) -> None:
         marker = self._started / str(day)
@@ -44,8 +52,37 @@ class Ledger:
         )
         return started - finished
 
+    def hold_back(self, day: date, signature: str) -> None:
+        """Note that the day's load, which ``signature`` tells from others, was refused."""
+        _append(self._holds / str(day), signature)
+
+    def release(self, day: date) -> None:
+        if (self._holds / str(day)).exists():
+            _append(self._holds / str(day), "")
+
+    def holds(self) -> dict[date, str]:
+        """The signature of the load that was last held back on each day, unless it was released."""
+        entries = {parse_day(day.name): file for day in self._holds.children() for file in day.children()}
+        return {day: signature for day, last in entries.items() if (signature := last.text())}
+
+    def record_run(self, day: date, outcome: str, counts: Mapping[str, int]) -> None:
+        record = {"run_no": len(self._runs.children()) + 1, "ds": str(day), "outcome": outcome, **counts}
+        _append(self._runs, json.dumps(record))
+
     def read(self) -> DataFrame:
-        spark = self._finished.spark
-        if not self._finished.exists():
-            return no_rows(spark, SCHEMA)
-        return spark.read.schema(ddl(SCHEMA)).json(self._finished.uri)
+        """The finished days of catch-ups."""
+        return _records(self._finished, SCHEMA)
+
+    def runs(self) -> DataFrame:
+        """The runs on files from the fixed path, numbered from 1. Counts that do not apply are null."""
+        return _records(self._runs, RUN_SCHEMA)
+
+
+def _append(folder: Location, text: str) -> None:
+    (folder / f"{len(folder.children()) + 1:08d}").create(text)
+
+
+def _records(folder: Location, schema: Schema) -> DataFrame:
+    if not folder.exists():
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(ddl(schema)).json(folder.uri)

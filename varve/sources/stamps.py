@@ -16,7 +16,14 @@ def with_fingerprint(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.withColumn("row_hash", fingerprint(entity.schema))
 
 
+def fill_fingerprints(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Like ``with_fingerprint``, but also for new rows that were stacked with stored ones."""
+    if "row_hash" not in rows.columns:
+        return with_fingerprint(rows, entity)
+    return rows.withColumn("row_hash", F.coalesce("row_hash", fingerprint(entity.schema)))
+
+
 def stamp_load(rows: DataFrame, entity: Entity) -> DataFrame:
     """Stamp the rows of a load as live and first seen on their own day."""
     stamps = {"ds_first": F.col("ds"), "ds_deleted": F.lit(None).cast("date")}
-    return with_fingerprint(rows, entity).withColumns(stamps)
+    return fill_fingerprints(rows, entity).withColumns(stamps)

@@ -14,7 +14,7 @@ from varve.streaming.runner import start
 
 
 def watch_landing(
-    lake: Lake, application: str, every: str | None = None, *, report: bool = False
+    lake: Lake, application: str, every: str | None = None, *, report: bool = False, guard: bool = False
 ) -> StreamingQuery:
     """Take the files of an application's entities in order of arrival.
 
@@ -24,6 +24,7 @@ def watch_landing(
 
     Args:
         report: also publish the gold report for each day that both of its entities have reached.
+        guard: hold back a load that deletes over a fifth of the keys.
     """
     zone = lake.landing(application)
     zone.inbox.make_folder()
@@ -39,12 +40,14 @@ def watch_landing(
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         arrived = {row.file_id for row in batch.distinct().collect()}
-        _take_deliveries(lake, application, arrived, report)
+        _take_deliveries(lake, application, arrived, report, guard)
 
     return start(lake, f"{application}_file_drop", files.select(number.alias("file_id")), apply_batch, every)
 
 
-def _take_deliveries(lake: Lake, application: str, file_ids: Collection[int], report: bool) -> None:
+def _take_deliveries(
+    lake: Lake, application: str, file_ids: Collection[int], report: bool, guard: bool
+) -> None:
     zone = lake.landing(application)
     entities = [entity for entity in lake.registry if entity.application == application]
     arrived = [delivery for delivery in zone.deliveries() if delivery.file_id in file_ids]
@@ -52,7 +55,7 @@ def _take_deliveries(lake: Lake, application: str, file_ids: Collection[int], re
         if not any(entity.owns(delivery.file_name) for entity in entities):
             zone.archive(delivery, "unregistered")
     chains = [
-        Chain(lake, entity, zone, [d for d in arrived if entity.owns(d.file_name)])
+        Chain(lake, entity, zone, [d for d in arrived if entity.owns(d.file_name)], guard)
         for entity in entities
     ]
     run_chains(lake, chains, report=report)
