@@ -91,12 +91,11 @@ def test_a_truncated_load_fails_its_check_before_it_is_merged(varve, lake, items
 
 def test_folders_of_earlier_runs_are_listed_but_not_removed(varve, lake, items, capsys):
     put_history(lake, [live(1, id="a")])
-    for number in range(1, 5):
+    for number in range(1, 6):
         assert varve(f"update-current {items} --date {day(number)}") == 0
     assert varve("superseded") == 0
-    (listed,) = map(Path, capsys.readouterr().out.split())
-    (oldest,) = lake.store("item_current").version(1).tables["current"]
-    assert listed.exists() and listed.name == oldest.folder
+    listed = {folder.name for folder in map(Path, capsys.readouterr().out.split()) if folder.exists()}
+    assert listed == {part.folder for part in lake.store("item_current").version(2).tables["current"]}
 
 
 def test_a_feed_of_changes_is_worked_off(varve, lake, items, tmp_path):

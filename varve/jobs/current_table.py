@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.days import ONE_DAY, Day, parse_day
 from varve.entities import Entity
+from varve.operators.skew import one_per
 from varve.operators.state import LIVE, last_versions
 from varve.sources.frames import conform, no_rows
 from varve.sources.lake import Lake
 
 
 class CurrentTable:
-    """Every merge is a version of its own, so a stopped merge leaves the table as it was."""
+    """Every merge is a version of its own, so a stopped merge leaves the table as it was.
+
+    A merge writes only its batch, as a patch. A deleted key stays as a row without values, which readers
+    do not see.
+    """
 
     def __init__(self, lake: Lake, entity: Entity | str):
         self._entity = lake.entity(entity)
@@ -23,12 +29,14 @@ class CurrentTable:
         self._store = lake.store(f"{self._entity.name}_current")
         stamps = {"ds_first": "date", "ds": "date", "last_action": "string"}
         self._schema = {**self._entity.schema, **stamps}
+        self._newest = partial(one_per, key=self._entity.key, highest=["ds"])
 
     def read(self) -> DataFrame:
         version = self._store.latest()
         if version is None:
             return no_rows(self._store.spark, self._schema)
-        return conform(self._store.read(version.tables["current"]), self._schema)
+        rows = self._store.read_upserted(version.tables["current"], self._newest)
+        return rows.where("last_action != 'delete'")
 
     def merge_until(self, day: Day) -> bool:
         """Merge the silver days after the last batch up to ``day``; False if they are in already."""
@@ -39,18 +47,19 @@ class CurrentTable:
             return False
         winners = last_versions(self._silver.read(since, day), self._entity)
         if parent is None:
-            merged = winners.where(LIVE).withColumn("last_action", F.lit("initial"))
+            first_batch = winners.where(LIVE).withColumn("last_action", F.lit("initial"))
+            parts = [self._store.stage(conform(first_batch, self._schema))]
         else:
-            merged = _upsert(self.read(), winners, self._entity)
-        current = self._store.stage(conform(merged, self._schema))
-        self._store.commit(parent, {"current": [current]}, until=str(day))
+            patch = conform(_patch(self.read(), winners, self._entity), self._schema)
+            parts = self._store.stage_upsert(parent.tables["current"], patch, self._newest)
+        self._store.commit(parent, {"current": parts}, until=str(day))
         self._store.discard_superseded()
         return True
 
 
-def _upsert(table: DataFrame, winners: DataFrame, entity: Entity) -> DataFrame:
-    """An anti join and a union, which unlike a full outer join need not shuffle for a small batch."""
+def _patch(table: DataFrame, winners: DataFrame, entity: Entity) -> DataFrame:
+    """The batch's rows with their ``last_action``. Of the table, nothing but keys and stamps is read."""
     present = table.select(*entity.key, F.lit("update").alias("last_action"))
-    written = winners.where(LIVE).join(present, entity.key, "left").fillna({"last_action": "insert"})
-    untouched = table.join(winners.select(*entity.key), entity.key, "left_anti")
-    return untouched.unionByName(written.select(*table.columns))
+    values = {name: F.when(F.expr(LIVE), F.col(name)) for name in entity.attributes}
+    action = F.expr(f"IF({LIVE}, coalesce(last_action, 'insert'), 'delete')")
+    return winners.join(present, entity.key, "left").withColumns({**values, "last_action": action})
