@@ -79,3 +79,20 @@ def test_a_familiar_fault_breaks_no_rule_and_a_common_one_gets_none(lake, n_null
     put_loads(lake, {1: with_null_pay(n_nulls_earlier), 2: sound_load(), 3: with_null_pay(12)}, CONTACT)
     checked = quality.check_learned_rules(lake, CONTACT)
     assert_rows(checked.where("column_name = 'pay' AND rule_name = 'not_null'"), ["broken"], verdicts)
+
+
+def test_faults_are_found_after_an_empty_day_and_among_thousands_of_values(lake):
+    sound = [[n, f"p{n:04}@x.example", f"G{n:04}", 100] for n in range(5000)]
+    faulty = [[n, email, f"X{n:04}", -1] if n < 40 else [n, email, *rest] for n, email, *rest in sound]
+    put_loads(lake, {1: sound, 2: sound[:4000], 3: [], 4: faulty}, CONTACT)
+    broken = quality.check_learned_rules(lake, CONTACT).where("broken")
+    found = [("grade", "known_value", 40), ("pay", "in_range", 40)]
+    assert_rows(broken, ["column_name", "rule_name", "n_failed"], found)
+
+
+def test_a_replaced_load_is_summarised_again(lake):
+    put_loads(lake, {1: zip("a"), 2: zip("a"), 3: zip("a")})
+    quality.summarise_new_loads(lake, ITEM)
+    put_loads(lake, {2: zip("abcdefgh"), 3: []})
+    assert quality.summarise_new_loads(lake, ITEM) == [day(2), day(3)]
+    assert_rows(quality.summaries(lake, ITEM).read(), ["ds", "n_rows"], [(day(1), 1), (day(2), 8)])

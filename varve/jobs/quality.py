@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from varve.concurrency import run_together
 from varve.days import Day, days_in_force, parse_day, parse_range
 from varve.entities import Entity, Field
-from varve.functions.calendar import mapped_day
+from varve.functions.calendar import mapped_day, on_days
 from varve.operators import keys, rules, sketches
+from varve.sources.frames import from_records
 from varve.sources.lake import Lake
 from varve.sources.scratch import materialize, written_out
 from varve.sources.tables import DayTable
@@ -45,7 +46,7 @@ def reference_results(lake: Lake, entity: Entity) -> DayTable:
 
 def summaries(lake: Lake, entity: Entity) -> DayTable:
     """Where ``summarise_new_loads`` stores its sketches."""
-    return lake.quality(entity, "summaries", sketches.DAILY_SUMMARY)
+    return lake.quality(entity, "summaries", {**sketches.DAILY_SUMMARY, "load_stamp": "string"})
 
 
 def check_loads(
@@ -105,23 +106,26 @@ def check_keys(lake: Lake, entity: Entity | str) -> DataFrame:
 
 
 def summarise_new_loads(lake: Lake, entity: Entity | str) -> list[date]:
-    """Store a small summary of each load that has none yet, reading no other; return their days."""
+    """Store a small summary of each load that is new or was replaced, reading no other; return their days."""
     entity = lake.entity(entity)
     bronze, stored = lake.bronze(entity), summaries(lake, entity)
-    days = sorted(set(bronze.days()) - set(stored.days()))
-    if days:
-        stored.replace_days(sketches.daily_summaries(bronze.read_days(days), entity), rebalance=False)
-    return days
+    summarised = dict(stored.read().select("ds", "load_stamp").collect())
+    stamps = {day: stamp for day, stamp in bronze.stamps().items() if stamp != summarised.get(day)}
+    if stamps:
+        records = [{"ds": day, "load_stamp": stamp} for day, stamp in stamps.items()]
+        stamped = from_records(lake.spark, records, {"ds": "date", "load_stamp": "string"})
+        fresh = sketches.daily_summaries(bronze.read_days(stamps), entity).join(stamped, "ds")
+        stored.replace_days(fresh, stamps, rebalance=False)
+    return sorted(stamps)
 
 
 def check_learned_rules(lake: Lake, entity: Entity | str, day: Day | None = None) -> DataFrame:
-    """Learn rules from the loads before ``day``, by default the newest, and check its load by them.
-
-    The load just before proposes the rules, and all earlier loads decide which of them hold.
-    """
+    """Learn rules from all loads before ``day``, by default the newest, and check its load by them."""
     entity = lake.entity(entity)
     bronze = lake.bronze(entity)
     day = parse_day(day or bronze.last_day() or date.max)
-    earlier_days = [loaded for loaded in bronze.days() if loaded < day]
-    candidates = rules.candidate_rules(bronze.read_days(earlier_days[-1:]), entity)
-    return rules.judge_against_earlier(rules.check_rules(bronze.read(until=day), candidates), day)
+    loads = bronze.read(until=day)
+    checked = rules.check_rules(loads, rules.candidate_rules(loads.where(~on_days([day])), entity))
+    if categories := [f.name for f in entity.fields if f.kind == "text" and not (f.personal or f.key)]:
+        checked = checked.unionByName(rules.check_known_values(loads, categories))
+    return rules.judge_against_earlier(checked, day)

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.concurrency import run_together
 from varve.entities import Entity, Field
 from varve.functions.values import ratio
 from varve.operators.reshape import cells
-from varve.operators.sketches import QUANTILE_ACCURACY, distinct_sketch, frequent_values
+from varve.operators.sketches import column_cardinality, usual_ranges
 
 # A rule is suggested only if no earlier load broke it in more than this share of its rows.
 MAX_USUAL_FAILURES = 0.1
-# A value or make-up is known if this share of the rows has it, so a rule lists 500 at most.
-KNOWN_SHARE = 0.002
+# A make-up is usual if this share of the rows has it.
+USUAL_SHARE = 0.002
 # Suggested ranges leave out this share of the values at either end.
 TAIL_SHARE = 0.01
 # How many standard errors a failure share may lie above the worst earlier one.
@@ -106,32 +107,64 @@ def check_reference(loads: DataFrame, column: str, targets: DataFrame, target_da
 
 
 def candidate_rules(earlier: DataFrame, entity: Entity) -> list[Rule]:
-    """Rules that earlier rows seem to keep, read off summaries of bounded size."""
-    texts = [field for field in entity.fields if field.kind == "text"]
-    watched = {f"make_up_{field.name}": _make_up(field.name) for field in texts}
-    watched |= {f"value_{f.name}": F.col(f.name) for f in texts if not (f.personal or f.key)}
-    known: dict[str, list[str]] = {}
-    for row in frequent_values(earlier, watched, KNOWN_SHARE).collect():
-        known.setdefault(row.column_name, []).append(row.field_value)
-    profile = _profile(earlier, entity)
+    """Rules that the earlier loads seem to keep. A few figures per column are all that is fetched."""
+    measures = {field.name: _measure(field) for field in entity.fields}
+    make_ups = {field.name: _make_up(field.name) for field in entity.fields if field.kind == "text"}
+    distinct = column_cardinality(earlier, entity).groupBy("column_name")
+    ranges = usual_ranges(earlier, measures, TAIL_SHARE).groupBy("column_name")
+    least_distinct, widest, usual_make_ups = run_together(
+        earlier.sparkSession,
+        lambda: dict(distinct.agg(F.min(ratio("approx_distinct", "n_filled"))).collect()),
+        lambda: dict(ranges.agg(F.struct(F.min("low"), F.max("high"))).collect()),
+        lambda: _usual_make_ups(earlier, make_ups) if make_ups else {},
+    )
 
     rules = []
     for field in entity.fields:
         name = field.name
         rules.append(_not_null(name))
-        if (profile[f"distinct_{name}"] or 0) >= 1 - MAX_USUAL_FAILURES:
+        if (least_distinct.get(name) or 0) >= 1 - MAX_USUAL_FAILURES:
             rules.append(_unique([name]))
-        if profile[f"low_{name}"] is not None:
-            rules.append(_bounded(field, profile[f"low_{name}"], profile[f"high_{name}"]))
-        if make_ups := sorted(known.get(f"make_up_{name}", [])):
-            statement = f"{name} is made of {' or '.join(make_ups)}"
-            rules.append(Rule("make_up", [name], _make_up(name).isin(make_ups), statement))
-        if values := sorted(known.get(f"value_{name}", [])):
-            statement = f"{name} is one of {len(values)} known values"
-            rules.append(Rule("known_value", [name], F.col(name).isin(values), statement))
+        if name in widest:
+            rules.append(_bounded(field, *widest[name]))
+        if usual := usual_make_ups.get(name):
+            statement = f"{name} is made of {' or '.join(usual)}"
+            rules.append(Rule("make_up", [name], make_ups[name].isin(usual), statement))
     return rules
 
 
+def check_known_values(loads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``check_rules``, for the rule that a column has only values which an earlier load had.
+
+    The values stay in Spark, however many they are. The first load has nothing to be compared with. If
+    only one other follows, its values that occur once tell how many new ones to expect (Good and Turing).
+    """
+    seen = cells(loads, columns).groupBy("ds", "column_name", "value").count()
+    first_seen = F.min("ds").over(Window.partitionBy("column_name", "value"))
+    is_new = F.isnotnull("value") & (F.col("ds") == first_seen)
+    column = Window.partitionBy("column_name")  # one row per day
+    n_failed = F.when(F.col("ds") > F.min("ds").over(column), F.col("n_new")).when(
+        F.count("*").over(column) == 2, F.col("n_single")
+    )
+    return (
+        seen.withColumn("is_new", is_new)
+        .groupBy("ds", "column_name")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.expr("sum(IF(is_new, count, 0)) AS n_new"),
+            F.expr("count_if(is_new AND count = 1) AS n_single"),
+        )
+        .select(
+            "ds",
+            "n_rows",
+            F.lit("known_value").alias("rule_name"),
+            "column_name",
+            F.format_string("%s has a value of an earlier load", "column_name").alias("statement"),
+            n_failed.alias("n_failed"),
+        )
+    )
+
+
 def judge_against_earlier(checked: DataFrame, day: date) -> DataFrame:
     """Keep the rules that held before ``day``, and say which of them its load has ``broken``.
 
@@ -190,20 +223,12 @@ def _make_up(name: str) -> Column:
     return F.expr(f"IF(`{name}` IS NULL, NULL, concat_ws('+', {', '.join(found)}))")
 
 
-def _profile(loads: DataFrame, entity: Entity) -> Row:
-    """Per column, the least share of distinct values in a load and the widest usual range."""
-    daily, overall = [], []
-    for field in entity.fields:
-        name = field.name
-        distinct = ratio(F.hll_sketch_estimate(distinct_sketch(name)), F.count("*"))
-        tails = F.percentile_approx(_measure(field), [TAIL_SHARE, 1 - TAIL_SHARE], QUANTILE_ACCURACY)
-        daily += [distinct.alias(f"distinct_{name}"), tails.alias(f"tails_{name}")]
-        overall += [
-            f"min(distinct_{name}) AS distinct_{name}",
-            f"min(tails_{name}[0]) AS low_{name}",
-            f"max(tails_{name}[1]) AS high_{name}",
-        ]
-    return loads.groupBy("ds").agg(*daily).selectExpr(*overall).first()
+def _usual_make_ups(loads: DataFrame, make_ups: Mapping[str, Column]) -> dict[str, list[str]]:
+    """For each column, those of the eight possible make-ups that are not rare."""
+    counts = cells(loads, make_ups).groupBy("column_name", "value").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("column_name"))
+    usual = counts.withColumn("share", share).where(F.col("share") >= USUAL_SHARE).groupBy("column_name")
+    return dict(usual.agg(F.sort_array(F.collect_list("value"))).collect())
 
 
 def _rows_with_repeated_values(loads: DataFrame, unique: dict[str, Sequence[str]]) -> DataFrame:

@@ -15,6 +15,8 @@ from varve.sources.stamps import with_fingerprint
 REGISTER_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+# The values in a bin of a histogram differ by about this share.
+BIN_WIDTH = 0.005
 # The sketches of all tasks are merged in this many groups first, and then into one.
 MERGE_GROUPS = 64
 
@@ -88,6 +90,27 @@ def quantiles(rows: DataFrame, group: str, value: str, percentiles: Sequence[int
     )
 
 
+def usual_ranges(loads: DataFrame, measures: Mapping[str, Column], tail_share: float) -> DataFrame:
+    """Per day and ``column_name``, a ``low`` and ``high`` with at most ``tail_share`` of the values beyond.
+
+    They are read off a histogram with bins of equal relative width, whose counts simply add up.
+    """
+    numbers = loads.select("ds", *[value.cast("double").alias(name) for name, value in measures.items()])
+    values = numbers.unpivot("ds", list(measures), "column_name", "value").dropna()
+    bin_no = F.signum("value") * F.ceil(F.log1p(F.abs("value")) / BIN_WIDTH)
+    column = Window.partitionBy("ds", "column_name")
+    n_up_to, n_values = F.sum("n").over(column.orderBy("bin_no")), F.sum("n").over(column)
+    in_body = (n_up_to > n_values * tail_share) & (n_up_to - F.col("n") < n_values * (1 - tail_share))
+    return (
+        values.groupBy("ds", "column_name", bin_no.alias("bin_no"))
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("in_body", in_body)
+        .where("in_body")
+        .groupBy("ds", "column_name")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+
+
 def frequent_values(rows: DataFrame, watched: Mapping[str, Column], share: float) -> DataFrame:
     """The values of each watched text that about ``share`` of all rows or more have.
 

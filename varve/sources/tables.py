@@ -83,6 +83,12 @@ class DayTable:
     def last_day(self) -> date | None:
         return max(self.days(), default=None)
 
+    def stamps(self) -> dict[date, str]:
+        """For each day, a text that changes whenever the day is written. Only folders are looked at."""
+        folders = {day: self._folder(day) for day in self._stored_days()}
+        written = {day: f"{folder.any_child()} {folder.n_bytes()}" for day, folder in folders.items()}
+        return dict.fromkeys(self.days(), "base") | written
+
     def has_day(self, day: date) -> bool:
         if self._folder(day).exists():
             return True
