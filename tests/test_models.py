@@ -5,8 +5,10 @@ from collections import defaultdict
 from datetime import date
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests import items
 from tests.results import records, rows_of
 from varve.hr import EMPLOYEE
 from varve.operators import models
@@ -79,3 +81,13 @@ def test_every_odd_employee_gets_a_risk_and_the_true_outcome(spark, extracts):
     rows = estimates.attrition_risk_model(spark, extracts["odd"]).collect()
     assert sorted((row.employee_id, row.has_left) for row in rows) == sorted(outcomes)
     assert all(0 <= row.risk <= 1 for row in rows)
+
+
+def test_a_history_shorter_than_the_horizon_still_teaches_the_rate_of_leaving(spark):
+    titles = {str(n): "Temp" if n < 100 else "Clerk" for n in range(200)}
+    hired = [items.live(1, employee_id=key, job_title=title) for key, title in titles.items()]
+    left = [items.gone(31, employee_id=str(n)) for n in [*range(10), 100]]
+    risks = models.attrition_risks(items.history(spark, EMPLOYEE, hired + left), items.day(31), 180).collect()
+    by_title = {titles[row.employee_id]: row.risk for row in risks}
+    assert by_title["Temp"] == pytest.approx(1 - math.exp(-0.1 * 180 / 30), abs=0.1)
+    assert 0 < by_title["Clerk"] < by_title["Temp"] / 2

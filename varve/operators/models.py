@@ -11,12 +11,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.hr import EMPLOYEE
 from varve.operators.skew import look_up
-from varve.operators.state import LIVE, versions
+from varve.operators.state import LIVE, timeline, versions
 from varve.sources.scratch import materialize
 
 # The words of job titles are hashed into this many features.
@@ -68,32 +68,49 @@ def expected_salaries(employees: DataFrame, day: date) -> DataFrame:
 def attrition_risks(history: DataFrame, day: date, horizon_days: int) -> DataFrame:
     """Give everybody who is live on ``day`` the ``risk`` of being deleted within the horizon.
 
-    A logistic regression learns from those who were live one horizon earlier, whose outcome is known
-    by ``day``. ``has_left`` is what happened afterwards; it is there to judge the risk by.
+    A Poisson regression learns the rate of leaving from all time at risk up to ``day``, so the history may
+    be shorter than the horizon. ``has_left`` is what happened afterwards; it is there to judge the risk by.
     """
-    horizon = timedelta(days=horizon_days)
-
-    def outlook(start: date) -> Column:
-        features = F.struct("job_title", _tenure(F.lit(start)).alias("tenure"))
-        state = F.max_by(F.when(F.expr(LIVE), features), F.when(F.col("ds") <= start, F.col("ds")))
-        within = (F.col("ds") > start) & (F.col("ds") <= start + horizon)
-        return state.withField("has_left", F.bool_or(within & ~F.expr(LIVE)))
-
-    staff = materialize(
+    stints = materialize(
         versions(history, EMPLOYEE)
-        .groupBy("employee_id")
-        .agg(outlook(day - horizon).alias("past"), outlook(day).alias("present"))
+        .select(
+            "employee_id",
+            "job_title",
+            "hire_date",
+            "ds",
+            "ds_deleted",
+            F.lead("ds").over(timeline(EMPLOYEE)).alias("ends"),
+            F.min(F.expr(f"IF({LIVE}, NULL, ds)"))
+            .over(Window.partitionBy("employee_id").orderBy(F.desc("ds")))
+            .alias("leaves"),
+        )
+        .where(F.expr(LIVE) & (F.col("ds") <= day))
     )
-    groups = materialize(
-        staff.where("past IS NOT NULL")
-        .select("past.*")
-        .groupBy(*_GROUP)
-        .agg(F.count("*").alias("weight"), F.avg(F.col("has_left").cast("int")).alias("label"))
+    predict = _fit(materialize(_time_at_risk(stints, day, horizon_days)), "poisson", ATTRITION_PENALTY)
+    present = stints.where(F.isnull("ends") | (F.col("ends") > day)).withColumn("tenure", _tenure(F.lit(day)))
+    return predict(present).select(
+        "employee_id",
+        F.round(1 - F.exp(-F.zeroifnull("prediction")), 6).alias("risk"),
+        (F.datediff("leaves", F.lit(day)) <= horizon_days).eqNullSafe(True).alias("has_left"),
+    )
+
+
+def _time_at_risk(stints: DataFrame, day: date, horizon_days: int) -> DataFrame:
+    """Per title and tenure, the horizons lived up to ``day`` as ``weight``, and the deletions per horizon.
+
+    Tenure grows during a long stint, so it is counted in pieces of one horizon.
+    """
+    end = F.least("ends", F.lit(day))
+    starts = F.sequence("ds", F.date_sub(end, 1), F.lit(timedelta(days=horizon_days)))
+    days_left = F.datediff(end, "start")
+    weight = F.sum(F.least(days_left, F.lit(horizon_days))) / horizon_days
+    n_deleted = F.count_if((F.col("leaves") == end) & (days_left <= horizon_days))
+    return (
+        stints.where(F.col("ds") < day)
+        .withColumn("start", F.explode(starts))
+        .groupBy("job_title", _tenure(F.col("start")).alias("tenure"))
+        .agg(weight.alias("weight"), (n_deleted / weight).alias("label"))
     )
-    predict = _fit(groups, "binomial", ATTRITION_PENALTY)
-    present = staff.where("present IS NOT NULL").select("employee_id", "present.*")
-    risk = F.round(F.zeroifnull("prediction"), 6)
-    return predict(present).select("employee_id", risk.alias("risk"), "has_left")
 
 
 def _tenure(day: Column) -> Column:
