@@ -10,6 +10,7 @@ import pytest
 
 from tests.items import ITEM, day, gone, live, put_history, put_loads, stored_files
 from tests.results import assert_rows, rows_of
+from varve.hr import EMPLOYEE
 from varve.jobs import maintenance, privacy
 from varve.jobs.catch_up import catch_up
 from varve.jobs.current_table import CurrentTable
@@ -18,6 +19,7 @@ from varve.jobs.ingest import ingest_day
 from varve.jobs.merge import rebuild_history
 from varve.jobs.migrate import migrate
 from varve.operators.audits import integrity_faults
+from varve.plans.upkeep import history_repair
 from varve.sources.versioned import VersionedStore
 
 
@@ -46,6 +48,27 @@ def test_a_repaired_history_passes_the_audit_and_keeps_its_values(lake):
     )
 
 
+def test_the_repaired_odd_history_passes_the_audit(spark, extracts):
+    assert integrity_faults(history_repair(spark, extracts["odd"]), EMPLOYEE).isEmpty()
+
+
+def test_a_start_before_the_first_version_survives_a_repair_only_if_its_days_expired(lake):
+    put_history(lake, [live(3, id="expired"), live(5, id="wrong")])
+    maintenance.repair(lake, ITEM, cutoff=day(4))
+    assert_rows(lake.silver(ITEM).read(), ["id", "ds_first"], [("expired", day(1)), ("wrong", day(5))])
+
+
+def test_a_batch_is_stored_as_a_patch_of_the_current_table(lake):
+    put_history(lake, [*[live(1, id=str(n), owner="Ann") for n in range(500)], gone(2, id="7", owner="Ann")])
+    for number in (1, 2):
+        CurrentTable(lake, ITEM).merge_until(day(number))
+    store = lake.store("item_current")
+    first, patch = store.latest().tables["current"]
+    assert store.version(1).tables["current"] == [first]
+    assert_rows(store.read([patch]), ["id", "owner", "last_action"], [("7", None, "delete")])
+    assert CurrentTable(lake, ITEM).read().count() == 499
+
+
 def test_expiry_leaves_later_days_files_alone(lake):
     earlier = [live(1, id="a"), live(1, id="b"), live(2, id="a"), gone(2, id="b")]
     put_history(lake, [*earlier, live(3, id="a")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,18 @@ def compact(lake: Lake, entity: Entity | str) -> None:
             silver.replace_days(compacted(silver.read_days(days), entity, wasteful), days)
 
 
-def repair(lake: Lake, entity: Entity | str) -> None:
+def repair(lake: Lake, entity: Entity | str, cutoff: Day = date.min) -> None:
     """Rewrite silver with one row per key and day, and with first and deletion days that agree with them.
 
     No day's values change, and a stop is as harmless as it is to ``compact``.
+
+    Args:
+        cutoff: that of an earlier ``expire``, so that lives which began in expired days keep their start.
     """
     entity = lake.entity(entity)
     silver = lake.silver(entity)
     _quarantine_keyless(lake, entity)
-    silver.replace_days(repaired(silver.read(), entity), silver.days())
+    silver.replace_days(repaired(silver.read(), entity, parse_day(cutoff)), silver.days())
 
 
 def expire(lake: Lake, entity: Entity | str, cutoff: Day) -> None:

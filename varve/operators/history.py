@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,12 +104,15 @@ def lives(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def repaired(history: DataFrame, entity: Entity) -> DataFrame:
+def repaired(history: DataFrame, entity: Entity, cutoff: date = date.min) -> DataFrame:
     """The versions without stray tombstones, and with the stamps that their order implies.
 
-    A key's first version keeps an earlier ``ds_first``, since the days before it may have expired.
+    Args:
+        cutoff: where the history was expired. A first version before it may keep an earlier ``ds_first``.
     """
-    begins = F.expr("CASE WHEN previous_ds IS NULL THEN least(ds_first, ds) WHEN NOT was_live THEN ds END")
+    begins = F.expr(f"""
+        CASE WHEN previous_ds IS NULL AND ds < DATE '{cutoff}' THEN least(ds_first, ds)
+             WHEN NOT was_live THEN ds END""")
     stamps = {"ds_first": F.max(begins).over(timeline(entity)), "ds_deleted": F.expr("IF(live, NULL, ds)")}
     return steps(history, entity, "ds").where("live OR was_live").withColumns(stamps).select(*history.columns)
 

@@ -29,12 +29,10 @@ HISTORY_COMPACTION = f"""
 
 HISTORY_REPAIR = f"""
     WITH kept AS (
-        SELECT b.*, a.ds AS previous_ds, a.live AS was_live
+        SELECT b.*, a.live AS was_live
         FROM {successive_versions(EMPLOYEE)} WHERE b.live OR a.live),
-    arrivals AS (
-        SELECT employee_id, ds, if(previous_ds IS NULL, least(ds_first, ds), ds) AS began
-        FROM kept WHERE was_live IS NOT TRUE)
-    SELECT k.* EXCLUDE (live, previous_ds, was_live)
+    arrivals AS (SELECT employee_id, ds, ds AS began FROM kept WHERE was_live IS NOT TRUE)
+    SELECT k.* EXCLUDE (live, was_live)
                REPLACE (began AS ds_first, if(live, NULL, k.ds) AS ds_deleted)
     FROM kept k ASOF JOIN arrivals a ON a.employee_id = k.employee_id AND a.ds <= k.ds"""
 
