@@ -51,9 +51,9 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
     people = materialize(employees.select("employee_id", "hire_date", full_name.alias("name")).dropna())
     spellings = people.groupBy("hire_date", "name").count()
     shared = spellings.where("count > 1").select("hire_date", "name", F.col("name").alias("other"))
-    matches = shared.unionByName(_one_edit_apart(spellings.drop("count")))
+    matches = materialize(shared.unionByName(_one_edit_apart(spellings.drop("count"))))
 
-    seekers = materialize(look_up(people, matches, ["hire_date", "name"]))
+    seekers = materialize(spread_join(people, matches, ["hire_date", "name"]))
     partners = people.toDF("other_id", "hire_date", "other")
     return (
         spread_join(seekers, partners, ["hire_date", "other"])
@@ -196,7 +196,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     cuts = materialize(all_cuts.join(shared, "rest", "left_semi"))
     others = cuts.withColumnsRenamed({"name": "other", "cut": "other_cut"})
     return (
-        cuts.join(others, ["rest", "hire_date"])
+        spread_join(cuts, others, ["rest", "hire_date"])
         .where("IF(cut = 0, other_cut > 0, cut = other_cut AND name < other)")
         .where(F.levenshtein("name", "other", 1) == 1)
         .select("hire_date", "name", "other")

@@ -82,8 +82,9 @@ def over_budget(employees: DataFrame, departments: DataFrame, year: int) -> Data
         "name", "total_salary", "first_day AS paid_from", "last_day AS paid_until"
     )
     budgets = _within(periods(departments, DEPARTMENT), year).where("name IS NOT NULL")
+    pay_days = employees.selectExpr("department AS name", "ds").distinct()
     stretches = (
-        look_up(budgets, totals, ["name"])
+        spread_join(budgets, totals, ["name"], busy_keys(departments, pay_days, ["name"]))
         .selectExpr(
             "department_id",
             "greatest(first_day, paid_from) AS first_day",
