@@ -28,7 +28,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the pay bands of each job title among current employees."""
-    employees = current_rows(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE)
+    employees = current_rows(Extract(spark, data_dir).history_for_state(EMPLOYEE), EMPLOYEE)
     return sketches.quantiles(employees, "job_title", "salary", PERCENTILES).select(
         "job_title",
         "percentile",

@@ -15,13 +15,13 @@ from varve.sources.extract import Extract
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees' current rows."""
-    employees = Extract(spark, data_dir).history(EMPLOYEE)
+    employees = Extract(spark, data_dir).history_for_state(EMPLOYEE)
     return state.current_rows(employees, EMPLOYEE).select(*state_columns(EMPLOYEE))
 
 
 def state_as_of(spark: SparkSession, data_dir: str, day: Day = "2024-06-30") -> DataFrame:
     """What the employee table held on a past day."""
-    employees = Extract(spark, data_dir).history(EMPLOYEE)
+    employees = Extract(spark, data_dir).history_for_state(EMPLOYEE, parse_day(day))
     return state.current_rows(employees, EMPLOYEE, parse_day(day)).select(*state_columns(EMPLOYEE))
 
 

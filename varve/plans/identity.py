@@ -28,10 +28,10 @@ def department_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For staff whom the report drops, the department that their misspelt or outdated name means."""
     extract = Extract(spark, data_dir)
-    employees = current_rows(extract.history(EMPLOYEE), EMPLOYEE)
+    employees = current_rows(extract.history_for_state(EMPLOYEE), EMPLOYEE)
     return identity.name_repairs(employees, extract.history(DEPARTMENT))
 
 
 def near_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees who were probably entered twice, and so are paid twice in the report."""
-    return identity.near_duplicates(state_on(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE))
+    return identity.near_duplicates(state_on(Extract(spark, data_dir).history_for_state(EMPLOYEE), EMPLOYEE))

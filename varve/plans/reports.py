@@ -45,13 +45,13 @@ def unmatched_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the report drops: staff of unknown or closed departments, and departments without staff."""
     extract = Extract(spark, data_dir)
     departments = extract.history(DEPARTMENT)
-    employees = current_rows(extract.history(EMPLOYEE), EMPLOYEE)
+    employees = current_rows(extract.history_for_state(EMPLOYEE), EMPLOYEE)
     return budgets.unmatched(employees, current_rows(departments, DEPARTMENT), departments)
 
 
 def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current payroll by department and job title, with subtotals and a grand total."""
-    return budgets.salary_rollup(current_rows(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE))
+    return budgets.salary_rollup(current_rows(Extract(spark, data_dir).history_for_state(EMPLOYEE), EMPLOYEE))
 
 
 def employee_department_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.entities import Entity
@@ -43,6 +45,12 @@ class Extract:
             return self._lake.silver(entity).read().select(*history_schema(entity))
         return self.table(f"{entity.name}_history", history_schema(entity))
 
+    def history_for_state(self, entity: Entity, day: date = date.max) -> DataFrame:
+        """Rows that give the same state on ``day`` as the history. A lake starts from its snapshot."""
+        if self._lake:
+            return self._lake.silver(entity).read_for_state(day).select(*history_schema(entity))
+        return self.history(entity)
+
     def delivery_log(self) -> DeliveryLog:
         return DeliveryLog(self.table("landing_files", _FILES), self.table("landing_lines", _LINES))
 
