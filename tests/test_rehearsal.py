@@ -73,3 +73,9 @@ def test_odd_employees_start_as_they_are_and_get_only_plausible_new_salaries(spa
     salaries = by_key(evolve_snapshot(spark, extracts["odd"], days=30).select("employee_id", "salary"))
     new = [pay for key, pay in salaries.values() if key not in stored or pay != stored[key]["salary"]]
     assert new and all(salary in range(50_000, 100_001, 1000) for salary in new)
+
+
+def test_new_hires_join_departments_and_titles_that_exist(spark, extracts):
+    before, after = (evolve_snapshot(spark, extracts["odd"], days=days) for days in (0, 30))
+    assert by_key(after).keys() - by_key(before).keys()
+    assert set(rows_of(after, "department", "job_title")) <= set(rows_of(before, "department", "job_title"))

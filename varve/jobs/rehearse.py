@@ -17,19 +17,11 @@ from varve.sources.landing import write_csv
 
 FIRST_DAY = date(2024, 1, 1)
 
-# The departments of the made-up company.
-DEPARTMENT_NAMES = (
-    "HR",
-    "Finance",
-    "Marketing",
-    "Sales",
-    "IT",
-    "R&D",
-    "Operations",
-    "Legal",
-    "Customer Service",
-    "Supply Chain",
-)
+N_DEPARTMENTS = 10
+
+
+def _department_name(number: Column) -> Column:
+    return word(number % N_DEPARTMENTS)
 
 
 def _phone_number(number: Column) -> Column:
@@ -48,7 +40,7 @@ RECIPES = {
             "email": lambda number: F.format_string("%s@staff.example", F.hex(F.xxhash64(number))),
             "phone_number": _phone_number,
             "job_title": one_of(["Clerk", "Analyst", "Engineer", "Adviser", "Planner", "Manager", "Lead"]),
-            "department": one_of(DEPARTMENT_NAMES),
+            "department": _department_name,
             "salary": stepped(50_000, 100_000, 1000),
             "hire_date": day_between(date(2019, 1, 1), FIRST_DAY),
             "address": _address,
@@ -56,7 +48,7 @@ RECIPES = {
     ),
     "department": Recipe(
         {
-            "name": one_of(DEPARTMENT_NAMES),
+            "name": _department_name,
             "phone_number": _phone_number,
             "budget": stepped(500_000, 1_000_000, 100_000),
             "address": _address,
@@ -67,7 +59,7 @@ RECIPES = {
     ),
 }
 
-DEFAULT_ROWS = {"department": len(DEPARTMENT_NAMES)}
+DEFAULT_ROWS = {"department": N_DEPARTMENTS}
 
 
 def drop_made_up_load(

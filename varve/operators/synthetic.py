@@ -30,12 +30,15 @@ class Recipe:
         deleted: the share of the rows that vanishes each day.
         edited: the share of the rows that gets new values in some columns each day.
         added: the new rows of each day, as a share of the base table.
+        inherited: columns whose values are never made up. A new row takes them from the base row that it
+            was drawn from, and edits leave them alone.
     """
 
     makers: Mapping[str, Maker]
     deleted: float = 0.025
     edited: float = 0.025
     added: float = 0.025
+    inherited: Sequence[str] = ()
 
 
 def one_of(values: Sequence[str]) -> Maker:
@@ -84,8 +87,9 @@ def evolve(base: DataFrame, entity: Entity, recipe: Recipe, generations: int) ->
         return _made(field, recipe, _draw(*key, *occasion, F.lit(field.name)))
 
     founders = base.select(*entity.columns, F.lit(0).alias("_born"))
-    newcomers = founders.withColumn("_born", F.explode(days_when("add", recipe.added))).select(
-        *[new_value(field, F.col("_born")) for field in entity.fields], "_born"
+    made_up = [field for field in entity.fields if field.name not in recipe.inherited]
+    newcomers = founders.withColumn("_born", F.explode(days_when("add", recipe.added))).withColumns(
+        {field.name: new_value(field, F.col("_born")) for field in made_up}
     )
     survivors = (
         founders.unionByName(newcomers)
@@ -98,13 +102,14 @@ def evolve(base: DataFrame, entity: Entity, recipe: Recipe, generations: int) ->
         touching = F.filter("_edits", lambda day: _draw(F.lit(name), day, *key) % 2 == 0)
         return F.array_max(touching)
 
+    editable = [field.name for field in made_up if not field.key]
     edited = {
         name: F.when(F.isnull(f"_{name}_edited"), F.col(name)).otherwise(
             new_value(entity.field(name), F.col(f"_{name}_edited"), F.lit("edit"))
         )
-        for name in entity.attributes
+        for name in editable
     }
-    last_edits = {f"_{name}_edited": last_edit(name) for name in entity.attributes}
+    last_edits = {f"_{name}_edited": last_edit(name) for name in editable}
     return survivors.withColumns(last_edits).withColumns(edited).select(*entity.columns)
 
 

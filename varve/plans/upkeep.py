@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reidentification_risk(spark: SparkSession, data_dir: str, crowd: int = 5) -> DataFrame:
     """How many current employees the columns that masking leaves in clear still single out."""
-    employees = state_on(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE)
+    employees = state_on(Extract(spark, data_dir).history_for_state(EMPLOYEE), EMPLOYEE)
     return exposure(employees, EMPLOYEE, crowd)
 
 
@@ -85,18 +86,26 @@ def full_load_csv_export(spark: SparkSession, data_dir: str, day: Day = "2024-06
 
 
 def evolve_snapshot(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """A load for rehearsals: the current employees after some days of made-up changes."""
-    employees = state_on(Extract(spark, data_dir).history(EMPLOYEE), EMPLOYEE)
-    return evolve(employees, EMPLOYEE, RECIPES[EMPLOYEE.name], days)
+    """A load for rehearsals: the current employees after some days of made-up changes.
+
+    New hires take their department and title from a colleague, so that reports count them.
+    """
+    recipe = replace(RECIPES[EMPLOYEE.name], inherited=["job_title", "department"])
+    employees = state_on(Extract(spark, data_dir).history_for_state(EMPLOYEE), EMPLOYEE)
+    return evolve(employees, EMPLOYEE, recipe, days)
 
 
 def transactional_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit each pending day's silver and gold as one version, rolling back any mass deletion.
+    """Commit each pending day's silver and gold as one version, holding back any mass deletion.
 
-    Returns one row per version, with the totals that a reader of that version sees.
+    As a drill, the last day is then rolled back and committed again. Returns one row per version, with
+    the totals that a reader of that version sees.
     """
     lake = TransactionalLake(Extract(spark, data_dir).trial_lake(loads=True, history=True))
     lake.commit_pending()
+    if (latest := lake.pin().version.number) > 1:
+        lake.roll_back(latest - 1)
+        lake.commit_pending()
     return reduce(DataFrame.unionByName, [_totals(pinned) for pinned in lake.versions()])
 
 
