@@ -57,7 +57,7 @@ def write_odd_extract(folder: Path, seed: int, history_days: list[date] = HISTOR
     tables = {"events": _events(draw), **_deliveries(draw)}
     for entity in (EMPLOYEE, DEPARTMENT):
         tables |= _history_and_loads(draw, entity, history_days)
-    return write_extract(folder, **tables)
+    return write_extract(folder, **tables, expense_claims=_claims(draw, history_days))
 
 
 def write_extract(folder: Path, **tables: list[dict]) -> str:
@@ -74,6 +74,9 @@ def _schemas() -> dict[str, dict]:
     schemas = {
         "landing_files": dict(file_id=number, file_name=text, ds=day, arrived_at=moment, header_line=text),
         "landing_lines": dict(line_id=number, file_id=number, line=text),
+        "expense_claims": dict(
+            claim_id=number, employee_id=text, spent_on=day, category=text, amount=_ARROW_TYPES["money"]
+        ),
         "events": dict(event_id=number, ts=moment, user_id=number, event_type=text),
     }
     for entity in (EMPLOYEE, DEPARTMENT):
@@ -168,6 +171,21 @@ def _line(draw: random.Random, header: list[str], record: dict) -> str:
     return draw.choice(damaged) if draw.random() < 0.15 else line
 
 
+def _claims(draw: random.Random, history_days: list[date]) -> list[dict]:
+    days = [day + timedelta(days=shift) for day in history_days + LOAD_DAYS * 4 for shift in (-1, 0, 1)]
+    claims = [
+        {
+            "claim_id": claim_id,
+            "employee_id": draw.choice([*IDS, "nobody"]),
+            "spent_on": draw.choice([None, date(1970, 1, 1), date(2099, 12, 31), *days]),
+            "category": draw.choice(TEXTS),
+            "amount": draw.choice(VALUES["salary"]),
+        }
+        for claim_id in range(-5, 500)
+    ]
+    return claims + draw.choices(claims, k=50)
+
+
 def _events(draw: random.Random) -> list[dict]:
     moments = [datetime(2024, 3, day, hour, 59) for day in (1, 2, 5, 6) for hour in (0, 23)]
     return [

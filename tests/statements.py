@@ -2,6 +2,7 @@
 
 from varve.plans import (
     chains_sql,
+    facts_sql,
     history_sql,
     identity_sql,
     landing_sql,
@@ -46,6 +47,8 @@ STATEMENTS = {
     "change_noise": history_sql.CHANGE_NOISE,
     "net_changes": history_sql.NET_CHANGES,
     "tracked_column_spans": history_sql.TRACKED_COLUMN_SPANS,
+    "point_in_time_lookup": facts_sql.POINT_IN_TIME_LOOKUP,
+    "fact_restatement": facts_sql.FACT_RESTATEMENT,
     "current_table_upsert": upkeep_sql.CURRENT_TABLE_UPSERT,
     "history_compaction": upkeep_sql.HISTORY_COMPACTION,
     "history_repair": upkeep_sql.HISTORY_REPAIR,

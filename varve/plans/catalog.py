@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from varve.plans import (
     chains,
     estimates,
+    facts,
     history,
     identity,
     landing,
@@ -20,7 +21,7 @@ from varve.plans import (
     upkeep,
 )
 
-MODULES = (landing, chains, silver, history, upkeep, quality, reports, streams, identity, estimates)
+MODULES = (landing, chains, silver, history, facts, upkeep, quality, reports, streams, identity, estimates)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
