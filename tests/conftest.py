@@ -11,6 +11,8 @@ from tests.odd_extract import write_extract, write_odd_extract
 from varve import Lake
 from varve.session import start_session
 
+SAMPLES = {"sample": "sf0.001", "larger": "sf0.01"}
+
 SETTINGS = {
     # Four cores, and a second attempt for a task that fails.
     "spark.master": "local[4,2]",
@@ -30,21 +32,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder with the sample extracts of several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+class Extracts(dict):
+    """Folders by name. A test that asks for a sample is skipped if there are none."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample extracts")
+        return str(Path(os.environ["TEST_DATA_DIR"], SAMPLES[name]))
 
 
 @pytest.fixture(scope="session")
-def extracts(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The folders of the extracts that queries are tested on, by name."""
-    return {
-        "sample": str(samples / "sf0.001"),
-        "larger": str(samples / "sf0.01"),
-        "odd": write_odd_extract(tmp_path_factory.mktemp("odd"), seed=1),
-        "empty": write_extract(tmp_path_factory.mktemp("empty")),
-    }
+def extracts(tmp_path_factory: pytest.TempPathFactory) -> Extracts:
+    """The extracts that queries are tested on: two that are generated, and the ``SAMPLES``."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    return Extracts(odd=write_odd_extract(odd, seed=1), empty=write_extract(empty))
 
 
 @pytest.fixture
