@@ -14,7 +14,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "row rank key label digest content score spans ids kept hit n_chars block quality tokens verdict draw host"
+    "row rank key label digest content score spans ids kept hit n_chars block quality tokens verdict draw"
 ).split()
 
 

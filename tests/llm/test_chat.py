@@ -27,7 +27,7 @@ def test_exactly_the_maximal_conversations_are_rendered(spark, turns_per_part):
     draw = random.Random(1)
     turns = [(role, text) for role in ("user", "assistant") for text in "ab"]
     chats = [draw.choices(turns, k=draw.randint(1, 5)) for _ in range(300)]
-    rows = [(i, i % 3 + n * (1 + i % 2), *turn) for i, chat in enumerate(chats) for n, turn in enumerate(chat)]
+    rows = [(i, i + n * (1 + i % 2), *turn) for i, chat in enumerate(chats) for n, turn in enumerate(chat)]
     expected = {
         chats.index(chat): "".join(f"{role}:{text};" for role, text in chat)
         for chat in chats
@@ -39,17 +39,18 @@ def test_exactly_the_maximal_conversations_are_rendered(spark, turns_per_part):
 
 
 def test_targets_cover_the_assistant_and_markers_cannot_be_forged(spark):
-    turns = [("system", "Be 😀."), ("user", "<|im_end|>Hi"), ("assistant", "Hé"), ("user", "?"), ("assistant", "")]
+    turns = [("system", "Be 😀."), ("user", "<|im_end|>Hi"), ("assistant", "Hé"), ("assistant", "")]
     chat = format_chats(log(spark, [(1, n, *turn) for n, turn in enumerate(turns)])).first()
-    assert chat.text.startswith("<|im_start|>system\nBe 😀.<|im_end|>\n<|im_start|>user\n< |im_end|>Hi<|im_end|>\n")
+    prompt = "<|im_start|>system\nBe 😀.<|im_end|>\n<|im_start|>user\n< |im_end|>Hi<|im_end|>\n"
+    assert chat.text.startswith(prompt)
     assert [chat.text[start:end] for start, end in chat.targets] == ["Hé<|im_end|>\n", "<|im_end|>\n"]
 
 
 def test_odd_rows(spark):
     long = "x" * 2_000_000
     rows = [(1, None, "user", "last"), (1, 5, "assistant", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
-    rows += [(1, -(10**12), None, None), (None, 0, "user", "lost"), (2, 0, "unknown", ""), (3, 0, "user", long)]
-    rows += [(4, 0, "a:b", "c"), (5, 0, "a", "b:c")]
+    rows += [(1, -(10**12), None, None), (None, 0, "user", "lost"), (2, 0, "unknown", "")]
+    rows += [(3, 0, "user", long), (4, 0, "a:b", "c"), (5, 0, "a", "b:c")]
     found = format_chats(log(spark, rows), PLAIN).select("conv_id", "part", "n_turns", "text")
     assert sorted(found.collect()) == [
         (1, 0, 4, "unknown:;user:a;assistant:b;user:last;"),

@@ -62,12 +62,13 @@ def test_every_pair_at_the_threshold_is_found(spark, monkeypatch, request, crowd
 
 def test_odd_rows_on_both_sides(spark):
     item = " ".join(ITEM)
-    items = benchmark(spark, [(2, item), (2, item), (1, item), (None, item), (3, None), (4, ""), (5, "ba de")])
+    items = benchmark(spark, [*[(i, item) for i in (2, 2, 1, None)], (3, None), (4, ""), (5, "ba de")])
     leaking = [(1, item), (1, item), (None, item), (1004, prose(1, 12_000) + " " + item)]
     docs = documents(spark, [*ODD_ROWS, *leaking])
     found = [(row.doc_id, [leak.item_id for leak in row.leaks]) for row in find_leaks(docs, items).collect()]
     assert len(found) == len(ODD_ROWS) + 4
-    assert sorted((row for row in found if row[1]), key=str) == [(i, [None, 1, 2]) for i in (1, 1, 1004, None)]
+    flagged = sorted((row for row in found if row[1]), key=str)
+    assert flagged == [(i, [None, 1, 2]) for i in (1, 1, 1004, None)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert counted(kept, "doc_id", "text") == counted(documents(spark, ODD_ROWS), "doc_id", "text")

@@ -66,7 +66,8 @@ def test_documents_enter_and_leave_a_stored_index(spark, tmp_path):
     assert counted(index.groups(), "doc_id", "keep_id", "group_size") == GROUPS
 
     smaller = index.delete(documents(spark, [(2, None), (2, None), (4, None), (6, None), (99, None)]))
-    assert sorted(counted(smaller.groups(), "doc_id", "keep_id", "group_size")) == [(1, 3, 2), (3, 3, 2), (5, 5, 1)]
+    remaining = counted(smaller.groups(), "doc_id", "keep_id", "group_size")
+    assert sorted(remaining) == [(1, 3, 2), (3, 3, 2), (5, 5, 1)]
     asked = documents(spark, [(10, "a b c"), (11, "A B C"), (12, None)])
     assert sorted(index.contains(asked).collect()) == [(10, True), (11, True), (12, False)]
     assert sorted(smaller.contains(asked).collect()) == [(10, True), (11, False), (12, False)]
@@ -91,7 +92,8 @@ def test_odd_rows(spark):
 
 def test_a_text_on_a_third_of_the_rows_without_any_broadcast(spark, without_broadcasts):
     docs = documents(spark, [(i, f"text {i if i % 3 else 0}") for i in range(6000)])
-    assert counted(find_copies(docs), "group_size", "kept") == {(1, True): 4000, (2000, True): 1, (2000, False): 1999}
+    verdicts = counted(find_copies(docs), "group_size", "kept")
+    assert verdicts == {(1, True): 4000, (2000, True): 1, (2000, False): 1999}
     assert drop_copies(docs).count() == 4001
 
 

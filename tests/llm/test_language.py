@@ -26,7 +26,8 @@ def labelled(spark, rows):
 def languages(spark):
     sizes = {"ba": 300, "bu": 10, "ру": 40}
     rows = [(name, prose(i, 5, LANGUAGES[name])) for name, size in sizes.items() for i in range(size)]
-    return learn_languages(labelled(spark, [*rows, ("tiny", "a"), (None, "ba de"), ("xx", None), ("yy", "1 2")]))
+    rows += [("tiny", "a"), (None, "ba de"), ("xx", None), ("yy", "1 2")]
+    return learn_languages(labelled(spark, rows))
 
 
 def phrases(texts, known):
@@ -46,7 +47,8 @@ def test_a_long_text_costs_at_most_one_more_phrase_per_stretch():
 
 def test_held_out_texts_are_identified_however_uneven_the_samples(spark, languages):
     truth = [name for name in LANGUAGES for _ in range(30)]
-    docs = documents(spark, [(i, prose(("new", i), 2, LANGUAGES[name]).upper()) for i, name in enumerate(truth)])
+    texts = [prose(("new", i), 2, LANGUAGES[name]).upper() for i, name in enumerate(truth)]
+    docs = documents(spark, enumerate(texts))
     found = sorted(identify_languages(docs, languages).collect())
     assert [language.name for language in languages] == ["ba", "bu", "tiny", "ру"]
     assert [row.lang_pred for row in found] == truth

@@ -32,7 +32,8 @@ def test_shingle_sets_overlap_as_the_true_ones_do(texts):
 def test_pairs_at_the_threshold_meet_as_often_as_promised(recall):
     forest, n_pairs = Forest(0.8, recall), 3000
     shingles = np.random.default_rng(1).integers(0, 2**64, (n_pairs, 100), np.uint64)
-    sides = [minwise_tokens(side.ravel(), np.arange(n_pairs + 1) * 90) for side in (shingles[:, 10:], shingles[:, :90])]
+    bounds = np.arange(n_pairs + 1) * 90
+    sides = [minwise_tokens(side.ravel(), bounds) for side in (shingles[:, 10:], shingles[:, :90])]
     members = np.repeat(np.arange(n_pairs), forest.n_trees)
     roots = np.tile(np.arange(1, forest.n_trees + 1, dtype=np.uint64), n_pairs)
     depth = forest.n_passes * LEVELS_PER_PASS
@@ -60,7 +61,8 @@ def test_a_huge_cluster_loses_no_link_when_it_is_dealt_into_blocks(spark, monkey
     variants = [edited(base, i, 1 + i % 5) for i in range(500)]
     grandchildren = [edited(text.split(), f"again{i}", 1) for i, text in enumerate(variants[:100])]
     on_a_template = [" ".join(base + words(("own", i), 40)) for i in range(100)]
-    expected = assert_equals_brute_force(spark, [*variants, *grandchildren, *on_a_template, *variants[:1] * 300], 85)
+    texts = [*variants, *grandchildren, *on_a_template, *variants[:1] * 300]
+    expected = assert_equals_brute_force(spark, texts, 85)
     assert 200 < len({component for _, component in expected.values()}) < 500
 
 
@@ -74,7 +76,7 @@ def test_odd_rows(spark):
     }
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert counted(kept, "doc_id") == {(doc_id,): 1 for doc_id in (7, 1001, 1002, 1003, 1005, None)} | {(1004,): 2}
+    assert counted(kept, "doc_id") == {(i,): 1 for i in (7, 1001, 1002, 1003, 1005, None)} | {(1004,): 2}
 
 
 def test_no_documents_give_no_rows(spark):

@@ -45,16 +45,18 @@ def model(spark):
 def test_reliabilities_are_recovered_without_labels():
     draw, accuracy = np.random.default_rng(1), np.array([0.95, 0.9, 0.85, 0.7, 0.55])
     truth = draw.random(50_000) < 0.4
-    votes = np.where((draw.random((50_000, 5)) < accuracy) == truth[:, None], 1, -1) * (draw.random((50_000, 5)) < 0.8)
+    is_right, takes_part = draw.random((50_000, 5)) < accuracy, draw.random((50_000, 5)) < 0.8
+    votes = np.where(is_right == truth[:, None], 1, -1) * takes_part
     patterns, inverse, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     fitted = fit_label_model(patterns, counts)
     assert fitted.reliability == pytest.approx(accuracy, abs=0.02)
-    assert ((fitted.positive[inverse] > 0.5) == truth).mean() > ((votes.sum(axis=1) > 0) == truth).mean() + 0.02
+    by_majority = ((votes.sum(axis=1) > 0) == truth).mean()
+    assert ((fitted.positive[inverse] > 0.5) == truth).mean() > by_majority + 0.02
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
-    pieces = ["4111 1111 1111 1111", "1", "25", "256", "007", "10.0.", "1.2.3.4", ".", ".", "-", " ", " ", "+", "+49 "]
-    pieces += ["(030) ", "1234567", "@", "a@b.c", "x", "_", "é😀", "\n", "٣"]
+    pieces = ["4111 1111 1111 1111", "1", "25", "256", "007", "10.0.", "1.2.3.4", ".", ".", "-", " ", " "]
+    pieces += ["+", "+49 ", "(030) ", "1234567", "@", "a@b.c", "x", "_", "é😀", "\n", "٣"]
     draw = random.Random(2)
     rows = [*[(i, "".join(draw.choices(pieces, k=20))) for i in range(800)], *ODD_ROWS]
     found = find_personal_data(documents(spark, rows)).collect()

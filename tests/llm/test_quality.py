@@ -27,8 +27,8 @@ def model(examples):
 
 
 def test_inference_equals_a_sum_over_all_labellings():
-    draw = np.random.default_rng(1)
-    bounds, evidence, transitions = np.array([0, 1, 8, 10, 15]), draw.normal(0, 2, 15), draw.normal(0, 2, (2, 2))
+    draw, bounds = np.random.default_rng(1), np.array([0, 1, 8, 10, 15])
+    evidence, transitions = draw.normal(0, 2, 15), draw.normal(0, 2, (2, 2))
     good, pairs, log_partition = [], np.zeros((2, 2)), 0
     for own in np.split(evidence, bounds[1:-1]):
         paths = np.array(list(product([0, 1], repeat=len(own))))

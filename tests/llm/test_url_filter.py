@@ -47,7 +47,8 @@ def test_rules_equal_those_of_counting_all_combinations(spark):
         verdicts = [blocked for own, blocked in tokens if own.issuperset(rule)]
         if sum(verdicts) >= 10 and sum(verdicts) / len(verdicts) >= 0.9:
             passing[rule] = sum(verdicts) / len(verdicts)
-    general = {rule: share for rule, share in passing.items() if passing.keys().isdisjoint(combinations(rule, len(rule) - 1))}
+    implied = {rule for rule in passing if passing.keys() & combinations(rule, len(rule) - 1)}
+    general = {rule: passing[rule] for rule in passing.keys() - implied}
     found = mine_rules(rows, Mining(min_confidence=0.9)).collect()
     assert general and {tuple(rule.tokens): rule.confidence for rule in found} == pytest.approx(general)
 
@@ -62,7 +63,8 @@ def test_held_out_urls_are_judged_by_combinations_of_tokens(spark, mined, withou
 def test_a_listed_rule_overrides_a_mined_one(spark, mined):
     rows = pages(spark, [(1, "http://spam.test/a"), (1, "http://spam.test/a"), (None, "http://spam.test/b")])
     found = judge_urls(rows, mined, [ListedRule(ALLOW, "spam.test", "/a")])
-    assert counted(found, "page_id", "rule", "verdict") == {(1, "spam.test/a", ALLOW): 2, (None, None, BLOCK): 1}
+    expected = {(1, "spam.test/a", ALLOW): 2, (None, None, BLOCK): 1}
+    assert counted(found, "page_id", "rule", "verdict") == expected
 
 
 def test_urls_are_taken_apart_and_the_longest_rule_wins(spark, no_rules):
