@@ -15,9 +15,9 @@ FURTHER_KINDS = {
     "name": ("Dear ", "Maria Schmidt"),
     "local_phone": ("call me on ", "(212) 555-0142"),
     "spelled_email": ("write to ", "jane [at] example [dot] org"),
-    "national_id": ("her SSN is ", "123-45-6789"),
+    "national_id": ("the SSN is ", "123-45-6789"),
     "iban": ("IBAN: ", "GB82 WEST 1234 5698 7654 32"),
-    "address": ("he lives at ", "12 Imaginary Street"),
+    "address": ("the owner lives at ", "12 Imaginary Street"),
 }
 CLEAN = [
     "Licensed under the Apache License, Version 2.0.",
@@ -80,6 +80,11 @@ def test_further_kinds_are_added_and_clean_texts_left_alone(spark, model):
     assert spans == [[(kind, value)] for kind, (_, value) in FURTHER_KINDS.items()] + [[]] * len(CLEAN)
 
 
+def test_a_card_and_a_phone_that_run_into_each_other_are_both_found(spark):
+    found = find_personal_data(documents(spark, [(1, "+1 (212) 555-0142 4111 1111 1111 1111")])).first()
+    assert [span[:3] for span in found.spans] == [("adjoined_card", 18, 37), ("adjoined_phone", 0, 17)]
+
+
 def test_the_classifier_accepts_a_name_that_is_only_half_known(spark, model):
     docs = documents(spark, [(1, "Dear Anna Zyxwa, we went to Qwerty Uiop and back")])
     assert [span[:3] for span in find_personal_data(docs, model).first().spans] == [("name", 5, 15)]

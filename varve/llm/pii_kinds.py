@@ -103,6 +103,7 @@ TOP_LEVEL_DOMAINS = one_of("at au be ca ch com de edu es eu fr gov info io it me
 ROLE_MAILBOXES = one_of(
     "abuse admin contact git help info no-reply noreply postmaster sales support webmaster"
 )
+CARD_ISSUERS = one_of("34 37 4 51 52 53 54 55 6011 65")
 CALLING_CODES = one_of("1 7 31 32 33 34 39 41 43 44 49 52 54 55 61 81 86 91")
 IBAN_COUNTRIES = one_of("at be ch de es fr gb ie it lu nl pl pt")
 
@@ -113,7 +114,9 @@ IMPERSONAL_CUES = one_of(
 
 _MAIL_CUES = one_of("contact correo courriel e-mail email kontakt mail reach write")
 _IP_CUES = one_of("address client ip login user visitor")
+_CARD_CUES = one_of("amex card carte credit debit karte kreditkarte mastercard tarjeta visa")
 _PHONE_CUES = one_of("call cell fax handy mobile móvil phone tel telefon teléfono téléphone")
+_REST_OF_CARD = r"[0-9]{3}(?:[0-9]{12}|(?: [0-9]{4}){3}(?! [0-9]{4}\b))"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 
@@ -142,12 +145,12 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        one_of("amex card carte credit debit karte kreditkarte mastercard tarjeta visa"),
+        _CARD_CUES,
         plausible="^(?:[ -]?[0-9]){13,19}$",
         is_valid=_is_card,
         base=True,
         layout=r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
-        known_start="(?:3[47]|4|5[1-5]|6011|65)",
+        known_start=CARD_ISSUERS,
     ),
     Kind(
         "phone",
@@ -160,6 +163,23 @@ KINDS = (
         layout=r"^\+[0-9]{1,3}[ -]\(?[0-9]{1,4}\)?(?:[ .-][0-9]{2,8}){1,4}$",
         known_start=rf"\+{CALLING_CODES}",
     ),
+    # The base patterns run on into a number that stands next to a card or phone, and then fail.
+    Kind(
+        "adjoined_card",
+        rf"[0-9](?<![0-9].)(?:(?<=[0-9][ -].){_REST_OF_CARD}(?![0-9])|{_REST_OF_CARD}(?=[ -][0-9]))",
+        _CARD_CUES,
+        is_valid=_is_card,
+        layout="^[0-9]{16}$",
+        known_start=CARD_ISSUERS,
+    ),
+    Kind(
+        "adjoined_phone",
+        r"\+[0-9]{1,3} \(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?=[ ().-]++[0-9])",
+        _PHONE_CUES,
+        clue=r"\+[0-9]",
+        is_valid=_is_phone,
+        known_start=rf"\+{CALLING_CODES}",
+    ),
     Kind(
         "local_phone",
         # The first alternative passes over international numbers, which are not plausible here.
