@@ -156,7 +156,8 @@ def _bucket(n_buckets: int) -> Column:
 
 
 def _content(docs: DataFrame) -> DataFrame:
-    return _packed_with_content(docs).select("row.doc_id", "n_chars", "content", "digest")
+    rows = _packed_with_content(docs.select("doc_id", "text"))
+    return rows.select("row.doc_id", "n_chars", "content", "digest")
 
 
 def _packed_with_content(docs: DataFrame) -> DataFrame:
