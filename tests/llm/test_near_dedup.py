@@ -3,6 +3,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, counted, documents, edited, prose, words
@@ -79,5 +81,17 @@ def test_odd_rows(spark):
     assert counted(kept, "doc_id") == {(i,): 1 for i in (7, 1001, 1002, 1003, 1005, None)} | {(1004,): 2}
 
 
+def test_tasks_that_die_and_are_retried_change_nothing(spark):
+    @F.udf("boolean", useArrow=False)
+    def survives(doc_id: int) -> bool:
+        if doc_id % 20 == 19 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return True
+
+    texts = {i: edited(words(i % 10, 90), i, i % 3) for i in range(60)}
+    found = find_near_copies(documents(spark, texts.items()).where(survives.asNondeterministic()("doc_id")))
+    assert {row.doc_id: row[1:3] for row in found.collect()} == brute_force.near_copies(texts, 80)
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
