@@ -52,7 +52,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     A leak has the ``item_id``, its ``coverage`` and the ``spans`` of its tiles in the document. The best
     covered comes first, then the smallest id. A clean, null or empty text has none. Items that are null
     or shorter than ``min_match`` words never match, and repeated items count once. Repeated documents are
-    each reported, and other columns are ignored.
+    each reported, and long ones searched whole. Ids may be null, other columns are ignored, and an empty
+    benchmark leaves every document clean.
     """
     scanned, leaks = _leaks_by_text(docs, benchmark, rule)
     ranked = F.struct(-F.col("coverage"), F.struct("item_id", "coverage", "spans").alias("leak"))

@@ -125,7 +125,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the content's ``text_sha256``.
 
     Every row is reported and counted, dropped ones too. Null, empty and blank texts form one group. Rows
-    that tie in length and id, such as repeated rows, get the same verdict. Other columns are ignored.
+    that tie in length and id, such as repeated rows, get the same verdict. Texts of any length are
+    compared whole, other columns are ignored, and no rows give no rows.
     """
     return CopyIndex.of(docs).groups()
 

@@ -75,7 +75,8 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     Only the text is looked at, whole, without regard to case, digits and punctuation. Nothing is
     shuffled. Each phrase that a language needs beyond the winner halves its weight, and the score is the
     winner's share of all weight. A tie goes to the language listed first. A null text, a text without a
-    letter, and any text if no language was learned, is ``und`` with score 0.
+    letter, and any text if no language was learned, is ``und`` with score 0. Repeated rows are each
+    judged, ids may be null, other columns are ignored, and no rows give no rows.
     """
     shared = share(docs.sparkSession, languages)
     verdict = from_text(

@@ -46,7 +46,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     The component is the smallest id that links lead to, and the row with that id is kept. A null, empty
     or blank text has no shingle and no link. Repeated rows are each reported, with the same verdict. A
-    null id is larger than any other. Other columns are ignored.
+    null id is larger than any other. Texts of any length are compared whole, other columns are ignored,
+    and no rows give no rows.
     """
     with Scratch(docs.sparkSession, "near-copies") as scratch:
         sketched, groups = _group_texts(docs, similarity, scratch)

@@ -70,8 +70,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     A span has ``kind``, ``start``, ``end``, the classifier's ``probability``, and ``base``. Base spans are
     the well-formed emails, IP addresses, cards and international phones, and are reported whatever the
     classifier says; others need a probability above one half. Spans are ordered by kind, as in ``KINDS``,
-    and then by start, and those of different kinds may overlap. A null or empty text has none. Repeated
-    rows are each reported, and other columns are ignored.
+    and then by start, and those of different kinds may overlap. A null or empty text has none, and a long
+    one is searched whole. Repeated rows are each reported, ids may be null, other columns are ignored, and
+    no rows give no rows.
     """
     candidates = propose_spans(docs)
     if model is None:

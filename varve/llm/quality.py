@@ -60,7 +60,8 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     """Return ``doc_id``, ``score`` and ``line_scores``, from the whole text alone. Nothing is shuffled.
 
     A line's score is its probability of being good, and the document's is their mean weighted by length.
-    A text that is null, empty or all white space scores 0. Repeated rows are each scored.
+    A text that is null, empty or all white space scores 0. Repeated rows are each scored, ids may be null,
+    other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _quality(model).alias("quality")).select("doc_id", "quality.*")
 

@@ -75,8 +75,8 @@ RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """Return ``doc_id`` and the ``spans`` (kind, start, end) of its secrets, by start and then by rule.
 
-    Spans of different rules may overlap. A null or empty text has none, repeated rows are each reported,
-    and other columns are ignored.
+    Spans of different rules may overlap. A null or empty text has none, and a long one is searched whole.
+    Repeated rows are each reported, ids may be null, other columns are ignored, and no rows give no rows.
     """
     return search_index(build_index(docs), rules)
 

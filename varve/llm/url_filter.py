@@ -122,7 +122,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
 
     Without a listed rule, a URL is blocked if it has all tokens of a mined rule, and allowed otherwise.
     The most confident and then best supported such rule is given as ``mined_rule`` with its
-    ``confidence``. Repeated rows are each judged, ids may be null, and other columns are ignored.
+    ``confidence``. A URL of any length is matched whole. Repeated rows are each judged, ids may be null,
+    other columns are ignored, and no rows give no rows.
     """
     urls = pages.select(
         "page_id",
