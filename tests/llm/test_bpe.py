@@ -1,6 +1,7 @@
 import json
 import os
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents
-from varve.llm.bpe import Vocabulary, decode, encode, merge_symbols
+from varve.llm.bpe import Vocabulary, decode, encode
+from varve.llm.merge_tree import Merges
 from varve.llm.queries import TOKENIZER_FILE
+from varve.llm.tasks import bounds_of
 
+FRAGMENTS = st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(
+    [" ", "\n", "'", "'re", "'ve", "'t", "'m", "'d", "the", "1", "<|endoftext|>"]
+)
 AWKWARD = [
     "it's  we'll I'M 'tis   \n\n x \t",
     "a<|endoftext|> b <|endoftext|><|endoftext|<|endoftext|>",
@@ -37,21 +43,31 @@ def library(path):
     return Tokenizer.from_file(str(path))
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.randoms())
-def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank(symbols, draw):
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 20) | st.integers(250, 300), max_size=6), st.integers())
+def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank(lengths, seed):
+    draw = random.Random(seed)
     pairs = draw.sample([(a, b) for a in range(6) for b in range(6)], 15)
     ranks, merged = {pair: rank for rank, pair in enumerate(pairs)}, [draw.randrange(6) for _ in pairs]
-    plain = list(symbols)
-    while found := [(ranks[pair], i) for i, pair in enumerate(zip(plain, plain[1:])) if pair in ranks]:
-        rank, i = min(found)
-        plain[i : i + 2] = [merged[rank]]
-    assert merge_symbols(symbols, ranks, merged) == plain
+    pieces = [draw.choices(range(3), k=length) for length in lengths]
+    symbols, bounds = Merges(pairs, merged).apply(np.int32(sum(pieces, [])), bounds_of(lengths))
+    for piece in pieces:
+        while found := [(ranks[pair], i) for i, pair in enumerate(zip(piece, piece[1:])) if pair in ranks]:
+            rank, i = min(found)
+            piece[i : i + 2] = [merged[rank]]
+    assert [symbols[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == pieces
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'stel1.")))
-def test_any_text_gets_the_ids_of_the_tokenizers_library(vocabulary, library, text):
-    assert np.frombuffer(vocabulary.encode(text), np.int32).tolist() == library.encode(text).ids
+@given(texts=st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
+def test_any_text_gets_the_ids_of_the_tokenizers_library(vocabulary, library, texts):
+    assert [ids.tolist() for ids in vocabulary.encode(texts)] == [library.encode(text).ids for text in texts]
+
+
+def test_all_short_texts_of_the_signs_that_decide_a_cut(vocabulary, library):
+    texts = ["".join(signs) for n in range(6) for signs in product(" \n'sl1.", repeat=n)]
+    expected = [encoded.ids for encoded in library.encode_batch(texts)]
+    assert [ids.tolist() for ids in vocabulary.encode(texts)] == expected
 
 
 def test_documents_are_encoded_whole_and_come_back_unchanged(spark, vocabulary, library):
@@ -64,7 +80,8 @@ def test_documents_are_encoded_whole_and_come_back_unchanged(spark, vocabulary,
 
 def test_unknown_ids_and_cut_characters_decode_as_in_the_library(spark, vocabulary, library):
     cut = library.encode("日本 ok").ids[1:]
-    rows = spark.createDataFrame([(cut, 0), ([64, 99_999, None, -1, 65], 1), (None, 2)], "ids array<long>, text int")
+    sequences = [(cut, 0), ([64, 99_999, None, -1, 65], 1), (None, 2)]
+    rows = spark.createDataFrame(sequences, "ids array<long>, text int")
     assert [row.text for row in decode(rows, vocabulary).collect()] == [library.decode(cut), "ab", ""]
 
 

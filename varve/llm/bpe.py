@@ -1,10 +1,14 @@
-"""Byte-level BPE encoding and decoding, with a segment tree that picks each merge."""
+"""Byte-level BPE encoding and decoding.
+
+A text is cut into pieces: contractions, and runs of letters, of digits, of other signs or of white space.
+The bytes of each distinct piece of a chunk are then merged once, by ``varve.llm.merge_tree``.
+"""
 
 from __future__ import annotations
 
 import json
-from array import array
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,53 +18,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.llm.merge_tree import NO_SYMBOL, Merges
 from varve.llm.tasks import bounds_of, from_text, lists, share, structs
 
-# The pieces of byte-level BPE: contractions, then runs of letters, digits, other signs or white space.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_NO_MERGE = 1 << 24
-
-# Each Python worker remembers the ids of this many short pieces, in about 80 MB.
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 32
-
-
-def merge_symbols(
-    symbols: list[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
-) -> list[int]:
-    """Merge adjacent symbols, lowest rank first and leftmost among equals, until no pair has a rank.
-
-    Leaf ``i`` of the tree holds ``rank * n + i`` for the pair that starts at symbol ``i``, and each inner
-    node the lesser of its children. The root thus names the next merge, which changes three leaves. A
-    piece of n bytes takes O(n log n), so a megabyte without a blank is no problem.
-    """
-    n = len(symbols)
-    symbols = [*symbols, None]
-    rank_of, unmergeable = ranks.get, _NO_MERGE * n
-    tree = [0] * n + [rank_of(pair, _NO_MERGE) * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(leaf: int, rank: int) -> None:
-        node, least = n + leaf, rank * n + leaf
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-    while n and tree[1] < unmergeable:
-        rank, left = divmod(tree[1], n)
-        right, before = following[left], preceding[left]
-        after = following[left] = following[right]
-        preceding[after] = left
-        symbols[left], symbols[right] = merged[rank], None
-        update(right, _NO_MERGE)
-        if before >= 0:
-            update(before, rank_of((symbols[before], symbols[left]), _NO_MERGE))
-        update(left, rank_of((symbols[left], symbols[after]), _NO_MERGE))
-    return [symbol for symbol in symbols if symbol is not None]
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_SIGN, _LETTER, _DIGIT, _WHITE, _END = range(5)
+_CLASSES = {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _WHITE: r"\s+"}
+# Follows each text of a chunk. It is no part of UTF-8, and has no symbol.
+_END_BYTE = b"\xff"
+# The larger a chunk, the more of its pieces are repeats.
+_CHUNK_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -75,11 +42,10 @@ class Vocabulary:
         _require_plain_byte_level(description)
         ids, merges, byte_of = description["model"]["vocab"], description["model"]["merges"], _byte_alphabet()
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
-        self._piece_ids = _PieceIds(
-            {byte: ids[sign] for sign, byte in byte_of.items()},
-            {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)},
-            [ids[left + right] for left, right in pairs],
-        )
+        self._merges = Merges([(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs])
+        self._byte_ids = np.array([ids[sign] for sign in sorted(byte_of, key=byte_of.get)], np.int32)
+        self._byte_ids[ord(_END_BYTE)] = NO_SYMBOL
+        self._class_of = _character_classes()
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -88,29 +54,29 @@ class Vocabulary:
         spelled |= {i: token.encode() for token, i in self._added.items()}
         self.spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
 
-    def encode(self, text: str) -> bytes:
-        """A text's ids as packed 32-bit integers. The spelling of an added token becomes that token."""
-        parts = self._added_pattern.split(text)
-        look_up = self._piece_ids.__getitem__
-        parts[0::2] = [b"".join(map(look_up, _PIECES.findall(plain))) for plain in parts[0::2]]
-        parts[1::2] = [array("i", [self._added[token]]).tobytes() for token in parts[1::2]]
-        return b"".join(parts)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. The spelling of an added token becomes that token."""
+        split = [self._added_pattern.split(text) for text in texts]
+        plain = iter(self._encode_plain([part for parts in split for part in parts[0::2]]))
 
+        def ids_of(number: int, part: str) -> np.ndarray:
+            return np.int32([self._added[part]]) if number % 2 else next(plain)
 
-class _PieceIds(dict):
-    """The packed ids of a piece, merged when it is first asked for."""
+        return [np.concatenate([ids_of(*part) for part in enumerate(parts)]) for parts in split]
 
-    def __init__(self, byte_ids: dict[int, int], ranks: dict[tuple[int, int], int], merged: list[int]):
-        self.byte_ids, self.ranks, self.merged = byte_ids, ranks, merged
+    def _encode_plain(self, texts: Sequence[str]) -> list[np.ndarray]:
+        data = np.frombuffer(b"".join(text.encode() + _END_BYTE for text in texts), np.uint8)
+        starts = data & 0xC0 != 0x80
+        starts[starts.copy()] = _piece_starts(texts, self._class_of)
+        offsets = np.append(np.flatnonzero(starts), len(data))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
 
-    def __missing__(self, piece: str) -> bytes:
-        symbols = [self.byte_ids[byte] for byte in piece.encode()]
-        ids = array("i", merge_symbols(symbols, self.ranks, self.merged)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
+        bounds = bounds_of(pc.binary_length(pieces.dictionary).to_numpy())
+        symbols = self._byte_ids[np.frombuffer(pieces.dictionary.buffers()[2], np.uint8, bounds[-1])]
+        ids = lists(*self._merges.apply(symbols, bounds)).take(pieces.indices)
+        text_ends = ids.offsets.to_numpy()[:-1][data[offsets[:-1]] == ord(_END_BYTE)]
+        return np.split(ids.values.to_numpy(), text_ends[:-1])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -121,11 +87,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(docs.sparkSession, vocabulary)
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
-        encoded = [np.frombuffer(shared.value.encode(text), np.int32) for text in texts.to_pylist()]
+        encoded = shared.value.encode(texts.to_pylist())
         n_tokens = np.array([len(ids) for ids in encoded], np.int64)
         return structs(ids=lists(np.concatenate(encoded), bounds_of(n_tokens)), n_tokens=n_tokens)
 
-    tokens = from_text(encode_chunk, "ids array<int>, n_tokens long")
+    tokens = from_text(encode_chunk, "ids array<int>, n_tokens long", _CHUNK_BYTES)
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
@@ -151,6 +117,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("text", spell_all(F.col("ids").cast("array<int>")))
 
 
+def _piece_starts(texts: Sequence[str], class_of: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each character of the texts, and at the end of each."""
+    characters = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    classes = class_of[characters]
+    classes[np.cumsum([len(text) + 1 for text in texts]) - 1] = _END
+    starts = (classes != np.roll(classes, 1)) | (classes == _END)
+    # The last white space before a word leaves its run, and joins the word if it is a blank.
+    leading = (classes == _WHITE) & (np.roll(classes, -1) < _WHITE)
+    starts = (starts | leading) & ~np.roll(leading & (characters == ord(" ")), 1)
+    apostrophes = np.flatnonzero(starts & (characters == ord("'")))
+    for contraction in _CONTRACTIONS:
+        ahead = characters.take(apostrophes[:, None] + np.arange(len(contraction)), mode="clip")
+        found = apostrophes[(ahead == list(map(ord, contraction))).all(axis=1)]
+        starts[found + 1], starts[found + len(contraction)] = False, True
+    return starts
+
+
+def _character_classes() -> np.ndarray:
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    classes = np.full(len(everything), _SIGN, np.uint8)
+    for kind, pattern in _CLASSES.items():
+        for run in regex.finditer(pattern, everything):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each sign of a token stands for: itself if printable, else counted from U+0100."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
