@@ -72,10 +72,11 @@ def test_all_short_texts_of_the_signs_that_decide_a_cut(vocabulary, library):
 
 def test_documents_are_encoded_whole_and_come_back_unchanged(spark, vocabulary, library):
     rows = [*enumerate(AWKWARD), *ODD_ROWS]
-    found = decode(encode(documents(spark, rows), vocabulary), vocabulary).collect()
+    docs = documents(spark, rows)
     ids = [library.encode(text or "").ids for _, text in rows]
     expected = [(doc_id, own, len(own), text or "") for (doc_id, text), own in zip(rows, ids)]
-    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    for found in (decode(encode(docs, vocabulary), vocabulary), encode(docs, vocabulary, round_trip=True)):
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_unknown_ids_and_cut_characters_decode_as_in_the_library(spark, vocabulary, library):

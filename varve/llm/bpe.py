@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.merge_tree import NO_SYMBOL, Merges
-from varve.llm.tasks import bounds_of, from_text, lists, share, structs
+from varve.llm.rows import whole_text
+from varve.llm.tasks import bounds_of, chunks, lists, share
 
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _SIGN, _LETTER, _DIGIT, _WHITE, _END = range(5)
 _CLASSES = {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _WHITE: r"\s+"}
 # Follows each text of a chunk. It is no part of UTF-8, and has no symbol.
 _END_BYTE = b"\xff"
-# The larger a chunk, the more of its pieces are repeats.
-_CHUNK_BYTES = 4 << 20
+# The larger a chunk, the more of its pieces are repeats. Its work arrays take twenty times its size.
+_CHUNK_BYTES = 2 << 20
 
 
 class Vocabulary:
@@ -52,7 +53,7 @@ class Vocabulary:
 
         spelled = {i: bytes(map(byte_of.get, token)) for token, i in ids.items() if token not in self._added}
         spelled |= {i: token.encode() for token, i in self._added.items()}
-        self.spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+        self._spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. The spelling of an added token becomes that token."""
@@ -64,6 +65,11 @@ class Vocabulary:
 
         return [np.concatenate([ids_of(*part) for part in enumerate(parts)]) for parts in split]
 
+    def decode(self, ids: np.ndarray) -> str:
+        """Unknown ids spell nothing. Bytes that are no UTF-8, as of a cut character, become U+FFFD."""
+        tokens = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
+        return pc.binary_join(lists(tokens, [0, len(tokens)]), b"")[0].as_py().decode(errors="replace")
+
     def _encode_plain(self, texts: Sequence[str]) -> list[np.ndarray]:
         data = np.frombuffer(b"".join(text.encode() + _END_BYTE for text in texts), np.uint8)
         starts = data & 0xC0 != 0x80
@@ -79,42 +85,43 @@ class Vocabulary:
         return np.split(ids.values.to_numpy(), text_ends[:-1])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
     """Return ``doc_id``, the token ``ids`` of the whole text, and ``n_tokens``. Nothing is shuffled.
 
-    A null or empty text has no ids. Repeated rows are each encoded, and other columns are ignored.
+    A null or empty text has no ids. Repeated rows are each encoded, ids may be null, other columns are
+    ignored, and no rows give no rows.
+
+    Args:
+        round_trip: add the ``text`` that the ids decode to. That is what ``decode`` would give, without
+            a second Python worker beside each task.
     """
     shared = share(docs.sparkSession, vocabulary)
 
-    def encode_chunk(texts: pa.Array) -> pa.Array:
-        encoded = shared.value.encode(texts.to_pylist())
-        n_tokens = np.array([len(ids) for ids in encoded], np.int64)
-        return structs(ids=lists(np.concatenate(encoded), bounds_of(n_tokens)), n_tokens=n_tokens)
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
+            encoded = shared.value.encode(chunk["text"].to_pylist())
+            n_tokens = np.array([len(ids) for ids in encoded], np.int64)
+            columns = {"ids": lists(np.concatenate(encoded), bounds_of(n_tokens)), "n_tokens": n_tokens}
+            if round_trip:
+                columns["text"] = [shared.value.decode(ids) for ids in encoded]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
-    tokens = from_text(encode_chunk, "ids array<int>, n_tokens long", _CHUNK_BYTES)
-    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_tokens long"
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.mapInArrow(encode_batches, f"{schema}, text string" if round_trip else schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add, or replace, the ``text`` that the column ``ids`` spells.
-
-    Null and unknown ids spell nothing, and so does a null array. Bytes that are no UTF-8, as when a
-    sequence was cut within a character, become U+FFFD.
-    """
-    shared = share(rows.sparkSession, vocabulary.spellings)
-
-    def spell(ids: pa.Array | None) -> str:
-        if ids is None:
-            return ""
-        ids = ids.drop_null().to_numpy()
-        tokens = shared.value.take(ids[(ids >= 0) & (ids < len(shared.value))])
-        return pc.binary_join(lists(tokens, [0, len(tokens)]), b"")[0].as_py().decode(errors="replace")
+    """Add, or replace, the ``text`` that the column ``ids`` spells. Null ids and arrays spell nothing."""
+    shared = share(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
-    def spell_all(sequences: pa.Array) -> pa.Array:
-        return pa.array((spell(ids.values) for ids in sequences), pa.string(), size=len(sequences))
+    def decode_batch(sequences: pa.Array) -> pa.Array:
+        texts = (shared.value.decode(ids.values.to_numpy()) for ids in sequences)
+        return pa.array(texts, pa.string(), size=len(sequences))
 
-    return rows.withColumn("text", spell_all(F.col("ids").cast("array<int>")))
+    ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
+    return rows.withColumn("text", decode_batch(ids))
 
 
 def _piece_starts(texts: Sequence[str], class_of: np.ndarray) -> np.ndarray:

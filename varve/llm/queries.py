@@ -137,7 +137,7 @@ def tokenized(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame
     The vocabulary is read from the given folder, or else from that in the variable ``TOKENIZER_DIR``.
     """
     vocabulary = bpe.Vocabulary(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
