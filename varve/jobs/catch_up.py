@@ -10,7 +10,7 @@ from datetime import date
 from varve.concurrency import run_for_each, run_together
 from varve.entities import Entity
 from varve.jobs.holds import held_back_days
-from varve.jobs.merge import merge_checked_day
+from varve.jobs.merge import merge_counted_day
 from varve.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def catch_up(
     ledger, merged = lake.ledger(entity), []
     for day in pending_days(lake, entity):
         ledger.start(day)
-        if counts := merge_checked_day(lake, entity, day, guard=guard):
+        if counts := merge_counted_day(lake, entity, day, guard=guard):
             if inspect:
                 inspect(entity, day)
             ledger.finish(day, asdict(counts))

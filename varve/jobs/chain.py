@@ -13,7 +13,7 @@ from varve.entities import Entity
 from varve.errors import RefusedFile
 from varve.jobs import reports
 from varve.jobs.ingest import ingest, last_per_day, usable
-from varve.jobs.merge import merge_checked_day
+from varve.jobs.merge import merge_checked_day, merge_counted_day
 from varve.sources.lake import Lake
 from varve.sources.landing import Delivery, DeliverySource
 
@@ -71,7 +71,7 @@ def run_fixed_path(lake: Lake, entity: Entity | str, day: Day, *, guard: bool =
         ingest(lake, entity.on(day), zone, landed)
         changes, n_valid, n_invalid = run_together(
             lake.spark,
-            lambda: merge_checked_day(lake, entity, day, guard=guard),
+            lambda: merge_counted_day(lake, entity, day, guard=guard),
             lake.bronze(entity).read_days([day]).count,
             lake.quarantined_lines(entity).read_days([day]).count,
         )

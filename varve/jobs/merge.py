@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,7 @@ from varve.days import ONE_DAY, Day, parse_day, parse_range
 from varve.entities import Entity
 from varve.errors import MissingLoad, OutOfOrder
 from varve.functions.calendar import on_days
-from varve.jobs.comparison import Counts, compared
+from varve.jobs.comparison import Comparison, Counts, compared
 from varve.jobs.holds import MAX_MISSING_SHARE, held_back_days, hold_back
 from varve.jobs.maintenance import take_snapshot
 from varve.operators import changes, delta, keys
@@ -55,28 +56,24 @@ def merge_day(lake: Lake, entity: Entity | str, day: Day, *, backdated: bool = F
         _store_day(lake, entity, day, changed, keys.keyless_rows(load, entity).hint("rebalance"))
 
 
-def merge_checked_day(lake: Lake, entity: Entity, day: date, *, guard: bool = False) -> Counts | None:
+def merge_checked_day(lake: Lake, entity: Entity, day: date, *, guard: bool = False) -> bool:
     """Like ``merge_day``, but only the last row of a key goes on, and all others are quarantined.
 
     It also keeps the snapshot fresh, so that the cost of a day does not grow with the history.
 
     Args:
-        guard: hold back a load that deletes over a fifth of the keys. The result is then None.
+        guard: hold back a load that deletes over a fifth of the keys. The result is then False.
     """
-    entity, eve = entity.on(day), day - ONE_DAY
-    load, silver = lake.bronze(entity).read_days([day]), lake.silver(entity)
-    taken = silver.snapshot_day() or date.min
-    if sum(taken < stored < day for stored in silver.days()) >= DAYS_PER_SNAPSHOT:
-        take_snapshot(lake, entity, eve)
+    with _compared_day(lake, entity.on(day), day) as comparison:
+        return _store_compared(lake, entity.on(day), day, comparison, guard)
 
-    history = silver.read_for_state(eve) if silver.existed_before(day) else None
-    with compared(history, load, entity, day) as comparison:
-        if guard and (counts := comparison.counts()).deletes_more_than(MAX_MISSING_SHARE):
-            hold_back(lake, entity, day, counts.n_deleted)
-            return None
-        lake.ledger(entity).release(day)
-        store = partial(_store_day, lake, entity, day, comparison.changed, comparison.set_aside)
-        return run_together(lake.spark, comparison.counts, store)[0]
+
+def merge_counted_day(lake: Lake, entity: Entity, day: date, *, guard: bool = False) -> Counts | None:
+    """``merge_checked_day`` for a job that keeps a ledger: what the load changed, unless it was held back."""
+    with _compared_day(lake, entity.on(day), day) as comparison:
+        store = partial(_store_compared, lake, entity.on(day), day, comparison, guard)
+        merged, counts = run_together(lake.spark, store, comparison.counts)
+    return counts if merged else None
 
 
 def rebuild_history(lake: Lake, entity: Entity | str, first_day: Day | None = None) -> None:
@@ -111,6 +108,24 @@ def state_as_load(lake: Lake, entity: Entity, day: date) -> DataFrame:
     return state.select("row_id", *entity.columns, "row_hash", "ds_first", F.lit(day).alias("ds"))
 
 
+def _compared_day(lake: Lake, entity: Entity, day: date) -> AbstractContextManager[Comparison]:
+    silver, eve = lake.silver(entity), day - ONE_DAY
+    taken = silver.snapshot_day() or date.min
+    if sum(taken < stored < day for stored in silver.days()) >= DAYS_PER_SNAPSHOT:
+        take_snapshot(lake, entity, eve)
+    history = silver.read_for_state(eve) if silver.existed_before(day) else None
+    return compared(history, lake.bronze(entity).read_days([day]), entity, day)
+
+
+def _store_compared(lake: Lake, entity: Entity, day: date, comparison: Comparison, guard: bool) -> bool:
+    if guard and (counts := comparison.counts()).deletes_more_than(MAX_MISSING_SHARE):
+        hold_back(lake, entity, day, counts.n_deleted)
+        return False
+    lake.ledger(entity).release(day)
+    _store_day(lake, entity, day, comparison.changed, comparison.set_aside)
+    return True
+
+
 def _store_day(lake: Lake, entity: Entity, day: date, changed: DataFrame, set_aside: DataFrame) -> None:
     run_together(
         lake.spark,
