@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,10 +85,9 @@ class DayTable:
         return max(self.days(), default=None)
 
     def stamps(self) -> dict[date, str]:
-        """For each day, a text that changes whenever the day is written. Only folders are looked at."""
-        folders = {day: self._folder(day) for day in self._stored_days()}
-        written = {day: f"{folder.any_child()} {folder.n_bytes()}" for day, folder in folders.items()}
-        return dict.fromkeys(self.days(), "base") | written
+        """For each day, a text that changes whenever the day is written, since no file name is reused."""
+        names = {day: "/".join(file.name for file in self._folder(day).children()) for day in self.days()}
+        return {day: blake2b(listed.encode(), digest_size=8).hexdigest() for day, listed in names.items()}
 
     def has_day(self, day: date) -> bool:
         if self._folder(day).exists():
