@@ -3,7 +3,7 @@
 Every node of a tree selects ``1 / threshold`` of the minwise tokens on average, and has a child for each
 value that its members hold there. A pair at the threshold thus stays together in one child on average,
 while less similar pairs soon part. Members of a small node are compared with each other, and large nodes
-branch on. Independent trees make up for the pairs that one of them loses.
+branch on for as long as that splits them. Independent trees make up for the pairs that one of them loses.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm.shingles import N_TOKENS
@@ -79,21 +79,28 @@ def candidate_links(sketches: DataFrame, forest: Forest, scratch: Scratch) -> tu
     """Grow the forest over ``sketches`` (``member``, ``tokens``).
 
     The first result has edges ``a``-``b`` that connect the ends of each candidate pair, though perhaps
-    through other members: a node gives one edge per member at most. Members that still share a large node
-    at full depth all count as candidates. The second gives each member's ``centrality``, the total size of
-    its nodes, which is highest for a text that the others are variants of.
+    through other members: a node gives one edge per member at most. A large node that branches no further,
+    because it is dense or at full depth, makes candidates of all its members. The second result gives each
+    member's ``centrality``, the total size of its nodes. It is highest for the original of many variants.
     """
     waiting = sketches.select("member", "tokens", F.sequence(F.lit(1), F.lit(forest.n_trees)).alias("nodes"))
-    is_small, passes = F.col("size") <= forest.leaf_size, []
-    for _ in range(forest.n_passes):
+    is_small, passes, closed = F.col("size") <= forest.leaf_size, [], []
+    while True:
         placed = waiting.mapInArrow(partial(_branch, forest=forest), "member long, node long")
         shared = placed.groupBy("node").agg(F.count("*").alias("size"), F.min("member").alias("first"))
         passes.append(scratch.keep(look_up(placed, shared.where("size > 1"), ["node"])))
         crowded = passes[-1].where(~is_small)
-        if crowded.isEmpty():
+        if len(passes) == forest.n_passes or crowded.isEmpty():
+            closed.append(crowded)
             break
-        waiting = crowded.groupBy("member").agg(F.collect_list("node").alias("nodes"))
-        waiting = waiting.join(sketches.select("member", "tokens"), "member")
+        loose = scratch.keep(_loose_nodes(crowded, forest, len(passes) * LEVELS_PER_PASS))
+        closed.append(look_up(crowded, loose, ["node"], "left_anti"))
+        waiting = (
+            look_up(crowded, loose, ["node"], "left_semi")
+            .groupBy("member")
+            .agg(F.collect_list("node").alias("nodes"))
+            .join(sketches.select("member", "tokens"), "member")
+        )
 
     visits = reduce(DataFrame.union, passes)
     # Near copies meet in most trees. Each distinct set of members is compared once.
@@ -109,10 +116,22 @@ def candidate_links(sketches: DataFrame, forest: Forest, scratch: Scratch) -> tu
         .agg(F.sort_array(F.collect_list(F.struct("member", "tokens"))).alias("sketches"))
         .mapInArrow(partial(_compare_leaves, min_agreement=forest.min_agreement), "a long, b long")
     )
-    edges = compared.union(crowded.select("first", "member")).distinct()
+    edges = compared.union(reduce(DataFrame.union, closed).select("first", "member")).distinct()
     return edges, visits.groupBy("member").agg(F.sum("size").alias("centrality"))
 
 
+def _loose_nodes(crowded: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """The large nodes that further branching would split. The others would only be copied over and over.
+
+    Two texts of similarity s share about ``n_trees * (s / threshold) ** depth`` nodes. So the number of
+    large nodes that a node's members are in tells how alike they are, without looking at a sketch.
+    """
+    as_candidates = forest.n_trees * (forest.min_agreement / N_TOKENS / forest.threshold) ** depth
+    counted = crowded.withColumn("n_nodes", F.count("*").over(Window.partitionBy("member")))
+    nodes = counted.groupBy("node").agg(F.avg("n_nodes").alias("n_nodes"))
+    return nodes.where(F.col("n_nodes") < as_candidates).select("node")
+
+
 def _token_matrix(tokens: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(tokens.to_pylist()), np.uint16).reshape(-1, N_TOKENS)
 
