@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, counted, documents, edited, prose, words
-from varve.llm import clusters
+from varve.llm import clusters, near_dedup
 from varve.llm.chosen_path import LEVELS_PER_PASS, Forest
 from varve.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from varve.llm.shingles import minwise_tokens, shingle_sets
@@ -59,6 +61,7 @@ def test_components_equal_those_of_all_pairs(spark, percent):
 def test_a_huge_cluster_loses_no_link_when_it_is_dealt_into_blocks(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(clusters, "TEXTS_PER_BLOCK", 16)
     monkeypatch.setattr(clusters, "DIFFERENCES_PER_BLOCK", 64)
+    monkeypatch.setattr(clusters, "UNPRUNED_BLOCKS", 2)
     base = words("base", 150)
     variants = [edited(base, i, 1 + i % 5) for i in range(500)]
     grandchildren = [edited(text.split(), f"again{i}", 1) for i, text in enumerate(variants[:100])]
@@ -68,6 +71,14 @@ def test_a_huge_cluster_loses_no_link_when_it_is_dealt_into_blocks(spark, monkey
     assert 200 < len({component for _, component in expected.values()}) < 500
 
 
+def test_texts_that_only_share_a_passage_branch_on_and_keep_their_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "Forest", partial(Forest, leaf_size=4))
+    originals = [words("passage", 40) + words(i, 60) for i in range(150)]
+    texts = [edited(original, i, n_edits) for i, original in enumerate(originals) for n_edits in (0, 1)]
+    expected = assert_equals_brute_force(spark, texts, 85)
+    assert len({component for _, component in expected.values()}) == 150
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (7, prose("no id") + " end"), (2000, prose("long", 11_900))])
     assert counted(find_near_copies(docs), "doc_id", "component_id", "kept") == {

@@ -26,6 +26,10 @@ from varve.sources.scratch import Scratch
 TEXTS_PER_BLOCK = 128
 DIFFERENCES_PER_BLOCK = 8192
 SHINGLES_PER_BLOCK = 500_000
+# Ruling texts out shuffles a row per shingle, which costs about as much as copying them to this many blocks.
+UNPRUNED_BLOCKS = 8
+
+_IS_STRAY = "label != hub"
 
 
 def split_clusters(
@@ -53,9 +57,14 @@ def split_clusters(
         )
     )
     labels, divided = compared.select("member", "label"), compared.where(F.col("difference").isNotNull())
-    if divided.where("label != hub").isEmpty():
+    most_stray_blocks = _grids(divided).agg(F.max("n_rows")).first()[0]
+    if not most_stray_blocks:
         return labels
-    merged = connected_components(_stray_links(scratch.keep(_within_reach(divided, threshold)), threshold))
+    if most_stray_blocks > UNPRUNED_BLOCKS:
+        large = scratch.keep(_grids(divided).where(F.col("n_rows") > UNPRUNED_BLOCKS).select("hub"))
+        pruned = _within_reach(look_up(divided, large, ["hub"], "left_semi"), threshold)
+        divided = scratch.keep(pruned.unionByName(look_up(divided, large, ["hub"], "left_anti")))
+    merged = connected_components(_stray_links(divided, threshold))
     return look_up(labels, merged.withColumnRenamed("node", "label"), ["label"], "left").select(
         "member", F.coalesce("component", "label").alias("label")
     )
@@ -82,19 +91,27 @@ def _within_reach(divided: DataFrame, threshold: Fraction) -> DataFrame:
     return look_up(others, widest, ["hub"]).where("room + most_room >= 0").select(*divided.columns)
 
 
+def _grids(divided: DataFrame) -> DataFrame:
+    """For each cluster with strays, the blocks that they fill (``n_rows``) and that all its texts do."""
+    return (
+        divided.groupBy("hub")
+        .agg(
+            _n_blocks(F.when(F.expr(_IS_STRAY), F.size("difference")), DIFFERENCES_PER_BLOCK).alias("n_rows"),
+            _n_blocks(F.size("difference"), DIFFERENCES_PER_BLOCK).alias("n_columns"),
+        )
+        .where("n_rows > 0")
+    )
+
+
 def _stray_links(divided: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between the labels that merge when each block of strays meets each block of its cluster."""
-    is_stray = F.col("label") != F.col("hub")
-    grids = divided.groupBy("hub").agg(
-        _n_blocks(F.when(is_stray, F.size("difference")), DIFFERENCES_PER_BLOCK).alias("n_rows"),
-        _n_blocks(F.size("difference"), DIFFERENCES_PER_BLOCK).alias("n_columns"),
-    )
-    placed = look_up(divided, grids.where("n_rows > 0"), ["hub"])
+    placed = look_up(divided, _grids(divided), ["hub"])
 
     def entry(probes: bool) -> Column:
         return F.struct("label", "size", "difference", F.lit(probes).alias("probes")).alias("entry")
 
-    strays = placed.where(is_stray).select("hub", _own("n_rows"), F.explode(_every("n_columns")), entry(True))
+    strays = placed.where(_IS_STRAY)
+    strays = strays.select("hub", _own("n_rows"), F.explode(_every("n_columns")), entry(True))
     everyone = placed.select("hub", F.explode(_every("n_rows")), _own("n_columns"), entry(False))
     return (
         strays.union(everyone)
@@ -150,5 +167,9 @@ def _compare_strays(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> I
             labels, sizes, differences, probes = (
                 field.to_numpy(zero_copy_only=False) for field in cell.values.flatten()
             )
+            # What most texts here differ from the hub in is the hub's own quirk, and need not be matched.
+            shingles, counts = np.unique(np.concatenate(differences), return_counts=True)
+            quirks = shingles[counts > len(labels) / 2]
+            differences = [np.setxor1d(own, quirks, assume_unique=True) for own in differences]
             merged = merge_similar(differences, sizes, labels, np.flatnonzero(probes), threshold)
             yield pa.record_batch([merged[merged != labels], labels[merged != labels]], ["a", "b"])
