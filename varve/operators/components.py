@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.sources.scratch import Scratch, materialize
 
+# Callers link the nodes of a group to its least one. Going by the nodes themselves collapses such stars at
+# once, where hashes would only halve them; so the first passes do that.
+_PASSES_BY_NAME = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``a``-``b`` a ``component``: some node that it is connected to.
@@ -32,7 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
+    def rank(end: str) -> Column:
+        return F.lit(0) if seed < _PASSES_BY_NAME else F.xxhash64(F.lit(seed), end)
+
+    ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
     return ends.groupBy("node").agg(F.min("least")["end"].alias("component"))
 
