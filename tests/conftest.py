@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_extract import write_extract, write_odd_extract
 from varve import Lake
@@ -66,6 +66,18 @@ def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture[str]) -> Callable[[DataFrame], str]:
+    """Runs a query and gives the plan that adaptive execution ended up with."""
+
+    def run(rows: DataFrame) -> str:
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return run
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

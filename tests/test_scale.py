@@ -26,18 +26,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    """Runs a query and gives the plan that adaptive execution ended up with."""
-
-    def run(rows: DataFrame) -> str:
-        rows.collect()
-        rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return run
-
-
 def with_hot_key(spark, key: str, n_rows: int = 30_000) -> DataFrame:
     """Rows of one day, every third of which has the SQL value ``key`` as its id."""
     return spark.range(0, n_rows, 1, 8).selectExpr(
