@@ -16,7 +16,7 @@ from varve.llm.merge_tree import Merges
 from varve.llm.queries import TOKENIZER_FILE
 from varve.llm.tasks import bounds_of
 
-FRAGMENTS = st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(
+FRAGMENTS = st.characters(exclude_categories=["Cs"]) | st.sampled_from(
     [" ", "\n", "'", "'re", "'ve", "'t", "'m", "'d", "the", "1", "<|endoftext|>"]
 )
 AWKWARD = [
@@ -70,6 +70,13 @@ def test_all_short_texts_of_the_signs_that_decide_a_cut(vocabulary, library):
     assert [ids.tolist() for ids in vocabulary.encode(texts)] == expected
 
 
+def test_letters_and_digits_are_those_of_the_library_however_recent(vocabulary, library):
+    # Only after a sign does the apostrophe not begin a contraction.
+    texts = ["".join(f"{chr(start + i)}'s\n" for i in range(256)) for start in range(0x10000, 0x40000, 256)]
+    found = zip(texts, vocabulary.encode(texts), library.encode_batch(texts))
+    assert [hex(ord(text[0])) for text, ids, expected in found if ids.tolist() != expected.ids] == []
+
+
 def test_documents_are_encoded_whole_and_come_back_unchanged(spark, vocabulary, library):
     rows = [*enumerate(AWKWARD), *ODD_ROWS]
     docs = documents(spark, rows)

@@ -7,6 +7,7 @@ The bytes of each distinct piece of a chunk are then merged once, by ``varve.llm
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -14,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from varve.llm.tasks import bounds_of, chunks, lists, share
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _SIGN, _LETTER, _DIGIT, _WHITE, _END = range(5)
 _CLASSES = {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _WHITE: r"\s+"}
+_PLANE_SIZE = 1 << 16
 # Follows each text of a chunk. It is no part of UTF-8, and has no symbol.
 _END_BYTE = b"\xff"
 # The larger a chunk, the more of its pieces are repeats. Its work arrays take twenty times its size.
@@ -35,7 +36,8 @@ class Vocabulary:
     """A byte-level BPE model, read from the JSON format of the ``tokenizers`` library.
 
     A file that asks for anything else, such as a normaliser, is refused. Its truncation, padding and
-    post-processing are not applied. Letters and digits are those that the ``regex`` package knows.
+    post-processing are not applied. That library is asked only what counts as a letter, a digit and white
+    space; texts are cut and merged here.
     """
 
     def __init__(self, path: str | Path):
@@ -49,7 +51,7 @@ class Vocabulary:
         self._class_of = _character_classes()
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         spelled = {i: bytes(map(byte_of.get, token)) for token, i in ids.items() if token not in self._added}
         spelled |= {i: token.encode() for token, i in self._added.items()}
@@ -142,11 +144,19 @@ def _piece_starts(texts: Sequence[str], class_of: np.ndarray) -> np.ndarray:
 
 
 def _character_classes() -> np.ndarray:
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    classes = np.full(len(everything), _SIGN, np.uint8)
-    for kind, pattern in _CLASSES.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    """The class of each code point. Pattern engines differ in their version of Unicode, and so in these."""
+    # Imported here, because executors get the finished table and need not have the library.
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
+    finders = {kind: Split(Regex(pattern), "removed", invert=True) for kind, pattern in _CLASSES.items()}
+    classes = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
+    for first in range(0, len(classes), _PLANE_SIZE):
+        # Surrogates cannot be UTF-8. Question marks hold their places.
+        plane = "".join(map(chr, range(first, first + _PLANE_SIZE))).encode(errors="replace").decode()
+        for kind, finder in finders.items():
+            for _, (start, end) in finder.pre_tokenize_str(plane):
+                classes[first + start : first + end] = kind
     return classes
 
 
