@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.rows import key_table, packed, text_key, whole_text
+from varve.llm.rows import packed, split_by_keys, text_key, whole_text
 from varve.llm.tasks import bounds_of, from_text, lists, ranges, share, structs
 from varve.llm.tiling import greedy_tiles
 from varve.llm.words import AT_PUNCTUATION, RunningHash, fold_unicode, joined_bytes, split_words
@@ -66,8 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Keep the rows in which ``find_leaks`` finds nothing, null texts and repeated rows included."""
     _, leaks = _leaks_by_text(docs, benchmark, rule)
-    leaking = key_table(leaks.select("key").distinct())
-    return packed(docs, key=text_key()).join(leaking, "key", "left_anti").select("row.*")
+    _, clean = split_by_keys(packed(docs, key=text_key()), leaks.select("key").distinct(), "key")
+    return clean.select("row.*")
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:

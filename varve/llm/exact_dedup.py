@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.cuckoo import CuckooFilter, LiveDigests
-from varve.llm.rows import first_rows, key_table, packed, whole_text
+from varve.llm.rows import first_rows, key_table, packed, split_by_keys, whole_text
 from varve.operators.skew import look_up
 from varve.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ class CopyIndex:
             .cogroup(self.filters.select("bucket", "slots").groupBy("bucket"))
             .applyInArrow(_probe, "digest long")
         )
-        held = self.content.join(hits, "digest").select("digest", "content", F.lit(True).alias("known"))
+        held = look_up(self.content, hits, ["digest"]).selectExpr("digest", "content", "true AS known")
         answers = look_up(_with_content_of(asked, hits), held.distinct(), ["digest", "content"], "left")
         return answers.select("doc_id", F.col("known").isNotNull().alias("known"))
 
@@ -133,11 +133,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep exactly one row of each group of equal texts, even if the row that stays is repeated."""
-    hits = key_table(CopyIndex.of(docs).repeated_digests())
-    rows = _packed_with_content(docs)
+    # The content is as large as the text, so it is left out of the join and made again for the hits.
+    rows = _packed_with_content(docs).select("row", "digest")
+    hits, unique = split_by_keys(rows, CopyIndex.of(docs).repeated_digests(), "digest")
     order = [F.desc("n_chars"), F.asc_nulls_last("row.doc_id")]
-    best = first_rows(rows.join(hits, "digest", "left_semi"), ["digest", "content"], order)
-    return rows.join(hits, "digest", "left_anti").select("row.*").union(best)
+    best = first_rows(_packed_with_content(hits.select("row.*")), ["digest", "content"], order)
+    return unique.select("row.*").union(best)
 
 
 def _without_white_space() -> Column:

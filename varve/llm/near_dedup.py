@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.chosen_path import Forest, candidate_links
 from varve.llm.clusters import split_clusters
-from varve.llm.rows import first_rows, key_table, packed, text_key, whole_text
+from varve.llm.rows import first_rows, packed, split_by_keys, text_key, texts_of
 from varve.llm.shingles import minwise_tokens, shingle_sets
 from varve.llm.tasks import from_text, structs
 from varve.operators.components import connected_components
@@ -67,10 +67,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each component, that with the smallest id, and all rows without words."""
     with Scratch(docs.sparkSession, "near-copies") as scratch:
-        groups = key_table(_group_texts(docs, similarity, scratch)[1].select("key", "label"))
-    rows = packed(docs, key=text_key())
-    firsts = first_rows(rows.join(groups, "key"), ["label"], [F.asc_nulls_last("row.doc_id")])
-    return rows.join(groups, "key", "left_anti").select("row.*").union(firsts)
+        _, groups = _group_texts(docs, similarity, scratch)
+        grouped, alone = split_by_keys(packed(docs, key=text_key()), groups.select("key", "label"), "key")
+    return alone.select("row.*").union(first_rows(grouped, ["label"], [F.asc_nulls_last("row.doc_id")]))
 
 
 def _group_texts(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -100,10 +99,8 @@ def _group_texts(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> t
         .withColumn("centrality", F.struct("centrality", "n_rows"))
         .select("member", "key", "cluster", "n_shingles", "centrality")
     )
-    texts = docs.select(text_key().alias("key"), whole_text().alias("text"))
-    texts = texts.join(key_table(members.select("key")), "key", "left_semi").dropDuplicates(["key"])
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    labels = split_clusters(members, texts, similarity.n_words, threshold, scratch)
+    labels = split_clusters(members, texts_of(docs, members), similarity.n_words, threshold, scratch)
 
     groups = sketches.join(labels, "member", "left").where("label IS NOT NULL OR n_rows > 1")
     return sketched, groups.select("key", F.coalesce("label", "member").alias("label"), "first_id")

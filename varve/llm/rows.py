@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.operators.skew import look_up
 from varve.sources.scratch import materialize
 
 # The bound on what ``key_table`` broadcasts. Its rows are a few fixed-width keys, so this is under 100 MB.
@@ -39,6 +40,23 @@ def key_table(keys: DataFrame) -> DataFrame:
     return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_KEYS else kept
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the distinct ``keys``, with that key's columns, and all other rows.
+
+    If the rows must be shuffled, both parts read the same shuffle. A semi or anti join would not do: Spark
+    moves it below the step that hashes the text, and then hashes again for each comparison of its sort.
+    """
+    marked = look_up(rows, key_table(keys).withColumn("found", F.lit(True)), [on], "left")
+    return marked.where("found").drop("found"), marked.where("found IS NULL").select(*rows.columns)
+
+
+def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``text`` of each distinct ``key``. Its copies are folded in each task before they meet."""
+    texts = docs.select(text_key().alias("key"), whole_text().alias("text"))
+    wanted, _ = split_by_keys(texts, keys.select("key"), "key")
+    return wanted.dropDuplicates(["key"])
+
+
 def packed(docs: DataFrame, **derived: Column) -> DataFrame:
     """Each row as a struct ``row`` beside derived columns, whose names then clash with none of its own."""
     return docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in derived.items()])
