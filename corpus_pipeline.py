@@ -7,6 +7,8 @@ counts as empty, ids may be null or repeated, other columns may have any name, a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.llm.decontamination import drop_contaminated
@@ -14,6 +16,8 @@ from varve.llm.exact_dedup import drop_copies
 from varve.llm.near_dedup import drop_near_copies
 from varve.llm.quality import drop_low_quality
 from varve.llm.queries import quality_model, read_table, tokenized
+from varve.session import start_session
+from varve.sources.location import FreshFolder, Location
 from varve.sources.scratch import Scratch, materialize
 
 
@@ -59,3 +63,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep each stage's rows in a new folder below ``output``, and return those by stage.
+
+    Once a stage is complete, the file ``<stage>.done`` names its folder. A run that was stopped goes on with
+    the first stage that has no such file, so other tables need another ``output``. Nothing is overwritten.
+    """
+    root, docs, folders = Location(spark, output), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        done = root / f"{name}.done"
+        if not done.exists():
+            rows, attempt = stage(spark, docs, sf_dir), FreshFolder(root, name)
+            rows.write.mode("append").parquet(attempt.uri)
+            done.create(attempt.name)
+        folders[name] = (root / done.text()).uri
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume a run")
+    arguments = parser.parse_args()
+    with start_session("varve-corpus") as spark:
+        for name, folder in run_into(spark, arguments.tables, arguments.output).items():
+            print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

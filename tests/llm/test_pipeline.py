@@ -48,3 +48,20 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder, monkeypa
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_rows_gives_none(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), folder).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, folder, tmp_path, monkeypatch):
+    def resume(**conditions: str) -> dict[str, str]:
+        def keeping(condition):
+            return lambda session, docs, sf_dir: docs.where(condition)
+
+        stages = [(name, keeping(condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, folder, str(tmp_path))
+
+    failing = "assert_true(doc_id != 3, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        resume(first="doc_id < 5", second=failing)
+    folders = resume(first=failing, second="doc_id > 2", third="false")
+    kept = [sorted(row.doc_id for row in spark.read.parquet(path).collect()) for path in folders.values()]
+    assert kept == [[0, 1, 2, 3, 4], [3, 4], []]
