@@ -1,6 +1,7 @@
 """All chat turns here are made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -60,11 +61,19 @@ def test_odd_rows(spark):
     ]
 
 
-def test_a_huge_conversation_is_never_gathered_and_still_hides_its_snapshot(spark, without_broadcasts):
-    rows = [(conv_id, n, "user", str(n)) for conv_id, size in ((1, 2500), (2, 5000)) for n in range(size)]
-    found = format_chats(log(spark, rows), PLAIN)
-    assert whole_texts(found) == {2: "".join(f"user:{n};" for n in range(5000))}
-    assert max(row.n_turns for row in found.collect()) == 1024
+@pytest.mark.parametrize("step", [1, 10**6, None], ids=["consecutive", "far_apart", "unnumbered"])
+def test_a_huge_conversation_is_never_gathered_and_still_hides_its_snapshot(
+    spark, settings, without_broadcasts, step
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # In the order that turns without a number take.
+    said = sorted(map(str, range(5000)), key=lambda text: sha256(f"4:user:{text}".encode()).digest())
+    said = said if step is None else said[::-1]
+    sizes = {1: 2500, 2: 5000}
+    rows = [(conv_id, step and n * step, "user", said[n]) for conv_id in sizes for n in range(sizes[conv_id])]
+    found = sorted(format_chats(log(spark, rows), PLAIN).collect())
+    assert [row[:3] for row in found] == [(2, part, n) for part, n in enumerate([1024] * 4 + [904])]
+    assert "".join(row.text for row in found) == "".join(f"user:{text};" for text in said)
 
 
 def test_an_empty_log_gives_no_rows(spark):

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm.rows import running_totals, whole_text
+from varve.operators.skew import look_up
 from varve.sources.scratch import Scratch, materialize
 
 ROLES = ("system", "user", "assistant", "tool")
 TURNS_PER_PART = 1024
 
 _TURN_ORDER = ("turn", "role_rank", "digest")
+_TURN_KEY = ("conv_id", *_TURN_ORDER)
 _LAST_TURN = (1 << 63) - 1
 
 
@@ -53,15 +55,24 @@ def format_chats(
 
     Of identical conversations that with the smallest id is rendered. The result has ``conv_id``, ``part``,
     ``n_turns``, ``n_copies``, ``text`` and ``targets``, the spans to train on. A conversation of up to
-    ``turns_per_part`` turns is one row, part 0. A longer one is never gathered in one task: it comes in
-    parts of about that many turns, which give the whole text when joined in order. An empty log gives
-    no rows.
+    ``turns_per_part`` turns is one row, part 0. A longer one is never gathered in one task, however its
+    turns are numbered: it comes in parts of that many turns, which give the whole text when joined in
+    order. An empty log gives no rows.
     """
-    turns = _turns(log, turns_per_part)
+    turns, is_long = _turns(log), F.col("length") > turns_per_part
     with Scratch(log.sparkSession, "chats") as scratch:
-        prefixes = _prefix_hashes(turns, scratch)
-        blocks = prefixes.groupBy("conv_id", "block").agg(F.min("position").alias("first"))
-        parts = materialize(blocks.join(_maximal(prefixes), "conv_id"))
+        numbered = _numbered(turns, scratch)
+        maximal = materialize(_maximal(scratch.keep(_prefix_hashes(numbered))))
+        part = F.expr(f"(position - 1) div {turns_per_part}").alias("part")
+        parts = materialize(numbered.join(maximal.where(is_long), "conv_id").select(*_TURN_KEY, part))
+
+    chosen = look_up(turns, maximal, ["conv_id"])
+    whole = chosen.where(~is_long).withColumn("part", F.lit(0))
+    return _rendered(whole.unionByName(chosen.where(is_long).join(parts, list(_TURN_KEY))), template)
+
+
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
+    """One row for each ``part`` of a conversation, with its turns in order."""
 
     def defused(value: Column) -> Column:
         for marker in template.markers:
@@ -81,8 +92,7 @@ def format_chats(
     pieces = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"]))
     ends = running_totals(F.transform(pieces, F.length))
     return (
-        turns.join(parts, ["conv_id", "block"])
-        .groupBy("conv_id", F.expr(f"(first - 1) div {turns_per_part}").alias("part"), "n_copies")
+        turns.groupBy("conv_id", "part", "n_copies")
         .agg(F.sort_array(F.collect_set(rendered)).alias("turns"))
         .select(
             "conv_id",
@@ -95,7 +105,7 @@ def format_chats(
     )
 
 
-def _turns(log: DataFrame, turns_per_block: int) -> DataFrame:
+def _turns(log: DataFrame) -> DataFrame:
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
@@ -104,20 +114,28 @@ def _turns(log: DataFrame, turns_per_block: int) -> DataFrame:
     )
     return turns.withColumns(
         {
-            "block": F.expr(f"turn div {turns_per_block}"),
             "role_rank": -F.array_position(F.lit(list(reversed(ROLES))), F.col("role")),
             "digest": F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)),
         }
     )
 
 
-def _prefix_hashes(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each turn's ``position`` from 1, and a 128-bit hash of its conversation up to there as ``prefix``."""
-    distinct = turns.select("conv_id", "block", *_TURN_ORDER).distinct()
-    numbered = scratch.keep(_rolling(distinct, {"position": F.lit(1)}, F.sum, operator.add))
+def _numbered(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct turn's ``position`` from 1, and its ``block``.
+
+    Blocks are even ranges of the sorted log, so they divide a huge conversation even if its turn numbers
+    are missing, tied or far apart. They are written out because Spark draws the ranges anew for each job.
+    """
+    ranged = turns.select(*_TURN_KEY).distinct().repartitionByRange(*_TURN_KEY)
+    blocks = scratch.keep(ranged.withColumn("block", F.spark_partition_id()))
+    return scratch.keep(_rolling(blocks, {"position": F.lit(1)}, F.sum, operator.add))
+
+
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """For each ``position``, a 128-bit hash of its conversation up to there as ``prefix``."""
     halves = {name: F.xxhash64(F.lit(name), "position", "digest") for name in ("high", "low")}
     rolled = _rolling(numbered, halves, F.bit_xor, lambda own, earlier: own.bitwiseXOR(earlier))
-    return scratch.keep(rolled.select("conv_id", "block", "position", F.struct(*halves).alias("prefix")))
+    return rolled.select("conv_id", "position", F.struct(*halves).alias("prefix"))
 
 
 def _rolling(
@@ -139,10 +157,12 @@ def _rolling(
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The first ``conv_id`` of each distinct conversation that no other continues, and its ``n_copies``."""
+    """Each distinct conversation that no other continues: first ``conv_id``, ``length`` and ``n_copies``."""
     wholes = prefixes.groupBy("conv_id").agg(
         F.max("position").alias("position"), F.max_by("prefix", "position").alias("prefix")
     )
     continued = prefixes.join(wholes.drop("prefix"), ["conv_id", "position"], "left_anti")
-    distinct = wholes.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    distinct = wholes.groupBy("prefix").agg(
+        F.min("conv_id").alias("conv_id"), F.max("position").alias("length"), F.count("*").alias("n_copies")
+    )
     return distinct.join(continued.select("prefix").distinct(), "prefix", "left_anti").drop("prefix")
