@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
@@ -70,6 +71,17 @@ def test_all_short_texts_of_the_signs_that_decide_a_cut(vocabulary, library):
     assert [ids.tolist() for ids in vocabulary.encode(texts)] == expected
 
 
+def test_a_text_that_is_one_piece_takes_a_small_multiple_of_its_size(vocabulary, library):
+    text = "".join(random.Random(1).choices("ACGT", k=20_000))
+    vocabulary.encode(["lookup tables are built on first use"])
+    tracemalloc.start()
+    [ids] = vocabulary.encode([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.tolist() == library.encode(text).ids
+    assert peak < 64 * len(text)
+
+
 def test_letters_and_digits_are_those_of_the_library_however_recent(vocabulary, library):
     # Only after a sign does the apostrophe not begin a contraction.
     texts = ["".join(f"{chr(start + i)}'s\n" for i in range(256)) for start in range(0x10000, 0x40000, 256)]

@@ -42,17 +42,14 @@ class Merges:
             symbols[places[inside]] = self._merge_side_by_side(padded)[inside]
         for piece in np.flatnonzero(width_no == len(_WIDTHS)):
             own = slice(bounds[piece], bounds[piece + 1])
-            symbols[own] = self._merge_alone(symbols[own].tolist())
+            symbols[own] = self._merge_alone(symbols[own])
         return symbols[symbols != NO_SYMBOL], bounds_of(symbols != NO_SYMBOL)[bounds]
 
     def _merge_side_by_side(self, symbols: np.ndarray) -> np.ndarray:
         """Each column is a piece with a tree of its own, and ends in padding. All take a step at once."""
         n, n_pieces = symbols.shape
         leaves, pieces = np.arange(n, dtype=np.int32)[:, None], np.arange(n_pieces)
-        tree = np.zeros((2 * n, n_pieces), np.int32)
-        tree[n:] = self._ranks_of(symbols, np.roll(symbols, -1, axis=0)) * n + leaves
-        for node in range(n - 1, 0, -1):
-            tree[node] = np.minimum(tree[2 * node], tree[2 * node + 1])
+        tree = _tree_over(self._ranks_of(symbols, np.roll(symbols, -1, axis=0)) * n + leaves)
 
         def update(leaf: np.ndarray, rank: np.ndarray | int) -> None:
             node, least = n + leaf, rank * n + leaf
@@ -72,10 +69,12 @@ class Merges:
             update(left, self._ranks_of(self._merged[rank], symbols[after, pieces]))
         return symbols
 
-    def _merge_alone(self, symbols: list[int]) -> list[int]:
-        n, symbols = len(symbols), [*symbols, NO_SYMBOL]
-        following, preceding = list(range(1, n + 2)), list(range(-1, n))
-        tree = [_NO_MERGE * n] * (2 * n)
+    def _merge_alone(self, piece: np.ndarray) -> np.ndarray:
+        """A piece may be a whole text, such as a gene sequence, so its tree and links are packed arrays."""
+        n, padded = len(piece), np.append(piece, np.int32(NO_SYMBOL))
+        symbols = memoryview(padded)
+        tree = memoryview(_tree_over(self._ranks_of(piece, padded[1:]).astype(np.int64) * n + np.arange(n)))
+        following, preceding = (memoryview(np.arange(n + 1, dtype=np.int32) + step) for step in (1, -1))
 
         def update(leaf: int) -> None:
             rank = self._ranks.get((symbols[leaf], symbols[following[leaf]]), _NO_MERGE)
@@ -84,8 +83,6 @@ class Merges:
                 tree[node] = least
                 node, least = node >> 1, min(least, tree[node ^ 1])
 
-        for leaf in range(n):
-            update(leaf)
         while tree[1] < _NO_MERGE * n:
             rank, left = divmod(tree[1], n)
             right = following[left]
@@ -93,8 +90,19 @@ class Merges:
             symbols[left], symbols[right] = self._merged.item(rank), NO_SYMBOL
             for leaf in (right, max(preceding[left], 0), left):
                 update(leaf)
-        return symbols[:n]
+        return padded[:n]
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self._packed_pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
         return self._packed_ranks[found].reshape(left.shape)
+
+
+def _tree_over(leaves: np.ndarray) -> np.ndarray:
+    """The segment tree along the first axis: node 1 is the root, and node i has children 2i and 2i + 1."""
+    tree, end = np.concatenate([np.zeros_like(leaves), leaves]), len(leaves)
+    while end > 1:
+        start = (end + 1) // 2
+        children = tree[2 * start : 2 * end]
+        np.minimum(children[0::2], children[1::2], out=tree[start:end])
+        end = start
+    return tree
