@@ -1,6 +1,7 @@
 """All URLs here are made up for the test."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -89,5 +90,46 @@ def test_a_common_url_of_very_many_tokens_is_mined_in_bounded_time(spark):
     assert judge_urls(pages(spark, [(1, long)]), rules).first().verdict == BLOCK
 
 
+def test_rules_of_long_urls_equal_those_of_counting_all_combinations(spark):
+    template = "/".join("abcdefghijkl")
+    sections = {
+        f"free/bonus/{template}": (20, 0),
+        f"news/{template}": (20, 5),
+        "free/maps": (0, 40),
+        "news/bonus": (0, 40),
+        "shop/cart": (12, 0),
+        f"shop/cart/{template}": (0, 8),
+    }
+    urls = [
+        (f"x://{section}#{i}", i < n_blocked)
+        for section, (n_blocked, n_allowed) in sections.items()
+        for i in range(n_blocked + n_allowed)
+    ]
+    rows, n_urls, n_blocked = labelled(spark, urls), Counter(), Counter()
+    for own, blocked, n in rows.groupBy(url_tokens(), "blocked").count().collect():
+        for rule in (rule for size in range(len(own)) for rule in combinations(own, size + 1)):
+            n_urls[rule] += n
+            n_blocked[rule] += n * blocked
+    passing = {rule for rule, n in n_blocked.items() if n >= 10 and n / n_urls[rule] >= 0.95}
+    rules = mine_rules(rows)
+    assert {tuple(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()} == {
+        rule: (n_blocked[rule] / n_urls[rule], n_blocked[rule] / len(urls))
+        for rule in passing
+        if passing.isdisjoint(combinations(rule, len(rule) - 1))
+    }
+    found = judge_urls(pages(spark, [(1, "x://free/bonus"), (2, "x://shop/cart")]), rules)
+    assert counted(found, "page_id", "verdict") == {(1, BLOCK): 1, (2, ALLOW): 1}
+
+
+def test_a_rule_is_found_beside_a_long_template_whose_words_also_occur_apart(spark):
+    template, telling = sorted(set(words(5, 60))), ["p", "q", "r", "s"]
+    site = "x://site/" + "/".join(template)
+    unwanted = [(f"{site}?{'&'.join(telling)}#{i}", True) for i in range(10)]
+    near = [(f"{site}?{'&'.join(three)}#{i}", False) for three in combinations(telling, 3) for i in range(5)]
+    apart = [(f"x://other/{word}?{name}", False) for word in template for name in telling]
+    found = mine_rules(labelled(spark, unwanted + near + apart)).collect()
+    assert [(rule.tokens, rule.confidence) for rule in found] == [([f"query:{name}" for name in telling], 1)]
+
+
 def test_no_pages_give_no_rows(spark, mined):
     assert judge_urls(pages(spark, []), mined).collect() == []

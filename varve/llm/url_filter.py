@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from varve.sources.scratch import Scratch, materialize
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_COUNTS = ("n_urls", "n_blocked")
 
 
 class ListedRule(NamedTuple):
@@ -38,14 +39,12 @@ class Mining:
     """Which combinations of tokens become rules.
 
     A combination must be on ``min_support`` of the labelled URLs, and on ``min_urls`` at least, that are
-    blocked. Of all labelled URLs with it, ``min_confidence`` must be blocked. Since n tokens have 2**n
-    combinations, a labelled URL teaches through the ``tokens_per_example`` that are most often blocked.
+    blocked. Of all labelled URLs with it, ``min_confidence`` must be blocked.
     """
 
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.95
-    tokens_per_example: int = 12
 
 
 def url_tokens() -> Column:
@@ -64,38 +63,28 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Mine rules for blocking from the columns ``url`` and ``blocked`` with FP-growth.
 
     A rule has ``tokens``, ``confidence``, ``support`` and an ``anchor``: its rarest token, under which it
-    is indexed. One that merely adds a token to another rule is left out. Rows with a null are ignored,
-    repeated rows count once, and too few labels give no rules.
+    is indexed. One that merely adds a token to another rule is left out. All tokens of every URL count.
+    Rows with a null are ignored, repeated rows count once, and too few labels give no rules.
     """
-    spark = labelled.sparkSession
-    with Scratch(spark, "url-rules") as scratch:
+    with Scratch(labelled.sparkSession, "url-rules") as scratch:
         examples = scratch.keep(
             labelled.select("url", F.col("blocked").cast("boolean"))
             .dropna()
             .distinct()
-            .select(F.monotonically_increasing_id().alias("example"), "blocked", url_tokens().alias("tokens"))
-        )
-        n_examples = examples.count()
-        min_count = max(mining.min_urls, math.ceil(mining.min_support * n_examples), 1)
-        occurrences = examples.select("example", "blocked", F.explode_outer("tokens").alias("token"))
-        frequent = scratch.keep(
-            occurrences.dropna()
-            .groupBy("token")
+            .groupBy(url_tokens().alias("tokens"))
             .agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-            .where(F.col("n_blocked") >= min_count)
-        )
-        growth = FPGrowth(
-            minSupport=(min_count - 0.5) / max(n_examples, min_count),
-            minConfidence=mining.min_confidence,
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+            .withColumn("example", F.monotonically_increasing_id())
         )
-        model = growth.fit(scratch.keep(_transactions(occurrences, frequent, mining.tokens_per_example)))
-        rules = scratch.keep(
-            model.associationRules.where(F.array_contains("consequent", BLOCK)).select(
-                F.sort_array("antecedent").alias("tokens"), "confidence", "support"
-            )
+        n_examples = examples.agg(F.sum("n_urls")).first()[0] or 0
+        min_count = max(mining.min_urls, math.ceil(mining.min_support * n_examples), 1)
+        occurrences = examples.select("example", *_COUNTS, F.explode("tokens").alias("token"))
+        frequent = scratch.keep(_summed(occurrences, "token").where(F.col("n_blocked") >= min_count))
+        rules = _grow_rules(occurrences, frequent, min_count, mining.min_confidence, scratch).select(
+            F.sort_array("tokens").alias("tokens"),
+            _confidence().alias("confidence"),
+            (F.col("n_blocked") / n_examples).alias("support"),
         )
-        postings = _most_general(rules).withColumn("token", F.explode("tokens")).join(frequent, "token")
+        postings = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
         rarest = F.min_by("token", F.struct("n_urls", "token"))
         return materialize(postings.groupBy(*rules.columns).agg(rarest.alias("anchor")))
 
@@ -157,17 +146,76 @@ def _part(group: int) -> Column:
     return F.regexp_extract(whole_text("url"), _PARTS, group)
 
 
-def _transactions(occurrences: DataFrame, frequent: DataFrame, n_tokens: int) -> DataFrame:
-    """The ``items`` of each example: its most telling frequent tokens, and its label if it is blocked."""
-    ranked = F.when(F.col("n_urls").isNotNull(), F.struct(-F.col("n_blocked") / F.col("n_urls"), "token"))
-    tokens = F.slice(F.sort_array(F.collect_list(ranked))["token"], 1, n_tokens)
-    label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCK)))
-    by_example = occurrences.join(frequent, "token", "left").groupBy("example", "blocked")
-    return by_example.agg(F.concat(tokens, label).alias("items")).select("items")
+def _confidence() -> Column:
+    return F.col("n_blocked") / F.col("n_urls")
+
 
+def _n_allowed() -> Column:
+    return F.col("n_urls") - F.col("n_blocked")
 
-def _most_general(rules: DataFrame) -> DataFrame:
+
+def _summed(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
+
+def _grow_rules(
+    occurrences: DataFrame, frequent: DataFrame, min_count: int, min_confidence: float, scratch: Scratch
+) -> DataFrame:
+    """The ``tokens`` and counts of all rules, grown by a token a pass from conditional pattern bases.
+
+    A path of a base stands for the URLs that have its ``prefix`` and can go on with its ``rest``.
+    Spark's own FP-growth would list all 2**n combinations of a template of n tokens. Here a combination
+    grows only while each of its tokens keeps out an allowed URL that the others let in. That loses no
+    rule: without a token that does not, any longer combination is at least as frequent and as confident.
+    """
+    confident, can_grow = _confidence() >= min_confidence, _n_allowed() > 0
+    ranks = frequent.where(can_grow).select("token", F.struct("n_urls", "token").alias("rank"))
+    paths = (
+        occurrences.join(ranks, "token")
+        .groupBy("example", *_COUNTS)
+        .agg(F.sort_array(F.collect_list("rank"))["token"].alias("rest"))
+        .withColumn("prefix", F.array().cast("array<string>"))
+    )
+    level = frequent.withColumn("tokens", F.array("token"))
+    rules = [level.where(confident)]
+    while not (growing := level.where(can_grow)).isEmpty():
+        bases = scratch.keep(_conditional_bases(paths))
+        level = scratch.keep(_extensions(bases, growing, min_count))
+        rules.append(level.where(confident & (F.col("shorter_confidence") < min_confidence)))
+        useful = level.where(can_grow).groupBy("prefix").agg(F.collect_list("token").alias("useful"))
+        paths = look_up(bases, useful, ["prefix"]).withColumn("rest", F.array_intersect("rest", "useful"))
+    return reduce(DataFrame.union, [found.select("tokens", *_COUNTS) for found in rules])
+
+
+def _conditional_bases(paths: DataFrame) -> DataFrame:
+    """Put each token of ``rest`` on the ``prefix``, keep the commoner ones, and merge equal paths."""
+    branches = paths.select("prefix", "rest", *_COUNTS, F.posexplode("rest").alias("place", "token")).select(
+        F.array_append("prefix", F.col("token")).alias("prefix"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        *_COUNTS,
+    )
+    return _summed(branches.where(F.size("rest") > 0), "prefix", "rest")
+
+
+def _extensions(bases: DataFrame, growing: DataFrame, min_count: int) -> DataFrame:
+    """The frequent combinations that, less any one token, are ``growing`` and on more allowed URLs.
+
+    ``shorter_confidence`` is the highest confidence among those shorter ones.
+    """
+    candidates = (
+        _summed(bases.select("prefix", *_COUNTS, F.explode("rest").alias("token")), "prefix", "token")
+        .where(F.col("n_blocked") >= min_count)
+        .withColumn("tokens", F.array_append("prefix", F.col("token")))
+    )
+    known = growing.select(
+        F.col("tokens").alias("shorter"), _n_allowed().alias("n_allowed"), _confidence().alias("confidence")
+    )
     shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    extensions = rules.select("tokens", F.explode(shorter).alias("shorter"))
-    implied = extensions.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "left_semi")
-    return rules.join(implied, "tokens", "left_anti")
+    return (
+        candidates.withColumn("shorter", F.explode(shorter))
+        .join(known, "shorter")
+        .where(F.col("n_allowed") > _n_allowed())
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("n_shorter"), F.max("confidence").alias("shorter_confidence"))
+        .where(F.col("n_shorter") == F.size("tokens"))
+    )
