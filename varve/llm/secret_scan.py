@@ -28,26 +28,35 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A secret is ``group`` of a leftmost, non-overlapping match, if it has ``min_length`` characters."""
+    """A secret is ``group`` of a leftmost, non-overlapping match, if it has ``min_length`` characters.
+
+    Where ``length_group`` is given, that group must have them instead. A match that is too short is dropped,
+    and the search goes on after it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The start and end of each secret in a text. Classes and case are those of ASCII."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        measured = self.group if self.length_group is None else self.length_group
+        return [
+            match.span(self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(measured) - match.start(measured) >= self.min_length
+        ]
 
 
-# Values assigned to a telling name, access key ids, and long hexadecimal strings.
+# Telling names together with the values assigned to them, access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
         min_length=6,
+        length_group=2,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
