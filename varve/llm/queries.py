@@ -71,7 +71,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the credentials in every document, with counts and a digest of those of the base rules."""
+    """Find the credentials in every document, with counts and a digest of those of the base rules.
+
+    A base span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
     base = F.filter("spans", lambda span: span["kind"].isin(kinds))
     return _span_report(find_secrets(read_table(spark, folder, "documents")), base, kinds)
